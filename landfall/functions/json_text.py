@@ -4,8 +4,8 @@ A text is a JSON object if all of it is one object of standard JSON, except that
 stand in single quotes. Of a repeated member name the last value counts.
 
 ``from_json`` alone ignores whatever follows the first value, and it returns the string ``"7"`` and
-the number ``7`` alike. So every string gets a tag letter in front before parsing, and the text is
-parsed together with a closing element whose untagged name no input can imitate.
+the number ``7`` alike. So every string is tagged with a leading space before parsing, and the text
+is parsed together with a closing element whose untagged name no input can imitate.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from landfall.functions.evaluation import with_value
 from landfall.functions.strict import parse_strict
 
-TAG = "s"
+TAG = " "
 CLOSING = "end"
 ERROR = "error"
 OPTIONS = {
@@ -37,12 +37,20 @@ def _members_type(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(TAG + name, T.StringType()) for name in names])
 
 
+def _tag_strings(text: Column) -> Column:
+    # Where every quote opens or closes a string, tagging them all is faster and does no harm.
+    has_other_quotes = text.contains('\\"') | text.contains("'")
+    each_string = F.regexp_replace(text, STRING, f"$1$3{TAG}$2$4")
+    each_quote = F.replace(text, F.lit('"'), F.lit(f'"{TAG}'))
+    return F.when(has_other_quotes, each_string).otherwise(each_quote)
+
+
 def parse_object(text: Column, names: Sequence[str] = (), numbers_as_written=False) -> Column:
     """The named members of ``text``, to be read with :func:`member`; null unless it's an object.
 
     ``numbers_as_written`` keeps ``1.50`` from becoming ``1.5``, at the cost of one more pass.
     """
-    tagged = F.regexp_replace(text, STRING, f"$1$3{TAG}$2$4")
+    tagged = with_value(text, _tag_strings)
     if numbers_as_written:
         tagged = F.regexp_replace(tagged, NEXT_NUMBER, '${before}"${number}"')
     document = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{CLOSING}":""}}]}}'))

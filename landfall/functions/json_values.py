@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-_STRING = re.compile(r""""((?:[^"\\]++|\\.)*+)"|'((?:[^'\\]++|\\.)*+)'""")
+_STRING = re.compile(r"""(")((?:[^"\\]++|\\.)*+)("?)|(')((?:[^'\\]++|\\.)*+)('?)""")
 _QUOTE_OR_ESCAPE = re.compile(r'"|\\.')
 _REQUOTED = {'"': '\\"', "\\'": "'"}
 _HALF_CHARACTER = re.compile("[\ud800-\udfff]")
@@ -31,23 +31,34 @@ class _Fraction(_AsWritten, float):
     pass
 
 
-def object_loader(numbers_as_written: bool = True) -> Callable[[str], dict[str, Any]]:
-    """A function from the text of a JSON object, in either kind of quotes, to a dictionary."""
+def object_loader(numbers_as_written: bool = True) -> Callable[[str | None], dict | None]:
+    """A function from a text to its dictionary, or to None if the text isn't a JSON object.
+
+    It accepts the same texts as ``json_text.parse_object``.
+    """
     numbers = {"parse_int": _Integer, "parse_float": _Fraction} if numbers_as_written else {}
-    decode = json.JSONDecoder(**numbers).decode
+    decode = json.JSONDecoder(parse_constant=_refuse, **numbers).decode
 
-    def load(text: str) -> dict[str, Any]:
+    def load(text: str | None) -> dict | None:
+        if text and "'" in text:
+            text = _STRING.sub(_in_double_quotes, text)
         try:
-            return decode(text)
-        except json.JSONDecodeError:
-            return decode(_STRING.sub(_in_double_quotes, text))
+            value = decode(text or "")
+        except (ValueError, RecursionError):
+            return None
+        return value if isinstance(value, dict) else None
 
     return load
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _in_double_quotes(string: re.Match) -> str:
-    content = string[1] or string[2] or ""
-    return '"' + _QUOTE_OR_ESCAPE.sub(lambda part: _REQUOTED.get(part[0], part[0]), content) + '"'
+    content, closing = string.group(2, 3) if string[1] else string.group(5, 6)
+    content = _QUOTE_OR_ESCAPE.sub(lambda part: _REQUOTED.get(part[0], part[0]), content)
+    return f'"{content}"' if closing else string[0]
 
 
 def encodable(text: str) -> str:

@@ -45,7 +45,8 @@ def compact_by_day(
     )
     # Ranges of equal size give a busy day many files and a quiet day one. The hash divides rows
     # that share a time or have none.
-    ranges = max(1, math.ceil((source_bytes or 0) / target_file_bytes))
+    ranges = math.ceil((source_bytes or 0) / target_file_bytes)
+    ranges = max(ranges, spark.sparkContext.defaultParallelism)
     laid_out = distinct.repartitionByRange(ranges, time_column, F.xxhash64(*content))
 
     name = f"{view}__{uuid.uuid4().hex[:12]}"

@@ -99,28 +99,22 @@ def net_commands(changes: DataFrame, key: str, fields: Sequence[str], since: dat
 
 def effective_changes(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The changes that alter an initially empty table, with ``change_type, changed_fields``."""
-    before, after = F.col("previous._state"), F.col("_state")
-    states = changes.withColumn("_state", _state(fields)).drop(*fields)
-    steps = with_neighbours(states, Ordering.by_time([key], CHANGE_ORDER), ["_state"])
-    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return steps.where(~before.eqNullSafe(after)).select(
-        *[after[name].alias(name) if name in fields else quoted(name) for name in changes.columns],
-        kind.alias("change_type"),
-        differing_fields(before, after, fields).alias("changed_fields"),
-    )
+    changes = materialize(changes)
+    return _effective(changes, Ordering.by_time(changes, [key], CHANGE_ORDER), fields)
 
 
 def version_history(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The changes that start a version, with its ``version_no``, ``valid_from`` and ``valid_to``."""
-    ordering = Ordering.by_time([key], CHANGE_ORDER)
-    steps = effective_changes(changes, key, fields).drop("change_type", "changed_fields")
+    changes = materialize(changes)
+    ordering = Ordering.by_time(changes, [key], CHANGE_ORDER)
+    steps = _effective(changes, ordering, fields).drop("change_type", "changed_fields")
     versions = (
-        with_neighbours(steps, ordering, ["changed_at"])
+        with_neighbours(ordering.settled(steps), ordering, ["changed_at"])
         .where(~F.col(DELETED))
         .withColumn("valid_to", F.col("following.changed_at"))
         .drop("previous", "following", DELETED)
     )
-    numbered = with_running_sum(materialize(versions), ordering, "version_no", F.lit(1))
+    numbered = with_running_sum(ordering.settled(versions), ordering, "version_no", F.lit(1))
     return numbered.withColumnRenamed("changed_at", "valid_from")
 
 
@@ -132,29 +126,37 @@ def join_as_of(
     They are null if there is none or it is a delete. Rows and changes are merged into one sequence
     per key, so a key with many of both costs their sum and not their product.
     """
+    states = changes.select(
+        key, *CHANGE_ORDER, F.lit(False).alias("is_row"), F.array(_state(fields)).alias("state")
+    )
+    askers = rows.select(
+        key,
+        F.col(time).alias("changed_at"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        F.lit(True).alias("is_row"),
+        F.struct("*").alias("row"),
+    )
+    timeline = materialize(states.unionByName(askers, allowMissingColumns=True))
+    can_match = F.col(key).isNotNull() & F.col("changed_at").isNotNull()
+    keyed = timeline.where(can_match)
     # At equal times a change comes before a row, so that the row sees it.
-    order_by = ["_time", "_is_row", "_position"]
-    timeline = changes.select(
-        F.col(key).alias("_key"),
-        F.col("changed_at").alias("_time"),
-        F.lit(False).alias("_is_row"),
-        F.struct(*POSITION).alias("_position"),
-        F.struct(_state(fields).alias("row")).alias("_change"),
-    ).unionByName(
-        rows.select(
-            F.col(key).alias("_key"),
-            F.col(time).alias("_time"),
-            F.lit(True).alias("_is_row"),
-            F.struct("*").alias("_row"),
-        ),
-        allowMissingColumns=True,
+    ordering = Ordering.by_time(keyed, [key], ["changed_at", "is_row", *POSITION])
+    # A delete's state is null. In its array it still replaces the state before it.
+    matched = with_carried_value(keyed, ordering, "state", F.col("state"))
+    answered = matched.unionByName(timeline.where(~can_match)).where("is_row")
+    return answered.select("row.*", F.inline_outer("state"))
+
+
+def _effective(changes: DataFrame, ordering: Ordering, fields: Sequence[str]) -> DataFrame:
+    before, after = F.col("previous._state"), F.col("_state")
+    states = changes.withColumn("_state", _state(fields)).drop(*fields)
+    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    altering = with_neighbours(states, ordering, ["_state"]).where(~before.eqNullSafe(after))
+    return altering.select(
+        *[after[name].alias(name) if name in fields else quoted(name) for name in changes.columns],
+        kind.alias("change_type"),
+        differing_fields(before, after, fields).alias("changed_fields"),
     )
-    timeline = materialize(timeline)
-    keyless = F.col("_key").isNull()
-    ordering = Ordering.by_time(["_key"], order_by)
-    matched = with_carried_value(timeline.where(~keyless), ordering, "_change", F.col("_change"))
-    everything = matched.unionByName(timeline.where(keyless))
-    return everything.where("_is_row").select("_row.*", "_change.row.*")
 
 
 def _state(fields: Sequence[str]) -> Column:

@@ -18,6 +18,7 @@ from landfall.functions.json_values import encodable, object_loader, render
 from landfall.functions.strict import parse_strict
 from landfall.functions.text import utf8_text
 
+NOT_AN_OBJECT = "not_json_object"
 ACCEPTED = "accepted"
 REFUSED = "refused"
 FAILED = "failed"
@@ -61,7 +62,7 @@ def parse_json_objects(
     parsed = parse_object(utf8_text("msg_value"), members, numbers_as_written)
     unusable = F.col("object").isNull() & F.col("msg_value").isNotNull()
     with_object = messages.withColumn("object", evaluated_once(parsed))
-    return with_object.withColumn("reason", F.when(unusable, "not_json_object"))
+    return with_object.withColumn("reason", F.when(unusable, NOT_AN_OBJECT))
 
 
 def keep_json_objects(messages: DataFrame, members: Sequence[str] = ()) -> DataFrame:
@@ -98,19 +99,23 @@ def apply_action(messages: DataFrame, action: Action, retries: int = 0) -> DataF
     @F.arrow_udf(ACTION_RESULT)
     def call(texts: pa.Array) -> pa.Array:
         load = object_loader()
-        results = [text and _attempt(action, load, text, retries) for text in texts.to_pylist()]
+        results = [_attempt(action, load, text, retries) for text in texts.to_pylist()]
         return pa.array(results, to_arrow_type(ACTION_RESULT))
 
-    text = F.when(F.col("object").isNotNull(), utf8_text("msg_value"))
-    called = parse_json_objects(messages).withColumn("_result", call.asNondeterministic()(text))
-    reason = F.coalesce("reason", F.nullif("_result.outcome", F.lit(ACCEPTED)))
+    called = messages.withColumn("_result", call.asNondeterministic()(utf8_text("msg_value")))
+    outcome = F.col("_result.outcome")
+    unusable = outcome.isNull() & F.col("msg_value").isNotNull()
+    reason = F.when(unusable, NOT_AN_OBJECT).when(outcome != ACCEPTED, outcome)
     return called.select(*messages.columns, "_result.*", reason.alias("reason"))
 
 
-def _attempt(action: Action, load: Callable, text: str, retries: int) -> tuple:
-    for attempts in range(1, retries + 2):
+def _attempt(action: Action, load: Callable, text: str | None, retries: int) -> tuple | None:
+    for attempts in range(1, max(retries, 0) + 2):
+        # Loaded for each attempt, since a call that threw may have changed its event.
+        if (event := load(text)) is None:
+            return None
         try:
-            reply = action(load(text))
+            reply = action(event)
             output = getattr(reply, "output", None)
             output = None if output is None else encodable(str(output))
             return ACCEPTED if reply else REFUSED, output, None, attempts

@@ -55,6 +55,7 @@ def order_notifications(messages: DataFrame) -> DataFrame:
     """
     named = extract_file_name(messages).where(F.col("file_name").isNotNull())
     notices = materialize(named.select("topic", *MESSAGE_ORDER, "file_name"))
-    for name, key in (("ingest_rank", "topic"), ("notice_no", "file_name")):
-        notices = with_running_sum(notices, Ordering.by_time([key], MESSAGE_ORDER), name, F.lit(1))
-    return notices
+    in_topic = Ordering.by_time(notices, ["topic"], MESSAGE_ORDER)
+    of_file = Ordering.by_time(notices, ["file_name"], MESSAGE_ORDER)
+    ranked = with_running_sum(notices, in_topic, "ingest_rank", F.lit(1))
+    return with_running_sum(of_file.settled(ranked), of_file, "notice_no", F.lit(1))

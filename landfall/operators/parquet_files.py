@@ -27,6 +27,9 @@ UNREADABLE = "unreadable_file"
 # Up to this size a file is fetched and decoded at once. Larger ones are read in pieces.
 WHOLE_FILE_BYTES = 64 * 2**20
 BATCH_ROWS = 16_384
+# Stores answer a longer path or name, in bytes, with an error instead of "not found".
+LONGEST_PATH = 1024
+LONGEST_NAME = 255
 
 FILE_COLUMN = T.StructType().add("column_name", T.StringType()).add("column_type", T.StringType())
 FILE_FACTS = (
@@ -110,7 +113,8 @@ def _fetch(filesystem, root: str, path: str) -> pa.NativeFile | None:
     # Another spelling of a path, such as a//b, would let the same file in under two names.
     if "\0" in path or posixpath.normpath(f"/{path}") != f"/{path}":
         return None
-    if any(len(part.encode()) > 255 for part in path.split("/")):
+    name = path.encode()
+    if len(name) > LONGEST_PATH or max(map(len, name.split(b"/"))) > LONGEST_NAME:
         return None
     found = filesystem.get_file_info(f"{root}/{path}")
     if not found.is_file:

@@ -1,94 +1,146 @@
-"""Ordered calculations within a key that don't send the whole key to one task.
+"""Ordered calculations within a key that don't send a large key to one task.
 
 A window partitioned by an account or a topic partition sorts all of its rows in a single task.
-Here each key is cut into slices along its order. Rows are windowed within their slice, and only a
-row or two per slice go through a window over the whole key.
+Here large keys are cut into slices along their order. Rows are windowed within their slice, and
+only a row or two per slice go through a window over the whole key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from landfall.functions.frequent import frequent_items
 from landfall.functions.names import quoted
-from landfall.functions.times import time_slot
+from landfall.functions.times import DAY, MINUTE, SECOND, time_slot
+from landfall.storage import materialize
 
-TIME_SLICE = timedelta(minutes=30)
+SLICE_WIDTHS = (DAY, 15 * MINUTE, 10 * SECOND)
+# A slice of a counter holds at most 2**14 rows.
 COUNTER_SLICE_BITS = 14
+# A group is cut when it has more than this share of an even task's rows, and more than this many.
+CROWDED_SHARE = 0.25
+CROWDED_ROWS = 2_000
 
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
-    """The order of each key's rows. ``order_by`` has no ties, and ``slice_no`` never decreases."""
+    """The order of each key's rows, without ties, and the ``cuts`` that number its slices."""
 
     keys: Sequence[str]
     order_by: Sequence[str]
-    slice_no: Column
+    cuts: Sequence[Column]
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], order_by: Sequence[str], width=TIME_SLICE) -> Ordering:
-        """An order whose first column is a timestamp."""
-        return cls(keys, order_by, time_slot(order_by[0], width))
+    def by_counter(cls, keys: Sequence[str], counter: str) -> Ordering:
+        """An order by a whole number that is unique in its key, such as an offset."""
+        return cls(keys, [counter], [F.shiftright(counter, COUNTER_SLICE_BITS)])
 
     @classmethod
-    def by_counter(cls, keys: Sequence[str], counter: str, bits=COUNTER_SLICE_BITS) -> Ordering:
-        """An order by a unique whole number, such as an offset. A slice has ``2**bits`` at most."""
-        return cls(keys, [counter], F.shiftright(counter, bits))
+    def by_time(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Ordering:
+        """An order that starts with a timestamp and ends with a counter, cut to fit ``rows``.
+
+        Only crowded keys are cut, at first into days. Slices that are still crowded are cut finer,
+        down to the rows of one instant. Each step scans the key and order columns of ``rows``.
+        """
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        share = CROWDED_SHARE / max(tasks, spark.sparkContext.defaultParallelism)
+        time, *ties, counter = order_by
+        steps = [time_slot(time, width) for width in SLICE_WIDTHS]
+        steps += [F.col(time), F.struct(*ties, F.shiftright(counter, COUNTER_SLICE_BITS))]
+
+        cuts, crowded, limit = [], F.lit(True), None
+        for depth, step in enumerate(steps):
+            group = F.xxhash64(*map(quoted, keys), *steps[:depth])
+            total, top = rows.where(crowded).agg(F.count("*"), frequent_items(group, share)).first()
+            limit = limit or max(CROWDED_ROWS, total * share)
+            too_large = [item for item, count in top if count > limit]
+            if not too_large:
+                break
+            crowded &= group.isin(too_large)
+            cuts.append(F.when(crowded, step))
+        return cls(keys, order_by, cuts)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """``rows`` ready for a further calculation, which reads them twice if there are cuts."""
+        return materialize(rows) if self.cuts else rows
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        key = F.struct(*map(quoted, self.keys))
-        return rows.withColumn("_slice", F.struct(key.alias("key"), self.slice_no.alias("number")))
+        numbers = [cut.alias(f"cut{depth}") for depth, cut in enumerate(self.cuts)]
+        key = F.struct(*map(quoted, self.keys)).alias("key")
+        return rows.withColumn("_slice", F.struct(key, F.struct(*numbers).alias("number")))
 
-    @property
-    def within_slice(self):
-        return Window.partitionBy("_slice").orderBy(*self.order_by)
+    def within_key(self) -> WindowSpec:
+        return Window.partitionBy(*map(quoted, self.keys)).orderBy(*self.order_by)
+
+    def within_slice(self) -> WindowSpec:
+        # With a hash in front, the sort tells slices apart without comparing structs.
+        return Window.partitionBy(F.xxhash64("_slice"), "_slice").orderBy(*self.order_by)
 
 
 def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add ``previous`` and ``following``: the adjacent rows' ``columns``, null at a key's ends."""
     value = F.struct(*map(quoted, columns))
-    adjacent = {"previous": F.lag(value), "following": F.lead(value)}
-    near = ordering.sliced(rows).withColumns(
-        {name: neighbour.over(ordering.within_slice) for name, neighbour in adjacent.items()}
-    )
-    at_edge = F.col("previous").isNull() | F.col("following").isNull()
-    across_slices = Window.partitionBy("_slice.key").orderBy(*ordering.order_by)
-    edges = near.where(at_edge).withColumns(
-        {name: F.coalesce(name, far.over(across_slices)) for name, far in adjacent.items()}
-    )
+
+    def adjacent(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(value).over(window), "following": F.lead(value).over(window)}
+
+    in_key = adjacent(ordering.within_key())
+    if not ordering.cuts:
+        return rows.withColumns(in_key)
+    near = ordering.sliced(rows).withColumns(adjacent(ordering.within_slice()))
+    at_edge = _is_cut() & (F.col("previous").isNull() | F.col("following").isNull())
+    edges = near.where(at_edge).withColumns({n: F.coalesce(n, far) for n, far in in_key.items()})
     return near.where(~at_edge).unionByName(edges).drop("_slice")
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add the sum of the non-null ``value`` up to and including each row. Reads ``rows`` twice."""
+    """Add the sum of the non-null ``value`` up to and including each row."""
     return _with_running(rows, ordering, name, value, F.sum, lambda a, b: a + F.zeroifnull(b))
 
 
 def with_running_max(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add the greatest ``value`` up to and including each row. Reads ``rows`` twice."""
+    """Add the greatest ``value`` up to and including each row."""
     return _with_running(rows, ordering, name, value, F.max, F.greatest)
 
 
 def with_carried_value(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add the last non-null ``value`` up to and including each row. Reads ``rows`` twice."""
+    """Add the last non-null ``value`` up to and including each row."""
     ranked = F.struct(F.struct(*ordering.order_by).alias("rank"), value.alias("value"))
     carried = with_running_max(rows, ordering, name, F.when(value.isNotNull(), ranked))
     return carried.withColumn(name, F.col(name)["value"])
 
 
-def _with_running(rows, ordering, name, value, aggregate: Callable, combine: Callable) -> DataFrame:
+def _with_running(
+    rows: DataFrame,
+    ordering: Ordering,
+    name: str,
+    value: Column,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    def so_far(window: WindowSpec) -> Column:
+        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    if not ordering.cuts:
+        return rows.withColumn(name, so_far(ordering.within_key()))
     sliced = ordering.sliced(rows)
     slices_in_order = Window.partitionBy("_slice.key").orderBy("_slice.number")
     earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        sliced.groupBy("_slice")
+        sliced.where(_is_cut())
+        .groupBy("_slice")
         .agg(aggregate(value).alias("_of_slice"))
-        .select("_slice", aggregate("_of_slice").over(earlier_slices).alias("_carried_in"))
+        .select("_slice", aggregate(F.col("_of_slice")).over(earlier_slices).alias("_carried_in"))
     )
-    so_far = ordering.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = combine(aggregate(value).over(so_far), F.col("_carried_in"))
-    return sliced.join(carried_in, "_slice").withColumn(name, running).drop("_slice", "_carried_in")
+    running = combine(so_far(ordering.within_slice()), F.col("_carried_in"))
+    joined = sliced.join(carried_in, "_slice", "left")
+    return joined.withColumn(name, running).drop("_slice", "_carried_in")
+
+
+def _is_cut() -> Column:
+    return F.col("_slice.number.cut0").isNotNull()

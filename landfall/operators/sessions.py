@@ -12,7 +12,7 @@ from landfall.operators.sequences import Ordering, with_carried_value, with_neig
 from landfall.storage import materialize
 
 SESSION_GAP = timedelta(minutes=30)
-VISITOR = ("site_id", "visitor_id")
+VISITOR = ("visitor_id", "site_id")
 HIT_ORDER = ("hit_time", "hit_id")
 
 
@@ -51,7 +51,8 @@ def with_session_columns(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
 
     Adds ``is_entry, is_exit, is_bounce, session_entry_title, session_second_title``.
     """
-    ordering = Ordering.by_time(VISITOR, HIT_ORDER)
+    hits = materialize(hits)
+    ordering = Ordering.by_time(hits, VISITOR, HIT_ORDER)
     is_entry, is_exit = F.col("is_entry"), F.col("is_exit")
     marked = (
         with_neighbours(hits, ordering, ["hit_time", "page_title"])
@@ -64,7 +65,8 @@ def with_session_columns(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
         F.col("page_title").alias("session_entry_title"),
         F.col("_second_title").alias("session_second_title"),
     )
-    titled = with_carried_value(materialize(marked), ordering, "_titles", F.when(is_entry, titles))
+    marked = ordering.settled(marked)
+    titled = with_carried_value(marked, ordering, "_titles", F.when(is_entry, titles))
     return titled.select(
         *hits.columns, is_entry, is_exit, (is_entry & is_exit).alias("is_bounce"), "_titles.*"
     )

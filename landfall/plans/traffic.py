@@ -35,7 +35,10 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each visitor's sessions, including those that are still open."""
-    return join_spans(_follow_hits(DataSet(spark, folder), keep_session_spans))
+    sessions = join_spans(_follow_hits(DataSet(spark, folder), keep_session_spans))
+    return sessions.select(
+        "site_id", "visitor_id", "session_start", "session_end", "hits", "entry_url", "exit_url"
+    )
 
 
 def stream_join_timings(spark: SparkSession, folder: str) -> DataFrame:

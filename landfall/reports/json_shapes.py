@@ -34,7 +34,7 @@ def shape_profile(messages: DataFrame) -> DataFrame:
     Tasks reduce each event to its shape and count equal shapes, so little more than the distinct
     shapes leaves them.
     """
-    events = keep_json_objects(messages).select(utf8_text("msg_value"), "msg_time")
+    events = messages.select(utf8_text("msg_value"), "msg_time")
     shapes = events.mapInArrow(
         _count_shapes,
         "shape array<struct<json_path:string, json_type:string, n:bigint>>, "
@@ -57,7 +57,8 @@ def _count_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     entry = pa.struct({"json_path": pa.string(), "json_type": pa.string(), "n": pa.int64()})
     for batch in batches:
         known = {}
-        numbers = [known.setdefault(_shape(load(text)), len(known)) for text in batch[0].to_pylist()]
+        found = (_shape(load(text) or {}) for text in batch[0].to_pylist())
+        numbers = [known.setdefault(shape, len(known)) for shape in found]
         counts = (
             pa.table({"shape": pa.array(numbers, pa.int64()), "time": batch[1]})
             .group_by("shape", use_threads=False)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.frequent import frequent_items
 from landfall.functions.times import utc_day
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -38,16 +37,9 @@ def distinct_keys(sketches: DataFrame) -> DataFrame:
 
 
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
-    """The keys with at least ``share`` of a topic's keyed messages, and none with under half that.
-
-    A frequent-items sketch tracks ``40 / share`` keys, so in any order of the messages an estimate
-    is off by less than a tenth of ``share``.
-    """
+    """The keys with at least ``share`` of a topic's keyed messages, and none with under half that."""
     threshold = 0.75 * share
-    # Null keys are passed over by the filter, since the sketch would count them as an item.
-    top = F.call_function(
-        "approx_top_k", F.hex("msg_key"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
-    )
+    top = frequent_items(F.hex("msg_key"), share)
     return (
         messages.where(F.col("msg_key").isNotNull())
         .groupBy("topic")

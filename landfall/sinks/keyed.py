@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,18 @@ FOLD_SHARE = 0.25
 FOLD_BATCHES = 500
 
 
+@dataclass(frozen=True)
+class Merged:
+    """The ``rows`` that a batch stored, deletes included, and whether they are the whole table."""
+
+    rows: DataFrame
+    is_everything: bool
+
+    def touched(self, columns: Sequence[str]) -> DataFrame | None:
+        """The values that the batch touched, as ``KeyedTable.read`` takes them. None means all."""
+        return None if self.is_everything else project_columns(self.rows, columns).distinct()
+
+
 class KeyedTable:
     """A table that readers see as the view ``name``, over the stored table ``name__versions``.
 
@@ -66,50 +79,39 @@ class KeyedTable:
         self._versions.widen(stored, defaults)
         self._stored_schema = self._versions.read().schema
         self._columns = [c for c in self._stored_schema.names if c not in (DELETED, REVISION)]
-        if fmt in FILE_FORMATS:
-            self._home = default_location(spark, self._versions.name)
-            if folders := self._folders():
-                self._versions.point_to(folders[0].parent)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._view_query()}")
+        self._home = default_location(spark, self._versions.name) if fmt in FILE_FORMATS else None
+        self._view_picks_winners = None
+        self._publish(self._folders())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``only`` in its columns, which must be keys."""
         if only is not None and not set(only.columns) <= set(self.keys):
             raise ValueError(f"{only.columns} are not among the keys of {self.name}")
-        if self._fmt in FILE_FORMATS:
-            folders = self._folders()
-            rows = self._load(folders)
-            if folders and only is not None:
-                rows = rows_matching(rows, only)
-            if len(folders) > 1:
-                rows = self._winners(rows)
-        else:
-            rows = self._versions.read()
-            if only is not None:
-                rows = rows_matching(rows, only)
+        folders = self._folders()
+        rows = self._load(folders) if self._home else self._versions.read()
+        if only is not None and (folders or not self._home):
+            rows = rows_matching(rows, only)
+        if len(folders) > 1:
+            rows = self._winners(rows)
         return project_columns(rows.where(~F.col(DELETED)), self._columns)
 
-    def merge(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        """Apply ``changes`` unless ``batch`` is the one merged last. ``_deleted`` marks deletes.
-
-        Returns the rows that the batch stored, deletes included, also when it is a replay.
-        """
-        if self._fmt not in FILE_FORMATS:
-            return self._merge_in_place(self._prepared(changes, batch.number))
+    def merge(self, changes: DataFrame, batch: Batch) -> Merged:
+        """Apply ``changes`` unless ``batch`` is the one merged last. ``_deleted`` marks deletes."""
+        if not self._home:
+            return Merged(self._merge_in_place(self._prepared(changes, batch.number)), False)
         folders = self._folders()
         revision = int(folders[-1].name.partition("-")[0]) if folders else 0
-        if folders and folders[-1].name.endswith(batch.key):
-            stored = folders[-1]
-        else:
+        if not (folders and folders[-1].name.endswith(batch.key)):
             revision += 1
             name = f"{revision:010d}-{batch.key}"
-            stored = self._store(self._prepared(changes, revision), folders, name)
-        self._versions.point_to(stored.parent)
-        return self._load([stored]).where(F.col(REVISION) == revision).drop(REVISION)
+            folders = self._store(self._prepared(changes, revision), folders, name)
+        self._publish(folders)
+        stored = self._load(folders[-1:]).where(F.col(REVISION) == revision)
+        return Merged(stored, is_everything=revision == 1)
 
     def is_new(self) -> bool:
         """Whether nothing has been merged into the table yet."""
-        return not self._folders() if self._fmt in FILE_FORMATS else self._versions.read().isEmpty()
+        return not self._folders() if self._home else self._versions.read().isEmpty()
 
     def _prepared(self, changes: DataFrame, revision: int) -> DataFrame:
         return conform_rows(changes, self._stored_schema, {DELETED: False, REVISION: revision})
@@ -120,7 +122,7 @@ class KeyedTable:
 
     def _folders(self) -> list[SharedPath]:
         """The newest base and the batches after it."""
-        generations = self._home.folders()
+        generations = self._home and self._home.folders()
         return generations[-1].folders() if generations else []
 
     def _load(self, folders: list[SharedPath]) -> DataFrame:
@@ -128,19 +130,25 @@ class KeyedTable:
             return self._versions.read().limit(0)
         return self.spark.read.load(list(map(str, folders)), self._fmt, self._stored_schema)
 
-    def _store(self, rows: DataFrame, folders: list[SharedPath], name: str) -> SharedPath:
-        fold = bool(folders) and self._fold_is_due(folders)
-        if fold:
-            rows = rows.unionByName(self._load(folders))
-        if fold or self._order_by:
+    def _store(self, rows: DataFrame, folders: list[SharedPath], name: str) -> list[SharedPath]:
+        """Write a batch beside ``folders`` or fold them all into a new base; return what is live."""
+        if folders and self._fold_is_due(folders):
+            rows, folders = self._winners(rows.unionByName(self._load(folders))), []
+        elif self._order_by:
             rows = self._winners(rows)
-        if folders and not fold:
-            generation = folders[0].parent
-            write_once(generation / name, lambda draft: rows.write.save(str(draft), self._fmt))
+        if folders:
+            self._define_view(pick_winners=True)
+            folder = folders[0].parent / name
+            write_once(folder, lambda draft: rows.write.save(str(draft), self._fmt))
         else:
-            generation = self._home / f"from-{name.partition('-')[0]}"
-            write_once(generation, lambda draft: rows.write.save(str(draft / name), self._fmt))
-        return generation / name
+            folder = self._home / f"from-{name.partition('-')[0]}" / name
+            write_once(folder.parent, lambda draft: rows.write.save(str(draft / name), self._fmt))
+        return [*folders, folder]
+
+    def _publish(self, folders: list[SharedPath]) -> None:
+        if folders:
+            self._versions.point_to(folders[0].parent)
+        self._define_view(pick_winners=len(folders) > 1)
 
     @staticmethod
     def _fold_is_due(folders: list[SharedPath]) -> bool:
@@ -161,18 +169,20 @@ class KeyedTable:
         changes = self._winners(rows).alias("change")
         merge = changes.mergeInto(target, same_key).whenMatched(wins).updateAll()
         merge.whenNotMatched().insertAll().merge()
-        return changes.drop(REVISION)
-
-    def _view_query(self) -> str:
-        if self._fmt not in FILE_FORMATS:
-            columns = ", ".join(map(quoted, self._columns))
-            return f"SELECT {columns} FROM {self._versions.name} WHERE NOT {DELETED}"
-        keys = ", ".join(map(quoted, self.keys))
-        order = ", ".join(map(quoted, self._order_by or [REVISION]))
-        columns = (("" if c in self.keys else "_winner.") + quoted(c) for c in self._columns)
-        winner = f"{'min_by' if self._keep_first else 'max_by'}(struct(*), struct({order}))"
-        return f"""
-            SELECT {", ".join(columns)}
-            FROM (SELECT {keys}, {winner} AS _winner FROM {self._versions.name} GROUP BY {keys})
-            WHERE NOT _winner.{DELETED}
-        """
+        return changes
+
+    def _define_view(self, pick_winners: bool) -> None:
+        """While no key is stored twice, readers are spared the search for winners."""
+        if pick_winners == self._view_picks_winners:
+            return
+        source, row = self._versions.name, ""
+        if pick_winners:
+            keys = ", ".join(map(quoted, self.keys))
+            order = ", ".join(map(quoted, self._order_by or [REVISION]))
+            winner = f"{'min_by' if self._keep_first else 'max_by'}(struct(*), struct({order}))"
+            source = f"(SELECT {keys}, {winner} AS _winner FROM {source} GROUP BY {keys})"
+            row = "_winner."
+        columns = ", ".join(("" if c in self.keys else row) + quoted(c) for c in self._columns)
+        query = f"SELECT {columns} FROM {source} WHERE NOT {row}{DELETED}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+        self._view_picks_winners = pick_winners

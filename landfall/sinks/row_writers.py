@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.storage import task_filesystem
 
@@ -29,25 +30,39 @@ class RowWriter(Protocol):
 
 
 def feed_writer(rows: DataFrame, writer: RowWriter, epoch_no: int) -> None:
-    """Run ``writer`` over each slice of a batch.
+    """Run ``writer`` over each slice of a batch, which is read twice.
 
-    This stands in for ``writeStream.foreach``, which closes a Python writer without an error when
-    the task is killed or its input fails. The writer would then publish part of a slice as whole.
+    When a task is killed, its Python worker just sees the rows end. ``writeStream.foreach`` then
+    closes the writer without an error, and part of a slice gets published as the whole. So the
+    slices are counted first, and one that comes up short is closed with an error.
     """
+    sizes = dict(rows.select(F.spark_partition_id().alias("slice")).groupBy("slice").count().collect())
 
     def feed(slice_rows: Iterable[Row]) -> None:
-        wanted = writer.open(TaskContext.get().partitionId(), epoch_no)
-        try:
-            for row in slice_rows if wanted else ():
-                writer.process(row)
-        except BaseException as error:
-            writer.close(error)
-            raise
-        writer.close(None)
+        slice_no = TaskContext.get().partitionId()
+        feed_slice(writer, slice_rows, sizes.get(slice_no, 0), slice_no, epoch_no)
 
     rows.foreachPartition(feed)
 
 
+def feed_slice(
+    writer: RowWriter, rows: Iterable[Row], size: int, slice_no: int, epoch_no: int
+) -> None:
+    """Take a writer through one slice that should have ``size`` rows."""
+    wanted = writer.open(slice_no, epoch_no)
+    try:
+        fed = 0
+        for row in rows if wanted else ():
+            writer.process(row)
+            fed += 1
+        if wanted and fed != size:
+            raise EOFError(f"slice {slice_no} ended after {fed} of {size} rows")
+    except BaseException as error:
+        writer.close(error)
+        raise
+    writer.close(None)
+
+
 class SliceFileWriter:
     """Publishes each slice's ``document`` column as one file of lines, exactly once.
 

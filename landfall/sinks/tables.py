@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import base64
 import json
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -28,6 +28,8 @@ from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
 from landfall.storage import SharedPath, write_once
 
+log = logging.getLogger(__name__)
+
 KEEP = "keep"
 REPLACE = "replace"
 ERROR = "error"
@@ -118,7 +120,10 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def widen(self, schema: StructType, defaults: Mapping[str, Any] | None = None) -> None:
-        """Add the columns of ``schema`` that the table lacks. Old rows show their ``defaults``."""
+        """Add the columns of ``schema`` that the table lacks, without rewriting it.
+
+        Old rows show ``defaults`` that are plain values or empty collections, and null otherwise.
+        """
         present = {name.lower() for name in self.read().columns}
         added = [
             _column_definition(field, (defaults or {}).get(field.name))
@@ -170,8 +175,9 @@ class Table:
         writer.save(str(folder), partitionBy=list(details.partition_by))
 
     def _add_partitions(self, partitions: Sequence[str]) -> None:
-        if partitions:
-            clauses = " ".join(map(_partition_clause, partitions))
+        # Some catalogs reset the location of a partition that is added a second time.
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if clauses := " ".join(_partition_clause(p) for p in partitions if p not in known):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def _partition_folders(self, details: TableDetails, partitions: list[str]):
@@ -219,10 +225,12 @@ def _column_definition(field: StructField, default: Any) -> str:
     column = StructType([field]).toDDL()
     if default is None:
         return column
+    # Spark's Parquet reader fails on a default of bytes and garbles one that has elements.
+    if isinstance(default, bytes) or (isinstance(default, (list, dict)) and default):
+        log.warning("old rows will show null instead of the default of column %s", field.name)
+        return column
 
     def spelled(value: Any) -> str:
-        if isinstance(value, bytes):
-            return base64.b64encode(value).decode()
         return value.isoformat() if isinstance(value, date) else str(value)
 
     document = sql_text(json.dumps({field.name: default}, default=spelled))

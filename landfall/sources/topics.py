@@ -128,17 +128,19 @@ class ArchivedTopic:
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch)
         if starting == EARLIEST:
             return messages
-        kept = SharedPath(spark, checkpoint) / f"start-of-{self.name}.json"
-        starts = remember(kept, lambda: self.start_offsets(spark, starting))
-        partitions = pa.array(map(int, starts), pa.int32())
-        offsets = pa.array(starts.values(), pa.int64())
-        one_row_per_partition = pa.table({"partition_no": partitions, "_start": offsets})
+        starts = offsets_frame(spark, self.fixed_starts(spark, checkpoint, starting))
         return (
-            messages.join(F.broadcast(spark.createDataFrame(one_row_per_partition)), "partition_no", "left")
-            .where(F.col("_start").isNull() | (F.col("msg_offset") >= F.col("_start")))
+            messages.join(F.broadcast(starts), "partition_no", "left")
+            .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
             .select(*MESSAGE_SCHEMA.names)
         )
 
+    def fixed_starts(self, spark: SparkSession, checkpoint: str, starting: Start) -> dict[int, int]:
+        """The :meth:`start_offsets` as they were when ``checkpoint`` was new."""
+        kept = SharedPath(spark, checkpoint) / f"start-of-{self.name}.json"
+        starts = remember(kept, lambda: self.start_offsets(spark, starting))
+        return {int(partition): offset for partition, offset in starts.items()}
+
     def start_offsets(self, spark: SparkSession, starting: Start) -> dict[int, int]:
         """The first offset to read in each partition that has messages."""
         offset = F.col("msg_offset")
@@ -168,6 +170,13 @@ class ArchivedTopic:
 Topic = KafkaTopic | ArchivedTopic
 
 
+def offsets_frame(spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
+    """One row of ``partition_no, next_offset`` per partition, so always small enough to broadcast."""
+    partitions = pa.array(offsets.keys(), pa.int32())
+    next_offsets = pa.array(offsets.values(), pa.int64())
+    return spark.createDataFrame(pa.table({"partition_no": partitions, "next_offset": next_offsets}))
+
+
 def read_topics(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
     """The messages that several topics hold now."""
     return reduce(DataFrame.unionByName, [topic.read(spark) for topic in topics])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.operators.offsets import COMMIT_SCHEMA, current_commits, offset_ranges
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import create_table
-from landfall.sources.topics import MESSAGE_SCHEMA, Topic
+from landfall.sources.topics import MESSAGE_SCHEMA, ArchivedTopic, Topic, offsets_frame
 from landfall.streaming.control import run_batches
 
 
@@ -58,25 +58,22 @@ class ConsumerGroup:
 
     def next_offsets(self, topic: str) -> dict[int, int]:
         """The first unread offset in each partition where the group has committed."""
-        current = self._current().where(F.col("topic") == topic)
+        ours = (F.col("group_name") == self.name) & (F.col("topic") == topic)
+        current = current_commits(self.commits().where(ours))
         return dict(current.select("partition_no", "next_offset").collect())
 
-    def commit(self, messages: DataFrame, batch: Batch) -> None:
-        """Record that ``messages`` have been delivered. An offset never moves back this way."""
+    def commit(self, topic: str, offsets: Mapping[int, int], batch: Batch) -> None:
+        """Record the first unread offset of some partitions."""
         last_id = self.commits().agg(F.max("commit_id")).first()[0] or 0
-        one_per_partition = Window.partitionBy("group_name").orderBy("topic", "partition_no")
-        commits = (
-            offset_ranges(messages)
-            .join(self._current(), ["topic", "partition_no"], "left")
-            .withColumn("next_offset", F.greatest("until_offset", "next_offset"))
-            .withColumn("group_name", F.coalesce("group_name", F.lit(self.name)))
-            .withColumn("commit_id", F.row_number().over(one_per_partition).cast("bigint") + last_id)
-            .withColumn("committed_at", F.current_timestamp())
+        commits = offsets_frame(self._table.spark, offsets).withColumns(
+            {
+                "commit_id": F.col("partition_no").cast("bigint") - min(offsets) + last_id + 1,
+                "group_name": F.lit(self.name),
+                "topic": F.lit(topic),
+                "committed_at": F.current_timestamp(),
+            }
         )
-        self._table.append_once(commits, batch)
-
-    def _current(self) -> DataFrame:
-        return current_commits(self.commits().where(F.col("group_name") == self.name))
+        self._table.append_once(commits.coalesce(1), batch)
 
 
 def resume_group(
@@ -93,5 +90,17 @@ def resume_group(
     A partition without a commit starts at its end. A commit that precedes the first retained
     message fails the job, or is logged if the topic's ``fail_on_data_loss`` is off.
     """
-    unread = topic.stream(spark, checkpoint, group.next_offsets(topic.name), group.name)
-    return archive_messages(unread, table, checkpoint, after_write=group.commit, interval=interval)
+    reached = group.next_offsets(topic.name)
+    unread = topic.stream(spark, checkpoint, reached, group.name)
+    if isinstance(topic, ArchivedTopic):
+        # Committing these too keeps a later run from skipping what a quiet partition gains.
+        reached = topic.fixed_starts(spark, checkpoint, reached) | reached
+
+    def commit(messages: DataFrame, batch: Batch) -> None:
+        for read in offset_ranges(messages).collect():
+            before = reached.get(read.partition_no, read.until_offset)
+            reached[read.partition_no] = max(before, read.until_offset)
+        if reached:
+            group.commit(topic.name, reached, batch)
+
+    return archive_messages(unread, table, checkpoint, after_write=commit, interval=interval)

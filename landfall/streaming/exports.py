@@ -110,7 +110,7 @@ def upsert_documents(
     indexed = KeyedTable(spark, indexed_table, stream.schema, id_columns, order_by)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        touched = project_columns(indexed.merge(rows, batch), id_columns)
+        touched = indexed.merge(rows, batch).touched(id_columns)
         documents = rows_to_json(with_document_id(indexed.read(only=touched), id_columns))
         target.deliver(bulk_requests(documents, request_size), batch)
 

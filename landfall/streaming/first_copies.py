@@ -85,11 +85,12 @@ def summarize_first_copies(
     def update(rows: DataFrame, batch: Batch) -> None:
         challengers = first_per_key(rows, [id_field], MESSAGE_ORDER)
         holders = members.read(only=rows.select(id_field).distinct())
-        touched = members.merge(_takeovers(challengers, holders, id_field), batch)
-        touched_groups = touched.select(*groups).distinct()
-        fresh = summarize(members.read(only=touched_groups)).withColumn(DELETED, F.lit(False))
-        emptied_too = join_by_key(touched_groups, fresh, list(groups), "left").fillna({DELETED: True})
-        summary.merge(emptied_too, batch)
+        touched = members.merge(_takeovers(challengers, holders, id_field), batch).touched(groups)
+        fresh = summarize(members.read(only=touched)).withColumn(DELETED, F.lit(False))
+        if touched is not None:
+            # A touched group that has no members left is deleted.
+            fresh = join_by_key(touched, fresh, list(groups), "left").fillna({DELETED: True})
+        summary.merge(fresh, batch)
 
     return run_batches(records, update, checkpoint, interval, reuse=True)
 

@@ -106,7 +106,9 @@ def keep_history(
         .add("version_no", T.LongType())
     )
     log = create_table(spark, f"{table}_changes", logged.schema)
-    history = KeyedTable(spark, table, schema, [key, "version_no"])
+    defaults = field_defaults(subject.version().avro)
+    log.widen(logged.schema, defaults)
+    history = KeyedTable(spark, table, schema, [key, "version_no"], defaults=defaults)
     rejects = dead_letter_table(spark, f"{table}_dead_letters")
 
     def update(rows: DataFrame, batch: Batch) -> None:

@@ -105,7 +105,7 @@ def attach_beacons(
 
     def attach(rows: DataFrame, batch: Batch) -> None:
         new_hits = known_hits.merge(_side(rows, "hit"), batch)
-        waiting = attached.read(only=new_hits.select("hit_id")).drop(*ATTACHED_FIELDS)
+        waiting = attached.read(only=new_hits.touched(["hit_id"])).drop(*ATTACHED_FIELDS)
         with cached(_side(rows, "beacon").unionByName(waiting)) as due:
             partners = known_hits.read(only=due.select("hit_id").distinct()).drop(*MESSAGE_ORDER)
             pairs = join_by_key(due, partners, ["hit_id"], "left")

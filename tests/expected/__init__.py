@@ -2,3 +2,25 @@
 
 Every public function has the name of a plan, takes ``Tables`` and gives the rows as tuples.
 """
+
+from tests.expected import (
+    accounts,
+    avro_topics,
+    csv_exports,
+    json_events,
+    raw_topics,
+    stored_files,
+    topic_health,
+    traffic,
+)
+
+__all__ = [
+    "accounts",
+    "avro_topics",
+    "csv_exports",
+    "json_events",
+    "raw_topics",
+    "stored_files",
+    "topic_health",
+    "traffic",
+]

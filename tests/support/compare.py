@@ -28,7 +28,10 @@ def rows_of(frame, *columns) -> list[tuple]:
 def assert_same_rows(frame, expected) -> None:
     found, wanted = Counter(rows_of(frame)), Counter(map(plain, expected))
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
-    assert (surplus[:3], missing[:3]) == ([], []), f"{len(surplus)} surplus, {len(missing)} missing"
+    if surplus or missing:
+        raise AssertionError(
+            f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}"
+        )
 
 
 def assert_same_as_sql(frame, sql: str, folder) -> None:
