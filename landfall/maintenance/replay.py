@@ -14,9 +14,10 @@ from landfall.sinks.batches import Batch
 from landfall.sinks.tables import Table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_SCHEMA, POSITION
-from landfall.storage import materialize
+from landfall.storage import materialize, short_lived_scratch
 
 
+@short_lived_scratch()
 def replay_dead_letters(
     spark: SparkSession,
     subject: Subject,

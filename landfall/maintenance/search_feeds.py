@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.changes import net_commands
+from landfall.operators.decode import ordered_records
 from landfall.operators.per_key import first_per_key
 from landfall.operators.rows import rows_from_json, rows_to_json
 from landfall.operators.sessions import HIT_ORDER, VISITOR, with_session_columns
+from landfall.sinks.documents import INDEX_COLUMNS
 from landfall.sinks.tables import ERROR, Table, create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER
-from landfall.streaming.exports import INDEX_COLUMNS
-from landfall.streaming.first_copies import ordered_records
+from landfall.storage import short_lived_scratch
 
 
+@short_lived_scratch()
 def build_analytics_table(messages: DataFrame, subject: Subject, table: str) -> Table:
     """Derive the search columns of every distinct hit, as a new table that an export can follow."""
     fields = [*HIT_ORDER, *VISITOR, "page_title", "kind", "url"]

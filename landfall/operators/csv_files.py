@@ -54,8 +54,11 @@ def decode_csv(files: DataFrame, schema: T.StructType, match: str = EXACT_HEADER
     By position, short records are padded and long ones cut. A rejected file has only row 0, with
     its fault as the reason. Row 0 alone has ``file``, with the count of ``data_records`` and the
     ``missing_columns`` and ``dropped_columns``. Nothing is shuffled.
+
+    A file that comes in parts, numbered by ``records_before``, has a row 0 for each part.
     """
-    carried = [name for name in files.columns if name != "file_text"]
+    carried = [name for name in files.columns if name not in ("file_text", "records_before")]
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
     records = _split_into_fields(check_headers(files, schema, match), schema)
     is_data, reason = F.col("record_no") > 0, F.col("reason")
     wrong_width = F.lit(match != BY_POSITION) & (F.size("fields") != F.col("width"))
@@ -72,7 +75,8 @@ def decode_csv(files: DataFrame, schema: T.StructType, match: str = EXACT_HEADER
         F.when(reason.isNotNull(), F.col("content")).alias("content"),
     )
     of_file = F.when(~is_data, F.col("file")).alias("file")
-    return judged.select(*carried, "record_no", outcome, of_file)
+    record_no = F.when(is_data, F.col("record_no") + before).otherwise(0).alias("record_no")
+    return judged.select(*carried, record_no, outcome, of_file)
 
 
 def _split_into_fields(checked: DataFrame, schema: T.StructType) -> DataFrame:

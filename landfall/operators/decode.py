@@ -14,7 +14,7 @@ from landfall.functions.frames import frame_body, frame_fault, frame_schema_id
 from landfall.functions.text import needs_repair, utf8_text
 from landfall.operators.rows import flatten_record
 from landfall.sources.registry import Subject
-from landfall.sources.topics import POSITION
+from landfall.sources.topics import MESSAGE_ORDER, POSITION
 
 PERMISSIVE = "PERMISSIVE"
 FAILFAST = "FAILFAST"
@@ -82,6 +82,13 @@ def intact_records(decoded: DataFrame, keep: Sequence[str] = POSITION) -> DataFr
     return flatten_record(decoded.where(F.col("record").isNotNull()), keep=keep)
 
 
+def ordered_records(
+    messages: DataFrame, subject: Subject, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """The intact records of a framed topic, with the message columns that order their copies."""
+    return intact_records(decode_framed_avro(messages, subject, fields=fields), MESSAGE_ORDER)
+
+
 def _narrowed(record: AvroType, names: Sequence[str] | None) -> AvroType:
     if names is None:
         return record

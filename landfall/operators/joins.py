@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
 
 BROADCAST_BYTES = 32 * 2**20
+# The types by whose range a Parquet scan can skip row groups.
+RANGE_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -18,8 +20,7 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     Adaptive execution finds a side small only after the other one has been shuffled, so this
     extra job pays off against a large table. Beyond the limit the join shuffles as usual.
     """
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return F.broadcast(rows) if rows.select(_total_bytes()).first()[0] <= limit else rows
 
 
 def join_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -34,5 +35,26 @@ def join_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with some row of ``keys`` in all of its columns."""
-    return join_by_key(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+    """The ``rows`` of a large table that agree with some row of ``keys`` in all of its columns.
+
+    One pass over the keys finds their size and range. Few keys are broadcast, and the range goes
+    down to the scan, so a batch of recent ids, hours or paths doesn't read the old files.
+    """
+    ranged = [(quoted(name), kind) for name, kind in keys.dtypes if kind in RANGE_TYPES]
+    extents = [_extent(F.unix_micros(name) if kind == "timestamp" else name) for name, kind in ranged]
+    size, *found = keys.select(_total_bytes(), *extents).first()
+    for (name, kind), (least, greatest, has_null) in zip(ranged, found):
+        ends = [F.lit(least), F.lit(greatest)]
+        within = F.col(name).between(*(map(F.timestamp_micros, ends) if kind == "timestamp" else ends))
+        rows = rows.where(within | F.isnull(name) if has_null else within)
+    lookup = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+    return join_by_key(rows, lookup, keys.columns, "left_semi")
+
+
+def _total_bytes() -> Column:
+    """Rows as JSON, which is never much less than they take in a hash table."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16))
+
+
+def _extent(values: Column | str) -> Column:
+    return F.struct(F.min(values), F.max(values), F.bool_or(F.isnull(values)))

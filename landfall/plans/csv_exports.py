@@ -14,13 +14,17 @@ from landfall.operators.decode import intact_records
 from landfall.operators.rows import rows_from_json
 from landfall.plans.dataset import DataSet, Workspace
 from landfall.reports.files import audit_csv_files, infer_csv_columns
+from landfall.sinks.branches import Branch
+from landfall.sinks.documents import INDEX_COLUMNS
 from landfall.sinks.tables import create_table
 from landfall.sources.landing import PackedFolder
 from landfall.storage import SharedPath
 from landfall.streaming.control import CATCH_UP
-from landfall.streaming.exports import INDEX_COLUMNS, export_documents
+from landfall.streaming.exports import export_documents
 from landfall.streaming.landing import land_csv_files, land_folder
 
+BACKFILL_DAYS = (date(2024, 3, 10), date(2024, 3, 14))
+
 
 def _land_exports(data: DataSet, work: Workspace, sample: str, **settings) -> str:
     """Land the exports under the schema of ``sample`` and return the name of their table."""
@@ -69,6 +73,18 @@ def landing_by_header_name(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(work.table("web_events"))
 
 
+def catalog_branch_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records, committed to a branch batch by batch and then published to the table."""
+    data, work = DataSet(spark, folder), Workspace(spark)
+    exports, schema = PackedFolder(data.path("landing_files")), data.export_schema()
+    table = create_table(spark, work.table("web_events"), schema)
+    land_csv_files(
+        spark, exports, schema, table.name, work.checkpoint(), branch="ingest", interval=CATCH_UP
+    ).awaitTermination()
+    Branch(table, "ingest").publish()
+    return table.read()
+
+
 def landing_to_index(spark: SparkSession, folder: str) -> DataFrame:
     """How often each search document comes out when the export follows the loader's table."""
     data, work = DataSet(spark, folder), Workspace(spark)
@@ -102,15 +118,11 @@ def infer_landing_schemas(spark: SparkSession, folder: str) -> DataFrame:
 def landing_insert_new_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events that the exports add to a working copy of the web-analytics table."""
     data = DataSet(spark, folder)
-    before = data.table("web_events")
-    target = create_table(spark, Workspace(spark).table("web_events"), before.schema)
-    target.append(before)
+    existing = data.table("web_events").withColumn("existed", F.lit(True))
+    target = create_table(spark, Workspace(spark).table("web_events"), existing.schema)
+    target.append(existing)
     loads.insert_new_records(target, data.table("landing_files"), data.export_schema(), "event_id")
-    new_ids = target.read().select("event_id").subtract(before.select("event_id"))
-    return target.read().join(new_ids, "event_id", "left_semi")
-
-
-BACKFILL_DAYS = (date(2024, 3, 10), date(2024, 3, 14))
+    return target.read().where(F.col("existed").isNull()).drop("existed")
 
 
 def backfill_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,14 +13,9 @@ from landfall.operators.per_key import last_per_key
 from landfall.operators.rows import rows_from_json
 from landfall.plans.dataset import DataSet, Workspace
 from landfall.reports import bounce, tables
-from landfall.sinks.documents import RequestFolder, with_document_id
+from landfall.sinks.documents import INDEX_COLUMNS, RequestFolder, with_document_id
 from landfall.streaming.control import CATCH_UP
-from landfall.streaming.exports import (
-    INDEX_COLUMNS,
-    copy_appends,
-    export_documents,
-    upsert_documents,
-)
+from landfall.streaming.exports import copy_appends, export_documents, upsert_documents
 from landfall.streaming.scoring import score_entries
 
 TAIL_FROM = datetime(2024, 3, 15, tzinfo=timezone.utc)

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.per_key import last_per_key
+from landfall.storage import materialize
 
 CATEGORIES = ("site_id", "device", "traffic_source")
 # Of the rows of one entry, the greatest in this order is the one that counts.
 ENTRY_ORDER = ("ingested_at", "event_time", "is_bounce", *CATEGORIES, "load_ms")
 FEATURE_SLOTS = 2**12
+# The penalty on a weight, counted in entries, which keeps a rare site near the average.
+RIDGE = 10
 
 
 def labelled_entries(web_events: DataFrame) -> DataFrame:
@@ -54,9 +57,12 @@ def train_bounce_model(entries: DataFrame, path: str) -> None:
     cells = _with_load_level(entries).groupBy(*CATEGORIES, "load_level", "load_band", label).count()
     # One featureless example of each outcome keeps the fit defined when the entries have only one.
     prior = entries.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS count")
-    examples = _with_features(cells.unionByName(prior, allowMissingColumns=True))
-    regression = LogisticRegression(weightCol="count", regParam=0.02, maxIter=25, tol=1e-4)
-    regression.fit(examples).save(path)
+    examples = materialize(cells.unionByName(prior, allowMissingColumns=True))
+    total = examples.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(
+        weightCol="count", regParam=RIDGE / total, standardization=False, maxIter=30, tol=1e-4
+    )
+    regression.fit(_with_features(examples)).save(path)
 
 
 def with_bounce_score(entries: DataFrame, path: str) -> DataFrame:

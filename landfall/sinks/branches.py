@@ -1,0 +1,51 @@
+"""Branches: landing rows where they can be checked before a table's readers see them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from landfall.catalog import default_location
+from landfall.functions.names import table_name
+from landfall.operators.rows import conform_rows
+from landfall.sinks.batches import Batch
+from landfall.sinks.tables import Table
+from landfall.storage import write_once
+
+
+class Branch:
+    """Named commits on top of an append-only table, which other jobs go on reading and writing.
+
+    This is write-audit-publish for any catalog. In a catalog with branches of its own, give a job
+    the table's name on that branch instead.
+    """
+
+    def __init__(self, table: Table, name: str):
+        self.table = table
+        self._folder = default_location(table.spark, f"{table.name}__branches") / table_name(name)
+
+    def append_once(self, rows: DataFrame, batch: Batch) -> None:
+        """Commit a batch to the branch, whole or not at all."""
+        conformed = conform_rows(rows, self.table.read().schema)
+        write_once(self._folder / batch.key, lambda draft: conformed.write.parquet(str(draft)))
+
+    def commits(self) -> list[Batch]:
+        return [Batch.from_key(folder.name) for folder in self._folder.folders()]
+
+    def read(self) -> DataFrame:
+        """The table as it is now, with the commits that have yet to be published."""
+        pending = [commit for commit in self.commits() if not self._mark(commit).exists()]
+        return self.table.read().unionByName(self._rows(pending)) if pending else self.table.read()
+
+    def publish(self) -> None:
+        """Append each commit to the table once. After a failure, publish again before reading."""
+        for commit in self.commits():
+            if not self._mark(commit).exists():
+                self.table.append_once(self._rows([commit]), commit)
+                self._mark(commit).write_text(self.table.name)
+
+    def _mark(self, commit: Batch):
+        return self._folder / commit.key / "_PUBLISHED"
+
+    def _rows(self, commits: list[Batch]) -> DataFrame:
+        reader = self.table.spark.read.schema(self.table.read().schema)
+        return reader.parquet(*[str(self._folder / commit.key) for commit in commits])

@@ -18,6 +18,16 @@ from landfall.operators.rows import as_json
 from landfall.sinks.batches import Batch
 from landfall.storage import SharedPath, write_once
 
+# The web-analytics columns that a search document holds.
+INDEX_COLUMNS = (
+    "session_entry_title",
+    "session_second_title",
+    "is_bounce",
+    "is_exit",
+    "is_entry",
+    "event_type__label",
+    "event_url",
+)
 REQUEST_SIZE = 500
 # The HTTP statuses with which a server or its proxy asks for another try.
 TRY_AGAIN = (408, 429, 502, 503, 504)

@@ -122,7 +122,7 @@ class Table:
     def widen(self, schema: StructType, defaults: Mapping[str, Any] | None = None) -> None:
         """Add the columns of ``schema`` that the table lacks, without rewriting it.
 
-        Old rows show ``defaults`` that are plain values or empty collections, and null otherwise.
+        Old rows show ``defaults`` that are plain values or empty lists, and null otherwise.
         """
         present = {name.lower() for name in self.read().columns}
         added = [
@@ -225,8 +225,8 @@ def _column_definition(field: StructField, default: Any) -> str:
     column = StructType([field]).toDDL()
     if default is None:
         return column
-    # Spark's Parquet reader fails on a default of bytes and garbles one that has elements.
-    if isinstance(default, bytes) or (isinstance(default, (list, dict)) and default):
+    # Spark's Parquet reader fails on a default of bytes and garbles nested ones.
+    if isinstance(default, (bytes, list, dict)) and default != []:
         log.warning("old rows will show null instead of the default of column %s", field.name)
         return column
 

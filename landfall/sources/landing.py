@@ -6,6 +6,7 @@ Spark's file sources don't list files of no bytes, or files whose names start wi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 
 from landfall.functions.times import EXACT_TIME_OPTIONS
 from landfall.sources.tables import batch_limit, stream_parquet
+from landfall.sources.text_parts import read_csv_parts
 from landfall.storage import SharedPath
 
 # Options under which Spark's CSV writer and reader keep every value as it is, and under which the
@@ -85,27 +87,30 @@ class LandingFolder:
     path: str
     files_per_batch: int | None = None
 
-    def _files(self, spark: SparkSession) -> tuple[DataFrame, str]:
-        root = str(SharedPath(spark, self.path).qualified())
-        files = (
+    def binary_files(self, spark: SparkSession) -> DataFrame:
+        """A stream of ``file_path, modified_at, base_folder``, for tasks to open themselves."""
+        root = self._root(spark)
+        listing = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, **batch_limit(spark, self.files_per_batch))
             .load(root)
         )
-        return files.withColumn("name", F.substr("path", F.lit(len(root) + 2))), root
+        files = listing.select(F.substr("path", F.lit(len(root) + 2)), "modificationTime")
+        return files.toDF("file_path", "modified_at").withColumn("base_folder", F.lit(root))
 
     def text_files(self, spark: SparkSession) -> DataFrame:
-        """A stream of ``file_name, arrived_at, file_text``. Each file must fit in a task's memory."""
-        files, _ = self._files(spark)
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        return files.select("name", "modificationTime", text).toDF(*PACKED_TEXT_SCHEMA.names)
+        """A stream of ``file_name, arrived_at, records_before, file_text``.
 
-    def binary_files(self, spark: SparkSession) -> DataFrame:
-        """A stream of ``file_path, modified_at, base_folder``, which tasks open themselves."""
-        files, root = self._files(spark)
-        listed = files.select("name", "modificationTime", F.lit(root))
-        return listed.toDF("file_path", "modified_at", "base_folder")
+        A large file comes as several rows, each with the header and some of the records. Files are
+        decompressed if their suffix, such as ``.gz``, says so.
+        """
+        files = self.binary_files(spark).drop("base_folder").toDF("file_name", "arrived_at")
+        parts = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
+        return files.mapInArrow(partial(read_csv_parts, folder=self._root(spark)), parts)
+
+    def _root(self, spark: SparkSession) -> str:
+        return str(SharedPath(spark, self.path).qualified())
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,8 @@ POSITION = ("partition_no", "msg_offset")
 # The order of a topic's messages across its partitions.
 MESSAGE_ORDER = ("msg_time", *POSITION)
 
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 EARLIEST = "earliest"
 LATEST = "latest"
 # Where a new checkpoint starts: EARLIEST, LATEST, the first offsets at or after a time, or the next
@@ -81,7 +83,8 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
-        return from_kafka(spark.read.format("kafka").options(**self.reader_options()).load())
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.reader_options()}
+        return from_kafka(spark.read.format("kafka").options(**options).load())
 
     def stream(
         self,
@@ -91,7 +94,10 @@ class KafkaTopic:
         group: str | None = None,
     ) -> DataFrame:
         """The messages from ``starting`` on, for the query that runs on ``checkpoint``."""
-        options = self.reader_options(starting, group)
+        cores = spark.sparkContext.defaultParallelism
+        # A busy partition is split over several tasks, and a backlog over several batches.
+        options = {"minPartitions": cores, "maxOffsetsPerTrigger": cores * BATCH_MESSAGES_PER_CORE}
+        options |= self.reader_options(starting, group)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared file system.
 
-Nothing in this package deletes or overwrites a file. Output is drafted in a fresh folder and
-published by renaming, so a failed attempt is never seen and a finished one is never lost.
+Output is drafted in a fresh folder and published by renaming, so a failed attempt is never seen and
+a finished one is never overwritten. All that is ever removed is a run's own intermediate results.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyarrow import fs as arrow_fs
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: ContextVar[list[SharedPath]] = ContextVar("materialized")
+
 
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -142,9 +146,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and lets each later reader prune columns.
     """
-    folder = str(scratch_folder(rows.sparkSession))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(str(folder))
+    _materialized.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove at the end of the block the new folders that :func:`materialize` wrote within it."""
+    written = []
+    outer = _materialized.set(written)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in written:
+            files, path = folder._hadoop()
+            files.delete(path, True)
 
 
 def task_filesystem(folder: str) -> tuple[arrow_fs.FileSystem, str]:

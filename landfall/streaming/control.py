@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.sinks.batches import Batch
-from landfall.storage import SharedPath
+from landfall.storage import SharedPath, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def run_batches(
         return json.loads(metadata.read_text())["id"]
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        with cached(rows) if reuse else nullcontext():
+        with short_lived_scratch(), cached(rows) if reuse else nullcontext():
             handle(rows, Batch(stream_id(), number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.rows import project_columns, rows_to_json
 from landfall.sinks.batches import Batch
 from landfall.sinks.documents import (
+    INDEX_COLUMNS,
     REQUEST_SIZE,
     RequestFolder,
     SearchServer,
@@ -27,17 +28,6 @@ from landfall.sinks.tables import create_table
 from landfall.sources.tables import tail_table
 from landfall.streaming.control import append_stream, run_batches, run_stream
 
-# The web-analytics columns that a search document holds.
-INDEX_COLUMNS = (
-    "session_entry_title",
-    "session_second_title",
-    "is_bounce",
-    "is_exit",
-    "is_entry",
-    "event_type__label",
-    "event_url",
-)
-
 
 def copy_appends(
     spark: SparkSession,

@@ -7,7 +7,7 @@ keep the winners in a keyed table, where an earlier copy that arrives late can s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.avro_types import field_defaults
 from landfall.operators.changes import DELETED
-from landfall.operators.decode import decode_framed_avro, intact_records
+from landfall.operators.decode import ordered_records
 from landfall.operators.joins import join_by_key
 from landfall.operators.per_key import first_per_key
 from landfall.sinks.batches import Batch
@@ -25,13 +25,6 @@ from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
 from landfall.streaming.control import run_batches
 
 
-def ordered_records(
-    messages: DataFrame, subject: Subject, fields: Sequence[str] | None = None
-) -> DataFrame:
-    """The intact records of a framed topic, with the message columns that order their copies."""
-    return intact_records(decode_framed_avro(messages, subject, fields=fields), MESSAGE_ORDER)
-
-
 def land_first_copies(
     spark: SparkSession,
     topic: Topic,
@@ -67,7 +60,7 @@ def summarize_first_copies(
     checkpoint: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Keep ``aggregates`` of the first copies among :func:`ordered_records`, per group.
+    """Keep ``aggregates`` of the first copies among ``ordered_records``, per group.
 
     A batch recomputes only the groups that gain a record or lose one to an earlier copy, so any
     aggregate works, distinct counts included. The copies that count are in ``<table>_members``.

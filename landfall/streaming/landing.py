@@ -13,6 +13,7 @@ from landfall.operators.csv_files import BY_POSITION, EXACT_HEADER, decode_csv
 from landfall.operators.decode import intact_records
 from landfall.operators.parquet_files import read_files
 from landfall.sinks.batches import Batch
+from landfall.sinks.branches import Branch
 from landfall.sinks.rejects import quarantine_table
 from landfall.sinks.tables import create_table
 from landfall.sources.landing import Folder, read_landing, sample_schema
@@ -58,6 +59,7 @@ def land_csv_files(
     match: str = EXACT_HEADER,
     source_columns: Sequence[str] = (),
     file_report: str | None = None,
+    branch: str | None = None,
     fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
@@ -65,13 +67,18 @@ def land_csv_files(
 
     ``source_columns`` picks any of ``file_name``, ``record_no`` and ``arrived_at`` to land too. The
     table ``file_report``, if named, gets each file's record count and missing and dropped columns.
+    With a ``branch`` each batch is committed there, and the table waits for ``Branch.publish``.
     """
     decoded = decode_csv(folder.text_files(spark), schema, match)
 
     def files(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("record_no") == 0).select("file_name", "reason", "file.*")
+        parts = rows.where(F.col("record_no") == 0).select("file_name", "reason", "file.*")
+        per_file = parts.groupBy("file_name", "reason", "missing_columns", "dropped_columns")
+        return per_file.agg(F.sum("data_records").alias("data_records"))
 
     target = create_table(spark, table, intact_records(decoded, source_columns).schema, fmt=fmt)
+    if branch:
+        target = Branch(target, branch)
     report = file_report and create_table(spark, file_report, files(decoded).schema, fmt=fmt)
     quarantine = match != BY_POSITION and quarantine_table(spark, f"{table}_quarantine", fmt)
 
@@ -123,7 +130,7 @@ def land_trusted_files(
     interval: str | None = "1 minute",
     **reader_options,
 ) -> StreamingQuery:
-    """Land files of any size and format through Spark's own reader and sink, with no quarantine.
+    """Land files of any format through Spark's own reader and sink, with no quarantine.
 
     This is the fast way for exports that are known to be well-formed. A bad record stops the job
     unless ``reader_options`` sets another ``mode``. With ``multiLine=False`` large CSV files that

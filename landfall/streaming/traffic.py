@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from landfall.functions.times import HOUR, further_apart, slot_start
-from landfall.operators.decode import decode_avro, intact_records
+from landfall.operators.decode import decode_avro, intact_records, ordered_records
 from landfall.operators.joins import join_by_key
 from landfall.operators.sessions import (
     HIT_ORDER,
@@ -24,7 +24,7 @@ from landfall.sinks.keyed import KeyedTable
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
 from landfall.streaming.control import cached, run_batches
-from landfall.streaming.first_copies import ordered_records, summarize_first_copies
+from landfall.streaming.first_copies import summarize_first_copies
 
 BEACON_DELAY = timedelta(minutes=10)
 BEACON_FIELDS = ("hit_id", "sent_at", "http_status")

@@ -10,6 +10,7 @@ from landfall.functions.strict import parse_strict
 from landfall.operators.csv_files import BY_NAME, BY_POSITION, EXACT_HEADER, decode_csv
 from landfall.reports.files import audit_csv_files, infer_csv_columns
 from landfall.sources.landing import PACKED_TEXT_SCHEMA
+from landfall.sources.text_parts import csv_parts
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.rows import at, frame_of
 
@@ -40,6 +41,25 @@ def test_any_text_survives_a_standard_writer(spark, line_end):
     assert found == [tuple(field or None for field in row) for row in rows]
 
 
+def test_a_file_read_in_parts_gives_the_same_records(spark):
+    chance = random.Random(4)
+    # Random text, so that blocks end inside quotes, between CR and LF, and after stray quotes.
+    pieces = ['"', '""', ',"', '",', ",", "\n", "\r\n", "\r", "1", "true"]
+    headers = ['\ufeff"id",note,ok\r\n', "\nid,note,ok\n"]
+    texts = [headers[n % 2] + "".join(chance.choices(pieces, k=300)) for n in range(60)]
+    parts = [
+        (f"f{n}", at(-n), *part)
+        for n, text in enumerate(texts)
+        for part in csv_parts(io.StringIO(text, newline=""), size=n + 1)
+    ]
+    assert len(parts) > 3 * len(texts)
+    columns = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
+    in_parts = decode_csv(frame_of(spark, columns, parts), StructType.fromDDL(COLUMNS))
+    whole = decoded(spark, *texts)
+    found, wanted = (rows.where("record_no > 0").drop("file") for rows in (in_parts, whole))
+    assert_same_rows(found, rows_of(wanted))
+
+
 def test_a_bad_record_costs_only_itself(spark):
     # Records 2 to 5 are corrupted on purpose.
     lines = ["\ufeffid,note,ok", '1,"",TRUE', "", "2,short", "x,both,maybe", "id,note,ok"]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from landfall.operators import sequences
 from landfall.operators.chains import follow_links
-from landfall.operators.joins import broadcast_if_small, join_by_key
+from landfall.operators.joins import broadcast_if_small, join_by_key, rows_matching
 from landfall.operators.per_key import first_per_key, last_per_key
 from landfall.operators.sequences import Ordering
+from landfall.storage import materialize
 from tests.expected.tables import walk
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.rows import at, frame_of
@@ -99,6 +100,16 @@ def test_only_a_measured_small_side_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(rows.join(broadcast_if_small(rows, 5000), "id"))
 
 
+def test_a_lookup_sends_its_range_to_the_scan_and_keeps_null_keys(spark):
+    columns = "id bigint, time timestamp"
+    stored = [(1, at(0)), (5, at(1)), (6, at(2)), (7, at(3)), (None, at(2)), (6, None)]
+    table = materialize(frame_of(spark, columns, stored))
+    for wanted in ([], stored[4:], [stored[1], stored[3]]):
+        found = rows_matching(table, frame_of(spark, columns, wanted))
+        assert_same_rows(found, wanted)
+    assert "GreaterThanOrEqual(id,5)" in physical_plan(found)
+
+
 def test_chains_of_any_length_with_loops_and_loose_ends(spark):
     links = {"c0": None, "self": "self", "b0": "nowhere", "": "c0", "t0": "r0"}
     links |= {f"c{n}": f"c{n - 1}" for n in range(1, 70)}

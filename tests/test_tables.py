@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from landfall.sinks.batches import Batch
+from landfall.sinks.branches import Branch
 from landfall.sinks.tables import ERROR, REPLACE, create_table
-from landfall.storage import SharedPath, materialize, remember, scratch_folder
+from landfall.storage import SharedPath, materialize, remember, scratch_folder, short_lived_scratch
 from tests.support.compare import assert_same_rows
 from tests.support.failures import crash_at_move
 from tests.support.rows import at, frame_of, utc
@@ -82,12 +83,12 @@ def test_partitions_with_awkward_values(spark, work):
 def test_old_rows_show_the_defaults_of_new_columns(spark, table):
     table.append(frame_of(spark, COLUMNS, [(1, "old")]))
     added = (
-        "tags array<string>, label string, fee decimal(9,4), marks map<string,int>, day date, "
+        "tags array<string>, label string, fee decimal(9,4), total decimal(30,2), day date, "
         "sent timestamp, clock timestamp_ntz, nothing int"
     )
     schema = StructType.fromDDL(f"{COLUMNS}, {added}")
     clock = datetime(2024, 3, 1, 1, 2, 3, 456789)
-    values = [[], "it's \\", Decimal("1.5"), {}, date(2024, 3, 1), utc(1), clock]
+    values = [[], "it's \\", Decimal("1.5"), Decimal("-2.25"), date(2024, 3, 1), utc(1), clock]
     defaults = dict(zip(schema.names[2:], values))
     table.widen(schema, defaults)
     table.widen(schema, defaults)
@@ -99,7 +100,7 @@ def test_old_rows_show_the_defaults_of_new_columns(spark, table):
 def test_defaults_that_spark_would_misread_are_left_null_with_a_warning(spark, table, caplog):
     table.append(frame_of(spark, COLUMNS, [(1, "old")]))
     added = StructType.fromDDL("raw binary, marks map<string,int>")
-    table.widen(added, {"raw": b"\xff", "marks": {"a": 1}})
+    table.widen(added, {"raw": b"\xff", "marks": {}})
     assert_same_rows(table.read(), [(1, "old", None, None)])
     assert "column raw" in caplog.text and "column marks" in caplog.text
 
@@ -113,6 +114,28 @@ def test_a_rewritten_table_still_knows_its_batches(spark, table):
     assert_same_rows(table.read(), [(2, "keep"), (3, "new")])
 
 
+def test_a_branch_is_seen_by_the_table_only_when_published(spark, table):
+    for number in (0, 1, 1):
+        Branch(table, "audit").append_once(spark.range(number, number + 1), Batch("s", number))
+    table.append(spark.range(9, 10))
+    assert_same_rows(table.read().select("id"), [(9,)])
+    assert_same_rows(Branch(table, "other").read().select("id"), [(9,)])
+
+    branch = Branch(table, "audit")
+    for _ in range(2):
+        assert_same_rows(branch.read().select("id"), [(0,), (1,), (9,)])
+        branch.publish()
+        assert_same_rows(table.read().select("id"), [(0,), (1,), (9,)])
+
+
+def test_only_what_a_block_materialized_is_removed_after_it(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch():
+        passing = materialize(kept).inputFiles()
+    assert passing and not any(SharedPath(spark, file).exists() for file in passing)
+    assert kept.count() == 3
+
+
 def test_a_decision_is_made_once(spark):
     path = scratch_folder(spark) / "start.json"
     assert [remember(path, lambda: {"at": n}) for n in range(2)] == [{"at": 0}] * 2
