@@ -146,8 +146,10 @@ def start_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamingQu
     job, _ = settings.pop("job"), settings.pop("restarts")
     if name := settings.get("topic"):
         strict = not settings.pop("allow_data_loss")
-        kind, place = (KafkaTopic, "servers") if "servers" in settings else (ArchivedTopic, "archive")
-        settings["topic"] = kind(name, settings.pop(place), fail_on_data_loss=strict)
+        if servers := settings.pop("servers", None):
+            settings["topic"] = KafkaTopic(name, servers, fail_on_data_loss=strict)
+        else:
+            settings["topic"] = ArchivedTopic(name, settings.pop("archive"), strict)
     if registry := settings.pop("registry", None):
         subject = settings.get("subject", f"{name}-value")
         if registry.startswith(("http://", "https://")):

@@ -170,10 +170,9 @@ def _read(cursor: _Cursor, rows: np.ndarray, writer: AvroType, reader: AvroType
     if reader.widest:
         return values.cast(_arrow_type(reader), safe=False)
     members = _arrow_type(reader)
-    columns = [
-        values.cast(member.type, safe=False) if choice is target else pa.nulls(len(rows), member.type)
-        for choice, member in zip(reader.choices, members)
-    ]
+    columns = [pa.nulls(len(rows), member.type) for member in members]
+    chosen = reader.choices.index(target)
+    columns[chosen] = values.cast(members[chosen].type, safe=False)
     return pa.StructArray.from_arrays(columns, fields=list(members))
 
 

@@ -9,7 +9,7 @@ MOST_TRACKED = 1_000_000
 
 
 def frequent_items(value: Column, share: float) -> Column:
-    """An aggregate listing ``item, count`` for every value with ``share`` of the rows, and a few more.
+    """An aggregate listing ``item, count`` for at least each value with ``share`` of the rows.
 
     The sketch tracks ``40 / share`` values, so in any order of the rows a count is off by less than
     a tenth of ``share``. Null counts as a value.

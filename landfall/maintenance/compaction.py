@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.functions.names import quoted
 from landfall.functions.times import utc_day
 from landfall.operators.per_key import last_per_key
-from landfall.sinks.tables import ERROR, Table, create_table
+from landfall.sinks.tables import Table, create_table
 from landfall.sources.topics import MESSAGE_ORDER
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -34,7 +34,8 @@ def compact_by_day(
     """
     spark = source.sparkSession
     copies = F.col("copies") if "copies" in source.columns else F.lit(1)
-    files = source.groupBy("_metadata.file_path", "_metadata.file_size").agg(F.sum(copies).alias("n"))
+    per_file = source.groupBy("_metadata.file_path", "_metadata.file_size")
+    files = per_file.agg(F.sum(copies).alias("n"))
     source_bytes, source_rows = files.agg(F.sum("file_size"), F.sum("n")).first()
 
     content = [quoted(name) for name in source.columns if name not in (ingest_column, "copies")]
@@ -50,7 +51,7 @@ def compact_by_day(
     laid_out = distinct.repartitionByRange(ranges, time_column, F.xxhash64(*content))
 
     name = f"{view}__{uuid.uuid4().hex[:12]}"
-    rewritten = create_table(spark, name, distinct.schema, partition_by=[day_column], if_exists=ERROR)
+    rewritten = create_table(spark, name, distinct.schema, partition_by=[day_column])
     rewritten.append(laid_out)
     written_rows = rewritten.read().agg(F.sum("copies")).first()[0]
     if written_rows != source_rows:

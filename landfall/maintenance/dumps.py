@@ -13,7 +13,7 @@ from landfall.functions.times import epoch_micros, instant
 from landfall.operators.changes import CHANGE_ORDER, DELETED
 from landfall.operators.snapshots import dump_rows, dump_times, roll_forward
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import KeyedTable, keyed_table
 from landfall.sinks.tables import ERROR, Table, create_table
 from landfall.streaming.control import cached
 
@@ -30,7 +30,7 @@ def mirror_dumps(snapshots: DataFrame, key: str, table: str, fmt: str = "parquet
     spark = snapshots.sparkSession
     schema = T.StructType(list(snapshots.drop("snapshot_at").schema))
     schema.add("inserted_at", T.TimestampType()).add("changed_at", T.TimestampType())
-    target = KeyedTable(spark, table, schema, [key], fmt=fmt)
+    target = keyed_table(spark, table, schema, [key], fmt=fmt)
     counts = [T.StructField(effect, T.LongType()) for effect in EFFECTS]
     report_schema = T.StructType([snapshots.schema["snapshot_at"], *counts])
     report = create_table(spark, f"{table}_dumps", report_schema)

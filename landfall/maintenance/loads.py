@@ -65,7 +65,8 @@ def insert_new_records(
     content = F.when(keyless, as_json(F.col("record"))).otherwise(F.col("content"))
     decoded = reject_where(decode_csv(files, schema), keyless, "missing_key")
     with cached(decoded.withColumn("content", content).drop("file")) as records:
-        first = first_per_key(intact_records(accepted(records), ARRIVAL_ORDER), [key], ARRIVAL_ORDER)
+        candidates = intact_records(accepted(records), keep=ARRIVAL_ORDER)
+        first = first_per_key(candidates, [key], ARRIVAL_ORDER)
         new = first.join(table.read().select(key).distinct(), key, "left_anti")
         quarantine_new_rejects(records, f"{table.name}_quarantine")
         table.append_once(new.withColumn(ingest_column, F.col("arrived_at")), Batch.unique())

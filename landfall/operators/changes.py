@@ -104,7 +104,7 @@ def effective_changes(changes: DataFrame, key: str, fields: Sequence[str]) -> Da
 
 
 def version_history(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """The changes that start a version, with its ``version_no``, ``valid_from`` and ``valid_to``."""
+    """The changes that start a version, with its ``version_no, valid_from, valid_to``."""
     changes = materialize(changes)
     ordering = Ordering.by_time(changes, [key], CHANGE_ORDER)
     steps = _effective(changes, ordering, fields).drop("change_type", "changed_fields")

@@ -80,7 +80,7 @@ def decode_csv(files: DataFrame, schema: T.StructType, match: str = EXACT_HEADER
 
 
 def _split_into_fields(checked: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per record, with its ``fields`` and the ``places`` of the schema's columns in them."""
+    """One row per record, with its ``fields`` and the ``places`` of the columns among them."""
     data_records = F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("data_records")
     places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
     usable = F.col("file_fault").isNull() & F.col("header").isNotNull()

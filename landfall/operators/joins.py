@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
@@ -40,13 +40,10 @@ def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     One pass over the keys finds their size and range. Few keys are broadcast, and the range goes
     down to the scan, so a batch of recent ids, hours or paths doesn't read the old files.
     """
-    ranged = [(quoted(name), kind) for name, kind in keys.dtypes if kind in RANGE_TYPES]
-    extents = [_extent(F.unix_micros(name) if kind == "timestamp" else name) for name, kind in ranged]
-    size, *found = keys.select(_total_bytes(), *extents).first()
-    for (name, kind), (least, greatest, has_null) in zip(ranged, found):
-        ends = [F.lit(least), F.lit(greatest)]
-        within = F.col(name).between(*(map(F.timestamp_micros, ends) if kind == "timestamp" else ends))
-        rows = rows.where(within | F.isnull(name) if has_null else within)
+    ranged = {quoted(name): kind for name, kind in keys.dtypes if kind in RANGE_TYPES}
+    size, *extents = keys.select(_total_bytes(), *map(_extent, ranged, ranged.values())).first()
+    for condition in map(_within, ranged, ranged.values(), extents):
+        rows = rows.where(condition)
     lookup = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
     return join_by_key(rows, lookup, keys.columns, "left_semi")
 
@@ -56,5 +53,14 @@ def _total_bytes() -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16))
 
 
-def _extent(values: Column | str) -> Column:
-    return F.struct(F.min(values), F.max(values), F.bool_or(F.isnull(values)))
+def _extent(name: str, kind: str) -> Column:
+    # A timestamp would come back in local time, which is ambiguous when the clocks change.
+    values = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+    return F.struct(F.min(values), F.max(values), F.bool_or(values.isNull()))
+
+
+def _within(name: str, kind: str, extent: Row) -> Column:
+    *ends, has_null = extent
+    least, greatest = (F.timestamp_micros(F.lit(e)) if kind == "timestamp" else e for e in ends)
+    in_range = F.col(name).between(least, greatest)
+    return in_range | F.isnull(name) if has_null else in_range

@@ -42,7 +42,7 @@ def with_file_faults(notices: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` has one ``file_path`` and ``reason`` for each named file that was found.
     """
-    outcomes = files.select(F.col("file_path").alias("file_name"), F.struct("reason").alias("_file"))
+    outcomes = files.select("file_path", F.struct("reason")).toDF("file_name", "_file")
     joined = join_by_key(notices, outcomes, ["file_name"], "left")
     fault = F.when(F.col("_file").isNull(), "missing_file").otherwise(F.col("_file.reason"))
     return joined.withColumn("reason", F.coalesce("reason", fault)).drop("_file")

@@ -28,20 +28,13 @@ def project_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def conform_rows(
     rows: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Give rows a schema's columns, matched by name and cast to its types.
+    """Give rows a schema's columns and nested fields, matched by name and cast to its types.
 
-    A missing column takes its default or null; further columns are dropped.
+    A missing column takes its default or null, and further columns are dropped. A value that its
+    type can't hold fails the query.
     """
-    missing = [name for name in schema.names if name not in rows.columns]
-    if missing:
-        rows = rows.withColumns({name: F.lit((defaults or {}).get(name)) for name in missing})
-    found = dict(rows.dtypes)
-    casts = {
-        field.name: F.col(quoted(field.name)).cast(field.dataType)
-        for field in schema
-        if found[field.name] != field.dataType.simpleString()
-    }
-    return project_columns(rows.withColumns(casts) if casts else rows, schema.names)
+    filled = {name: F.lit(v) for name, v in (defaults or {}).items() if name not in rows.columns}
+    return (rows.withColumns(filled) if filled else rows).to(schema.toNullable())
 
 
 def as_json(record: Column) -> Column:

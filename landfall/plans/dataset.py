@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.functions.names import sql_text
-from landfall.sources.registry import Subject, read_subject
+from landfall.operators.offsets import COMMIT_SCHEMA
+from landfall.sources.landing import PACKED_BYTES_SCHEMA, PACKED_TEXT_SCHEMA
+from landfall.sources.registry import REGISTRY_SCHEMA, Subject, read_subject
 from landfall.sources.topics import ArchivedTopic, read_topics
 from landfall.storage import scratch_folder
 
@@ -29,6 +31,12 @@ TOPIC_TABLES = {
     "app-events": "json_messages",
     "file-notices": "file_notices",
 }
+FIXED_SCHEMAS = {
+    "schema_versions": REGISTRY_SCHEMA,
+    "offset_commits": COMMIT_SCHEMA,
+    "stored_files": PACKED_BYTES_SCHEMA,
+    "landing_files": PACKED_TEXT_SCHEMA,
+}
 ALL_MESSAGES_SQL = " UNION ALL BY NAME ".join(f"FROM {table}" for table in TOPIC_TABLES.values())
 
 
@@ -41,7 +49,7 @@ class DataSet:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.load(self.path(name), "parquet", FIXED_SCHEMAS.get(name))
 
     def topic(self, name: str, **settings) -> ArchivedTopic:
         return ArchivedTopic(name, self.path(TOPIC_TABLES[name]), **settings)

@@ -59,7 +59,8 @@ def json_events_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The events as typed rows, read back from the folders of their types."""
     work = Workspace(spark)
     topic, table = DataSet(spark, folder).topic("app-events"), work.table("events")
-    events.route_events(spark, topic, table, work.checkpoint(), interval=CATCH_UP).awaitTermination()
+    job = events.route_events(spark, topic, table, work.checkpoint(), interval=CATCH_UP)
+    job.awaitTermination()
     return spark.table(table).drop("type_folder")
 
 

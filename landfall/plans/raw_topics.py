@@ -49,7 +49,8 @@ def resume_from_group_offsets(spark: SparkSession, folder: str) -> DataFrame:
     topic = data.topic("hits", fail_on_data_loss=False)
     group = ConsumerGroup(spark, HIT_CONSUMER, work.table("commits"), data.table("offset_commits"))
     table = work.table("delivered")
-    resume_group(spark, topic, group, table, work.checkpoint(), interval=CATCH_UP).awaitTermination()
+    job = resume_group(spark, topic, group, table, work.checkpoint(), interval=CATCH_UP)
+    job.awaitTermination()
     return _delivered(spark.table(table))
 
 

@@ -49,7 +49,8 @@ def stream_partition_silences(spark: SparkSession, folder: str) -> DataFrame:
 
 PARTITION_SILENCES_SQL = f"""
     SELECT partition_no, timezone('UTC', msg_time) AS silent_from,
-           timezone('UTC', coalesce(lead(msg_time) OVER log, max(msg_time) OVER ())) AS silent_until,
+           timezone('UTC', coalesce(lead(msg_time) OVER log, max(msg_time) OVER ()))
+               AS silent_until,
            lead(msg_time) OVER log IS NULL AS ongoing
     FROM (SELECT DISTINCT partition_no, msg_time FROM hit_messages)
     WINDOW log AS (PARTITION BY partition_no ORDER BY msg_time)

@@ -66,7 +66,7 @@ def train_bounce_model(entries: DataFrame, path: str) -> None:
 
 
 def with_bounce_score(entries: DataFrame, path: str) -> DataFrame:
-    """Add ``bounce_score``, the probability given by the model at ``path``. Works on a stream too."""
+    """Add ``bounce_score``, a probability from the model at ``path``. Works on a stream too."""
     scored = LogisticRegressionModel.load(path).transform(_with_features(_with_load_level(entries)))
     # The last digits vary with the order in which partial sums met during training.
     score = F.round(vector_to_array(F.col("probability"))[1], 6)

@@ -83,11 +83,11 @@ def parquet_schema_drift(files: DataFrame, data_set_depth: int = 2) -> DataFrame
     A file's ``data_set`` is the first ``data_set_depth`` parts of its path.
     """
     # Every file also counts under a null column, which gives its data set's total.
-    columns_and_file = F.array_append("columns", F.lit(None))
+    columns_and_file = F.array_append(F.array_distinct("columns"), F.lit(None))
     seen = (
         accepted(inspect_files(files))
         .withColumn("data_set", F.substring_index("file_path", "/", data_set_depth))
-        .select("data_set", "modified_at", "file_rows", F.inline(F.array_distinct(columns_and_file)))
+        .select("data_set", "modified_at", "file_rows", F.inline(columns_and_file))
         .groupBy("data_set", "column_name", "column_type")
         .agg(
             F.count("*").alias("files"),

@@ -29,7 +29,7 @@ JSON_TYPES = {
 
 
 def shape_profile(messages: DataFrame) -> DataFrame:
-    """Every path in the topic's objects, such as ``$.body.lines[].sku``, with each type found there.
+    """Every path in the objects, such as ``$.body.lines[].sku``, with each type found there.
 
     Tasks reduce each event to its shape and count equal shapes, so little more than the distinct
     shapes leaves them.

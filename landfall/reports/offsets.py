@@ -82,8 +82,8 @@ def count_in_ranges(ranges: DataFrame, messages: DataFrame, name: str) -> DataFr
     overlapping ranges cost nothing extra. Offsets are packed 64 to a word before the shuffle.
     """
     word = (*PARTITION, "word")
-    ends = ranges.selectExpr("*", "stack(2, from_offset, -1, until_offset, 1) AS (msg_offset, sign)")
-    ends = ends.withColumn("word", F.shiftright("msg_offset", 6))
+    both_ends = "stack(2, from_offset, -1, until_offset, 1) AS (msg_offset, sign)"
+    ends = ranges.selectExpr("*", both_ends).withColumn("word", F.shiftright("msg_offset", 6))
     bits = messages.selectExpr(
         *PARTITION, "msg_offset >> 6 AS word", "1L << CAST(msg_offset & 63 AS int) AS present"
     )

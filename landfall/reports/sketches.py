@@ -37,7 +37,7 @@ def distinct_keys(sketches: DataFrame) -> DataFrame:
 
 
 def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
-    """The keys with at least ``share`` of a topic's keyed messages, and none with under half that."""
+    """All keys with ``share`` of a topic's keyed messages, and none with under half of that."""
     threshold = 0.75 * share
     top = frequent_items(F.hex("msg_key"), share)
     return (

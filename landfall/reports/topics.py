@@ -13,7 +13,12 @@ from landfall.operators.offsets import PARTITION
 from landfall.operators.sequences import Ordering, with_running_max
 from landfall.sources.registry import Subject
 
-LATENESS_LEVELS = {"late_any": timedelta(0), "late_minute": MINUTE, "late_hour": HOUR, "late_day": DAY}
+LATENESS_LEVELS = {
+    "late_any": timedelta(0),
+    "late_minute": MINUTE,
+    "late_hour": HOUR,
+    "late_day": DAY,
+}
 
 
 def partition_skew(messages: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def late_messages(messages: DataFrame) -> DataFrame:
 
 
 def schema_version_usage(messages: DataFrame, subject: Subject) -> DataFrame:
-    """The schema ids in a topic's frames per day. ``version_no`` is null for ids not of ``subject``."""
+    """The schema ids in a topic's frames per day. An id that the subject lacks has no version."""
     counts = (
         messages.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
         .groupBy("topic", utc_day("msg_time").alias("msg_day"), "schema_id")
@@ -92,7 +97,7 @@ def sample_partitions(messages: DataFrame, size: int, seed: int = 0) -> DataFram
 
 
 def reconcile(messages: DataFrame, landed: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Each partition's ``messages``, which should be ``landed`` plus ``dead`` plus ``tombstones``."""
+    """Each partition's ``messages``, which should be ``landed + dead + tombstones``."""
     sent = messages.groupBy(*PARTITION).agg(
         F.count("*").alias("messages"), F.count_if(F.col("msg_value").isNull()).alias("tombstones")
     )

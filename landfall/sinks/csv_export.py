@@ -6,5 +6,5 @@ from landfall.sources.landing import LOSSLESS_CSV_OPTIONS
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Add ``rows`` to a folder as files with headers, from which ``read_landing`` gets them back."""
+    """Add ``rows`` to a folder as files with headers, which ``read_landing`` reads back."""
     rows.write.mode("append").options(**LOSSLESS_CSV_OPTIONS).csv(folder)

@@ -106,7 +106,7 @@ class SearchServer:
                     time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
                     waiting = self.client.send(waiting)
             if waiting:
-                raise ConnectionError(f"{len(waiting)} documents were refused {self.attempts} times")
+                raise ConnectionError(f"{len(waiting)} documents refused {self.attempts} times")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -15,9 +16,9 @@ from landfall.functions.names import quoted
 from landfall.operators.changes import DELETED
 from landfall.operators.joins import rows_matching
 from landfall.operators.per_key import first_per_key, last_per_key
-from landfall.operators.rows import conform_rows, project_columns
+from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
-from landfall.sinks.tables import create_table
+from landfall.sinks.tables import Table, create_table
 from landfall.storage import SharedPath, write_once
 
 REVISION = "_revision"
@@ -27,162 +28,194 @@ FOLD_SHARE = 0.25
 FOLD_BATCHES = 500
 
 
+def keyed_table(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    order_by: Sequence[str] = (),
+    *,
+    keep_first: bool = False,
+    fmt: str = "parquet",
+    defaults: Mapping[str, Any] | None = None,
+) -> KeyedTable:
+    """Open a keyed table, creating it or adding new columns as needed. Only one job may write it.
+
+    Readers use the view ``name``, which lies over the stored table ``name__versions``.
+
+    Of the changes to a key, the greatest by ``order_by`` wins, or the least with ``keep_first``.
+    The result then doesn't depend on how changes are split into batches. Without ``order_by`` the
+    later batch wins, and a batch must not hold a key twice. A delete stays as a hidden row, so an
+    older change that arrives after it doesn't bring the key back.
+    """
+    stored = T.StructType(list(schema)).add(DELETED, T.BooleanType()).add(REVISION, T.LongType())
+    options = {"recursiveFileLookup": "true"} if fmt in FILE_FORMATS else None
+    versions = create_table(spark, f"{name}__versions", stored, fmt=fmt, options=options)
+    versions.widen(stored, defaults)
+    if fmt in FILE_FORMATS:
+        return _FoldedTable(name, versions, keys, order_by, keep_first, fmt)
+    return _MergedTable(name, versions, keys, order_by, keep_first)
+
+
 @dataclass(frozen=True)
 class Merged:
     """The ``rows`` that a batch stored, deletes included, and whether they are the whole table."""
 
     rows: DataFrame
-    is_everything: bool
+    is_everything: bool = False
 
     def touched(self, columns: Sequence[str]) -> DataFrame | None:
         """The values that the batch touched, as ``KeyedTable.read`` takes them. None means all."""
-        return None if self.is_everything else project_columns(self.rows, columns).distinct()
+        return None if self.is_everything else self.rows.select(*map(quoted, columns)).distinct()
 
 
-class KeyedTable:
-    """A table that readers see as the view ``name``, over the stored table ``name__versions``.
+@dataclass
+class KeyedTable(ABC):
+    name: str
+    versions: Table
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    keep_first: bool
 
-    Of the changes to a key, the greatest by ``order_by`` wins, or the least with ``keep_first``.
-    The result then doesn't depend on how changes are split into batches. Without ``order_by`` the
-    later batch wins, and a batch must not hold a key twice. A delete stays as a hidden row, so an
-    older change that arrives after it doesn't bring the key back.
-
-    Formats that have ``MERGE`` use it. With plain files, rewriting the table for every batch would
-    cost the size of the table. So a batch becomes a folder beside the base, the view picks each
-    key's winner, and the base is rewritten only when enough has piled up. Either kind of folder
-    appears by one rename: readers see the table before a batch or after it, never in between.
-    Only one job may write to a keyed table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order_by: Sequence[str] = (),
-        *,
-        keep_first: bool = False,
-        fmt: str = "parquet",
-        defaults: Mapping[str, Any] | None = None,
-    ):
-        self.spark = spark
-        self.name = name
-        self.keys = list(keys)
-        self._order_by = list(order_by)
-        self._keep_first = keep_first
-        self._fmt = fmt
-
-        stored = T.StructType(list(schema)).add(DELETED, T.BooleanType()).add(REVISION, T.LongType())
-        options = {"recursiveFileLookup": "true"} if fmt in FILE_FORMATS else None
-        self._versions = create_table(spark, f"{name}__versions", stored, fmt=fmt, options=options)
-        self._versions.widen(stored, defaults)
-        self._stored_schema = self._versions.read().schema
-        self._columns = [c for c in self._stored_schema.names if c not in (DELETED, REVISION)]
-        self._home = default_location(spark, self._versions.name) if fmt in FILE_FORMATS else None
-        self._view_picks_winners = None
-        self._publish(self._folders())
+    @abstractmethod
+    def merge(self, changes: DataFrame, batch: Batch) -> Merged:
+        """Apply ``changes``, in which ``_deleted`` may mark deletes. A replay changes nothing."""
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``only`` in its columns, which must be keys."""
         if only is not None and not set(only.columns) <= set(self.keys):
             raise ValueError(f"{only.columns} are not among the keys of {self.name}")
-        folders = self._folders()
-        rows = self._load(folders) if self._home else self._versions.read()
-        if only is not None and (folders or not self._home):
-            rows = rows_matching(rows, only)
-        if len(folders) > 1:
-            rows = self._winners(rows)
-        return project_columns(rows.where(~F.col(DELETED)), self._columns)
+        return self._current(only).where(~F.col(DELETED)).drop(DELETED, REVISION)
+
+    def is_new(self) -> bool:
+        """Whether no change has reached the table yet."""
+        return self.versions.read().isEmpty()
+
+    @abstractmethod
+    def _current(self, only: DataFrame | None) -> DataFrame:
+        """Each wanted key's winning change."""
+
+    def _prepared(self, changes: DataFrame, revision: int) -> DataFrame:
+        defaults = {DELETED: False, REVISION: revision}
+        return conform_rows(changes, self.versions.read().schema, defaults)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        choose = first_per_key if self.keep_first else last_per_key
+        return choose(rows, self.keys, self.order_by or [REVISION])
+
+    def _define_view(self, pick_winners: bool) -> None:
+        """While no key is stored twice, readers are spared the search for winners."""
+        source, row = self.versions.name, ""
+        if pick_winners:
+            keys = ", ".join(map(quoted, self.keys))
+            order = ", ".join(map(quoted, self.order_by or [REVISION]))
+            winner = f"{'min_by' if self.keep_first else 'max_by'}(struct(*), struct({order}))"
+            source = f"(SELECT {keys}, {winner} AS _winner FROM {source} GROUP BY {keys})"
+            row = "_winner."
+        visible = [c for c in self.versions.read().columns if c not in (DELETED, REVISION)]
+        columns = ", ".join(("" if c in self.keys else row) + quoted(c) for c in visible)
+        query = f"SELECT {columns} FROM {source} WHERE NOT {row}{DELETED}"
+        self.versions.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
+
+@dataclass
+class _MergedTable(KeyedTable):
+    """A keyed table in a format that has ``MERGE``."""
+
+    def __post_init__(self) -> None:
+        self._define_view(pick_winners=False)
+
+    def merge(self, changes: DataFrame, batch: Batch) -> Merged:
+        def of(side: str, names: Sequence[str]) -> list[str]:
+            return [f"{side}.{quoted(name)}" for name in names]
+
+        target = self.versions.name
+        pairs = zip(of("change", self.keys), of(target, self.keys))
+        same_key = F.expr(" AND ".join(f"{new} <=> {old}" for new, old in pairs))
+        wins = None
+        if self.order_by:
+            new, old = F.struct(*of("change", self.order_by)), F.struct(*of(target, self.order_by))
+            wins = new < old if self.keep_first else new > old
+        rows = self._winners(self._prepared(changes, batch.number))
+        merge = rows.alias("change").mergeInto(target, same_key)
+        merge.whenMatched(wins).updateAll().whenNotMatched().insertAll().merge()
+        self.versions.spark.catalog.refreshTable(target)
+        return Merged(rows)
+
+    def _current(self, only: DataFrame | None) -> DataFrame:
+        rows = self.versions.read()
+        return rows if only is None else rows_matching(rows, only)
+
+
+@dataclass
+class _FoldedTable(KeyedTable):
+    """A keyed table of plain files, where a rewrite per batch would cost the size of the table.
+
+    A batch becomes a folder beside the base, the view picks each key's winner, and the base is
+    rewritten only when enough has piled up. Either kind of folder appears by one rename, so readers
+    see the table before a batch or after it. Folders are named ``from-<base>/<revision>-<batch>``.
+    """
+
+    fmt: str
+
+    def __post_init__(self) -> None:
+        self._home = default_location(self.versions.spark, self.versions.name)
+        self._shown = None
+        self._show(self._folders())
 
     def merge(self, changes: DataFrame, batch: Batch) -> Merged:
-        """Apply ``changes`` unless ``batch`` is the one merged last. ``_deleted`` marks deletes."""
-        if not self._home:
-            return Merged(self._merge_in_place(self._prepared(changes, batch.number)), False)
         folders = self._folders()
         revision = int(folders[-1].name.partition("-")[0]) if folders else 0
         if not (folders and folders[-1].name.endswith(batch.key)):
             revision += 1
             name = f"{revision:010d}-{batch.key}"
             folders = self._store(self._prepared(changes, revision), folders, name)
-        self._publish(folders)
+        self._show(folders)
+        self.versions.spark.catalog.refreshTable(self.versions.name)
         stored = self._load(folders[-1:]).where(F.col(REVISION) == revision)
         return Merged(stored, is_everything=revision == 1)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been merged into the table yet."""
-        return not self._folders() if self._home else self._versions.read().isEmpty()
-
-    def _prepared(self, changes: DataFrame, revision: int) -> DataFrame:
-        return conform_rows(changes, self._stored_schema, {DELETED: False, REVISION: revision})
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        choose = first_per_key if self._keep_first else last_per_key
-        return choose(rows, self.keys, self._order_by or [REVISION])
+    def _current(self, only: DataFrame | None) -> DataFrame:
+        folders = self._folders()
+        if not folders:
+            return self.versions.read().limit(0)
+        rows = self._load(folders) if only is None else rows_matching(self._load(folders), only)
+        return self._winners(rows) if len(folders) > 1 else rows
 
     def _folders(self) -> list[SharedPath]:
         """The newest base and the batches after it."""
-        generations = self._home and self._home.folders()
+        generations = self._home.folders()
         return generations[-1].folders() if generations else []
 
     def _load(self, folders: list[SharedPath]) -> DataFrame:
-        if not folders:
-            return self._versions.read().limit(0)
-        return self.spark.read.load(list(map(str, folders)), self._fmt, self._stored_schema)
+        reader = self.versions.spark.read.schema(self.versions.read().schema)
+        return reader.load(list(map(str, folders)), self.fmt)
 
     def _store(self, rows: DataFrame, folders: list[SharedPath], name: str) -> list[SharedPath]:
-        """Write a batch beside ``folders`` or fold them all into a new base; return what is live."""
-        if folders and self._fold_is_due(folders):
+        """Write a batch beside ``folders``, or fold all into a new base. Returns the live ones."""
+        if folders and _fold_is_due(folders):
             rows, folders = self._winners(rows.unionByName(self._load(folders))), []
-        elif self._order_by:
+        elif self.order_by:
             rows = self._winners(rows)
         if folders:
-            self._define_view(pick_winners=True)
             folder = folders[0].parent / name
-            write_once(folder, lambda draft: rows.write.save(str(draft), self._fmt))
+            self._show([*folders, folder])
+            write_once(folder, lambda draft: rows.write.save(str(draft), self.fmt))
         else:
             folder = self._home / f"from-{name.partition('-')[0]}" / name
-            write_once(folder.parent, lambda draft: rows.write.save(str(draft / name), self._fmt))
+            write_once(folder.parent, lambda draft: rows.write.save(str(draft / name), self.fmt))
         return [*folders, folder]
 
-    def _publish(self, folders: list[SharedPath]) -> None:
-        if folders:
-            self._versions.point_to(folders[0].parent)
-        self._define_view(pick_winners=len(folders) > 1)
+    def _show(self, folders: list[SharedPath]) -> None:
+        """Set the catalog up for reading ``folders``, unless it is."""
+        state = [str(folder) for folder in folders[:2]]
+        if state != self._shown:
+            if folders:
+                self.versions.point_to(folders[0].parent)
+            self._define_view(pick_winners=len(folders) > 1)
+            self._shown = state
 
-    @staticmethod
-    def _fold_is_due(folders: list[SharedPath]) -> bool:
-        base = folders[0].size()
-        return len(folders) > FOLD_BATCHES or folders[0].parent.size() - base > FOLD_SHARE * base
 
-    def _merge_in_place(self, rows: DataFrame) -> DataFrame:
-        def of(side: str, names: Sequence[str]) -> list[str]:
-            return [f"{side}.{quoted(name)}" for name in names]
-
-        target = self._versions.name
-        pairs = zip(of("change", self.keys), of(target, self.keys))
-        same_key = F.expr(" AND ".join(f"{new} <=> {old}" for new, old in pairs))
-        wins = None
-        if self._order_by:
-            new, old = F.struct(*of("change", self._order_by)), F.struct(*of(target, self._order_by))
-            wins = new < old if self._keep_first else new > old
-        changes = self._winners(rows).alias("change")
-        merge = changes.mergeInto(target, same_key).whenMatched(wins).updateAll()
-        merge.whenNotMatched().insertAll().merge()
-        return changes
-
-    def _define_view(self, pick_winners: bool) -> None:
-        """While no key is stored twice, readers are spared the search for winners."""
-        if pick_winners == self._view_picks_winners:
-            return
-        source, row = self._versions.name, ""
-        if pick_winners:
-            keys = ", ".join(map(quoted, self.keys))
-            order = ", ".join(map(quoted, self._order_by or [REVISION]))
-            winner = f"{'min_by' if self._keep_first else 'max_by'}(struct(*), struct({order}))"
-            source = f"(SELECT {keys}, {winner} AS _winner FROM {source} GROUP BY {keys})"
-            row = "_winner."
-        columns = ", ".join(("" if c in self.keys else row) + quoted(c) for c in self._columns)
-        query = f"SELECT {columns} FROM {source} WHERE NOT {row}{DELETED}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
-        self._view_picks_winners = pick_winners
+def _fold_is_due(folders: list[SharedPath]) -> bool:
+    base = folders[0].size()
+    return len(folders) > FOLD_BATCHES or folders[0].parent.size() - base > FOLD_SHARE * base

@@ -36,7 +36,8 @@ def feed_writer(rows: DataFrame, writer: RowWriter, epoch_no: int) -> None:
     closes the writer without an error, and part of a slice gets published as the whole. So the
     slices are counted first, and one that comes up short is closed with an error.
     """
-    sizes = dict(rows.select(F.spark_partition_id().alias("slice")).groupBy("slice").count().collect())
+    numbered = rows.select(F.spark_partition_id().alias("slice_no"))
+    sizes = dict(numbered.groupBy("slice_no").count().collect())
 
     def feed(slice_rows: Iterable[Row]) -> None:
         slice_no = TaskContext.get().partitionId()

@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -26,7 +25,7 @@ from landfall.catalog import (
 from landfall.functions.names import quoted, sql_text
 from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
-from landfall.storage import SharedPath, write_once
+from landfall.storage import SharedPath, move_all, write_once
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +84,7 @@ def create_table(
 
 @dataclass(frozen=True)
 class Table:
-    """An existing catalog table. Rows are matched to its columns by name unless stated otherwise."""
+    """An existing catalog table. Rows are matched to its columns by name."""
 
     spark: SparkSession
     name: str
@@ -94,8 +93,10 @@ class Table:
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame, by_position: bool = False) -> None:
-        """Append ``rows``. Doing so twice appends them twice."""
-        (rows if by_position else conform_rows(rows, self.read().schema)).write.insertInto(self.name)
+        """Append ``rows``, by position if asked. Doing so twice appends them twice."""
+        if not by_position:
+            rows = conform_rows(rows, self.read().schema)
+        rows.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
     def append_once(self, rows: DataFrame, batch: Batch) -> None:
@@ -111,12 +112,9 @@ class Table:
             return
         written = _home(details.location) / BATCHES / batch.key
         write_once(written, lambda draft: self._write(rows, details, draft))
-        files = defaultdict(list)
-        for file in written.data_files():
-            files[file.rpartition("/")[0]].append(written / file)
-        for partition, folder in self._partition_folders(details, list(files)).items():
-            for file in files[partition]:
-                file.move_to(folder / file.name)
+        files = {file: file.rpartition("/") for file in written.data_files()}
+        folders = self._partition_folders(details, {parts[0] for parts in files.values()})
+        move_all([(written / f, folders[inner] / name) for f, (inner, _, name) in files.items()])
         self.spark.catalog.refreshTable(self.name)
 
     def widen(self, schema: StructType, defaults: Mapping[str, Any] | None = None) -> None:
@@ -174,13 +172,15 @@ class Table:
         writer = conform_rows(rows, self.read().schema).write.format(details.fmt)
         writer.save(str(folder), partitionBy=list(details.partition_by))
 
-    def _add_partitions(self, partitions: Sequence[str]) -> None:
+    def _add_partitions(self, partitions: Collection[str]) -> None:
         # Some catalogs reset the location of a partition that is added a second time.
         known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         if clauses := " ".join(_partition_clause(p) for p in partitions if p not in known):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
-    def _partition_folders(self, details: TableDetails, partitions: list[str]):
+    def _partition_folders(
+        self, details: TableDetails, partitions: Collection[str]
+    ) -> dict[str, SharedPath]:
         """Where the files of each partition belong, after adding the partitions that are new."""
         if not details.partition_by:
             return {"": details.location}
@@ -218,7 +218,8 @@ def _rewrite_folder(location: SharedPath) -> SharedPath:
 def _partition_clause(partition: str) -> str:
     """The SQL for a partition folder such as ``day=2024-03-01/site=7``."""
     pairs = (map(unquote, level.split("=", 1)) for level in partition.split("/"))
-    return f"PARTITION ({', '.join(f'{quoted(name)} = {sql_text(value)}' for name, value in pairs)})"
+    values = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in pairs)
+    return f"PARTITION ({values})"
 
 
 def _column_definition(field: StructField, default: Any) -> str:

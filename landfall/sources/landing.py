@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.times import EXACT_TIME_OPTIONS
-from landfall.sources.tables import batch_limit, stream_parquet
+from landfall.sources.tables import file_source_options, stream_parquet
 from landfall.sources.text_parts import read_csv_parts
 from landfall.storage import SharedPath
 
@@ -76,7 +76,7 @@ def read_landing(
 ) -> DataFrame:
     """Stream a folder's records through Spark's own reader for ``fmt``, for files of any size."""
     defaults = {**LOSSLESS_CSV_OPTIONS, **KEEP_EMPTY_STRINGS} if fmt == "csv" else {}
-    settings = {**defaults, **batch_limit(spark, files_per_batch), **options}
+    settings = {**defaults, **file_source_options(spark, files_per_batch), **options}
     return spark.readStream.schema(schema).format(fmt).options(**settings).load(path)
 
 
@@ -93,7 +93,7 @@ class LandingFolder:
         listing = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, **batch_limit(spark, self.files_per_batch))
+            .options(recursiveFileLookup=True, **file_source_options(spark, self.files_per_batch))
             .load(root)
         )
         files = listing.select(F.substr("path", F.lit(len(root) + 2)), "modificationTime")

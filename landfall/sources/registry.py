@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.avro_types import AvroType, load_schema
 
+REGISTRY_SCHEMA = "subject string, version_no int, schema_id bigint, schema_text string"
+
 
 @dataclass(frozen=True, order=True)
 class SchemaVersion:
@@ -46,7 +48,7 @@ class Subject:
 
 
 def read_subjects(registry: DataFrame) -> list[Subject]:
-    """All subjects of a table with ``subject, version_no, schema_id, schema_text``."""
+    """All subjects of a table with the columns of ``REGISTRY_SCHEMA``."""
     versions = defaultdict(set)
     for row in registry.select("subject", "version_no", "schema_id", "schema_text").collect():
         versions[row.subject].add(SchemaVersion(*row[1:]))

@@ -17,11 +17,15 @@ from landfall.storage import SharedPath
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
-    """File source options that bound a batch, so that no backlog has to fit into one."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def file_source_options(spark: SparkSession, files_per_batch: int | None = None) -> dict:
+    """Options that bound a batch, so that no backlog has to fit into one, and skip no file.
+
+    By default Spark silently passes over a new file whose own time is a week behind the newest.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    by_size = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * cores}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_size
+    return {"maxFileAge": "36500d", **limit}
 
 
 def stream_parquet(
@@ -37,7 +41,7 @@ def stream_parquet(
         # The file source wants a folder or a pattern, so name the file by a pattern.
         escaped = SharedPath(spark, re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", str(source)))
         source = escaped.parent / f"{{{escaped.name}}}"
-    return reader.options(**batch_limit(spark, files_per_batch)).parquet(str(source))
+    return reader.options(**file_source_options(spark, files_per_batch)).parquet(str(source))
 
 
 def tail_table(
@@ -59,5 +63,5 @@ def tail_table(
         start = epoch_micros(since) // 1000 if since else 0
         return spark.readStream.option("stream-from-timestamp", start).table(table)
     else:
-        rows = spark.readStream.options(**batch_limit(spark, files_per_batch)).table(table)
+        rows = spark.readStream.options(**file_source_options(spark, files_per_batch)).table(table)
     return rows.where(F.col(time_column) >= instant(since)) if since else rows

@@ -177,10 +177,12 @@ Topic = KafkaTopic | ArchivedTopic
 
 
 def offsets_frame(spark: SparkSession, offsets: Mapping[int, int]) -> DataFrame:
-    """One row of ``partition_no, next_offset`` per partition, so always small enough to broadcast."""
-    partitions = pa.array(offsets.keys(), pa.int32())
-    next_offsets = pa.array(offsets.values(), pa.int64())
-    return spark.createDataFrame(pa.table({"partition_no": partitions, "next_offset": next_offsets}))
+    """``partition_no, next_offset``: twelve bytes per partition, so always fit to broadcast."""
+    columns = {
+        "partition_no": pa.array(offsets.keys(), pa.int32()),
+        "next_offset": pa.array(offsets.values(), pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def read_topics(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:

@@ -10,7 +10,8 @@ import json
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -19,6 +20,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOVES_PER_THREAD = 16
+MOST_MOVING_THREADS = 32
 
 _materialized: ContextVar[list[SharedPath]] = ContextVar("materialized")
 
@@ -120,6 +123,17 @@ def write_once(target: SharedPath, write: Callable[[SharedPath], None]) -> None:
         draft.move_to(target)
 
 
+def move_all(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
+    """Move files to their targets. A large batch has thousands, which are moved side by side."""
+    threads = min(MOST_MOVING_THREADS, 1 + len(moves) // MOVES_PER_THREAD)
+    if threads == 1:
+        for source, target in moves:
+            source.move_to(target)
+    else:
+        with ThreadPoolExecutor(threads) as pool:
+            list(pool.map(SharedPath.move_to, *zip(*moves)))
+
+
 def remember(path: SharedPath, decide: Callable[[], Any]) -> Any:
     """Return the JSON value kept at ``path``, calling ``decide`` only the first time.
 

@@ -75,7 +75,7 @@ def route_events(
 ) -> StreamingQuery:
     """Land JSON events as typed rows in a table with one folder per event type.
 
-    ``decode`` adds ``record`` and ``reason`` to the messages. Rejects go to ``<table>_dead_letters``.
+    ``decode`` adds ``record`` and ``reason``. Its rejects go to ``<table>_dead_letters``.
     """
     decoded = without_accepted_bytes(decode(topic.stream(spark, checkpoint, starting)))
 

@@ -22,7 +22,7 @@ from landfall.sinks.documents import (
     bulk_requests,
     with_document_id,
 )
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from landfall.sinks.row_writers import RowWriter, feed_writer
 from landfall.sinks.tables import create_table
 from landfall.sources.tables import tail_table
@@ -92,12 +92,12 @@ def upsert_documents(
     """Deliver documents in bulk under stable ids, so that corrections replace their originals.
 
     An index keeps what it was sent last. So each id's newest row by ``time_column``, then by
-    ``columns``, is tracked in ``indexed_table``, and that is what gets sent when the id comes again.
+    ``columns``, is tracked in ``indexed_table``, and is what gets sent when the id comes again.
     """
     order_by = [time_column, *columns]
     appends = tail_table(spark, source, since, time_column=time_column)
     stream = project_columns(appends, list(dict.fromkeys([*id_columns, *order_by])))
-    indexed = KeyedTable(spark, indexed_table, stream.schema, id_columns, order_by)
+    indexed = keyed_table(spark, indexed_table, stream.schema, id_columns, order_by)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         touched = indexed.merge(rows, batch).touched(id_columns)

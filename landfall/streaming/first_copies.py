@@ -19,7 +19,7 @@ from landfall.operators.decode import ordered_records
 from landfall.operators.joins import join_by_key
 from landfall.operators.per_key import first_per_key
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
 from landfall.streaming.control import run_batches
@@ -38,7 +38,7 @@ def land_first_copies(
 ) -> StreamingQuery:
     """Keep the first copy of every record of a framed topic in ``table``."""
     records = ordered_records(topic.stream(spark, checkpoint), subject)
-    target = KeyedTable(
+    target = keyed_table(
         spark,
         table,
         records.schema,
@@ -72,8 +72,8 @@ def summarize_first_copies(
         return rows.groupBy(*groups).agg(*[value.alias(name) for name, value in aggregates.items()])
 
     # With the group among its keys, this table can be searched by id and by group.
-    members = KeyedTable(spark, f"{table}_members", records.schema, [id_field, *groups, *POSITION])
-    summary = KeyedTable(spark, table, summarize(records).schema, list(groups))
+    members = keyed_table(spark, f"{table}_members", records.schema, [id_field, *groups, *POSITION])
+    summary = keyed_table(spark, table, summarize(records).schema, list(groups))
 
     def update(rows: DataFrame, batch: Batch) -> None:
         challengers = first_per_key(rows, [id_field], MESSAGE_ORDER)

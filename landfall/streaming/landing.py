@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from landfall.operators.csv_files import BY_POSITION, EXACT_HEADER, decode_csv
-from landfall.operators.decode import intact_records
+from landfall.operators.decode import FAILFAST, intact_records
 from landfall.operators.parquet_files import read_files
 from landfall.sinks.batches import Batch
 from landfall.sinks.branches import Branch
@@ -46,7 +46,9 @@ def land_folder(
         return land_csv_files(spark, folder, schema, table, checkpoint, match=match, **settings)
     if file_format == "parquet":
         return land_parquet_files(spark, folder, schema, table, checkpoint, **settings)
-    return land_trusted_files(spark, folder.path, schema, table, checkpoint, file_format, **settings)
+    return land_trusted_files(
+        spark, folder.path, schema, table, checkpoint, file_format, **settings
+    )
 
 
 def land_csv_files(
@@ -136,6 +138,7 @@ def land_trusted_files(
     unless ``reader_options`` sets another ``mode``. With ``multiLine=False`` large CSV files that
     have no line breaks in their fields are split over many tasks.
     """
-    records = read_landing(spark, path, schema, file_format, **{"mode": "FAILFAST", **reader_options})
+    options = {"mode": FAILFAST, **reader_options}
+    records = read_landing(spark, path, schema, file_format, **options)
     create_table(spark, table, schema, fmt=fmt)
     return append_stream(records, table, checkpoint, interval, fmt)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.offsets import offset_ranges
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import create_table
-from landfall.sources.topics import Topic, stream_topics
+from landfall.sources.topics import POSITION, Topic, stream_topics
 from landfall.streaming.control import run_batches
 
 LEDGER_SCHEMA = (
@@ -54,5 +54,5 @@ def record_offset_ranges(
     interval: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Follow several topics and enter each batch in ``ledger``, without reading any value."""
-    positions = stream_topics(spark, topics, checkpoint).select("topic", "partition_no", "msg_offset")
+    positions = stream_topics(spark, topics, checkpoint).select("topic", *POSITION)
     return run_batches(positions, Ledger(spark, ledger).enter, checkpoint, interval)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.decode import decode_framed_avro
 from landfall.reports.sketches import daily_key_sketches
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import Topic, stream_topics
@@ -61,7 +61,7 @@ def track_damage(
     lateness: str | None = None,
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Keep a framed topic's share of damaged messages per sliding window, with an ``alert`` flag."""
+    """Keep a framed topic's share of damaged messages per sliding window, with an ``alert``."""
     messages, damaged = F.count("*"), F.count("reason")
     decoded = decode_framed_avro(topic.stream(spark, checkpoint), subject, fields=())
     rates = (
@@ -85,7 +85,7 @@ def sketch_keys(
     *,
     interval: str | None = "1 hour",
 ) -> StreamingQuery:
-    """Append each batch's daily key sketches to ``table``, for ``reports.sketches.distinct_keys``."""
+    """Append each batch's daily key sketches to ``table``, for ``reports.sketches`` to read."""
     keys = stream_topics(spark, topics, checkpoint).select("topic", "msg_time", "msg_key")
     target = create_table(spark, table, daily_key_sketches(keys).schema)
 
@@ -103,7 +103,7 @@ def _keep_windows(
     windows: DataFrame, keys: Sequence[str], table: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     rows = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    target = KeyedTable(rows.sparkSession, table, rows.schema, ["window_start", *keys])
+    target = keyed_table(rows.sparkSession, table, rows.schema, ["window_start", *keys])
 
     def keep(updates: DataFrame, batch: Batch) -> None:
         target.merge(updates, batch)

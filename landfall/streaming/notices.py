@@ -23,7 +23,7 @@ from landfall.operators.parquet_files import FILE_COLUMN, inspect_files, read_fi
 from landfall.operators.per_key import last_per_key
 from landfall.operators.rows import as_json, flatten_record, unnest
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from landfall.sinks.rejects import Rejects, quarantine_table
 from landfall.sinks.tables import Table, create_table
 from landfall.sources.object_store import ObjectStore
@@ -128,7 +128,7 @@ def sync_notified_files(
     """
     stored = T.StructType([*schema, FILE_PATH, *NOTICE_FIELDS, ROW_NO])
     order_by = [field.name for field in (*NOTICE_FIELDS, ROW_NO)]
-    target = KeyedTable(spark, table, stored, keys, order_by, fmt=fmt)
+    target = keyed_table(spark, table, stored, keys, order_by, fmt=fmt)
     rejects = _notice_dead_letters(spark, table, fmt)
     quarantine = quarantine_table(spark, f"{table}_quarantine", fmt)
     keyless = reduce(or_, [F.col(f"record.{quoted(key)}").isNull() for key in keys])
@@ -165,6 +165,8 @@ def _names(notices: DataFrame) -> DataFrame:
 
 def _not_served(notices: DataFrame, served: Table) -> DataFrame:
     """The notices whose file isn't in ``served`` yet."""
+    if served.read().isEmpty():
+        return notices
     known = rows_matching(served.read().select("file_path"), _names(notices))
     return join_by_key(notices, known.distinct().toDF("file_name"), ["file_name"], "left_anti")
 

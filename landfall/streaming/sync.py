@@ -6,6 +6,8 @@ effect in the order of their time and position, however late they arrive.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from landfall.operators.dead_letters import without_accepted_bytes
 from landfall.operators.joins import broadcast_if_small, join_by_key
 from landfall.operators.snapshots import changes_after, dump_rows, dump_times
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import KeyedTable, keyed_table
 from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
@@ -57,7 +59,7 @@ def sync_topic(
     decoded = without_accepted_bytes(decode_change_topic(messages, subject))
     schema = as_changes(decoded, key).drop(DELETED).schema
     defaults = field_defaults(subject.version().avro)
-    target = KeyedTable(spark, table, schema, [key], CHANGE_ORDER, fmt=fmt, defaults=defaults)
+    target = keyed_table(spark, table, schema, [key], CHANGE_ORDER, fmt=fmt, defaults=defaults)
     rejects = dead_letter_table(spark, dead_letters or f"{table}_dead_letters")
     dumped_at = None if snapshots is None else _bootstrap(target, snapshots, key, checkpoint)
 
@@ -68,13 +70,15 @@ def sync_topic(
     return run_batches(decoded, sync, checkpoint, interval, reuse=True)
 
 
-def _bootstrap(target: KeyedTable, snapshots: DataFrame, key: str, checkpoint: str):
-    """Load the dump that was newest at the first start, unless that is done, and return its time."""
+def _bootstrap(
+    target: KeyedTable, snapshots: DataFrame, key: str, checkpoint: str
+) -> datetime | None:
+    """Load once the dump that was newest at the first start, and return its time."""
 
     def newest() -> int | None:
         return max(map(epoch_micros, dump_times(snapshots)), default=None)
 
-    kept = SharedPath(target.spark, checkpoint) / "first-dump.json"
+    kept = SharedPath(snapshots.sparkSession, checkpoint) / "first-dump.json"
     dumped_at = from_epoch_micros(remember(kept, newest))
     if dumped_at and target.is_new():
         target.merge(dump_rows(snapshots, key, dumped_at), Batch.unique())
@@ -100,15 +104,13 @@ def keep_history(
     decoded = without_accepted_bytes(decode_change_topic(topic.stream(spark, checkpoint), subject))
     logged = as_changes(decoded, key)
     fields = [name for name in logged.columns if name not in (key, *CHANGE_ORDER, DELETED)]
-    schema = (
-        T.StructType(list(logged.drop(DELETED).withColumnRenamed("changed_at", "valid_from").schema))
-        .add("valid_to", T.TimestampType())
-        .add("version_no", T.LongType())
-    )
+    starts = logged.drop(DELETED).withColumnRenamed("changed_at", "valid_from")
+    schema = T.StructType(list(starts.schema))
+    schema.add("valid_to", T.TimestampType()).add("version_no", T.LongType())
     log = create_table(spark, f"{table}_changes", logged.schema)
     defaults = field_defaults(subject.version().avro)
     log.widen(logged.schema, defaults)
-    history = KeyedTable(spark, table, schema, [key, "version_no"], defaults=defaults)
+    history = keyed_table(spark, table, schema, [key, "version_no"], defaults=defaults)
     rejects = dead_letter_table(spark, f"{table}_dead_letters")
 
     def update(rows: DataFrame, batch: Batch) -> None:

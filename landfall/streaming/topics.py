@@ -44,7 +44,7 @@ def land_topic(
     The table is named after the topic unless ``table`` is given. It is created from the subject's
     latest version, or from ``version`` to pin it; an existing one is kept and gains that version's
     new columns. Damaged messages go to ``dead_letters``, by default ``<table>_dead_letters``, and
-    tombstones are skipped. With a ``ledger`` each batch's rows and offset ranges are reported there.
+    tombstones are skipped. A ``ledger`` table, if named, gets each batch's rows and offset ranges.
     """
     decode = decode_framed_avro if framed else decode_avro
     messages = topic.stream(spark, checkpoint, starting, group)
@@ -117,9 +117,9 @@ def preview_topic(
     table: str | None = None,
     interval: str | None = "10 seconds",
 ) -> StreamingQuery:
-    """Print a topic's schema and the first records of each batch, keeping all in ``table`` if given.
+    """Print a topic's schema and the first records of each batch.
 
-    A tombstone or damaged value shows as a row of nulls.
+    A tombstone or damaged value shows as a row of nulls. All rows are kept in ``table`` if named.
     """
     decode = decode_framed_avro if framed else decode_avro
     records = flatten_record(decode(topic.stream(spark, checkpoint, starting), subject, mode=mode))

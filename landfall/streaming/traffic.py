@@ -20,7 +20,7 @@ from landfall.operators.sessions import (
     span_groups,
 )
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
 from landfall.streaming.control import cached, run_batches
@@ -95,11 +95,11 @@ def attach_beacons(
     beacon_messages = beacon_topic.stream(spark, checkpoint)
     beacons = intact_records(decode_avro(beacon_messages, beacon_subject, fields=BEACON_FIELDS))
 
-    known_hits = KeyedTable(
+    known_hits = keyed_table(
         spark, f"{table}_hits", hits.schema, ["hit_id"], MESSAGE_ORDER, keep_first=True
     )
     schema = StructType([*beacons.schema, *hits.select(*ATTACHED_FIELDS).schema])
-    attached = KeyedTable(spark, table, schema, ["hit_id", *POSITION])
+    attached = keyed_table(spark, table, schema, ["hit_id", *POSITION])
     too_late = further_apart("hit_time", "sent_at", max_delay)
     in_time = (F.col("sent_at") >= F.col("hit_time")) & ~too_late
 

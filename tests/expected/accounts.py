@@ -15,7 +15,9 @@ def _changes(tables):
 
 def _dumps(tables) -> dict:
     dumps = grouped(tables.rows("account_snapshots"), lambda row: row["snapshot_at"])
-    return {at: {row["account_key"]: pick(row, FIELDS) for row in dumps[at]} for at in sorted(dumps)}
+    return {
+        at: {row["account_key"]: pick(row, FIELDS) for row in dumps[at]} for at in sorted(dumps)
+    }
 
 
 def _state(tables, dumped_at=datetime.min, until=datetime.max) -> dict:
@@ -77,7 +79,8 @@ def sync_drift_check(tables):
     source, target = dumps[max(dumps)], _fields(_state(tables, min(dumps), max(dumps)))
     for key in source | target:
         if source.get(key) != target.get(key):
-            drift = "missing" if key not in target else "extra" if key not in source else "different"
+            one_sided = "missing" if key in source else "extra"
+            drift = "different" if key in source and key in target else one_sided
             yield key, drift, _differing(source.get(key), target.get(key))
 
 

@@ -7,7 +7,9 @@ from tests.expected.tables import grouped, pick, position
 
 
 def topic_to_table(tables, version=None):
-    return [(*position(m), *m["record"].values()) for m in tables.hit_messages(version) if m["record"]]
+    return [
+        (*position(m), *m["record"].values()) for m in tables.hit_messages(version) if m["record"]
+    ]
 
 
 def topic_to_table_pinned_schema(tables):
@@ -16,7 +18,9 @@ def topic_to_table_pinned_schema(tables):
 
 def topic_dead_letters(tables):
     messages = tables.hit_messages() + tables.account_messages()
-    return [(m["topic"], *position(m), m["reason"], m["msg_value"]) for m in messages if m["reason"]]
+    return [
+        (m["topic"], *position(m), m["reason"], m["msg_value"]) for m in messages if m["reason"]
+    ]
 
 
 def ingest_reconciliation(tables):

@@ -3,6 +3,7 @@ import io
 import re
 from collections import Counter
 from datetime import date, datetime
+from operator import itemgetter
 
 from tests.expected.tables import grouped, pick
 
@@ -47,7 +48,7 @@ def _value(text, type_name):
 
 def _files(tables):
     """Each file in order of arrival, with its header, if any, and its numbered data records."""
-    for file in sorted(tables.rows("landing_files"), key=lambda f: (f["arrived_at"], f["file_name"])):
+    for file in sorted(tables.rows("landing_files"), key=itemgetter("arrived_at", "file_name")):
         reader = csv.reader(io.StringIO(file["file_text"].removeprefix("\ufeff"), newline=""))
         records = [[field or None for field in record] for record in reader if record]
         yield file, records[0] if records else None, list(enumerate(records[1:], start=1))
@@ -78,7 +79,9 @@ def catalog_branch_ingest(tables):
 
 
 def landing_untyped_to_table(tables):
-    return [(fields + [None] * 16)[:16] for _, _, records in _files(tables) for _, fields in records]
+    return [
+        (fields + [None] * 16)[:16] for _, _, records in _files(tables) for _, fields in records
+    ]
 
 
 def landing_by_header_name(tables):
@@ -132,7 +135,8 @@ def landing_insert_new_events(tables):
 
 
 def backfill_days(tables):
-    for origin, events in (("kept", tables.rows("web_events")), ("backfill", landing_to_table(tables))):
+    origins = {"kept": tables.rows("web_events"), "backfill": landing_to_table(tables)}
+    for origin, events in origins.items():
         for event in events:
             day = event["event_time"] and event["event_time"].date()
             reloaded = bool(day) and date(2024, 3, 10) <= day <= date(2024, 3, 14)

@@ -9,7 +9,9 @@ TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", typ
 
 
 def _events(tables):
-    parsed = [(message, read_object(message["msg_value"])) for message in tables.rows("json_messages")]
+    parsed = [
+        (message, read_object(message["msg_value"])) for message in tables.rows("json_messages")
+    ]
     return [(message, event) for message, event in parsed if event is not None]
 
 
@@ -47,7 +49,9 @@ def action_failures_to_dead_letters(tables):
 
 def json_events_to_tables(tables):
     for message, event in _events(tables):
-        written = re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z", _text(event, "at") or "")
+        written = re.fullmatch(
+            r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z", _text(event, "at") or ""
+        )
         try:
             time = written and datetime.fromisoformat(written[1])
         except ValueError:

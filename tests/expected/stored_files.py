@@ -45,7 +45,9 @@ def _readable(tables) -> dict:
 def _charges(tables) -> dict:
     charges = {}
     for path, content in _readable(tables).items():
-        fitting = {f.name for f in content.schema if _type_name(f.type) in CHARGE_TYPES.get(f.name, ())}
+        fitting = {
+            f.name for f in content.schema if _type_name(f.type) in CHARGE_TYPES.get(f.name, ())
+        }
         if path.startswith("lake/charges/"):
             charges[path] = [
                 tuple(row[name] if name in fitting else None for name in CHARGE_TYPES)
@@ -84,7 +86,8 @@ def describe_notified_files(tables):
 
 
 def notice_dead_letters(tables):
-    stored, readable = {file["file_path"] for file in tables.rows("stored_files")}, _readable(tables)
+    stored = {file["file_path"] for file in tables.rows("stored_files")}
+    readable = _readable(tables)
     for message, name, reason in _notices(tables):
         if reason or name not in readable:
             of_file = "unreadable_file" if name in stored else "missing_file"
@@ -122,11 +125,14 @@ def file_schema_drift(tables):
     readable = _readable(tables)
     modified = {file["file_path"]: file["modified_at"] for file in tables.rows("stored_files")}
     for data_set, paths in grouped(readable, lambda path: "/".join(path.split("/")[:2])).items():
-        columns = {(f.name, _type_name(f.type), path) for path in paths for f in readable[path].schema}
+        columns = {
+            (f.name, _type_name(f.type), path) for path in paths for f in readable[path].schema
+        }
         for column, rows in grouped(columns, lambda row: row[:2]).items():
             times = [modified[path] for *_, path in rows]
             total = sum(readable[path].num_rows for *_, path in rows)
-            yield data_set, *column, len(rows), total, min(times), max(times), len(rows) == len(paths)
+            in_all = len(rows) == len(paths)
+            yield data_set, *column, len(rows), total, min(times), max(times), in_all
 
 
 def notification_coverage(tables):

@@ -82,7 +82,9 @@ class Tables:
                 reason = "bad_record"
             else:
                 record = {field["name"]: _resolved(field, written) for field in reader["fields"]}
-            decoded.append({**message, "record": record, "reason": reason, "written_by": written_by})
+            decoded.append(
+                {**message, "record": record, "reason": reason, "written_by": written_by}
+            )
         return decoded
 
     def hit_messages(self, version=None) -> list[dict]:

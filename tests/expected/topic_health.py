@@ -13,4 +13,6 @@ def stream_dead_letter_rate(tables):
             start = EPOCH + ((message["msg_time"] - EPOCH) // QUARTER - back) * QUARTER
             messages[start] += 1
             damaged[start] += bool(message["reason"])
-    return [(at, n, damaged[at], damaged[at] / n, damaged[at] * 10 > n) for at, n in messages.items()]
+    return [
+        (at, n, damaged[at], damaged[at] / n, damaged[at] * 10 > n) for at, n in messages.items()
+    ]

@@ -30,7 +30,8 @@ def assert_same_rows(frame, expected) -> None:
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())
     if surplus or missing:
         raise AssertionError(
-            f"{len(surplus)} surplus rows: {surplus[:3]}\n{len(missing)} missing rows: {missing[:3]}"
+            f"{len(surplus)} surplus rows: {surplus[:3]}\n"
+            f"{len(missing)} missing rows: {missing[:3]}"
         )
 
 

@@ -61,7 +61,8 @@ def maybe_damaged(draw):
     if draw(st.booleans()):
         return raw
     start = draw(st.integers(0, len(raw)))
-    return raw[:start] + draw(st.binary(max_size=2)) + raw[start + draw(st.sampled_from([0, 1, 99])) :]
+    stop = start + draw(st.sampled_from([0, 1, 99]))
+    return raw[:start] + draw(st.binary(max_size=2)) + raw[stop:]
 
 
 def decode(values, writer, reader=None):
@@ -76,7 +77,9 @@ def decode(values, writer, reader=None):
 @given(st.lists(st.none() | maybe_damaged(), max_size=6))
 def test_a_batch_decodes_like_its_values_one_by_one(values):
     records = [None if value is None else avro.decode(MIXED, value) for value in values]
-    expected = [found and plain({**found, "marks": list(found["marks"].items())}) for found in records]
+    expected = [
+        found and plain({**found, "marks": list(found["marks"].items())}) for found in records
+    ]
     assert decode(values, MIXED) == expected
 
 
@@ -166,7 +169,8 @@ def test_fields_resolve_by_name_alias_default_and_promotion():
     ],
 )
 def test_a_value_that_the_reader_cannot_hold_is_damaged(written_as, value, read_as):
-    assert decode([avro.encode(written_as, value)], record(x=written_as), record(x=read_as)) == [None]
+    written = avro.encode(written_as, value)
+    assert decode([written], record(x=written_as), record(x=read_as)) == [None]
 
 
 def test_a_new_field_without_a_default_cannot_be_filled():

@@ -13,7 +13,9 @@ THINGS = subject_of(record(id="long"))
 @pytest.fixture
 def registry(spark, tmp_path):
     columns = "subject string, version_no int, schema_id long, schema_text string"
-    add_file(tmp_path, columns, [("cli-things-value", 1, 10, THINGS.version().schema_text)], "r.parquet")
+    add_file(
+        tmp_path, columns, [("cli-things-value", 1, 10, THINGS.version().schema_text)], "r.parquet"
+    )
     return tmp_path / "r.parquet"
 
 
@@ -43,13 +45,17 @@ LOADING = f"{FILES} --schema-from REGISTRY --wanted-prefix lake/a --table-format
     [
         f"land-topic {TOPIC} --registry REGISTRY --unframed --version 1 --ledger l --mode FAILFAST "
         "--dead-letters d --group g --table t --table-format orc",
-        f"preview-topic {TOPIC} --registry REGISTRY --subject cli-things-value --framed --mode FAILFAST",
-        f"sync-topic {TOPIC} --registry REGISTRY --key k --table t --table-format orc --dead-letters d",
-        f"dispatch-events {TOPIC} --action builtins:bool --retries 2 --outcomes o --dead-letters d --group g",
+        f"preview-topic {TOPIC} --registry REGISTRY --subject cli-things-value --framed "
+        "--mode FAILFAST",
+        f"sync-topic {TOPIC} --registry REGISTRY --key k --table t --table-format orc "
+        "--dead-letters d",
+        f"dispatch-events {TOPIC} --action builtins:bool --retries 2 --outcomes o "
+        "--dead-letters d --group g",
         f"describe-files {FILES}",
         f"ingest-files {LOADING}",
         f"sync-files {LOADING} --keys a b",
-        "land-folder --folder /in --sample s.csv --file-format csv --match name --table t --table-format orc",
+        "land-folder --folder /in --sample s.csv --file-format csv --match name "
+        "--table t --table-format orc",
         "export-documents --source t --target /out --columns a b --since 2024-03-01",
     ],
     ids=lambda command: command.split()[0],

@@ -31,7 +31,8 @@ def test_any_text_survives_a_standard_writer(spark, line_end):
     chance = random.Random(3)
     pieces = ['"', '""', ",", "\n", "\r\n", "\\", " ", "å", "🧭", "\0", "x"]
     rows = [
-        ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(3)] for _ in range(800)
+        ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(3)]
+        for _ in range(800)
     ]
     rows.append(['"a,' * 100_000, "", "long"])
     out = io.StringIO()
@@ -64,7 +65,9 @@ def test_a_bad_record_costs_only_itself(spark):
     # Records 2 to 5 are corrupted on purpose.
     lines = ["\ufeffid,note,ok", '1,"",TRUE', "", "2,short", "x,both,maybe", "id,note,ok"]
     lines += ['5,5" disk,false,extra', '6,7" disk,', "7,no line end,False"]
-    found = rows_of(decoded(spark, "\r\n".join(lines)), "record_no", "record", "reason", "column_name")
+    found = rows_of(
+        decoded(spark, "\r\n".join(lines)), "record_no", "record", "reason", "column_name"
+    )
     assert found == [
         (0, None, None, None),
         (1, (1, None, True), None, None),
@@ -95,8 +98,12 @@ def test_matching_by_name(spark):
 
 
 def test_matching_by_position_pads_and_cuts(spark):
-    rows = decoded(spark, 'any\n1\n1,2,3\n""\n', "", match=BY_POSITION, columns="a string, b string")
-    assert rows_of(rows.where("record_no > 0"), "record.*") == [("1", None), ("1", "2"), (None, None)]
+    rows = decoded(
+        spark, 'any\n1\n1,2,3\n""\n', "", match=BY_POSITION, columns="a string, b string"
+    )
+    assert rows_of(rows.where("record_no > 0"), "record.*") == [
+        ("1", None), ("1", "2"), (None, None)
+    ]
     assert rows.where("reason IS NOT NULL").isEmpty()
 
 

@@ -26,7 +26,9 @@ def tables(data_root):
 
 
 def test_distinct_keys_are_within_five_percent(spark, tables):
-    found = {row[:2]: row[2:] for row in rows_of(topic_health.approx_distinct_keys(spark, tables.folder))}
+    found = {
+        row[:2]: row[2:] for row in rows_of(topic_health.approx_distinct_keys(spark, tables.folder))
+    }
     for topic, table in TOPIC_TABLES.items():
         so_far = set()
         for day, messages in grouped(tables.rows(table), lambda m: m["msg_time"].date()).items():
@@ -53,17 +55,23 @@ def test_hot_keys_are_found_within_their_bounds(spark, tables):
         counts = Counter(m["msg_key"] for m in tables.rows(TOPIC_TABLES[topic]))
         del counts[None]
         total = counts.total()
-        assert {key for key, n in counts.items() if n >= 0.01 * total} <= {r[1] for r in found[topic]}
+        assert {key for key, n in counts.items() if n >= 0.01 * total} <= {
+            r[1] for r in found[topic]
+        }
         for _, key, estimate, keyed in found[topic]:
             assert keyed == total and counts[key] >= 0.005 * total
             assert abs(estimate - counts[key]) <= 0.0025 * total
 
 
 def test_delay_percentiles_are_close_in_rank(spark, tables):
-    found = {row[0]: row[1:] for row in rows_of(web_events.approx_ingest_delay(spark, tables.folder))}
+    found = {
+        row[0]: row[1:] for row in rows_of(web_events.approx_ingest_delay(spark, tables.folder))
+    }
     timed = [event for event in tables.rows("web_events") if event["event_time"]]
     for day, events in grouped(timed, lambda event: event["ingested_at"].date()).items():
-        delays = sorted((e["ingested_at"] - e["event_time"]) // timedelta(seconds=1) for e in events)
+        delays = sorted(
+            (e["ingested_at"] - e["event_time"]) // timedelta(seconds=1) for e in events
+        )
         n, *estimates, longest = found.pop(day)
         assert (n, longest) == (len(delays), delays[-1])
         for share, estimate in zip([0.5, 0.95, 0.99], estimates):
@@ -105,7 +113,8 @@ def test_the_forecast_beats_the_mean_on_the_held_out_week(spark, tables):
         week = found[found.topic == topic].sort_values("hour_start")
         assert list(week.actual) == [hours[hour] for hour in range(504, 672)]
         mean = sum(hours[hour] for hour in range(504)) / 504
-        assert (week.forecast - week.actual).abs().mean() <= 0.75 * (week.actual - mean).abs().mean()
+        error = (week.forecast - week.actual).abs().mean()
+        assert error <= 0.75 * (week.actual - mean).abs().mean()
 
 
 def test_the_forecast_knows_only_its_training_weeks(spark):
@@ -118,13 +127,18 @@ def test_the_forecast_knows_only_its_training_weeks(spark):
 
 def test_bounce_scores_rank_held_out_sessions(spark, tables):
     scored = web_events.predict_bounce(spark, tables.folder).toArrow().to_pandas()
-    events = pd.DataFrame(tables.rows("web_events")).dropna(subset=["event_time", "is_bounce", "is_entry"])
+    events = pd.DataFrame(tables.rows("web_events")).dropna(
+        subset=["event_time", "is_bounce", "is_entry"]
+    )
     newest = events[events.is_entry].sort_values(["ingested_at", "event_time", "is_bounce"])
     later = newest.drop_duplicates("event_id", keep="last").query("event_time >= '2024-03-22'")
-    assert sorted(zip(scored.event_id, scored.is_bounce)) == sorted(zip(later.event_id, later.is_bounce))
+    assert sorted(zip(scored.event_id, scored.is_bounce)) == sorted(
+        zip(later.event_id, later.is_bounce)
+    )
 
     bounced = scored.is_bounce.sum()
-    pairs_in_order = scored.bounce_score.rank()[scored.is_bounce].sum() - bounced * (bounced + 1) / 2
+    rank_sum = scored.bounce_score.rank()[scored.is_bounce].sum()
+    pairs_in_order = rank_sum - bounced * (bounced + 1) / 2
     assert pairs_in_order / (bounced * (len(scored) - bounced)) >= 0.68
 
 
@@ -132,7 +146,9 @@ def test_null_and_unseen_features_still_get_a_score(spark, work):
     columns = "site_id long, device string, traffic_source string, load_ms long, is_bounce boolean"
     training = [(1, "phone", None, 9000, True), (1, "desktop", "search", None, False)] * 20
     bounce.train_bounce_model(frame_of(spark, columns, training), work.path("model"))
-    asked = [*training[:2], (None,) * 5, (99, "", "new", -5, None), (1, None, None, 2**63 - 1, None)]
+    asked = [
+        *training[:2], (None,) * 5, (99, "", "new", -5, None), (1, None, None, 2**63 - 1, None)
+    ]
     scored = bounce.with_bounce_score(frame_of(spark, columns, asked), work.path("model"))
     scores = [row.bounce_score for row in scored.collect()]
     assert scores[0] > 0.5 > scores[1] and all(0 <= score <= 1 for score in scores)

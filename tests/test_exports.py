@@ -31,7 +31,9 @@ def append(source, *rows, batch=None):
 def test_an_export_follows_a_loader_that_crashes_and_catches_up(spark, work, source):
     def exported():
         settings = {"columns": ["event_id", "note"], "interval": CATCH_UP}
-        query = export_documents(spark, source.name, work.path("out"), work.checkpoint(), **settings)
+        query = export_documents(
+            spark, source.name, work.path("out"), work.checkpoint(), **settings
+        )
         query.awaitTermination()
         return sorted(line for (line,) in rows_of(spark.read.text(work.path("out"))))
 
@@ -88,8 +90,10 @@ def test_refused_documents_are_sent_again_until_the_attempts_are_used_up(spark,
             (tmp_path / "committed").touch()
 
     requests = bulk_requests(spark.range(0, 7, 1, 1).selectExpr("string(id) AS document"), size=3)
-    with pytest.raises(Exception, match="1 documents were refused 2 times"):
-        SearchServer(OneAtATime(), attempts=2, first_pause_seconds=0).deliver(requests, Batch("s", 0))
+    with pytest.raises(Exception, match="1 documents refused 2 times"):
+        SearchServer(OneAtATime(), attempts=2, first_pause_seconds=0).deliver(
+            requests, Batch("s", 0)
+        )
     assert not (tmp_path / "committed").exists()
     SearchServer(OneAtATime(), attempts=3, first_pause_seconds=0).deliver(requests, Batch("s", 0))
     assert {file.name for file in tmp_path.iterdir()} == {*"0123456", "committed"}

@@ -34,9 +34,10 @@ def mutations(count: int) -> list[str]:
     """Objects corrupted on purpose by one random edit; some are still objects."""
     chance = random.Random(7)
     texts = [chance.choice(OBJECTS) for _ in range(count)]
+    insertions = ["", *"\"'\\{}[],:0e. a"]
     places = [chance.randrange(len(text)) for text in texts]
     return [
-        text[:place] + chance.choice(["", *"\"'\\{}[],:0e. a"]) + text[place + chance.randrange(2) :]
+        text[:place] + chance.choice(insertions) + text[place + chance.randrange(2) :]
         for text, place in zip(texts, places)
     ]
 
@@ -50,9 +51,9 @@ def test_spark_and_python_agree_on_what_an_object_is(spark, members, as_written)
 
     parsed = parse_json_objects(messages_of(spark, texts), members, as_written)
     in_spark = [found for (found,) in rows_of(parsed, F.isnull("reason"))]
-    load = object_loader()
+    in_python = [event is not None for event in map(object_loader(), texts)]
     assert [text for text, a, b in zip(texts, in_spark, expected) if a != b] == []
-    assert [text for text, wanted in zip(texts, expected) if (load(text) is not None) != wanted] == []
+    assert [text for text, a, b in zip(texts, in_python, expected) if a != b] == []
 
 
 @pytest.mark.parametrize(

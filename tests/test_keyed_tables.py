@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from landfall.sinks import keyed
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.keyed import keyed_table
 from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.failures import crash_at_move
 from tests.support.rows import frame_of
@@ -15,7 +15,7 @@ COLUMNS = "key string, rank int, note string"
 
 def open_table(spark, work, order_by=("rank",), columns=COLUMNS, **settings):
     schema = StructType.fromDDL(columns)
-    return KeyedTable(spark, work.table("things"), schema, ["key"], order_by, **settings)
+    return keyed_table(spark, work.table("things"), schema, ["key"], order_by, **settings)
 
 
 def changes(spark, *rows):
@@ -68,7 +68,9 @@ def test_readers_see_nothing_of_a_failed_batch(spark, work):
 
 def test_a_small_batch_does_not_rewrite_a_large_table(spark, work):
     table = open_table(spark, work)
-    many = spark.range(20_000).selectExpr("string(id) AS key", "0 AS rank", "md5(string(id)) AS note")
+    many = spark.range(20_000).selectExpr(
+        "string(id) AS key", "0 AS rank", "md5(string(id)) AS note"
+    )
     table.merge(many, Batch("s", 0))
     base = set(table.read().inputFiles())
     assert "Exchange" not in physical_plan(spark.table(table.name))

@@ -40,10 +40,12 @@ def test_compaction_merges_replays_and_switches_readers_only_after_its_check(spa
 
 
 def test_a_busy_day_is_split_into_files_of_about_the_target_size(spark, work):
-    columns = ["sha2(string(id), 256) AS id", "timestamp_seconds(0) AS event_time", "now() AS ingested_at"]
+    columns = [
+        "sha2(string(id), 256) AS id", "timestamp_seconds(0) AS event_time", "now() AS ingested_at"
+    ]
     source = materialize(spark.range(30_000).selectExpr(*columns))
     compacted = compact_by_day(source, work.table("events"), target_file_bytes=30_000)
-    sizes = [size for _, size in set(rows_of(compacted.read(), "_metadata.file_name", "_metadata.file_size"))]
+    sizes = {size for (size,) in rows_of(compacted.read(), "_metadata.file_size")}
     assert 10_000 < min(sizes) <= max(sizes) < 60_000
 
 
@@ -52,7 +54,9 @@ def test_shrinking_an_archive_again_keeps_the_same_messages(spark, work):
     sent += [message(3, "x", key=""), message(4, None, key="")]
     once = compact_archive(frame_of(spark, MESSAGE_SCHEMA, sent), work.path("once"))
     assert_same_rows(once.select("msg_offset", "superseded"), [(0, 1), (4, 1)])
-    twice = compact_archive(ArchivedTopic("things", work.path("once")).read(spark), work.path("twice"))
+    twice = compact_archive(
+        ArchivedTopic("things", work.path("once")).read(spark), work.path("twice")
+    )
     assert_same_rows(twice.drop("superseded"), rows_of(once.drop("superseded")))
 
 
@@ -80,7 +84,9 @@ def test_only_the_first_record_of_a_new_key_is_inserted(spark, work):
     table = create_table(spark, work.table("events"), StructType.fromDDL(columns))
     table.append(frame_of(spark, columns, [(1, "old", at(0))] * 2))
     # The last two records of the first file are invalid on purpose.
-    uploads = [("a", at(2), "id,note\n2,later\n,no key\nx,y\n"), ("b", at(1), "id,note\n1,x\n2,y\n2,z\n")]
+    uploads = [
+        ("a", at(2), "id,note\n2,later\n,no key\nx,y\n"), ("b", at(1), "id,note\n1,x\n2,y\n2,z\n")
+    ]
     files = frame_of(spark, PACKED_TEXT_SCHEMA, uploads)
     for _ in range(2):
         insert_new_records(table, files, StructType.fromDDL("id bigint, note string"), "id")

@@ -55,7 +55,10 @@ def test_sliced_calculations_equal_plain_windows(skewed, order_by):
         (sequences.with_running_sum(skewed, ordering, "y", F.col("n")), [F.sum("n")]),
         (sequences.with_running_max(skewed, ordering, "y", x), [F.max(x)]),
         (sequences.with_carried_value(skewed, ordering, "y", x), [F.last(x, ignorenulls=True)]),
-        (sequences.with_neighbours(skewed, ordering, ["x"]), [F.lag(F.struct(x)), F.lead(F.struct(x))]),
+        (
+            sequences.with_neighbours(skewed, ordering, ["x"]),
+            [F.lag(F.struct(x)), F.lead(F.struct(x))],
+        ),
     ]
     for sliced, functions in pairs:
         assert_same_rows(sliced, rows_of(skewed, "*", *[f.over(whole_key) for f in functions]))

@@ -38,7 +38,9 @@ def test_kafka_rows_become_messages(spark):
 
 def test_the_latest_version_is_the_greatest_not_the_last_id(spark):
     columns = "subject string, version_no int, schema_id long, schema_text string"
-    registry = frame_of(spark, columns, [("a", 10, 1, "new"), ("a", 9, 7, "old"), ("b", 11, 7, "old")])
+    registry = frame_of(
+        spark, columns, [("a", 10, 1, "new"), ("a", 9, 7, "old"), ("b", 11, 7, "old")]
+    )
     assert read_subject(registry, "a").version().schema_text == "new"
     with pytest.raises(LookupError):
         read_subject(registry, "A")
@@ -66,7 +68,8 @@ def test_a_sample_is_read_by_its_suffix_in_any_case(spark, tmp_path):
         return sample_schema(spark, str(tmp_path / name), **options).simpleString()
 
     assert sampled("sample.CSV") == "struct<id:bigint,a, b:string,ok:boolean>"
-    assert sampled("sample.CSV", header=False, infer=False) == "struct<_c0:string,_c1:string,_c2:string>"
+    untyped = sampled("sample.CSV", header=False, infer=False)
+    assert untyped == "struct<_c0:string,_c1:string,_c2:string>"
     assert sampled("sample.Parquet") == "struct<id:int,day:date>"
     with pytest.raises(ValueError, match="must end in"):
         sampled("sample.json")

@@ -29,7 +29,14 @@ def follow(spark, work, producer):
     def run(job, subject=ROWS, **settings):
         table = work.table("things")
         job(
-            spark, producer.topic, subject, "key", table, work.checkpoint(), interval=CATCH_UP, **settings
+            spark,
+            producer.topic,
+            subject,
+            "key",
+            table,
+            work.checkpoint(),
+            interval=CATCH_UP,
+            **settings,
         ).awaitTermination()
         return spark.table(table)
 
@@ -50,11 +57,15 @@ def test_only_a_newer_change_brings_a_deleted_row_back(spark, work, producer, fo
 
 
 def test_a_restart_keeps_to_the_dump_that_the_table_began_with(spark, producer, follow):
-    dumped = [("gone", at(0), "x"), ("a", at(5), "dump"), ("a", at(5), "dump"), ("b", at(5), "dump")]
+    dumped = [
+        ("gone", at(0), "x"), ("a", at(5), "dump"), ("a", at(5), "dump"), ("b", at(5), "dump")
+    ]
     producer.send(change(0, "a", "at the dump", 5), change(1, "gone", "before it", 4))
     follow(sync_topic, snapshots=frame_of(spark, DUMP_COLUMNS, dumped))
     producer.send(change(2, "b", "after it", 6))
-    table = follow(sync_topic, snapshots=frame_of(spark, DUMP_COLUMNS, [*dumped, ("c", at(9), "x")]))
+    table = follow(
+        sync_topic, snapshots=frame_of(spark, DUMP_COLUMNS, [*dumped, ("c", at(9), "x")])
+    )
     assert_same_rows(table.select("key", "note"), [("a", "dump"), ("b", "after it")])
 
 
@@ -100,7 +111,11 @@ def test_a_table_mirrors_its_dumps_and_reports_on_each(spark, work):
     for _ in range(2):
         assert_same_rows(
             mirror_dumps(snapshots, "key", table).read(),
-            [("same", None, at(0), at(0)), ("edited", None, at(0), at(1)), ("returns", "x", at(2), at(2))],
+            [
+                ("same", None, at(0), at(0)),
+                ("edited", None, at(0), at(1)),
+                ("returns", "x", at(2), at(2)),
+            ],
         )
         report = [(at(0), 3, 0, 0, 0), (at(1), 0, 1, 1, 1), (at(2), 1, 0, 0, 2)]
         assert_same_rows(spark.table(f"{table}_dumps"), report)
@@ -125,4 +140,6 @@ def test_changes_that_cancel_out_need_no_command(spark):
     since = [("back", "y", 2), ("back", "x", 3), ("brief", "x", 2), ("brief", DELETE, 3)]
     since += [("edited", None, 2), ("deleted", DELETE, 2), ("new", None, 2)]
     commands = net_commands(changes_of(spark, *before, *since), "key", ["note"], utc(1))
-    assert_same_rows(commands, [("edited", "add", None), ("deleted", "delete", None), ("new", "add", None)])
+    assert_same_rows(
+        commands, [("edited", "add", None), ("deleted", "delete", None), ("new", "add", None)]
+    )

@@ -10,7 +10,7 @@ from landfall.sinks.tables import ERROR, REPLACE, create_table
 from landfall.storage import SharedPath, materialize, remember, scratch_folder, short_lived_scratch
 from tests.support.compare import assert_same_rows
 from tests.support.failures import crash_at_move
-from tests.support.rows import at, frame_of, utc
+from tests.support.rows import frame_of, utc
 
 COLUMNS = "id bigint, note string"
 
@@ -49,6 +49,21 @@ def test_appending_by_name_and_by_position(spark, table):
     assert_same_rows(table.read(), [(1, "by name"), (2, None), (3, "by position")])
 
 
+def test_nested_fields_are_matched_by_name_and_overflow_fails(spark, work):
+    stored = StructType.fromDDL("device struct<os:string,browser:string>, n int")
+    table = create_table(spark, work.table("things"), stored)
+    newer = "n bigint, device struct<browser:string,mobile:boolean,os:string>"
+    table.append(frame_of(spark, newer, [(1, ("b", True, "o"))]))
+    with pytest.raises(Exception, match="OVERFLOW"):
+        table.append(frame_of(spark, newer, [(2**40, None)]))
+    assert_same_rows(table.read(), [(("o", "b"), 1)])
+
+
+def test_a_batch_of_many_files_lands_whole(spark, table):
+    table.append_once(spark.range(0, 40, 1, 40), Batch("s", 0))
+    assert len(table.read().inputFiles()) == table.read().count() == 40
+
+
 def test_a_batch_is_taken_once_per_stream(spark, table):
     for n, batch in enumerate([Batch("a", 0), Batch("a", 1), Batch("a", 0), Batch("b", 0)]):
         table.append_once(frame_of(spark, COLUMNS, [(n, batch.stream_id)]), batch)

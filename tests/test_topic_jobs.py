@@ -51,7 +51,9 @@ def test_every_message_lands_once_across_a_crash_and_restarts(spark, work, produ
     land(ledger=ledger)
 
     assert_same_rows(land(ledger=ledger), [(0, 1, 1, []), (1, 7, 7, ["a"]), (0, 5, 5, [])])
-    letters = spark.table(work.table("things_dead_letters")).select("msg_offset", "msg_value", "reason")
+    letters = spark.table(work.table("things_dead_letters")).select(
+        "msg_offset", "msg_value", "reason"
+    )
     assert_same_rows(letters, [(2, DAMAGED, "short_frame"), (6, DAMAGED, "short_frame")])
     ranges = [(0, "things", 0, 1, 4, 3), (0, "things", 1, 7, 8, 1), (1, "things", 0, 5, 7, 2)]
     assert_same_rows(spark.table(ledger).drop("stream_id"), ranges)
@@ -118,7 +120,13 @@ def test_children_never_land_without_their_parents(spark, work, producer):
 def test_a_preview_shows_each_batch_once(spark, work, producer, capfd):
     def preview(**settings) -> str:
         topics.preview_topic(
-            spark, producer.topic, THINGS, work.checkpoint(), framed=True, interval=CATCH_UP, **settings
+            spark,
+            producer.topic,
+            THINGS,
+            work.checkpoint(),
+            framed=True,
+            interval=CATCH_UP,
+            **settings,
         ).awaitTermination()
         return capfd.readouterr().out
 
@@ -150,10 +158,13 @@ def earlier_commits(spark, *offsets):
 
 def test_a_group_resumes_from_its_last_commit_and_commits_after_the_write(spark, work, producer):
     commits = earlier_commits(spark, (0, 9), (0, 3), (2, 50))
-    group, table = ConsumerGroup(spark, "readers", work.table("commits"), commits), work.table("read")
+    group = ConsumerGroup(spark, "readers", work.table("commits"), commits)
+    table = work.table("read")
 
     def resume(job):
-        query = resume_group(spark, producer.topic, group, table, work.checkpoint(job), interval=CATCH_UP)
+        query = resume_group(
+            spark, producer.topic, group, table, work.checkpoint(job), interval=CATCH_UP
+        )
         query.awaitTermination()
         return spark.table(table).select("partition_no", "msg_offset")
 

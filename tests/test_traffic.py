@@ -32,7 +32,9 @@ def hit(offset, hit_id, minute, sent=None):
 
 
 def beacon(offset, hit_id, minute):
-    return message(offset, framed(BEACONS, hit_id=hit_id, sent_at=millis(minute), http_status=200)[5:])
+    return message(
+        offset, framed(BEACONS, hit_id=hit_id, sent_at=millis(minute), http_status=200)[5:]
+    )
 
 
 @pytest.fixture
@@ -56,7 +58,9 @@ def test_the_earliest_copy_wins_whenever_it_arrives(hits, follow):
     hits.send(hit(0, 1, 0), hit(1, 2, 0))
     follow(land_first_copies, HITS, "hit_id")
     hits.send(hit(2, 1, 0, sent=9000), hit(3, 2, 0, sent=-9000))
-    assert_same_rows(follow(land_first_copies, HITS, "hit_id").select("hit_id", "url"), [(1, "/0"), (2, "/3")])
+    assert_same_rows(
+        follow(land_first_copies, HITS, "hit_id").select("hit_id", "url"), [(1, "/0"), (2, "/3")]
+    )
 
 
 def test_an_earlier_copy_moves_a_hit_to_another_hour(work, hits, follow):
@@ -77,7 +81,9 @@ def test_a_late_hit_connects_two_sessions(hits, follow):
     hits.send(hit(0, 1, 10), hit(1, 2, 70), hit(2, 3, 100.5))
     assert sessions().count() == 3
     hits.send(hit(3, 4, 40), hit(4, 0, 10))
-    assert_same_rows(sessions(), [(at(10), at(70), 4, "/4", "/1"), (at(100.5), at(100.5), 1, "/2", "/2")])
+    assert_same_rows(
+        sessions(), [(at(10), at(70), 4, "/4", "/1"), (at(100.5), at(100.5), 1, "/2", "/2")]
+    )
 
 
 def test_beacons_and_hits_wait_for_each_other_across_restarts(tmp_path, work, hits, follow):
