@@ -7,25 +7,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
 from landfall.functions.text import utf8_text
-from landfall.functions.times import instant
+from landfall.functions.times import EPOCH, instant
 from landfall.operators.dead_letters import accepted, reject_where
 from landfall.operators.decode import decode_framed_avro
 from landfall.operators.per_key import last_per_key
 from landfall.operators.sequences import (
     Ordering,
+    in_time_order,
     with_carried_value,
     with_neighbours,
     with_running_sum,
 )
 from landfall.sources.registry import Subject
 from landfall.sources.topics import POSITION
-from landfall.storage import materialize
 
 DELETED = "_deleted"
 CHANGE_ORDER = ("changed_at", *POSITION)
@@ -99,23 +100,12 @@ def net_commands(changes: DataFrame, key: str, fields: Sequence[str], since: dat
 
 def effective_changes(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The changes that alter an initially empty table, with ``change_type, changed_fields``."""
-    changes = materialize(changes)
-    return _effective(changes, Ordering.by_time(changes, [key], CHANGE_ORDER), fields)
+    return in_time_order(changes, [key], CHANGE_ORDER, partial(_effective, fields=fields))
 
 
 def version_history(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The changes that start a version, with its ``version_no, valid_from, valid_to``."""
-    changes = materialize(changes)
-    ordering = Ordering.by_time(changes, [key], CHANGE_ORDER)
-    steps = _effective(changes, ordering, fields).drop("change_type", "changed_fields")
-    versions = (
-        with_neighbours(ordering.settled(steps), ordering, ["changed_at"])
-        .where(~F.col(DELETED))
-        .withColumn("valid_to", F.col("following.changed_at"))
-        .drop("previous", "following", DELETED)
-    )
-    numbered = with_running_sum(ordering.settled(versions), ordering, "version_no", F.lit(1))
-    return numbered.withColumnRenamed("changed_at", "valid_from")
+    return in_time_order(changes, [key], CHANGE_ORDER, partial(_versions, fields=fields))
 
 
 def join_as_of(
@@ -126,25 +116,29 @@ def join_as_of(
     They are null if there is none or it is a delete. Rows and changes are merged into one sequence
     per key, so a key with many of both costs their sum and not their product.
     """
-    states = changes.select(
+    states = changes.where(F.col(key).isNotNull()).select(
         key, *CHANGE_ORDER, F.lit(False).alias("is_row"), F.array(_state(fields)).alias("state")
     )
+    can_match = F.col(key).isNotNull() & F.col(time).isNotNull()
     askers = rows.select(
         key,
-        F.col(time).alias("changed_at"),
+        F.coalesce(time, instant(EPOCH)).alias("changed_at"),
         F.monotonically_increasing_id().alias("msg_offset"),
         F.lit(True).alias("is_row"),
         F.struct("*").alias("row"),
+        # Rows that can match nothing must not look like one crowded key.
+        F.when(~can_match, F.monotonically_increasing_id()).alias("salt"),
     )
-    timeline = materialize(states.unionByName(askers, allowMissingColumns=True))
-    can_match = F.col(key).isNotNull() & F.col("changed_at").isNotNull()
-    keyed = timeline.where(can_match)
+
+    def carry(part: DataFrame, ordering: Ordering) -> DataFrame:
+        # A delete's state is null. In its array it still replaces the state before it.
+        matched = with_carried_value(part.where("salt IS NULL"), ordering, "state", F.col("state"))
+        return matched.unionByName(part.where("salt IS NOT NULL"))
+
+    timeline = states.unionByName(askers, allowMissingColumns=True)
     # At equal times a change comes before a row, so that the row sees it.
-    ordering = Ordering.by_time(keyed, [key], ["changed_at", "is_row", *POSITION])
-    # A delete's state is null. In its array it still replaces the state before it.
-    matched = with_carried_value(keyed, ordering, "state", F.col("state"))
-    answered = matched.unionByName(timeline.where(~can_match)).where("is_row")
-    return answered.select("row.*", F.inline_outer("state"))
+    answered = in_time_order(timeline, [key, "salt"], ["changed_at", "is_row", *POSITION], carry)
+    return answered.where("is_row").select("row.*", F.inline_outer("state"))
 
 
 def _effective(changes: DataFrame, ordering: Ordering, fields: Sequence[str]) -> DataFrame:
@@ -159,6 +153,18 @@ def _effective(changes: DataFrame, ordering: Ordering, fields: Sequence[str]) ->
     )
 
 
+def _versions(changes: DataFrame, ordering: Ordering, fields: Sequence[str]) -> DataFrame:
+    steps = _effective(changes, ordering, fields).drop("change_type", "changed_fields")
+    versions = (
+        with_neighbours(ordering.settled(steps), ordering, ["changed_at"])
+        .where(~F.col(DELETED))
+        .withColumn("valid_to", F.col("following.changed_at"))
+        .drop("previous", "following", DELETED)
+    )
+    numbered = with_running_sum(ordering.settled(versions), ordering, "version_no", F.lit(1))
+    return numbered.withColumnRenamed("changed_at", "valid_from")
+
+
 def _state(fields: Sequence[str]) -> Column:
     """The row that a change leaves behind, null after a delete."""
     return F.when(~F.col(DELETED), F.struct(*map(quoted, fields)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,8 @@ from landfall.functions.json_text import as_scalar_text, member
 from landfall.operators.dead_letters import reject_where
 from landfall.operators.events import parse_json_objects
 from landfall.operators.joins import join_by_key
-from landfall.operators.sequences import Ordering, with_running_sum
+from landfall.operators.sequences import in_time_order, with_running_sum
 from landfall.sources.topics import MESSAGE_ORDER
-from landfall.storage import materialize
 
 NAME_PATH = ("body", "name")
 # What could lead out of the base folder or be expanded as a pattern.
@@ -54,8 +54,8 @@ def order_notifications(messages: DataFrame) -> DataFrame:
     ``ingest_rank`` counts through all partitions of the topic and ``notice_no`` through one name.
     """
     named = extract_file_name(messages).where(F.col("file_name").isNotNull())
-    notices = materialize(named.select("topic", *MESSAGE_ORDER, "file_name"))
-    in_topic = Ordering.by_time(notices, ["topic"], MESSAGE_ORDER)
-    of_file = Ordering.by_time(notices, ["file_name"], MESSAGE_ORDER)
-    ranked = with_running_sum(notices, in_topic, "ingest_rank", F.lit(1))
-    return with_running_sum(of_file.settled(ranked), of_file, "notice_no", F.lit(1))
+    notices = named.select("topic", *MESSAGE_ORDER, "file_name")
+    for name, key in (("ingest_rank", "topic"), ("notice_no", "file_name")):
+        number = partial(with_running_sum, name=name, value=F.lit(1))
+        notices = in_time_order(notices, [key], MESSAGE_ORDER, number)
+    return notices

@@ -23,6 +23,7 @@ from landfall.storage import task_filesystem
 
 MISSING = "missing_file"
 UNREADABLE = "unreadable_file"
+MAGIC = b"PAR1"
 
 # Up to this size a file is fetched and decoded at once. Larger ones are read in pieces.
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -101,7 +102,7 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[str, pq.ParquetFile | None,
             continue
         with source:
             try:
-                opened = path, pq.ParquetFile(source, coerce_int96_timestamp_unit="us"), None
+                opened = path, _parquet_file(source), None
             except Exception as error:
                 if not _is_damage(error):
                     raise
@@ -109,6 +110,12 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[str, pq.ParquetFile | None,
             yield opened
 
 
+def _parquet_file(source: pa.NativeFile) -> pq.ParquetFile:
+    if source.read(len(MAGIC)) != MAGIC:
+        raise ValueError("the file doesn't begin as Parquet")
+    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+
+
 def _fetch(filesystem, root: str, path: str) -> pa.NativeFile | None:
     # Another spelling of a path, such as a//b, would let the same file in under two names.
     if "\0" in path or posixpath.normpath(f"/{path}") != f"/{path}":

@@ -21,58 +21,31 @@ from landfall.storage import materialize
 SLICE_WIDTHS = (DAY, 15 * MINUTE, 10 * SECOND)
 # A slice of a counter holds at most 2**14 rows.
 COUNTER_SLICE_BITS = 14
-# A group is cut when it has more than this share of an even task's rows, and more than this many.
-CROWDED_SHARE = 0.25
+# A group is crowded when it has more than this share of an even task's rows, and this many.
+CROWDED_SHARE = 0.5
 CROWDED_ROWS = 2_000
 
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
-    """The order of each key's rows, without ties, and the ``cuts`` that number its slices."""
+    """The order of each key's rows, without ties, and any ``cuts`` that number its slices."""
 
     keys: Sequence[str]
     order_by: Sequence[str]
-    cuts: Sequence[Column]
+    cuts: Sequence[Column] = ()
 
     @classmethod
     def by_counter(cls, keys: Sequence[str], counter: str) -> Ordering:
         """An order by a whole number that is unique in its key, such as an offset."""
         return cls(keys, [counter], [F.shiftright(counter, COUNTER_SLICE_BITS)])
 
-    @classmethod
-    def by_time(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Ordering:
-        """An order that starts with a timestamp and ends with a counter, cut to fit ``rows``.
-
-        Only crowded keys are cut, at first into days. Slices that are still crowded are cut finer,
-        down to the rows of one instant. Each step scans the key and order columns of ``rows``.
-        """
-        spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        share = CROWDED_SHARE / max(tasks, spark.sparkContext.defaultParallelism)
-        time, *ties, counter = order_by
-        steps = [time_slot(time, width) for width in SLICE_WIDTHS]
-        steps += [F.col(time), F.struct(*ties, F.shiftright(counter, COUNTER_SLICE_BITS))]
-
-        cuts, crowded, limit = [], F.lit(True), None
-        for depth, step in enumerate(steps):
-            group = F.xxhash64(*map(quoted, keys), *steps[:depth])
-            total, top = rows.where(crowded).agg(F.count("*"), frequent_items(group, share)).first()
-            limit = limit or max(CROWDED_ROWS, total * share)
-            too_large = [item for item, count in top if count > limit]
-            if not too_large:
-                break
-            crowded &= group.isin(too_large)
-            cuts.append(F.when(crowded, step))
-        return cls(keys, order_by, cuts)
-
     def settled(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready for a further calculation, which reads them twice if there are cuts."""
         return materialize(rows) if self.cuts else rows
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        numbers = [cut.alias(f"cut{depth}") for depth, cut in enumerate(self.cuts)]
         key = F.struct(*map(quoted, self.keys)).alias("key")
-        return rows.withColumn("_slice", F.struct(key, F.struct(*numbers).alias("number")))
+        return rows.withColumn("_slice", F.struct(key, F.struct(*self.cuts).alias("number")))
 
     def within_key(self) -> WindowSpec:
         return Window.partitionBy(*map(quoted, self.keys)).orderBy(*self.order_by)
@@ -82,6 +55,26 @@ class Ordering:
         return Window.partitionBy(F.xxhash64("_slice"), "_slice").orderBy(*self.order_by)
 
 
+def in_time_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    calculate: Callable[[DataFrame, Ordering], DataFrame],
+) -> DataFrame:
+    """Apply ``calculate`` under an order that starts with a timestamp and ends with a counter.
+
+    Ordinary keys get plain windows, which share one shuffle. Only crowded keys pay for slicing.
+    The timestamp must not be null.
+    """
+    rows = materialize(rows)
+    cuts = _cuts_for_crowded_keys(rows, keys, order_by)
+    if not cuts:
+        return calculate(rows, Ordering(keys, order_by))
+    crowded = cuts[0].isNotNull()
+    whole = calculate(rows.where(~crowded), Ordering(keys, order_by))
+    return whole.unionByName(calculate(rows.where(crowded), Ordering(keys, order_by, cuts)))
+
+
 def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str]) -> DataFrame:
     """Add ``previous`` and ``following``: the adjacent rows' ``columns``, null at a key's ends."""
     value = F.struct(*map(quoted, columns))
@@ -93,7 +86,7 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
     if not ordering.cuts:
         return rows.withColumns(in_key)
     near = ordering.sliced(rows).withColumns(adjacent(ordering.within_slice()))
-    at_edge = _is_cut() & (F.col("previous").isNull() | F.col("following").isNull())
+    at_edge = F.col("previous").isNull() | F.col("following").isNull()
     edges = near.where(at_edge).withColumns({n: F.coalesce(n, far) for n, far in in_key.items()})
     return near.where(~at_edge).unionByName(edges).drop("_slice")
 
@@ -132,8 +125,7 @@ def _with_running(
     slices_in_order = Window.partitionBy("_slice.key").orderBy("_slice.number")
     earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        sliced.where(_is_cut())
-        .groupBy("_slice")
+        sliced.groupBy("_slice")
         .agg(aggregate(value).alias("_of_slice"))
         .select("_slice", aggregate(F.col("_of_slice")).over(earlier_slices).alias("_carried_in"))
     )
@@ -142,5 +134,28 @@ def _with_running(
     return joined.withColumn(name, running).drop("_slice", "_carried_in")
 
 
-def _is_cut() -> Column:
-    return F.col("_slice.number.cut0").isNotNull()
+def _cuts_for_crowded_keys(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> list[Column]:
+    """Cut crowded keys into days, and slices that are still crowded finer, down to one instant.
+
+    A cut is null where it isn't needed. Each step scans only the key and order columns.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = CROWDED_SHARE / max(tasks, spark.sparkContext.defaultParallelism)
+    time, *ties, counter = order_by
+    steps = [time_slot(time, width) for width in SLICE_WIDTHS]
+    steps += [F.col(time), F.struct(*ties, F.shiftright(counter, COUNTER_SLICE_BITS))]
+
+    cuts, crowded, limit = [], F.lit(True), None
+    for depth, step in enumerate(steps):
+        group = F.xxhash64(*map(quoted, keys), *steps[:depth])
+        total, top = rows.where(crowded).agg(F.count("*"), frequent_items(group, share)).first()
+        limit = limit or max(CROWDED_ROWS, total * share)
+        too_large = [item for item, count in top if count > limit]
+        if not too_large:
+            break
+        crowded &= group.isin(too_large)
+        cuts.append(F.when(crowded, step))
+    return cuts

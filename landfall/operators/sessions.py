@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.times import further_apart, time_slot
-from landfall.operators.sequences import Ordering, with_carried_value, with_neighbours
-from landfall.storage import materialize
+from landfall.operators.sequences import (
+    Ordering,
+    in_time_order,
+    with_carried_value,
+    with_neighbours,
+)
 
 SESSION_GAP = timedelta(minutes=30)
 VISITOR = ("visitor_id", "site_id")
@@ -51,8 +56,10 @@ def with_session_columns(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataF
 
     Adds ``is_entry, is_exit, is_bounce, session_entry_title, session_second_title``.
     """
-    hits = materialize(hits)
-    ordering = Ordering.by_time(hits, VISITOR, HIT_ORDER)
+    return in_time_order(hits, VISITOR, HIT_ORDER, partial(_with_session_columns, gap=gap))
+
+
+def _with_session_columns(hits: DataFrame, ordering: Ordering, gap: timedelta) -> DataFrame:
     is_entry, is_exit = F.col("is_entry"), F.col("is_exit")
     marked = (
         with_neighbours(hits, ordering, ["hit_time", "page_title"])

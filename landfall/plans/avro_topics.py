@@ -61,10 +61,16 @@ def topic_to_table_pinned_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of the two framed topics that could not be landed, and why."""
-    work = Workspace(spark)
-    _land(DataSet(spark, folder), work, ["hits", "accounts"])
-    return spark.table(work.table("dead_letters")).select("topic", *POSITION, "reason", "msg_value")
+    """The messages of the two framed topics that could not be decoded, and why."""
+    data, work = DataSet(spark, folder), Workspace(spark)
+    letters = work.table("dead_letters")
+    await_all(
+        topics.check_topic(
+            spark, data.topic(n), data.subject(n), letters, work.checkpoint(n), interval=CATCH_UP
+        )
+        for n in ("hits", "accounts")
+    )
+    return spark.table(letters).select("topic", *POSITION, "reason", "msg_value")
 
 
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +78,10 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     data, work = DataSet(spark, folder), Workspace(spark)
     names = ["hits", "accounts", "timings"]
     _land(data, work, names)
-    landed = [spark.table(work.table(n)).select(F.lit(n).alias("topic"), *POSITION) for n in names]
+    landed = [
+        spark.table(work.table(name)).select(F.lit(data.name_in_messages(name)).alias("topic"))
+        for name in names
+    ]
     dead = spark.table(work.table("dead_letters"))
     return reconcile(data.messages(*names), reduce(DataFrame.unionByName, landed), dead)
 

@@ -92,8 +92,8 @@ def landing_to_index(spark: SparkSession, folder: str) -> DataFrame:
     job = export_documents(spark, table, export, work.checkpoint("export"), interval=CATCH_UP)
     job.awaitTermination()
     schema = spark.table(table).select(*INDEX_COLUMNS).schema
-    documents = rows_from_json(spark.read.text(export).toDF("document"), schema)
-    return documents.groupBy(*INDEX_COLUMNS).agg(F.count("*").alias("copies"))
+    documents = spark.read.text(export).groupBy("value").count().toDF("document", "copies")
+    return rows_from_json(documents, schema).drop("document")
 
 
 def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,11 @@ class DataSet:
         """The messages of the named topics, by default of all."""
         return read_topics(self.spark, self.topics(names) if names else self.topics())
 
+    def name_in_messages(self, topic: str) -> str:
+        """The name that a topic's messages carry, which an archive may have from elsewhere."""
+        found = self.messages(topic).select("topic").first()
+        return found.topic if found else topic
+
     def subject(self, topic: str) -> Subject:
         """The registered schemas of a topic's values."""
         return read_subject(self.table("schema_versions"), f"{topic}-value")

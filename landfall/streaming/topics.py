@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.avro_types import field_defaults
 from landfall.functions.names import table_name
-from landfall.operators.dead_letters import without_accepted_bytes
+from landfall.operators.dead_letters import rejected, without_accepted_bytes
 from landfall.operators.decode import PERMISSIVE, decode_avro, decode_framed_avro, intact_records
 from landfall.operators.rows import as_json, flatten_record, unnest
 from landfall.sinks.batches import Batch
@@ -65,6 +65,26 @@ def land_topic(
     return run_batches(decoded, land, checkpoint, interval, reuse=True)
 
 
+def check_topic(
+    spark: SparkSession,
+    topic: Topic,
+    subject: Subject,
+    dead_letters: str,
+    checkpoint: str,
+    *,
+    framed: bool = True,
+    interval: str | None = "1 minute",
+) -> StreamingQuery:
+    """Append a topic's damaged messages to ``dead_letters`` exactly once, and land nothing else.
+
+    Run it beside jobs that only pass over damaged messages, such as exports and summaries.
+    """
+    decode = decode_framed_avro if framed else decode_avro
+    damaged = rejected(decode(topic.stream(spark, checkpoint), subject, fields=()))
+    rejects = dead_letter_table(spark, dead_letters)
+    return run_batches(damaged, rejects.take, checkpoint, interval, reuse=True)
+
+
 def land_nested_topic(
     spark: SparkSession,
     topic: Topic,
@@ -161,9 +181,10 @@ def export_topic_as_json(
 
 def read_positioned_export(spark: SparkSession, folder: str) -> DataFrame:
     """The position and unchanged ``json_line`` of each record exported ``with_positions``."""
-    wrapped = r'(?s)\A\{"partition_no":(-?\d+),"msg_offset":(-?\d+),"record":'
-    return spark.read.text(folder).select(
-        F.regexp_extract("value", wrapped, 1).cast("int").alias("partition_no"),
-        F.regexp_extract("value", wrapped, 2).cast("bigint").alias("msg_offset"),
-        F.regexp_extract("value", wrapped + r"(.*)\}", 3).alias("json_line"),
+    # The first three colons follow the names of the wrapping object's members.
+    parts = spark.read.text(folder).select(F.split("value", ":", 4).alias("parts"))
+    return parts.selectExpr(
+        "CAST(substring_index(parts[1], ',', 1) AS int) AS partition_no",
+        "CAST(substring_index(parts[2], ',', 1) AS bigint) AS msg_offset",
+        "left(parts[3], length(parts[3]) - 1) AS json_line",
     )

@@ -46,31 +46,33 @@ def skewed(spark, monkeypatch):
 
 @pytest.mark.parametrize("order_by", [["time", "n"], ["n"]])
 def test_sliced_calculations_equal_plain_windows(skewed, order_by):
+    x, slice_sizes = F.col("x"), []
+
+    def calculate(rows, ordering):
+        slice_sizes.extend(rows_of(ordering.sliced(rows).groupBy("_slice").count(), "count"))
+        rows = sequences.with_running_sum(rows, ordering, "total", F.col("n"))
+        rows = sequences.with_running_max(ordering.settled(rows), ordering, "highest", x)
+        rows = sequences.with_carried_value(ordering.settled(rows), ordering, "carried", x)
+        return sequences.with_neighbours(ordering.settled(rows), ordering, ["x"])
+
     if order_by == ["n"]:
-        ordering = Ordering.by_counter(["key"], "n")
+        sliced = calculate(skewed, Ordering.by_counter(["key"], "n"))
     else:
-        ordering = Ordering.by_time(skewed, ["key"], order_by)
-    whole_key, x = Window.partitionBy("key").orderBy(*order_by), F.col("x")
-    pairs = [
-        (sequences.with_running_sum(skewed, ordering, "y", F.col("n")), [F.sum("n")]),
-        (sequences.with_running_max(skewed, ordering, "y", x), [F.max(x)]),
-        (sequences.with_carried_value(skewed, ordering, "y", x), [F.last(x, ignorenulls=True)]),
-        (
-            sequences.with_neighbours(skewed, ordering, ["x"]),
-            [F.lag(F.struct(x)), F.lead(F.struct(x))],
-        ),
-    ]
-    for sliced, functions in pairs:
-        assert_same_rows(sliced, rows_of(skewed, "*", *[f.over(whole_key) for f in functions]))
-    largest = ordering.sliced(skewed).groupBy("_slice").count().agg(F.max("count")).first()[0]
-    assert largest <= 32
+        sliced = sequences.in_time_order(skewed, ["key"], order_by, calculate)
+    whole_key = Window.partitionBy("key").orderBy(*order_by)
+    plain = [F.sum("n"), F.max(x), F.last(x, True), F.lag(F.struct(x)), F.lead(F.struct(x))]
+    assert_same_rows(sliced, rows_of(skewed, "*", *[value.over(whole_key) for value in plain]))
+    assert max(slice_sizes) <= (32,)
 
 
 def test_keys_that_are_not_crowded_take_a_single_shuffle(spark):
+    def calculate(rows, ordering):
+        summed = sequences.with_running_sum(rows, ordering, "y", F.lit(1))
+        return sequences.with_neighbours(ordering.settled(summed), ordering, ["y"])
+
     rows = spark.range(5000).selectExpr("id % 500 AS key", "timestamp_seconds(id) AS time", "id")
-    ordering = Ordering.by_time(rows, ["key"], ["time", "id"])
-    summed = sequences.with_running_sum(rows, ordering, "y", F.lit(1))
-    assert physical_plan(sequences.with_neighbours(summed, ordering, ["y"])).count("Exchange") == 1
+    result = sequences.in_time_order(rows, ["key"], ["time", "id"], calculate)
+    assert physical_plan(result).count("Exchange") == 1
 
 
 def test_one_row_per_key_is_chosen_before_the_shuffle(spark):
