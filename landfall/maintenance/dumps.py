@@ -15,7 +15,7 @@ from landfall.operators.snapshots import dump_rows, dump_times, roll_forward
 from landfall.sinks.batches import Batch
 from landfall.sinks.keyed import KeyedTable, keyed_table
 from landfall.sinks.tables import ERROR, Table, create_table
-from landfall.streaming.control import cached
+from landfall.storage import materialize, short_lived_scratch
 
 EFFECTS = ("inserted", "updated", "deleted", "unchanged")
 
@@ -42,15 +42,16 @@ def mirror_dumps(snapshots: DataFrame, key: str, table: str, fmt: str = "parquet
         if reported and taken_at < reported:
             continue
         batch = Batch("dump", epoch_micros(taken_at))
-        with cached(_effects(dump_rows(snapshots, key, taken_at), target.read(), key)) as effects:
+        with short_lived_scratch():
+            effects = materialize(_effects(dump_rows(snapshots, key, taken_at), target.read(), key))
             totals = effects.agg(*[F.count_if(F.col("effect") == e).alias(e) for e in EFFECTS])
             report.append_once(totals.withColumn("snapshot_at", instant(taken_at)), batch)
-            target.merge(effects.where(F.col("effect") != "unchanged"), batch)
+            target.merge(effects.where("change IS NOT NULL").select("change.*"), batch)
     return target
 
 
 def _effects(dump: DataFrame, current: DataFrame, key: str) -> DataFrame:
-    """What a dump does to each key, as a change with its ``effect``."""
+    """The ``effect`` of a dump on each key, with the ``change`` to make if there is one."""
     row = F.struct(*[quoted(name) for name in dump.columns if name not in (key, "changed_at")])
     new, old = F.col("new"), F.col("old")
     pairs = dump.select(key, row.alias("new"), "changed_at").join(
@@ -62,14 +63,14 @@ def _effects(dump: DataFrame, current: DataFrame, key: str) -> DataFrame:
         .when(new != old, "updated")
         .otherwise("unchanged")
     )
-    return pairs.select(
+    change = F.struct(
         key,
         "new.*",
         F.coalesce("inserted_at", "changed_at").alias("inserted_at"),
         "changed_at",
         new.isNull().alias(DELETED),
-        effect.alias("effect"),
     )
+    return pairs.select(effect, F.when(~new.eqNullSafe(old), change)).toDF("effect", "change")
 
 
 def restore_as_of(

@@ -78,12 +78,13 @@ def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     data, work = DataSet(spark, folder), Workspace(spark)
     names = ["hits", "accounts", "timings"]
     _land(data, work, names)
-    landed = [
-        spark.table(work.table(name)).select(F.lit(data.name_in_messages(name)).alias("topic"))
-        for name in names
-    ]
-    dead = spark.table(work.table("dead_letters"))
-    return reconcile(data.messages(*names), reduce(DataFrame.unionByName, landed), dead)
+
+    def landed_of(name: str) -> DataFrame:
+        topic = F.lit(data.name_in_messages(name)).alias("topic")
+        return spark.table(work.table(name)).select(topic, "partition_no")
+
+    landed = reduce(DataFrame.unionByName, map(landed_of, names))
+    return reconcile(data.messages(*names), landed, spark.table(work.table("dead_letters")))
 
 
 def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:

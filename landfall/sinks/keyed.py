@@ -160,60 +160,57 @@ class _FoldedTable(KeyedTable):
 
     def __post_init__(self) -> None:
         self._home = default_location(self.versions.spark, self.versions.name)
-        self._shown = None
-        self._show(self._folders())
+        generations = self._home.folders()
+        # The newest base, and then the batches after it.
+        self._live = generations[-1].folders() if generations else []
+        self._show_live_folders()
 
     def merge(self, changes: DataFrame, batch: Batch) -> Merged:
-        folders = self._folders()
-        revision = int(folders[-1].name.partition("-")[0]) if folders else 0
-        if not (folders and folders[-1].name.endswith(batch.key)):
+        newest = self._live[-1].name if self._live else "0-"
+        revision = int(newest.partition("-")[0])
+        if not newest.endswith(f"-{batch.key}"):
             revision += 1
-            name = f"{revision:010d}-{batch.key}"
-            folders = self._store(self._prepared(changes, revision), folders, name)
-        self._show(folders)
-        self.versions.spark.catalog.refreshTable(self.versions.name)
-        stored = self._load(folders[-1:]).where(F.col(REVISION) == revision)
+            rows, name = self._prepared(changes, revision), f"{revision:010d}-{batch.key}"
+            if self._live and not _fold_is_due(self._live):
+                self._add_batch(rows, name)
+            else:
+                self._write_base(rows, self._home / f"from-{revision:010d}", name)
+        stored = self._load(self._live[-1:]).where(F.col(REVISION) == revision)
         return Merged(stored, is_everything=revision == 1)
 
     def _current(self, only: DataFrame | None) -> DataFrame:
-        folders = self._folders()
-        if not folders:
+        if not self._live:
             return self.versions.read().limit(0)
-        rows = self._load(folders) if only is None else rows_matching(self._load(folders), only)
-        return self._winners(rows) if len(folders) > 1 else rows
-
-    def _folders(self) -> list[SharedPath]:
-        """The newest base and the batches after it."""
-        generations = self._home.folders()
-        return generations[-1].folders() if generations else []
+        rows = self._load(self._live)
+        rows = rows if only is None else rows_matching(rows, only)
+        return self._winners(rows) if len(self._live) > 1 else rows
 
     def _load(self, folders: list[SharedPath]) -> DataFrame:
         reader = self.versions.spark.read.schema(self.versions.read().schema)
         return reader.load(list(map(str, folders)), self.fmt)
 
-    def _store(self, rows: DataFrame, folders: list[SharedPath], name: str) -> list[SharedPath]:
-        """Write a batch beside ``folders``, or fold all into a new base. Returns the live ones."""
-        if folders and _fold_is_due(folders):
-            rows, folders = self._winners(rows.unionByName(self._load(folders))), []
+    def _add_batch(self, rows: DataFrame, name: str) -> None:
+        if len(self._live) == 1:
+            self._define_view(pick_winners=True)
+        rows = self._winners(rows) if self.order_by else rows
+        folder = self._live[0].parent / name
+        write_once(folder, lambda draft: rows.write.save(str(draft), self.fmt))
+        self._live.append(folder)
+        self.versions.spark.catalog.refreshTable(self.versions.name)
+
+    def _write_base(self, rows: DataFrame, generation: SharedPath, name: str) -> None:
+        if self._live:
+            rows = self._winners(rows.unionByName(self._load(self._live)))
         elif self.order_by:
             rows = self._winners(rows)
-        if folders:
-            folder = folders[0].parent / name
-            self._show([*folders, folder])
-            write_once(folder, lambda draft: rows.write.save(str(draft), self.fmt))
-        else:
-            folder = self._home / f"from-{name.partition('-')[0]}" / name
-            write_once(folder.parent, lambda draft: rows.write.save(str(draft / name), self.fmt))
-        return [*folders, folder]
-
-    def _show(self, folders: list[SharedPath]) -> None:
-        """Set the catalog up for reading ``folders``, unless it is."""
-        state = [str(folder) for folder in folders[:2]]
-        if state != self._shown:
-            if folders:
-                self.versions.point_to(folders[0].parent)
-            self._define_view(pick_winners=len(folders) > 1)
-            self._shown = state
+        write_once(generation, lambda draft: rows.write.save(str(draft / name), self.fmt))
+        self._live = [generation / name]
+        self._show_live_folders()
+
+    def _show_live_folders(self) -> None:
+        if self._live:
+            self.versions.point_to(self._live[0].parent)
+        self._define_view(pick_winners=len(self._live) > 1)
 
 
 def _fold_is_due(folders: list[SharedPath]) -> bool:

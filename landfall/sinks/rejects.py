@@ -18,7 +18,8 @@ class Rejects:
     def take(self, rows: DataFrame, batch: Batch) -> None:
         """Append the ``rows`` that have a reason, once. A clean batch leaves no empty file."""
         failures = rejected(rows)
-        if not failures.isEmpty():
+        # Unlike isEmpty, a count goes through a clean batch with all its tasks at once.
+        if failures.count():
             self.table.append_once(failures, batch)
 
 

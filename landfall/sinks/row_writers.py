@@ -68,6 +68,7 @@ class SliceFileWriter:
     """Publishes each slice's ``document`` column as one file of lines, exactly once.
 
     A file appears only when its slice is closed without error, and a published slice is declined.
+    Epochs are counted per checkpoint, so each checkpoint needs a folder of its own.
     """
 
     def __init__(self, folder: str):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.sinks.batches import Batch
+from landfall.sinks.tables import create_table
 from landfall.storage import SharedPath, short_lived_scratch
 
 log = logging.getLogger(__name__)
@@ -74,6 +75,28 @@ def append_stream(
     return run_stream(stream.writeStream.format(fmt), checkpoint, interval, table)
 
 
+def preview_stream(
+    stream: DataFrame,
+    checkpoint: str,
+    interval: str | None,
+    rows_shown: int = 20,
+    table: str | None = None,
+) -> StreamingQuery:
+    """Print a stream's schema and each batch's first rows, keeping all in ``table`` if named."""
+    stream.printSchema()
+    if table is None:
+        console = stream.writeStream.format("console").option("numRows", rows_shown)
+        return run_stream(console, checkpoint, interval)
+    target = create_table(stream.sparkSession, table, stream.schema)
+
+    def keep_and_show(rows: DataFrame, batch: Batch) -> None:
+        target.append_once(rows, batch)
+        print(f"Batch: {batch.number}")
+        rows.show(rows_shown)
+
+    return run_batches(stream, keep_and_show, checkpoint, interval, reuse=True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the block. What a lost executor held is computed again."""

@@ -1,7 +1,7 @@
 """Jobs that follow a table's appends and pass them on: to a table, a search index or a writer.
 
-A ``source`` is a catalog table or a Parquet path. It is followed from ``since``, by default from
-the start of its history, and a restart passes on only what was appended in the meantime.
+A ``source`` is a catalog table or a Parquet path. It is followed from the start of its history, or
+from ``since`` by its ``time_column``. A restart passes on only what was appended in the meantime.
 """
 
 from __future__ import annotations
@@ -37,11 +37,12 @@ def copy_appends(
     checkpoint: str,
     *,
     since: datetime | None = None,
+    time_column: str = "ingested_at",
     fmt: str = "parquet",
     interval: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Append ``columns`` of every row appended to ``source`` to ``table``, exactly once."""
-    rows = project_columns(tail_table(spark, source, since), columns)
+    rows = project_columns(tail_table(spark, source, since, time_column=time_column), columns)
     create_table(spark, table, rows.schema, fmt=fmt)
     return append_stream(rows, table, checkpoint, interval, fmt)
 
@@ -65,10 +66,12 @@ def export_documents(
     *,
     columns: Sequence[str] = INDEX_COLUMNS,
     since: datetime | None = None,
+    time_column: str = "ingested_at",
     interval: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Export every appended row as a JSON ``document``, to a folder of lines or to a row writer."""
-    documents = rows_to_json(project_columns(tail_table(spark, source, since), columns))
+    appends = tail_table(spark, source, since, time_column=time_column)
+    documents = rows_to_json(project_columns(appends, columns))
     if not isinstance(target, str):
         return write_rows(documents, target, checkpoint, interval)
     lines = documents.writeStream.format("text").option("path", target)

@@ -21,6 +21,8 @@ from landfall.sources.registry import Subject
 from landfall.sources.topics import Topic, stream_topics
 from landfall.streaming.control import run_batches
 
+WINDOWS_PER_FILE = 1_000_000
+
 
 def track_activity(
     spark: SparkSession,
@@ -106,8 +108,8 @@ def _keep_windows(
     target = keyed_table(rows.sparkSession, table, rows.schema, ["window_start", *keys])
 
     def keep(updates: DataFrame, batch: Batch) -> None:
-        target.merge(updates, batch)
-        # A replayed batch isn't merged again, but Spark commits its state only if it is computed.
-        updates.count()
+        # Counting also computes a replayed batch, without which Spark wouldn't commit its state.
+        files = 1 + updates.count() // WINDOWS_PER_FILE
+        target.merge(updates.coalesce(files), batch)
 
     return run_batches(rows, keep, checkpoint, interval, reuse=True, output_mode="update")

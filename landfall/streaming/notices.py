@@ -27,7 +27,8 @@ from landfall.sinks.keyed import keyed_table
 from landfall.sinks.rejects import Rejects, quarantine_table
 from landfall.sinks.tables import Table, create_table
 from landfall.sources.object_store import ObjectStore
-from landfall.sources.topics import EARLIEST, MESSAGE_ORDER, POSITION, Start, Topic
+from landfall.sources.topics import EARLIEST, MESSAGE_ORDER, Start, Topic
+from landfall.storage import materialize
 from landfall.streaming.control import cached, run_batches
 
 FILE_PATH = T.StructField("file_path", T.StringType())
@@ -57,14 +58,14 @@ def describe_notified_files(
     rejects = _notice_dead_letters(spark, table)
 
     def describe(notices: DataFrame, batch: Batch) -> None:
-        with cached(_not_served(notices, target)) as waiting:
-            with cached(inspect_files(store.files(_names(waiting)))) as files:
-                rejects.take(with_file_faults(waiting, files), batch)
-                columns = unnest(files, "columns", keep=["file_path"])
-                target.append_once(columns.withColumnRenamed("element_no", "column_no"), batch)
+        waiting = _not_served(notices, target)
+        with cached(inspect_files(store.files(_names(waiting)))) as files:
+            rejects.take(with_file_faults(waiting, files), batch)
+            columns = unnest(files, "columns", keep=["file_path"])
+            target.append_once(columns.withColumnRenamed("element_no", "column_no"), batch)
 
     notices = check_notices(topic.stream(spark, checkpoint, starting, group), allowed_prefix)
-    return run_batches(notices, describe, checkpoint, interval, reuse=True)
+    return run_batches(notices, describe, checkpoint, interval)
 
 
 def ingest_notified_files(
@@ -92,17 +93,17 @@ def ingest_notified_files(
     rejects = _notice_dead_letters(spark, table, fmt)
 
     def ingest(notices: DataFrame, batch: Batch) -> None:
-        with cached(_not_served(notices, landed)) as waiting:
-            with cached(read_files(store.files(_names(waiting)), schema)) as loaded:
-                rows, files = _rows_and_files(loaded)
-                target.append_once(flatten_record(rows, keep=["file_path", "row_no"]), batch)
-                rejects.take(with_file_faults(waiting, files), batch)
-                # Last, because a replay must find the same files waiting until all is written.
-                landed.append_once(accepted(files), batch)
+        waiting = _not_served(notices, landed)
+        with cached(read_files(store.files(_names(waiting)), schema)) as loaded:
+            rows, files = _rows_and_files(loaded)
+            target.append_once(flatten_record(rows, keep=["file_path", "row_no"]), batch)
+            rejects.take(with_file_faults(waiting, files), batch)
+            # Last, because a replay must find the same files waiting until all is written.
+            landed.append_once(accepted(files), batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
     notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
-    return run_batches(notices, ingest, checkpoint, interval, reuse=True)
+    return run_batches(notices, ingest, checkpoint, interval)
 
 
 def sync_notified_files(
@@ -135,15 +136,14 @@ def sync_notified_files(
 
     def sync(notices: DataFrame, batch: Batch) -> None:
         announced = accepted(notices).select(F.col("file_name").alias("file_path"), *MESSAGE_ORDER)
-        with cached(last_per_key(announced, ["file_path"], MESSAGE_ORDER)) as newest:
-            with cached(read_files(store.files(newest), schema)) as loaded:
-                rows, files = _rows_and_files(loaded)
-                dates = broadcast_if_small(newest.withColumnRenamed("msg_time", "notified_at"))
-                dated = join_by_key(rows.where(~keyless), dates, ["file_path"], "inner")
-                kept = ["file_path", "notified_at", *POSITION, "row_no"]
-                target.merge(flatten_record(dated, keep=kept), batch)
-                rejects.take(with_file_faults(notices, files), batch)
-                quarantine.take(_as_quarantined(rows.where(keyless), "missing_key"), batch)
+        newest = materialize(last_per_key(announced, ["file_path"], MESSAGE_ORDER))
+        dates = broadcast_if_small(newest.withColumnRenamed("msg_time", "notified_at"))
+        with cached(read_files(store.files(newest), schema)) as loaded:
+            rows, files = _rows_and_files(loaded)
+            dated = join_by_key(rows.where(~keyless), dates, ["file_path"], "inner")
+            target.merge(flatten_record(dated, keep=["file_path", *order_by]), batch)
+            rejects.take(with_file_faults(notices, files), batch)
+            quarantine.take(_as_quarantined(rows.where(keyless), "missing_key"), batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
     notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
@@ -165,10 +165,10 @@ def _names(notices: DataFrame) -> DataFrame:
 
 def _not_served(notices: DataFrame, served: Table) -> DataFrame:
     """The notices whose file isn't in ``served`` yet."""
-    if served.read().isEmpty():
-        return notices
-    known = rows_matching(served.read().select("file_path"), _names(notices))
-    return join_by_key(notices, known.distinct().toDF("file_name"), ["file_name"], "left_anti")
+    if not served.read().isEmpty():
+        known = rows_matching(served.read().select("file_path"), _names(notices)).distinct()
+        notices = join_by_key(notices, known.toDF("file_name"), ["file_name"], "left_anti")
+    return materialize(notices)
 
 
 def _rows_and_files(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:

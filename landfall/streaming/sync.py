@@ -31,8 +31,8 @@ from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import EARLIEST, POSITION, Start, Topic
-from landfall.storage import SharedPath, remember
-from landfall.streaming.control import cached, run_batches
+from landfall.storage import SharedPath, materialize, remember
+from landfall.streaming.control import run_batches
 
 
 def sync_topic(
@@ -116,13 +116,12 @@ def keep_history(
     def update(rows: DataFrame, batch: Batch) -> None:
         changes = as_changes(rows, key)
         log.append_once(changes, batch)
-        with cached(_restart_points(history, changes, key)) as points:
-            tails = join_by_key(log.read(), broadcast_if_small(points), [key], "inner").where(
-                F.col("_kept").isNull() | (F.struct(*CHANGE_ORDER) >= F.col("_kept.change"))
-            )
-            number = F.col("version_no") + F.coalesce(F.col("_kept.version_no") - 1, F.lit(0))
-            versions = version_history(tails, key, fields).withColumn("version_no", number)
-            history.merge(versions, batch)
+        points = materialize(_restart_points(history, changes, key))
+        tails = join_by_key(log.read(), broadcast_if_small(points), [key], "inner").where(
+            F.col("_kept").isNull() | (F.struct(*CHANGE_ORDER) >= F.col("_kept.change"))
+        )
+        number = F.col("version_no") + F.coalesce(F.col("_kept.version_no") - 1, F.lit(0))
+        history.merge(version_history(tails, key, fields).withColumn("version_no", number), batch)
         rejects.take(rows, batch)
 
     return run_batches(decoded, update, checkpoint, interval, reuse=True)

@@ -18,7 +18,7 @@ from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import EARLIEST, POSITION, Start, Topic
-from landfall.streaming.control import run_batches, run_stream
+from landfall.streaming.control import preview_stream, run_batches, run_stream
 from landfall.streaming.ledger import Ledger
 
 
@@ -143,18 +143,7 @@ def preview_topic(
     """
     decode = decode_framed_avro if framed else decode_avro
     records = flatten_record(decode(topic.stream(spark, checkpoint, starting), subject, mode=mode))
-    records.printSchema()
-    if table is None:
-        console = records.writeStream.format("console").option("numRows", rows_shown)
-        return run_stream(console, checkpoint, interval)
-    target = create_table(spark, table, records.schema)
-
-    def keep_and_show(rows: DataFrame, batch: Batch) -> None:
-        target.append_once(rows, batch)
-        print(f"Batch: {batch.number}")
-        rows.show(rows_shown)
-
-    return run_batches(records, keep_and_show, checkpoint, interval, reuse=True)
+    return preview_stream(records, checkpoint, interval, rows_shown, table)
 
 
 def export_topic_as_json(

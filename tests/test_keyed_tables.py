@@ -90,6 +90,12 @@ def test_a_new_column_has_its_default_in_old_rows(spark, work):
         assert_same_rows(spark.table(table.name), expected)
 
 
+def test_the_merge_statement_resolves_and_fails_only_for_want_of_a_format(spark, work, monkeypatch):
+    monkeypatch.setattr(keyed, "FILE_FORMATS", ())
+    with pytest.raises(Exception, match="MERGE INTO TABLE"):
+        open_table(spark, work).merge(changes(spark, ("a", 1, "x")), Batch("s", 0))
+
+
 def test_only_keys_can_narrow_a_read(spark, work):
     with pytest.raises(ValueError, match="not among the keys"):
         open_table(spark, work).read(only=frame_of(spark, "note string", []))

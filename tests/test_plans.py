@@ -3,6 +3,7 @@
 import inspect
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,20 +18,11 @@ from landfall.plans import (
     traffic,
     web_events,
 )
-from landfall.plans.dataset import TOPIC_TABLES
 from landfall.sources import tables as table_sources
 from tests import expected
 from tests.expected.tables import Tables
 from tests.support.compare import assert_same_as_sql, assert_same_rows
-
-OTHER_TABLES = (
-    "schema_versions",
-    "offset_commits",
-    "account_snapshots",
-    "stored_files",
-    "landing_files",
-    "web_events",
-)
+from tests.support.odd_rows import odd_rows
 
 STATED_IN_SQL = {
     accounts.snapshot_full_sync: accounts.SNAPSHOT_FULL_SYNC_SQL,
@@ -75,10 +67,11 @@ STATED_IN_PYTHON = {
 
 @pytest.fixture(scope="module")
 def shuffled(data_root, tmp_path_factory) -> Tables:
-    """The data set with each table dealt at random into two files, so half of it arrives late."""
+    """The data set and some odd rows, dealt at random into two files, so half of it comes late."""
     folder, chance = tmp_path_factory.mktemp("shuffled"), np.random.default_rng(1)
-    for name in (*TOPIC_TABLES.values(), *OTHER_TABLES):
-        table = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+    for name, odd in odd_rows(Tables(data_root / "sf0.01")).items():
+        usual = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        table = pa.concat_tables([usual, pa.Table.from_pylist(odd, usual.schema)])
         (folder / f"{name}.parquet").mkdir()
         for number, rows in enumerate(np.array_split(chance.permutation(len(table)), 2)):
             pq.write_table(table.take(rows), folder / f"{name}.parquet" / f"{number}.parquet")
