@@ -21,14 +21,18 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record as an array of text. An empty field, quoted or not, is null."""
+    """The fields of one record as an array of text, without their quotes."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(
-        F.transform(F.split(record, ","), lambda field: F.when(field != "", field))
-    )
+    with_quotes = F.when(record.contains('"'), F.transform(fields, _unquoted))
+    return with_quotes.otherwise(F.split(record, ","))
+
+
+def field_value(field: Column) -> Column:
+    """An empty field, quoted or not, is null."""
+    return F.when(field != "", field)
 
 
 def _unquoted(field: Column) -> Column:
     in_quotes = field.startswith('"') & field.endswith('"') & (field != '"')
     content = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(in_quotes, content).otherwise(field)
+    return F.when(in_quotes, content).otherwise(field)

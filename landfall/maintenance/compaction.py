@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
@@ -34,9 +34,7 @@ def compact_by_day(
     """
     spark = source.sparkSession
     copies = F.col("copies") if "copies" in source.columns else F.lit(1)
-    per_file = source.groupBy("_metadata.file_path", "_metadata.file_size")
-    files = per_file.agg(F.sum(copies).alias("n"))
-    source_bytes, source_rows = files.agg(F.sum("file_size"), F.sum("n")).first()
+    source_bytes, source_rows, days = _measure(source, copies, utc_day(time_column))
 
     content = [quoted(name) for name in source.columns if name not in (ingest_column, "copies")]
     distinct = (
@@ -45,9 +43,9 @@ def compact_by_day(
         .withColumn(day_column, utc_day(time_column))
     )
     # Ranges of equal size give a busy day many files and a quiet day one. The hash divides rows
-    # that share a time or have none.
+    # that share a time or have none. As each day needs a file anyway, it may have a task too.
     ranges = math.ceil((source_bytes or 0) / target_file_bytes)
-    ranges = max(ranges, spark.sparkContext.defaultParallelism)
+    ranges = max(ranges, min(days or 1, spark.sparkContext.defaultParallelism))
     laid_out = distinct.repartitionByRange(ranges, time_column, F.xxhash64(*content))
 
     name = f"{view}__{uuid.uuid4().hex[:12]}"
@@ -60,6 +58,15 @@ def compact_by_day(
     return rewritten
 
 
+def _measure(source: DataFrame, copies: Column, day: Column) -> Row:
+    """A file table's bytes, its rows with their copies, and the number of days that it spans."""
+    files = source.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.sum(copies).alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")
+    )
+    span = F.datediff(F.max("last"), F.min("first")) + 1
+    return files.agg(F.sum("file_size"), F.sum("rows"), span).first()
+
+
 def compact_archive(messages: DataFrame, folder: str) -> DataFrame:
     """Write each key's newest message to a new archive, and return that archive.
 

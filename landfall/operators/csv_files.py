@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.csv_text import split_fields, split_records
+from landfall.functions.csv_text import field_value, split_fields, split_records
 from landfall.functions.evaluation import all_evaluated_once, evaluated_once
 from landfall.functions.strict import parse_strict
 
@@ -103,7 +103,7 @@ def _with_values(records: DataFrame, schema: T.StructType, match: str) -> DataFr
     """Add the typed ``values`` of ``fields`` and ``misfit``, the first column that doesn't fit."""
     values, misfits = [], []
     for number, field in enumerate(schema):
-        text = F.get("fields", F.col("places")[number] if match == BY_NAME else number)
+        text = field_value(F.get("fields", F.col("places")[number] if match == BY_NAME else number))
         values.append(parse_strict(text, field.dataType).alias(field.name))
         if field.dataType != T.StringType():
             unparsed = text.isNotNull() & F.col("values")[field.name].isNull()

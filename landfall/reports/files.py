@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.functions.csv_text import split_fields
+from landfall.functions.csv_text import field_value, split_fields
 from landfall.functions.evaluation import evaluated_once
 from landfall.functions.strict import parse_strict
 from landfall.functions.times import MILLISECOND, elapsed
@@ -58,7 +58,8 @@ def infer_csv_columns(files: DataFrame) -> DataFrame:
     cells = (
         records.withColumn("fields", evaluated_once(split_fields(F.col("text"))))
         .where(F.size("fields") == F.col("width"))
-        .select("file_name", "record_no", F.posexplode("fields").alias("place", "text"))
+        .select("file_name", "record_no", F.posexplode("fields").alias("place", "field"))
+        .withColumn("text", field_value(F.col("field")))
     )
     in_header = F.col("record_no") == 0
     value = F.when(~in_header, F.col("text"))

@@ -102,12 +102,15 @@ class LandingFolder:
     def text_files(self, spark: SparkSession) -> DataFrame:
         """A stream of ``file_name, arrived_at, records_before, file_text``.
 
-        A large file comes as several rows, each with the header and some of the records. Files are
+        A large file comes as several rows, each with the header and some of the records. They are
+        dealt out to all cores, since typing records takes far longer than finding them. Files are
         decompressed if their suffix, such as ``.gz``, says so.
         """
         files = self.binary_files(spark).drop("base_folder").toDF("file_name", "arrived_at")
-        parts = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
-        return files.mapInArrow(partial(read_csv_parts, folder=self._root(spark)), parts)
+        schema = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
+        parts = files.mapInArrow(partial(read_csv_parts, folder=self._root(spark)), schema)
+        cores = spark.sparkContext.defaultParallelism
+        return parts.repartition(cores, "file_name", "records_before")
 
     def _root(self, spark: SparkSession) -> str:
         return str(SharedPath(spark, self.path).qualified())

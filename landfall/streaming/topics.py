@@ -114,6 +114,8 @@ def land_nested_topic(
 
     parent_table = create_table(spark, table, parents(decoded).schema, fmt=fmt)
     child_table = create_table(spark, f"{table}_{list_field}", children(decoded).schema, fmt=fmt)
+    parent_table.widen(parents(decoded).schema, field_defaults(subject.version().avro))
+    child_table.widen(children(decoded).schema)
     rejects = dead_letter_table(spark, f"{table}_dead_letters", fmt)
 
     def land(rows: DataFrame, batch: Batch) -> None:
