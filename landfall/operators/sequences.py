@@ -43,16 +43,15 @@ class Ordering:
         """``rows`` ready for a further calculation, which reads them twice if there are cuts."""
         return materialize(rows) if self.cuts else rows
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        key = F.struct(*map(quoted, self.keys)).alias("key")
-        return rows.withColumn("_slice", F.struct(key, F.struct(*self.cuts).alias("number")))
+    @property
+    def slice_columns(self) -> list[str]:
+        return [f"_cut{depth}" for depth in range(len(self.cuts))]
 
-    def within_key(self) -> WindowSpec:
-        return Window.partitionBy(*map(quoted, self.keys)).orderBy(*self.order_by)
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(zip(self.slice_columns, self.cuts)))
 
-    def within_slice(self) -> WindowSpec:
-        # With a hash in front, the sort tells slices apart without comparing structs.
-        return Window.partitionBy(F.xxhash64("_slice"), "_slice").orderBy(*self.order_by)
+    def window(self, *further_groups: str) -> WindowSpec:
+        return Window.partitionBy(*further_groups, *map(quoted, self.keys)).orderBy(*self.order_by)
 
 
 def in_time_order(
@@ -82,23 +81,23 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, columns: Sequence[str])
     def adjacent(window: WindowSpec) -> dict[str, Column]:
         return {"previous": F.lag(value).over(window), "following": F.lead(value).over(window)}
 
-    in_key = adjacent(ordering.within_key())
+    in_key = adjacent(ordering.window())
     if not ordering.cuts:
         return rows.withColumns(in_key)
-    near = ordering.sliced(rows).withColumns(adjacent(ordering.within_slice()))
+    near = ordering.sliced(rows).withColumns(adjacent(ordering.window(*ordering.slice_columns)))
     at_edge = F.col("previous").isNull() | F.col("following").isNull()
     edges = near.where(at_edge).withColumns({n: F.coalesce(n, far) for n, far in in_key.items()})
-    return near.where(~at_edge).unionByName(edges).drop("_slice")
+    return near.where(~at_edge).unionByName(edges).drop(*ordering.slice_columns)
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
-    """Add the sum of the non-null ``value`` up to and including each row."""
-    return _with_running(rows, ordering, name, value, F.sum, lambda a, b: a + F.zeroifnull(b))
+    """Add the sum of ``value`` up to and including each row."""
+    return _with_running(rows, ordering, name, value, F.sum)
 
 
 def with_running_max(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the greatest ``value`` up to and including each row."""
-    return _with_running(rows, ordering, name, value, F.max, F.greatest)
+    return _with_running(rows, ordering, name, value, F.max)
 
 
 def with_carried_value(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
@@ -109,29 +108,27 @@ def with_carried_value(rows: DataFrame, ordering: Ordering, name: str, value: Co
 
 
 def _with_running(
-    rows: DataFrame,
-    ordering: Ordering,
-    name: str,
-    value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    rows: DataFrame, ordering: Ordering, name: str, value: Column, aggregate: Callable
 ) -> DataFrame:
-    def so_far(window: WindowSpec) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    if not ordering.cuts:
-        return rows.withColumn(name, so_far(ordering.within_key()))
-    sliced = ordering.sliced(rows)
-    slices_in_order = Window.partitionBy("_slice.key").orderBy("_slice.number")
-    earlier_slices = slices_in_order.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy("_slice")
-        .agg(aggregate(value).alias("_of_slice"))
-        .select("_slice", aggregate(F.col("_of_slice")).over(earlier_slices).alias("_carried_in"))
+    slices, keys = ordering.slice_columns, list(map(quoted, ordering.keys))
+    so_far = ordering.window(*slices).rowsBetween(Window.unboundedPreceding, 0)
+    if not slices:
+        return rows.withColumn(name, aggregate(value).over(so_far))
+
+    sliced = ordering.sliced(rows).withColumn(name, value)
+    earlier = Window.partitionBy(*keys).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    # An extra row opens each slice with the total of the slices before. Its null order sorts first.
+    openers = (
+        sliced.groupBy(*keys, *slices)
+        .agg(aggregate(name).alias(name))
+        .withColumns({name: aggregate(name).over(earlier), "_opener": F.lit(True)})
+    )
+    return (
+        sliced.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, aggregate(name).over(so_far))
+        .where(F.col("_opener").isNull())
+        .drop("_opener", *slices)
     )
-    running = combine(so_far(ordering.within_slice()), F.col("_carried_in"))
-    joined = sliced.join(carried_in, "_slice", "left")
-    return joined.withColumn(name, running).drop("_slice", "_carried_in")
 
 
 def _cuts_for_crowded_keys(

@@ -52,7 +52,7 @@ def dispatch_events(
         return rows.where(F.col("outcome").isNotNull()).select(*POSITION, *ACTION_RESULT.names)
 
     rejects = dead_letter_table(spark, dead_letters)
-    target = action and outcomes and create_table(spark, outcomes, results(handled).schema)
+    target = create_table(spark, outcomes, results(handled).schema) if action and outcomes else None
 
     def record(rows: DataFrame, batch: Batch) -> None:
         if target:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from landfall.operators.csv_files import BY_POSITION, EXACT_HEADER, decode_csv
 from landfall.operators.decode import FAILFAST, intact_records
@@ -81,8 +81,12 @@ def land_csv_files(
     target = create_table(spark, table, intact_records(decoded, source_columns).schema, fmt=fmt)
     if branch:
         target = Branch(target, branch)
-    report = file_report and create_table(spark, file_report, files(decoded).schema, fmt=fmt)
-    quarantine = match != BY_POSITION and quarantine_table(spark, f"{table}_quarantine", fmt)
+    report = quarantine = None
+    if file_report:
+        report = create_table(spark, file_report, files(decoded).schema, fmt=fmt)
+    # Text columns filled by position take any record, so there is nothing to quarantine.
+    if match != BY_POSITION or any(field.dataType != StringType() for field in schema):
+        quarantine = quarantine_table(spark, f"{table}_quarantine", fmt)
 
     def land(rows: DataFrame, batch: Batch) -> None:
         target.append_once(intact_records(rows, source_columns), batch)

@@ -54,7 +54,7 @@ def land_topic(
     target = create_table(spark, table or table_name(topic.name), schema, fmt=fmt)
     target.widen(schema, field_defaults(subject.version(version).avro))
     rejects = dead_letter_table(spark, dead_letters or f"{target.name}_dead_letters", fmt)
-    batches = ledger and Ledger(spark, ledger, fmt)
+    batches = Ledger(spark, ledger, fmt) if ledger else None
 
     def land(rows: DataFrame, batch: Batch) -> None:
         target.append_once(intact_records(rows), batch)

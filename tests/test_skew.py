@@ -49,7 +49,8 @@ def test_sliced_calculations_equal_plain_windows(skewed, order_by):
     x, slice_sizes = F.col("x"), []
 
     def calculate(rows, ordering):
-        slice_sizes.extend(rows_of(ordering.sliced(rows).groupBy("_slice").count(), "count"))
+        slices = ordering.sliced(rows).groupBy("key", *ordering.slice_columns)
+        slice_sizes.extend(rows_of(slices.count(), "count"))
         rows = sequences.with_running_sum(rows, ordering, "total", F.col("n"))
         rows = sequences.with_running_max(ordering.settled(rows), ordering, "highest", x)
         rows = sequences.with_carried_value(ordering.settled(rows), ordering, "carried", x)

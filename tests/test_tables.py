@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -156,6 +157,13 @@ def test_a_decision_is_made_once(spark):
     assert [remember(path, lambda: {"at": n}) for n in range(2)] == [{"at": 0}] * 2
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(session)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = str(scratch_folder(spark).parent).removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
