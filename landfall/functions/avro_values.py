@@ -57,7 +57,7 @@ def decode_batch(
     parts = []
     for schema_id in writers.keys() & set(np.unique(ids).tolist()):
         chosen = np.flatnonzero(ids == schema_id)
-        cursor = _Cursor(values.take(chosen))
+        cursor = _Cursor.over(values.take(chosen))
         records = _read(cursor, np.arange(len(chosen)), writers[schema_id], reader)
         parts.append((np.where(cursor.intact & (cursor.at == cursor.end), chosen, -1), records))
     return _scatter(parts, len(values), reader)
@@ -66,14 +66,19 @@ def decode_batch(
 class _Cursor:
     """Read positions in a batch of values. Methods act on ``rows``, ascending value numbers."""
 
-    def __init__(self, values: pa.Array):
+    def __init__(self, data: np.ndarray, start: np.ndarray, end: np.ndarray):
+        self.data = data
+        self.at = start.copy()
+        self.end = end
+        self.intact = np.ones(len(start), bool)
+
+    @classmethod
+    def over(cls, values: pa.Array) -> _Cursor:
         _, offsets, content = values.cast(pa.large_binary()).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
         # The padding lets a read run past the last value before it is found to be too short.
-        self.data = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(16, np.uint8))
-        self.at = bounds[:-1].copy()
-        self.end = bounds[1:]
-        self.intact = np.ones(len(values), bool)
+        data = np.append(np.frombuffer(content or b"", np.uint8), np.zeros(16, np.uint8))
+        return cls(data, bounds[:-1], bounds[1:])
 
     def reject(self, rows: np.ndarray) -> None:
         """Mark values as damaged. All further reads from them give zeros and empty spans."""
@@ -258,43 +263,55 @@ def _read_record(cursor, rows, writer, reader):
 
 
 def _read_collection(cursor, rows, writer, reader):
-    """Read arrays or maps: the first item of every value, then the second, and so on."""
+    """Find the items of all arrays or maps, and then read them together as one column."""
+    owner, start, end = _find_items(cursor, rows, writer)
+    if reader is None:
+        return None
+    items = _Cursor(cursor.data, start, end)
+    kept = np.arange(len(owner))
+    if writer.kind == "map":
+        keys = _read(items, kept, MAP_KEY, MAP_KEY)
+        # Of a key that a map repeats, the last value counts.
+        entries = owner * len(keys) + keys.dictionary_encode().indices.to_numpy()
+        kept = np.sort(len(entries) - 1 - np.unique(entries[::-1], return_index=True)[1])
+    values = _read(items, kept, writer.items, reader.items)
+    cursor.reject(rows[owner[~items.intact]])
+    bounds = np.searchsorted(owner[kept], np.arange(len(rows) + 1)).astype(np.int32)
+    if writer.kind == "map":
+        return pa.MapArray.from_arrays(bounds, keys.take(kept), values)
+    return pa.ListArray.from_arrays(bounds, values)
+
+
+def _find_items(cursor, rows, writer):
+    """Pass over the first item of every value, then the second, and so on.
+
+    Returns each item's place in ``rows``, start and end, in the order of the bytes.
+    """
     left_in_block = np.zeros(len(rows), np.int64)
     active = np.arange(len(rows))
-    owners, keys, items = [], [], []
-    while not owners or active.size:
+    found = [np.empty((3, 0), np.int64)]
+    while active.size:
         at_block = active[left_in_block[active] == 0]
         if at_block.size:
             left_in_block[at_block] = _block_counts(cursor, rows[at_block])
         active = active[(left_in_block[active] > 0) & cursor.intact[rows[active]]]
         left_in_block[active] -= 1
-        owners.append(active)
+        start = cursor.at[rows[active]]
         if writer.kind == "map":
-            keys.append(_read(cursor, rows[active], MAP_KEY, reader and MAP_KEY))
-        items.append(_read(cursor, rows[active], writer.items, reader and reader.items))
-    if reader is None:
-        return None
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    if writer.kind == "map":
-        # Of a key that a map repeats, the last value counts.
-        names = pa.concat_arrays(keys)
-        entries = owner * len(names) + names.dictionary_encode().indices.to_numpy()
-        from_end = np.unique(entries[order][::-1], return_index=True)[1]
-        order = order[np.sort(len(order) - 1 - from_end)]
-    bounds = np.searchsorted(owner[order], np.arange(len(rows) + 1)).astype(np.int32)
-    values = pa.concat_arrays(items).take(order)
-    if writer.kind == "map":
-        return pa.MapArray.from_arrays(bounds, names.take(order), values)
-    return pa.ListArray.from_arrays(bounds, values)
+            _read(cursor, rows[active], MAP_KEY, None)
+        _read(cursor, rows[active], writer.items, None)
+        found.append(np.stack([active, start, cursor.at[rows[active]]]))
+    items = np.concatenate(found, axis=1)
+    return items[:, np.argsort(items[0], kind="stable")]
 
 
 def _block_counts(cursor, rows):
     """The item counts of the next blocks. A negative count is followed by the block's size."""
     room = cursor.end[rows] - cursor.at[rows]
     counts = cursor.within(rows, cursor.varints(rows), -room, room)
-    sized = counts < 0
-    cursor.within(rows[sized], cursor.varints(rows[sized]), 0, room[sized])
+    sized = rows[counts < 0]
+    sizes = cursor.varints(sized)
+    cursor.within(sized, sizes, 0, cursor.end[sized] - cursor.at[sized])
     return np.abs(counts)
 
 

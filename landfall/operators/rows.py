@@ -34,7 +34,12 @@ def conform_rows(
     type can't hold fails the query.
     """
     filled = {name: F.lit(v) for name, v in (defaults or {}).items() if name not in rows.columns}
-    return (rows.withColumns(filled) if filled else rows).to(schema.toNullable())
+    if filled:
+        rows = rows.withColumns(filled)
+    if {(field.name, field.dataType.simpleString()) for field in schema} <= set(rows.dtypes):
+        # A conversion would copy every list and map, even one that has the right type.
+        return project_columns(rows, schema.names)
+    return rows.to(schema.toNullable())
 
 
 def as_json(record: Column) -> Column:

@@ -132,7 +132,8 @@ def _read_raw(schema, source):
     items = []
     while count := _number(source):
         if count < 0:
-            _number(source, low=0)
+            block = _take(source, _number(source))
+            source.seek(-len(block), io.SEEK_CUR)
         for _ in range(abs(count)):
             if kind == "array":
                 items.append(_read(schema["items"], source))
