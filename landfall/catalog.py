@@ -11,6 +11,8 @@ from landfall.storage import SharedPath
 
 # Formats whose tables are nothing but files in a folder.
 FILE_FORMATS = ("parquet", "orc")
+# Where Spark's file sink lists what it wrote. Readers of a folder that has it see no other file.
+SINK_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from landfall.catalog import (
     FILE_FORMATS,
+    SINK_LOG,
     TableDetails,
     default_location,
     describe_table,
@@ -94,6 +95,7 @@ class Table:
 
     def append(self, rows: DataFrame, by_position: bool = False) -> None:
         """Append ``rows``, by position if asked. Doing so twice appends them twice."""
+        self._check_not_a_sink(describe_table(self.spark, self.name))
         if not by_position:
             rows = conform_rows(rows, self.read().schema)
         rows.write.insertInto(self.name)
@@ -110,6 +112,7 @@ class Table:
         if details.fmt not in FILE_FORMATS:
             self._commit_once(conform_rows(rows, self.read().schema), batch, details.fmt)
             return
+        self._check_not_a_sink(details)
         written = _home(details.location) / BATCHES / batch.key
         write_once(written, lambda draft: self._write(rows, details, draft))
         files = {file: file.rpartition("/") for file in written.data_files()}
@@ -122,12 +125,14 @@ class Table:
 
         Old rows show ``defaults`` that are plain values or empty lists, and null otherwise.
         """
-        present = {name.lower() for name in self.read().columns}
-        added = [
-            _column_definition(field, (defaults or {}).get(field.name))
-            for field in schema.toNullable()
-            if field.name.lower() not in present
-        ]
+        present = {name.lower(): type_name for name, type_name in self.read().dtypes}
+        added = []
+        for field in schema.toNullable():
+            stored_as = present.get(field.name.lower())
+            if stored_as is None:
+                added.append(_column_definition(field, (defaults or {}).get(field.name)))
+            elif stored_as != field.dataType.simpleString():
+                log.warning("%s still stores %s as %s", self.name, field.simpleString(), stored_as)
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
 
@@ -168,6 +173,10 @@ class Table:
         """Make the table, or the partition that a clause names, show the files in ``folder``."""
         self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {sql_text(str(folder))}")
 
+    def _check_not_a_sink(self, details: TableDetails) -> None:
+        if details.fmt in FILE_FORMATS and (details.location / SINK_LOG).exists():
+            raise ValueError(f"table {self.name} belongs to one stream and would hide other rows")
+
     def _write(self, rows: DataFrame, details: TableDetails, folder: SharedPath) -> None:
         writer = conform_rows(rows, self.read().schema).write.format(details.fmt)
         writer.save(str(folder), partitionBy=list(details.partition_by))

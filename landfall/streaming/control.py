@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.catalog import FILE_FORMATS, SINK_LOG, describe_table
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import create_table
 from landfall.storage import SharedPath, short_lived_scratch
@@ -70,11 +71,30 @@ def append_stream(
 ) -> StreamingQuery:
     """Append a stream exactly once through the format's own sink, creating the table if absent.
 
-    A file table written this way shows only this stream's files, so nothing else may append to it.
+    A file table written this way belongs to the one checkpoint; nothing else can append to it.
     """
+    spark = stream.sparkSession
+    details = describe_table(spark, create_table(spark, table, stream.schema, fmt=fmt).name)
+    if details.fmt in FILE_FORMATS:
+        _check_sink_folder(details.location, checkpoint)
     return run_stream(stream.writeStream.format(fmt), checkpoint, interval, table)
 
 
+def write_lines(
+    lines: DataFrame, folder: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Write a stream of one text column exactly once, to a folder that nothing else writes."""
+    _check_sink_folder(SharedPath(lines.sparkSession, folder), checkpoint)
+    return run_stream(lines.writeStream.format("text").option("path", folder), checkpoint, interval)
+
+
+def _check_sink_folder(folder: SharedPath, checkpoint: str) -> None:
+    """Spark's file sink would hide files that it finds, and skip batch numbers that it has seen."""
+    is_new = not any((SharedPath(folder.spark, checkpoint) / "offsets").data_files())
+    if is_new and (any(folder.data_files()) or any((folder / SINK_LOG).data_files())):
+        raise ValueError(f"a new checkpoint needs an empty target, but {folder} is in use")
+
+
 def preview_stream(
     stream: DataFrame,
     checkpoint: str,

@@ -24,9 +24,8 @@ from landfall.sinks.documents import (
 )
 from landfall.sinks.keyed import keyed_table
 from landfall.sinks.row_writers import RowWriter, feed_writer
-from landfall.sinks.tables import create_table
 from landfall.sources.tables import tail_table
-from landfall.streaming.control import append_stream, run_batches, run_stream
+from landfall.streaming.control import append_stream, run_batches, write_lines
 
 
 def copy_appends(
@@ -43,7 +42,6 @@ def copy_appends(
 ) -> StreamingQuery:
     """Append ``columns`` of every row appended to ``source`` to ``table``, exactly once."""
     rows = project_columns(tail_table(spark, source, since, time_column=time_column), columns)
-    create_table(spark, table, rows.schema, fmt=fmt)
     return append_stream(rows, table, checkpoint, interval, fmt)
 
 
@@ -72,10 +70,8 @@ def export_documents(
     """Export every appended row as a JSON ``document``, to a folder of lines or to a row writer."""
     appends = tail_table(spark, source, since, time_column=time_column)
     documents = rows_to_json(project_columns(appends, columns))
-    if not isinstance(target, str):
-        return write_rows(documents, target, checkpoint, interval)
-    lines = documents.writeStream.format("text").option("path", target)
-    return run_stream(lines, checkpoint, interval)
+    write = write_lines if isinstance(target, str) else write_rows
+    return write(documents, target, checkpoint, interval)
 
 
 def upsert_documents(

@@ -144,5 +144,4 @@ def land_trusted_files(
     """
     options = {"mode": FAILFAST, **reader_options}
     records = read_landing(spark, path, schema, file_format, **options)
-    create_table(spark, table, schema, fmt=fmt)
     return append_stream(records, table, checkpoint, interval, fmt)

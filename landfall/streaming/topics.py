@@ -18,7 +18,7 @@ from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import EARLIEST, POSITION, Start, Topic
-from landfall.streaming.control import preview_stream, run_batches, run_stream
+from landfall.streaming.control import preview_stream, run_batches, write_lines
 from landfall.streaming.ledger import Ledger
 
 
@@ -166,8 +166,7 @@ def export_topic_as_json(
     decode = decode_framed_avro if framed else decode_avro
     decoded = decode(topic.stream(spark, checkpoint), subject).where(F.col("record").isNotNull())
     line = as_json(F.struct(*POSITION, "record") if with_positions else F.col("record"))
-    writer = decoded.select(line).writeStream.format("text").option("path", folder)
-    return run_stream(writer, checkpoint, interval)
+    return write_lines(decoded.select(line), folder, checkpoint, interval)
 
 
 def read_positioned_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from landfall.sinks.batches import Batch
 from landfall.sinks.documents import HttpBulkClient, RequestFolder, SearchServer, bulk_requests
 from landfall.sinks.row_writers import SliceFileWriter, feed_slice
-from landfall.sinks.tables import create_table
+from landfall.sinks.tables import Table, create_table
 from landfall.streaming.control import CATCH_UP
 from landfall.streaming.exports import copy_appends, export_documents, upsert_documents
 from tests.support.compare import assert_same_rows, rows_of
@@ -59,6 +59,21 @@ def test_a_tail_starts_at_its_time_and_resumes_with_new_rows(spark, work, source
     assert_same_rows(copied(), [(2,), (2,), (3,)])
 
 
+def test_writers_that_would_hide_each_other_are_refused(spark, work, source):
+    def copy(table, job):
+        copy_appends(
+            spark, source.name, ["event_id"], table, work.checkpoint(job), interval=CATCH_UP
+        ).awaitTermination()
+
+    append(source, (1, at(0), None))
+    copy(work.table("copy"), "first")
+    for table in (work.table("copy"), source.name):
+        with pytest.raises(ValueError, match="needs an empty target"):
+            copy(table, "second")
+    with pytest.raises(ValueError, match="belongs to one stream"):
+        append(Table(spark, work.table("copy")), (2, at(0), None))
+
+
 def test_an_old_row_that_arrives_late_does_not_replace_its_document(spark, work, source, tmp_path):
     def upsert():
         settings = {"columns": ["note"], "request_size": 2, "interval": CATCH_UP}
