@@ -14,6 +14,7 @@ from landfall.operators.per_key import first_per_key
 from landfall.operators.rows import rows_from_json, rows_to_json
 from landfall.operators.sessions import HIT_ORDER, VISITOR, with_session_columns
 from landfall.sinks.documents import INDEX_COLUMNS
+from landfall.sinks.lines import read_lines
 from landfall.sinks.tables import ERROR, Table, create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER
@@ -41,5 +42,5 @@ def write_index_commands(
     """Write as JSON lines the fewest commands that bring an index up to date, and return them."""
     commands = net_commands(changes, key, fields, indexed_until)
     rows_to_json(commands).write.text(folder)
-    lines = changes.sparkSession.read.text(folder).toDF("document")
+    lines = read_lines(changes.sparkSession, folder)
     return rows_from_json(lines, commands.schema).drop("document")

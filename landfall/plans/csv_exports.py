@@ -16,6 +16,7 @@ from landfall.plans.dataset import DataSet, Workspace
 from landfall.reports.files import audit_csv_files, infer_csv_columns
 from landfall.sinks.branches import Branch
 from landfall.sinks.documents import INDEX_COLUMNS
+from landfall.sinks.lines import read_lines
 from landfall.sinks.tables import create_table
 from landfall.sources.landing import PackedFolder
 from landfall.storage import SharedPath
@@ -92,7 +93,7 @@ def landing_to_index(spark: SparkSession, folder: str) -> DataFrame:
     job = export_documents(spark, table, export, work.checkpoint("export"), interval=CATCH_UP)
     job.awaitTermination()
     schema = spark.table(table).select(*INDEX_COLUMNS).schema
-    documents = spark.read.text(export).groupBy("value").count().toDF("document", "copies")
+    documents = read_lines(spark, export).groupBy("document").agg(F.count("*").alias("copies"))
     return rows_from_json(documents, schema).drop("document")
 
 

@@ -14,6 +14,7 @@ from landfall.operators.rows import rows_from_json
 from landfall.plans.dataset import DataSet, Workspace
 from landfall.reports import bounce, tables
 from landfall.sinks.documents import INDEX_COLUMNS, RequestFolder, with_document_id
+from landfall.sinks.lines import read_lines
 from landfall.streaming.control import CATCH_UP
 from landfall.streaming.exports import copy_appends, export_documents, upsert_documents
 from landfall.streaming.scoring import score_entries
@@ -29,7 +30,7 @@ def table_to_index(spark: SparkSession, folder: str) -> DataFrame:
     source, export = data.path("web_events"), work.path("documents")
     export_documents(spark, source, export, work.checkpoint(), interval=CATCH_UP).awaitTermination()
     schema = data.table("web_events").select(*INDEX_COLUMNS).schema
-    return rows_from_json(spark.read.text(export).toDF("document"), schema)
+    return rows_from_json(read_lines(spark, export), schema)
 
 
 TABLE_TO_INDEX_SQL = f"""

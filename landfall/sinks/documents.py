@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landfall.functions.names import quoted
 from landfall.operators.rows import as_json
 from landfall.sinks.batches import Batch
-from landfall.storage import SharedPath, write_once
+from landfall.sinks.lines import publish_lines, read_lines
 
 # The web-analytics columns that a search document holds.
 INDEX_COLUMNS = (
@@ -52,23 +52,19 @@ def bulk_requests(documents: DataFrame, size: int = REQUEST_SIZE) -> DataFrame:
 
 @dataclass(frozen=True)
 class RequestFolder:
-    """Requests as text for bulk loading: a subfolder per batch, a JSON array per line.
-
-    The subfolders of one stream sort by name in the order in which to load them.
-    """
+    """A folder of lines for bulk loading, each of them one request as a JSON array."""
 
     path: str
 
     def deliver(self, requests: DataFrame, batch: Batch) -> None:
         lines = requests.select(F.concat(F.lit("["), F.array_join("documents", ","), F.lit("]")))
-        folder = SharedPath(requests.sparkSession, self.path) / batch.key
-        write_once(folder, lambda draft: lines.write.text(str(draft)))
+        publish_lines(lines, self.path, batch)
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Every ``document`` delivered, with the name of its ``batch``."""
-        lines = spark.read.text(self.path, recursiveFileLookup=True)
+        lines = read_lines(spark, self.path)
         batch = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        documents = F.explode(F.from_json("value", "array<string>"))
+        documents = F.explode(F.from_json("document", "array<string>"))
         return lines.select(batch.alias("batch"), documents.alias("document"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landfall.catalog import FILE_FORMATS, SINK_LOG, describe_table
 from landfall.sinks.batches import Batch
+from landfall.sinks.lines import publish_lines
 from landfall.sinks.tables import create_table
 from landfall.storage import SharedPath, short_lived_scratch
 
@@ -80,14 +81,6 @@ def append_stream(
     return run_stream(stream.writeStream.format(fmt), checkpoint, interval, table)
 
 
-def write_lines(
-    lines: DataFrame, folder: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Write a stream of one text column exactly once, to a folder that nothing else writes."""
-    _check_sink_folder(SharedPath(lines.sparkSession, folder), checkpoint)
-    return run_stream(lines.writeStream.format("text").option("path", folder), checkpoint, interval)
-
-
 def _check_sink_folder(folder: SharedPath, checkpoint: str) -> None:
     """Spark's file sink would hide files that it finds, and skip batch numbers that it has seen."""
     is_new = not any((SharedPath(folder.spark, checkpoint) / "offsets").data_files())
@@ -95,6 +88,18 @@ def _check_sink_folder(folder: SharedPath, checkpoint: str) -> None:
         raise ValueError(f"a new checkpoint needs an empty target, but {folder} is in use")
 
 
+def write_lines(
+    lines: DataFrame, folder: str, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Write a stream of one text column to ``folder`` exactly once, a subfolder per batch."""
+    SharedPath(lines.sparkSession, folder).make_folder()
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        publish_lines(rows, folder, batch)
+
+    return run_batches(lines, publish, checkpoint, interval)
+
+
 def preview_stream(
     stream: DataFrame,
     checkpoint: str,

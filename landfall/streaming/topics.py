@@ -14,6 +14,7 @@ from landfall.operators.dead_letters import rejected, without_accepted_bytes
 from landfall.operators.decode import PERMISSIVE, decode_avro, decode_framed_avro, intact_records
 from landfall.operators.rows import as_json, flatten_record, unnest
 from landfall.sinks.batches import Batch
+from landfall.sinks.lines import read_lines
 from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
@@ -172,7 +173,7 @@ def export_topic_as_json(
 def read_positioned_export(spark: SparkSession, folder: str) -> DataFrame:
     """The position and unchanged ``json_line`` of each record exported ``with_positions``."""
     # The first three colons follow the names of the wrapping object's members.
-    parts = spark.read.text(folder).select(F.split("value", ":", 4).alias("parts"))
+    parts = read_lines(spark, folder).select(F.split("document", ":", 4).alias("parts"))
     return parts.selectExpr(
         "CAST(substring_index(parts[1], ',', 1) AS int) AS partition_no",
         "CAST(substring_index(parts[2], ',', 1) AS bigint) AS msg_offset",

@@ -4,6 +4,7 @@ import shlex
 import pytest
 
 from landfall.cli import build_parser, main, parse_start, start_job
+from landfall.sinks.lines import read_lines
 from tests.support.compare import assert_same_rows
 from tests.support.rows import Producer, add_file, framed, message, record, subject_of, utc
 
@@ -32,7 +33,7 @@ def test_a_topic_lands_in_the_table_of_its_name_and_is_exported(spark, tmp_path,
         f"export-documents --source cli_things --target {tmp_path}/out --columns id",
     ):
         main([*shlex.split(command), "--catch-up", "--checkpoint", f"{tmp_path}/{command[:4]}"])
-    assert_same_rows(spark.read.text(f"{tmp_path}/out"), [('{"id":7}',)])
+    assert_same_rows(read_lines(spark, f"{tmp_path}/out"), [('{"id":7}',)])
 
 
 TOPIC = "--topic cli-things --servers broker.example:9092 --starting latest --allow-data-loss"

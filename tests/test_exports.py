@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from landfall.sinks.batches import Batch
 from landfall.sinks.documents import HttpBulkClient, RequestFolder, SearchServer, bulk_requests
+from landfall.sinks.lines import read_lines
 from landfall.sinks.row_writers import SliceFileWriter, feed_slice
 from landfall.sinks.tables import Table, create_table
 from landfall.streaming.control import CATCH_UP
@@ -35,7 +36,7 @@ def test_an_export_follows_a_loader_that_crashes_and_catches_up(spark, work, sou
             spark, source.name, work.path("out"), work.checkpoint(), **settings
         )
         query.awaitTermination()
-        return sorted(line for (line,) in rows_of(spark.read.text(work.path("out"))))
+        return sorted(line for (line,) in rows_of(read_lines(spark, work.path("out"))))
 
     rows, moves = [(1, at(0), None), (2, at(0), "a\nb")], iter(range(9))
     with crash_at_move(lambda *_: next(moves) == 2):
@@ -115,7 +116,7 @@ def test_refused_documents_are_sent_again_until_the_attempts_are_used_up(spark,
 
 
 def test_the_http_client_tells_a_busy_server_from_a_bad_request():
-    statuses, sent = [200, 503, 400], []
+    statuses, sent = [200, 503, 400, 200], []
 
     def opener(request, timeout):
         sent.append((request.full_url, request.data))
@@ -129,6 +130,8 @@ def test_the_http_client_tells_a_busy_server_from_a_bad_request():
     with pytest.raises(HTTPError):
         client.send(["{}"])
     assert sent[0] == ("https://search.example/events/update", b"[{},{}]")
+    client.commit()
+    assert json.loads(sent[-1][1]) == {"commit": {}}
 
 
 class Recorder:

@@ -43,8 +43,9 @@ def test_any_split_and_order_of_changes_gives_the_same_table(spark, work, monkey
     assert_same_rows(table.read(only=some), [row for row in expected if row[0] in (None, "a", "b")])
 
 
-def test_without_an_order_the_later_batch_wins_across_checkpoints(spark, work):
-    table = open_table(spark, work, order_by=())
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_without_an_order_the_later_batch_wins_across_checkpoints(spark, work, fmt):
+    table = open_table(spark, work, order_by=(), fmt=fmt)
     table.merge(changes(spark, ("a", 9, "old"), ("b", 9, "old"), ("c", 9, "old")), Batch("old", 7))
     table.merge(changes(spark, ("a", 1, "new"), ("b", 1, "delete")), Batch("new", 0))
     replay = table.merge(changes(spark, ("c", 1, "replayed")), Batch("new", 0))

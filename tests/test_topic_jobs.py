@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from landfall.maintenance.replay import replay_dead_letters
 from landfall.operators.decode import FAILFAST
+from landfall.sinks.lines import read_lines
 from landfall.sources.topics import LATEST, DataLossError
 from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
@@ -144,7 +145,7 @@ def test_an_export_holds_one_record_per_line(spark, work, producer):
     topics.export_topic_as_json(
         spark, producer.topic, THINGS, work.path("out"), work.checkpoint(), interval=CATCH_UP
     ).awaitTermination()
-    [(line,)] = rows_of(spark.read.text(work.path("out")))
+    [(line,)] = rows_of(read_lines(spark, work.path("out")))
     assert line == r'{"id":1,"tags":["a\n\"å\u001F"]}'
     assert json.loads(line) == {"id": 1, "tags": ['a\n"å\x1f']}
 

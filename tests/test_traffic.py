@@ -119,3 +119,11 @@ def test_a_late_message_splits_a_silence(spark, tmp_path, work, hits):
     hits.send(message(401, None, minute=120))
     assert_same_rows(silences(), [(0, at(120), at(400), False), ongoing])
     assert spark.table(table).groupBy().sum("messages").first()[0] == 4
+
+
+def test_a_monitor_with_a_lateness_limit_keeps_closed_windows_as_they_were(hits, follow):
+    hits.send(message(0, None), message(1, None), message(600, None))
+    follow(track_activity, width="1 hour", lateness="2 hours")
+    hits.send(message(601, None, minute=2), message(602, None))
+    activity = follow(track_activity, width="1 hour", lateness="2 hours")
+    assert_same_rows(activity.select("window_start", "messages"), [(at(0), 2), (at(600), 2)])
