@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from landfall.operators.joins import BROADCAST_BYTES, row_bytes
 from landfall.storage import materialize
 
 ROOTED = "rooted"
@@ -31,18 +32,21 @@ def follow_links(links: DataFrame, node: str, link: str) -> DataFrame:
         (~at_root).cast("bigint").alias("depth"),
         F.when(at_root, ROOTED).alias("status"),
     )
+    is_open = F.col("status").isNull()
+    measures = (
+        F.count("status").alias("done"),
+        F.sum(F.when(is_open, row_bytes(F.struct("target")))).alias("open_bytes"),
+    )
     finished = []
     while True:
-        counts = Observation()
-        is_open = F.col("status").isNull()
-        step = materialize(
-            step.observe(counts, F.count("status").alias("done"), F.count_if(is_open).alias("open"))
-        )
+        observed = Observation()
+        step = materialize(step.observe(observed, *measures))
+        done, open_bytes = observed.get["done"], observed.get["open_bytes"]
+        unfinished, everyone = step.where(is_open), reduce(DataFrame.unionByName, finished, step)
         finished.append(step.where(~is_open))
-        unfinished = step.where(is_open)
-        if not counts.get["open"] or (len(finished) > 1 and not counts.get["done"]):
+        if not open_bytes or (len(finished) > 1 and not done):
             break
-        step = _jump(unfinished, reduce(DataFrame.unionByName, finished[:-1], step))
+        step = _jump(unfinished, everyone, few_left=open_bytes <= BROADCAST_BYTES)
 
     ends = reduce(DataFrame.unionByName, finished, unfinished.withColumn("status", F.lit(LOOP)))
     rooted = F.col("status") == ROOTED
@@ -54,9 +58,12 @@ def follow_links(links: DataFrame, node: str, link: str) -> DataFrame:
     )
 
 
-def _jump(unfinished: DataFrame, everyone: DataFrame) -> DataFrame:
+def _jump(unfinished: DataFrame, everyone: DataFrame, few_left: bool) -> DataFrame:
     """Both sides come straight from files, so adaptive execution can split a popular target."""
     ahead = everyone.select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
+    if few_left:
+        # The last passes follow a few long chains and needn't shuffle all the other nodes.
+        ahead = ahead.join(F.broadcast(unfinished.select("target")), "target", "left_semi")
     return unfinished.join(ahead, "target", "left").select(
         "node",
         "ahead.target",

@@ -48,9 +48,13 @@ def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_by_key(rows, lookup, keys.columns, "left_semi")
 
 
+def row_bytes(row: Column) -> Column:
+    """A struct's size as JSON with some overhead, which is about what it takes in a hash table."""
+    return F.octet_length(F.to_json(row)) + 16
+
+
 def _total_bytes() -> Column:
-    """Rows as JSON, which is never much less than they take in a hash table."""
-    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16))
+    return F.zeroifnull(F.sum(row_bytes(F.struct("*"))))
 
 
 def _extent(name: str, kind: str) -> Column:

@@ -16,6 +16,7 @@ from landfall.operators.joins import join_by_key
 from landfall.operators.sequences import in_time_order, with_running_sum
 from landfall.sources.topics import MESSAGE_ORDER
 
+# The members under which a notice holds its file's path.
 NAME_PATH = ("body", "name")
 # What could lead out of the base folder or be expanded as a pattern.
 UNSAFE_NAME = r"\A/|\.\.|[*?\[\]{}]"

@@ -94,12 +94,11 @@ def ingest_notified_files(
 
     def ingest(notices: DataFrame, batch: Batch) -> None:
         waiting = _not_served(notices, landed)
-        with cached(read_files(store.files(_names(waiting)), schema)) as loaded:
-            rows, files = _rows_and_files(loaded)
-            target.append_once(flatten_record(rows, keep=["file_path", "row_no"]), batch)
-            rejects.take(with_file_faults(waiting, files), batch)
-            # Last, because a replay must find the same files waiting until all is written.
-            landed.append_once(accepted(files), batch)
+        rows, files = _load(store, _names(waiting), schema)
+        target.append_once(flatten_record(rows, keep=["file_path", "row_no"]), batch)
+        rejects.take(with_file_faults(waiting, files), batch)
+        # Last, because a replay must find the same files waiting until all is written.
+        landed.append_once(accepted(files), batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
     notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
@@ -138,12 +137,11 @@ def sync_notified_files(
         announced = accepted(notices).select(F.col("file_name").alias("file_path"), *MESSAGE_ORDER)
         newest = materialize(last_per_key(announced, ["file_path"], MESSAGE_ORDER))
         dates = broadcast_if_small(newest.withColumnRenamed("msg_time", "notified_at"))
-        with cached(read_files(store.files(newest), schema)) as loaded:
-            rows, files = _rows_and_files(loaded)
-            dated = join_by_key(rows.where(~keyless), dates, ["file_path"], "inner")
-            target.merge(flatten_record(dated, keep=["file_path", *order_by]), batch)
-            rejects.take(with_file_faults(notices, files), batch)
-            quarantine.take(_as_quarantined(rows.where(keyless), "missing_key"), batch)
+        rows, files = _load(store, newest, schema)
+        dated = join_by_key(rows.where(~keyless), dates, ["file_path"], "inner")
+        target.merge(flatten_record(dated, keep=["file_path", *order_by]), batch)
+        rejects.take(with_file_faults(notices, files), batch)
+        quarantine.take(_as_quarantined(rows.where(keyless), "missing_key"), batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
     notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
@@ -171,7 +169,14 @@ def _not_served(notices: DataFrame, served: Table) -> DataFrame:
     return materialize(notices)
 
 
-def _rows_and_files(loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _load(
+    store: ObjectStore, names: DataFrame, schema: T.StructType
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the named files, and one row per file with its ``reason``.
+
+    A small batch of notices can name more data than the executors could cache.
+    """
+    loaded = materialize(read_files(store.files(names), schema))
     return loaded.where(F.col("row_no").isNotNull()), loaded.where(F.col("row_no").isNull())
 
 

@@ -1,6 +1,8 @@
 """Every plan with an exact result, against its SQL or its plain-Python version."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -78,27 +80,38 @@ def shuffled(data_root, tmp_path_factory) -> Tables:
     return Tables(str(folder))
 
 
-@pytest.fixture(autouse=True)
-def one_file_per_batch(monkeypatch):
-    monkeypatch.setattr(table_sources, "BATCH_BYTES_PER_CORE", 1)
+@pytest.fixture(scope="module")
+def single_file_run(spark, data_root):
+    return avro_topics.topic_to_table(spark, str(data_root / "sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, shuffled, single_file_run):
+    """The selected plans, run with one file per batch, and side by side since they mostly wait.
+
+    One run goes first alone, because PySpark sets up its first stream without a lock.
+    """
+    cases = [item for item in request.session.items if "plan" in item.fixturenames]
+    selected = [case.callspec.params["plan"] for case in cases]
+    with mock.patch.object(table_sources, "BATCH_BYTES_PER_CORE", 1), ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(plan, spark, shuffled.folder) for plan in selected}
 
 
 @pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, shuffled, plan):
-    assert_same_as_sql(plan(spark, shuffled.folder), STATED_IN_SQL[plan], shuffled.folder)
+def test_plan_matches_its_sql(runs, shuffled, plan):
+    assert_same_as_sql(runs[plan].result(), STATED_IN_SQL[plan], shuffled.folder)
 
 
 @pytest.mark.parametrize("plan", STATED_IN_PYTHON, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_python_version(spark, shuffled, plan):
+def test_plan_matches_its_python_version(runs, shuffled, plan):
     rows = list(STATED_IN_PYTHON[plan](shuffled))
     assert rows
-    assert_same_rows(plan(spark, shuffled.folder), rows)
+    assert_same_rows(runs[plan].result(), rows)
 
 
-def test_tables_that_are_single_files_are_streamed_too(spark, data_root):
-    small = Tables(str(data_root / "sf0.001"))
-    landed = avro_topics.topic_to_table(spark, small.folder)
-    assert_same_rows(landed, expected.avro_topics.topic_to_table(small))
+def test_tables_that_are_single_files_are_streamed_too(single_file_run, data_root):
+    rows = expected.avro_topics.topic_to_table(Tables(data_root / "sf0.001"))
+    assert_same_rows(single_file_run, rows)
 
 
 def test_every_subject_gets_a_table(spark, shuffled):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from landfall.operators import sequences
+from landfall.operators import chains, sequences
 from landfall.operators.chains import follow_links
 from landfall.operators.joins import broadcast_if_small, join_by_key, rows_matching
 from landfall.operators.per_key import first_per_key, last_per_key
@@ -116,7 +116,9 @@ def test_a_lookup_sends_its_range_to_the_scan_and_keeps_null_keys(spark):
     assert "GreaterThanOrEqual(id,5)" in physical_plan(found)
 
 
-def test_chains_of_any_length_with_loops_and_loose_ends(spark):
+def test_chains_of_any_length_with_loops_and_loose_ends(spark, monkeypatch):
+    # So small that the first passes shuffle and only the last ones broadcast.
+    monkeypatch.setattr(chains, "BROADCAST_BYTES", 3000)
     links = {"c0": None, "self": "self", "b0": "nowhere", "": "c0", "t0": "r0"}
     links |= {f"c{n}": f"c{n - 1}" for n in range(1, 70)}
     links |= {f"b{n}": f"b{n - 1}" for n in range(1, 20)}
