@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import json
 import os
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MOVES_PER_THREAD = 16
 MOST_MOVING_THREADS = 32
 
@@ -144,14 +145,16 @@ def remember(path: SharedPath, decide: Callable[[], Any]) -> Any:
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new folder name under the shared folder that ``spark.checkpoint.dir`` names."""
+    """A new folder name under the shared folder that ``spark.checkpoint.dir`` names.
+
+    A session on one machine that names none uses a hidden folder in its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-        root = context.getCheckpointDir()
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     return SharedPath(spark, root).qualified() / f"landfall_{uuid.uuid4().hex}"
 
 
@@ -160,12 +163,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and lets each later reader prune columns.
     """
+    return _written(rows, _materialized.get([]))
+
+
+def _written(rows: DataFrame, owner: list[SharedPath]) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(str(folder))
-    _materialized.get([]).append(folder)
+    owner.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
+def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a calculation of several steps whose first argument is a DataFrame.
+
+    Its result is materialized and what it materialized on the way is removed. Each step's shuffle
+    files are released when the step ends, not when they happen to be garbage collected.
+    """
+
+    @wraps(steps)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        owner = _materialized.get([])
+        with short_lived_scratch(), _setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+            return _written(steps(rows, *arguments, **options), owner)
+
+    return run
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove at the end of the block the new folders that :func:`materialize` wrote within it."""
