@@ -8,14 +8,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.decontamination import score_contamination
+from landfall.llm.html_extraction import HtmlExtractor, label_by_markup
+from landfall.llm.html_starter import starter_pages
+from landfall.llm.packing import pack_pieces
+from landfall.llm.quality_classifier import MIN_QUALITY, QualityClassifier
+from landfall.llm.quality_rules import apply_quality_rules, count_words
 from landfall.llm.repeated_spans import bytes_outside, find_repeated_spans
 from landfall.llm.simhash import near_duplicate_groups
 from landfall.llm.texts import text_bytes
+from landfall.llm.tokens import tokenize_into_pieces
+from landfall.llm.toxicity import TOXIC_FROM, ToxicityClassifier
+from landfall.llm.training import is_held_out
+from landfall.llm.url_filters import ALLOW, BLOCK, filter_urls, provisional_labels
+from landfall.llm.url_model import UrlModel
 from landfall.plans.dataset import DataSet
 
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+
+WORD_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
+    FROM documents
+), repeated AS (
+    SELECT number, start FROM split, unnest(range(1, len(words) - 6)) AS starts(start)
+    QUALIFY count(*) OVER (PARTITION BY number, words[start:start + 7]) > 1
+), covered AS (
+    SELECT number, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step)
+    GROUP BY number
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (number)
+"""
+
+URL_RULE_MATCHES_SQL = """
+SELECT page_id,
+    translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+    regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+    CASE
+        WHEN ('.' || host) LIKE '%.example.net' AND path LIKE '/en/%' THEN 'example.net/en/'
+        WHEN ('.' || host) LIKE '%.example.com' AND path LIKE '/de/%' THEN 'example.com/de/'
+        WHEN ('.' || host) LIKE '%.org' AND path LIKE '/fr/%' THEN 'org/fr/'
+        WHEN ('.' || host) LIKE '%.net' AND path LIKE '/%' THEN 'net/'
+    END AS rule
+FROM pages
+"""
+
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near-duplicates."""
@@ -35,3 +85,62 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size(spans).cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(data, spans), 256).alias("kept_sha256"),
     )
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    pieces = tokenize_into_pieces(DataSet(spark, folder).table("documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one fits best."""
+    data = DataSet(spark, folder)
+    scored = score_contamination(data.table("documents"), data.table("benchmark"))
+    return scored.select("doc_id", "contaminated", "score", "item_id", "first_word", "end_word")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that hasn't seen the labels of the held-out fifth."""
+    data = DataSet(spark, folder)
+    model = ToxicityClassifier.train(data.table("documents"), training_labels(data))
+    return _predictions(data.table("documents"), model.score(), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that hasn't seen the labels of the held-out fifth."""
+    data = DataSet(spark, folder)
+    model = QualityClassifier.train(data.table("documents"), training_labels(data))
+    return _predictions(data.table("documents"), model.score(), MIN_QUALITY)
+
+
+def training_labels(data: DataSet) -> DataFrame:
+    return data.table("labels").where(~is_held_out())
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it is within the limits of its language and source."""
+    docs = DataSet(spark, folder).table("documents").select("doc_id", "lang", "source", "text")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = apply_quality_rules(count_words(docs).drop("text"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by ``URL_RULES``, or else by a model of all URLs."""
+    pages = DataSet(spark, folder).table("pages")
+    judged = filter_urls(pages, URL_RULES, UrlModel.train(provisional_labels(pages, URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, by a model of the starter pages and a sample of well-marked ones."""
+    pages = DataSet(spark, folder).table("pages")
+    extractor = HtmlExtractor.train(starter_pages(spark).union(label_by_markup(pages)))
+    extracted = pages.select("page_id", "url", extractor.main_text().alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
