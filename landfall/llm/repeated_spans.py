@@ -64,7 +64,8 @@ def find_repeated_spans(
     key = row_key(id_column, text_column)
     once = F.lit(1).cast("bigint").alias("copies")
     texts = docs.select(key.alias("key"), once, text_bytes(text_column).alias("data"))
-    found = attach(docs, key, _spans_by_key(texts, min_bytes).toDF("key", spans_column))
+    spans = _spans_by_key(texts, min_bytes, sorted({ceil(s * min_bytes) for s in ANCHOR_SHARES}))
+    found = attach(docs, key, spans.toDF("key", spans_column))
     return found.withColumn(spans_column, F.coalesce(spans_column, F.array().cast(SPANS_TYPE)))
 
 
@@ -106,26 +107,8 @@ def bytes_outside(data: Column, spans: Column, whole_characters: bool = False) -
 
 
 @keeps_only_result
-def _spans_by_key(texts: DataFrame, window: int) -> DataFrame:
-    anchor_sizes = sorted({ceil(share * window) for share in ANCHOR_SHARES})
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
-    found = _repeated_ranges(texts, window, anchor_sizes).groupBy("key").agg(ranges)
-    return found.select("key", _merged(F.col("ranges")).alias("spans"))
-
-
-def _merged(ranges: Column) -> Column:
-    """Join ranges that touch or overlap. Both their starts and their ends must ascend."""
-
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
-
-    opening = F.filter(ranges, lambda own, place: apart(F.get(ranges, place - 1), own))
-    closing = F.filter(ranges, lambda own, place: apart(own, F.get(ranges, place + 1)))
-    return F.arrays_zip(opening["start"], closing["end"]).cast(SPANS_TYPE)
-
-
-def _repeated_ranges(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
-    """``key, start, end``: ranges that together cover the repeated windows of each text."""
+def _spans_by_key(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
+    """``key, spans`` for those of the ``key, copies, data`` rows that have repeated windows."""
     anchor_bytes, *longer_anchors = anchor_sizes
     segments = _segments_that_may_repeat(texts, window, anchor_bytes)
     pieces = _distinct_segments(segments, texts)
@@ -135,12 +118,28 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_sizes: Sequence[int])
     found = _search_shards(pieces.where(~crowded), volume.get(False, 0), window)
     if volume.get(True):
         again = pieces.where(crowded).select(F.col("digest").alias("key"), "copies", "data")
-        finer = _repeated_ranges(materialize(again.distinct()), window, longer_anchors)
-        found = found.union(finer.distinct())
+        finer = _spans_by_key(materialize(again.distinct()), window, longer_anchors)
+        found = found.union(finer.select("key", F.inline("spans")))
 
     places = segments.select("digest", "key", F.col("start").alias("base"))
-    shifted = [(F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return places.join(materialize(found), "digest").select("key", *shifted)
+    shifted = F.struct(*((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    return (
+        places.join(materialize(found), "digest")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(shifted)).alias("ranges"))
+        .select("key", _merged(F.col("ranges")).alias("spans"))
+    )
+
+
+def _merged(ranges: Column) -> Column:
+    """Join ranges that touch or overlap. Both their starts and their ends must ascend."""
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+
+    opening = F.filter(ranges, lambda own, place: apart(F.get(ranges, place - 1), own))
+    closing = F.filter(ranges, lambda own, place: apart(own, F.get(ranges, place + 1)))
+    return F.arrays_zip(opening["start"], closing["end"]).cast(SPANS_TYPE)
 
 
 @keeps_only_result
