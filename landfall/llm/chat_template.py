@@ -50,7 +50,7 @@ def format_chats(
         F.col(quoted(id_column)).alias("id"),
         F.coalesce(position, F.lit(2**63 - 1)).alias("position"),
         F.col(quoted(turns_column)).alias("turns"),
-    )
+    ).where(F.isnotnull("turns"))
     part = F.call_function("div", "position", F.lit(positions_per_part)).alias("part")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "turns")))["turns"])
     turns = placed.groupBy("id", part).agg(in_order.alias("turns"))

@@ -1,6 +1,12 @@
 """Made-up prose and small tables for the tests of the corpus operators."""
 
+import os
 import random
+import re
+from pathlib import Path
+
+from landfall.llm.tokens import DEFAULT_TOKENIZER
+from tests.support.compare import physical_plan
 
 SYLLABLES = "ba de fi go hu ja ke li mo nu pé ra so tü vi wa".split()
 DOCUMENTS = "doc_id bigint, text string"
@@ -35,3 +41,11 @@ def with_clashing_columns(frame, *names: str):
     """``frame`` with further columns that hold their own names, some awkwardly spelled."""
     from_names = [f"'{name}' AS `{name}`" for name in (*names, "key", "count", "a.b c")]
     return frame.selectExpr("*", *from_names)
+
+
+def assert_runs_no_python(frame) -> None:
+    assert not re.search("EvalPython|InPandas|InArrow|ArrowWindow", physical_plan(frame))
+
+
+def tokenizer_definition(name: str = DEFAULT_TOKENIZER) -> str:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
