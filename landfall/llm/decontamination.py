@@ -95,7 +95,9 @@ def _best_matches(texts: DataFrame, benchmark: DataFrame, seed_words: int) -> Da
     aligned = texts.join(suspects, "key").select("key", "candidates.item_id", alignments)
     matches = F.zip_with("alignments", "item_id", lambda a, i: F.struct(-a["score"], i, a))
     best = aligned.select("key", F.array_min(matches).alias("best")).select("key", "best.*")
-    return best.toDF("key", "rank", "item_id", "found").select("key", "item_id", "found.*")
+    named = best.toDF("key", "rank", "item_id", "found")
+    # Repeated rows share a key, and each has been aligned.
+    return named.select("key", "item_id", "found.*").distinct()
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
