@@ -44,23 +44,24 @@ REGION_WORDS = {
 REGION_OF_WORD = {word: name for name, words in REGION_WORDS.items() for word in words.split()}
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits, and eight are already beyond any character.
+ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with what it inherits: the block ``tags`` and ``regions`` at or above it.
+    """An element, which holds the blocks from ``first_block`` up to ``end_block``.
 
-    ``nearest`` are the regions of the closest element that suggests any, and ``inner`` the regions
-    other than content that lie within the page's wrappers.
+    ``regions`` are those that it suggests itself. Among it and its ancestors, ``block`` is the
+    nearest block-level one, ``named`` the nearest with regions, and ``tags`` are the block tags.
     """
 
     tag: str
     parent: Element | None = None
     block: Element | None = None
+    named: Element | None = None
     tags: frozenset[str] = frozenset()
     regions: frozenset[str] = frozenset()
-    nearest: frozenset[str] = frozenset()
-    inner: frozenset[str] = frozenset()
     first_block: int = 0
     end_block: int = 0
 
@@ -80,7 +81,7 @@ def leaf_blocks(html: str) -> list[Block]:
     Scripts, styles, comments and form controls give no text. Tags may be unclosed or stray.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.blocks
 
@@ -151,13 +152,10 @@ class _BlockReader(HTMLParser):
 
 
 def _child(parent: Element, tag: str, attributes: list, first_block: int) -> Element:
-    inherited = parent.block, parent.tags, parent.regions, parent.nearest, parent.inner
-    child = Element(tag, parent, *inherited, first_block)
-    if regions := _regions(tag, attributes):
-        child.regions, child.nearest = parent.regions | regions, regions
-        # What wraps the whole page, such as a form, says nothing about the article inside it.
-        starts_afresh = tag == "main" or (tag == "article" and parent.inner == {"form"})
-        child.inner = frozenset() if starts_afresh else (parent.inner | regions) - {"content"}
+    regions = _regions(tag, attributes)
+    child = Element(tag, parent, parent.block, parent.named, parent.tags, regions, first_block)
+    if regions:
+        child.named = child
     if tag in BLOCK_TAGS:
         child.block, child.tags = child, parent.tags | {tag}
     return child

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.crf import ChainCrf
 from landfall.llm.html_blocks import leaf_blocks
-from landfall.llm.html_features import FEATURE_BYTES, in_marked_article, packed_features
+from landfall.llm.html_features import FEATURE_BYTES, marked_article, packed_features
 from landfall.llm.texts import map_texts, whole_text
 
 MAX_TRAINING_PAGES = 2_000
@@ -71,7 +71,7 @@ def label_by_markup(
     """``html, text`` for those of a sample of pages whose own markup says what the article is."""
 
     def marked_texts(sample: pa.Array) -> pa.Array:
-        marked = (filter(in_marked_article, leaf_blocks(html)) for html in sample.to_pylist())
+        marked = (marked_article(leaf_blocks(html)) for html in sample.to_pylist())
         return pa.array([BLOCK_SEPARATOR.join(b.text for b in own) for own in marked], pa.string())
 
     sample = _sample(pages.select(whole_text(html_column).alias("html")), max_pages)

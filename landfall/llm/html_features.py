@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, compress, pairwise
 
 from landfall.llm.html_blocks import BLOCK_TAGS, REGION_WORDS, Block, Element
 
@@ -17,15 +18,18 @@ FLOW_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 FLOW_DEPTH = 4
+CONTENT = frozenset({"content"})
+CONTENT_HEADER = CONTENT | {"header"}
 
 FLAGS = (
     "always",
     "first",
     "last",
+    "alone",
     "ends_a_sentence",
     "has_copyright_sign",
     "in_side_region",
-    "nearest_is_content",
+    "in_marked_content",
     "in_marked_article",
     "outside_marked_article",
     "outside_marked_content",
@@ -46,14 +50,9 @@ FEATURE_BYTES = -(-len(FEATURES) // 8)
 BIT_OF_FEATURE = {name: 1 << number for number, name in enumerate(FEATURES)}
 
 
-def in_marked_article(block: Block) -> bool:
-    """Whether markup puts the block in an ``article`` and in no menu, advert or the like."""
-    element = block.element
-    return "article" in element.tags and (not element.inner or _is_title_in_header(element))
-
-
-def _is_title_in_header(element: Element) -> bool:
-    return element.block.tag == "h1" and element.inner == {"header"}
+def marked_article(blocks: list[Block]) -> list[Block]:
+    """The blocks that markup puts in an ``article`` and in no menu, advert or the like."""
+    return list(compress(blocks, map(_in_marked_article, blocks, _regions_of(blocks))))
 
 
 def packed_features(blocks: list[Block]) -> bytes:
@@ -67,29 +66,28 @@ def packed_features(blocks: list[Block]) -> bytes:
 def _feature_names(blocks: list[Block]) -> Iterator[list[str]]:
     if not blocks:
         return
-    core = _core(blocks)
+    all_regions = _regions_of(blocks)
+    core = _core(blocks, all_regions)
     around = core.parent or core
-    in_article = list(map(in_marked_article, blocks))
-    in_content = ["content" in b.element.regions and not b.element.inner for b in blocks]
-    has_article, has_content = any(in_article), any(in_content)
-    titles = [at for at, block in enumerate(blocks) if block.element.block.tag == "h1"]
+    in_article = list(map(_in_marked_article, blocks, all_regions))
+    has_article, has_content = any(in_article), CONTENT in all_regions
+    titles = [at for at, block in enumerate(blocks) if _is_title(block)]
     title = min(titles, key=lambda at: abs(at - core.first_block), default=-1)
 
-    for at, block in enumerate(blocks):
-        element, text = block.element, block.text
-        is_content = "content" in element.regions
+    for at, (block, regions) in enumerate(zip(blocks, all_regions)):
         flags = {
             "always": True,
             "first": at == 0,
             "last": at == len(blocks) - 1,
-            "ends_a_sentence": text.endswith(SENTENCE_ENDS),
-            "has_copyright_sign": "©" in text,
-            "in_side_region": element.inner,
-            "nearest_is_content": element.nearest == {"content"},
+            "alone": len(blocks) == 1,
+            "ends_a_sentence": block.text.endswith(SENTENCE_ENDS),
+            "has_copyright_sign": "©" in block.text,
+            "in_side_region": regions - CONTENT,
+            "in_marked_content": regions == CONTENT,
             "in_marked_article": in_article[at],
             "outside_marked_article": has_article and not in_article[at],
-            "outside_marked_content": has_content and not is_content,
-            "title_in_header_of_content": is_content and _is_title_in_header(element),
+            "outside_marked_content": has_content and not regions & CONTENT,
+            "title_in_header_of_content": _is_title(block) and regions == CONTENT_HEADER,
             "in_core": core.first_block <= at < core.end_block,
             "beside_core": around.first_block <= at < around.end_block,
             "before_title": at < title,
@@ -97,21 +95,58 @@ def _feature_names(blocks: list[Block]) -> Iterator[list[str]]:
         }
         yield [
             *(name for name, holds in flags.items() if holds),
-            f"tag:{element.block.tag}",
-            *(f"within:{tag}" for tag in element.tags),
-            *(f"region:{name}" for name in element.regions),
-            f"words:{bisect_left(WORD_BINS, text.count(' ') + 1)}",
+            f"tag:{block.element.block.tag}",
+            *(f"within:{tag}" for tag in block.element.tags),
+            *(f"region:{name}" for name in regions),
+            f"words:{bisect_left(WORD_BINS, block.text.count(' ') + 1)}",
             f"links:{bisect_left(LINK_BINS, block.link_share)}",
         ]
 
 
-def _core(blocks: list[Block]) -> Element:
+def _is_title(block: Block) -> bool:
+    return block.element.block.tag == "h1"
+
+
+def _running_text(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
+def _in_marked_article(block: Block, regions: frozenset[str]) -> bool:
+    allowed = CONTENT_HEADER if _is_title(block) else CONTENT
+    return "article" in block.element.tags and regions <= allowed
+
+
+def _regions_of(blocks: list[Block]) -> list[frozenset[str]]:
+    """The regions that each block's ancestors suggest.
+
+    An element that holds the title and the bulk of the text only wraps the page, even if it is a
+    form or is called ``with-sidebar``.
+    """
+    text = [0, *accumulate(map(_running_text, blocks))]
+    titles = [0, *accumulate(map(_is_title, blocks))]
+
+    def own_regions(element: Element) -> frozenset[str]:
+        first, end = element.first_block, element.end_block
+        has_bulk = element.tag in ("article", "main") or 2 * (text[end] - text[first]) > text[-1]
+        wraps = has_bulk and titles[end] > titles[first] and element.regions != {"header"}
+        return element.regions & CONTENT if wraps else element.regions
+
+    known = {None: frozenset()}
+    for block in blocks:
+        new = [block.element.named]
+        while new[-1] not in known:
+            new.append(new[-1].parent.named)
+        for outer, element in pairwise(reversed(new)):
+            known[element] = known[outer] | own_regions(element)
+    return [known[block.element.named] for block in blocks]
+
+
+def _core(blocks: list[Block], all_regions: list[frozenset[str]]) -> Element:
     """The container with the most running text outside links. Side regions count for little."""
     amounts = Counter()
-    for block in blocks:
+    for block, regions in zip(blocks, all_regions):
         container = block.element.block
         for _ in range(FLOW_DEPTH):
             container = container.parent.block if container.tag in FLOW_TAGS else container
-        weight = 0.01 if block.element.inner else 1
-        amounts[container] += weight * len(block.text) * (1 - block.link_share)
+        amounts[container] += _running_text(block) * (0.01 if regions - CONTENT else 1)
     return max(amounts, key=amounts.get)

@@ -38,6 +38,15 @@ class _PageWriter:
         self.main_blocks: list[str] = []
 
     def write(self) -> tuple[str, str]:
+        body = self.draw.choices([self.whole_page, self.article, self.fragment], [18, 1, 1])[0]()
+        return body, "\n\n".join(self.main_blocks)
+
+    def fragment(self) -> str:
+        if self.draw.random() < 0.3:
+            return self.draw.choice([self.menu, self.footer])()
+        return self.main(self.draw.choice(["body", "div", "p", "span"]), self.prose())
+
+    def whole_page(self) -> str:
         above = self.some(0.6, self.notice, self.header, self.menu, self.advert)
         middle = self.some(0.2, self.menu, self.sidebar) + self.article()
         middle += self.some(0.4, self.advert, self.comments, self.form, self.sidebar)
@@ -45,7 +54,7 @@ class _PageWriter:
         if self.draw.random() < 0.6:
             middle = f"<{wrapper}>{middle}</{wrapper}>"
         below = self.some(0.9, self.footer) + self.some(0.2, self.notice)
-        return f"<html><body>{above}{middle}{below}</body></html>", "\n\n".join(self.main_blocks)
+        return f"<html><body>{above}{middle}{below}</body></html>"
 
     def some(self, chance: float, *parts) -> str:
         return "".join(part() for part in parts if self.draw.random() < chance)
