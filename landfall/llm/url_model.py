@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landfall.functions.names import quoted
 from landfall.llm.arrays import eight_bytes_at, find_sorted, ragged
 from landfall.llm.texts import Texts, map_texts, text_bytes, text_slices
-from landfall.llm.training import FOLDS, sigmoid
+from landfall.llm.training import FOLDS
 
 LONGEST_CONTEXT = 5
 MAX_GRAMS = 500_000
@@ -28,7 +28,7 @@ MAX_GRAMS = 500_000
 BEGIN, END = b"\xff", b"\xfe"
 # For calibration, log-likelihood differences are counted in this many bins per unit.
 BINS_PER_NAT = 200
-NEWTON_STEPS = 50
+UNDECIDED = np.array([[0.0], [0.5]])
 
 CLASSES = ("accepted", "rejected")
 
@@ -38,15 +38,14 @@ class UrlModel:
     """An n-gram is a number: a 1 followed by its bytes, so that ``gram >> 8`` is its context.
 
     For both classes, ``shares`` has each n-gram's own probability and ``escapes`` what each context
-    leaves to the next shorter one. ``slope`` and ``intercept`` turn a difference into log odds.
+    leaves to the next shorter one. ``curve`` has differences and their chances of rejection.
     """
 
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     escapes: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: np.ndarray
 
     @classmethod
     def train(
@@ -66,18 +65,23 @@ class UrlModel:
         rows = examples.where(label.isNotNull())
         rows = rows.select(F.col(quoted(url_column)).alias("url"), label.alias("label"))
         held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-        model = cls(*_smoothed(_frequent_grams(rows.where(~held_out), max_grams)))
+        model = cls(*_smoothed(_frequent_grams(rows.where(~held_out), max_grams)), UNDECIDED)
         bins = F.round(model.difference("url") * BINS_PER_NAT).alias("bin")
-        histogram = rows.where(held_out).select(bins, "label").groupBy("bin", "label").count()
-        slope, intercept = _platt_scaling(np.array(sorted(histogram.collect())).reshape(-1, 3))
-        return replace(model, slope=slope, intercept=intercept)
+        binned = rows.where(held_out).select(bins, "label").groupBy("bin")
+        histogram = sorted(binned.agg(F.sum("label"), F.count("*")).collect())
+        return replace(model, curve=_calibration(np.array(histogram).reshape(-1, 3)))
 
     def difference(self, url_column: str = "url") -> Column:
         """The log-likelihood as rejected minus that as accepted, per byte. Null is empty."""
         return map_texts(text_bytes(url_column), self._differences, "double")
 
     def chance_of_rejection(self, url_column: str = "url") -> Column:
-        return 1 / (1 + F.exp(-self.slope * self.difference(url_column) - self.intercept))
+        """The share of held-out URLs with such a :meth:`difference` that were rejected."""
+
+        def chances(urls: pa.Array) -> pa.Array:
+            return pa.array(np.interp(self._differences(urls), *self.curve))
+
+        return map_texts(text_bytes(url_column), chances, "double")
 
     def next_byte_chances(self, longest_grams: np.ndarray) -> np.ndarray:
         """For both classes, the probability of each n-gram's last byte after its others."""
@@ -152,16 +156,20 @@ def _smoothed(table: pa.Table) -> tuple[np.ndarray, ...]:
     return grams, shares, contexts, escapes.clip(min=np.finfo(float).eps)
 
 
-def _platt_scaling(histogram: np.ndarray) -> tuple[float, float]:
-    """The logistic curve through ``bin, label, count`` rows, with Platt's softened labels."""
-    bins, labels, counts = histogram.T
-    rejected, accepted = counts @ labels, counts @ (1 - labels)
-    if not rejected or not accepted:
-        return 0.0, 0.0
-    targets = np.where(labels == 1, (rejected + 1) / (rejected + 2), 1 / (accepted + 2))
-    inputs, line = np.column_stack([bins / BINS_PER_NAT, np.ones(len(bins))]), np.zeros(2)
-    for _ in range(NEWTON_STEPS):
-        chances = sigmoid(inputs @ line)
-        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + 0.01 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (counts * (chances - targets)))
-    return float(line[0]), float(line[1])
+def _calibration(histogram: np.ndarray) -> np.ndarray:
+    """The rising curve that best fits ascending ``bin, rejected, all`` rows (isotonic regression).
+
+    Neighbouring bins are pooled wherever the share of rejected URLs would fall.
+    """
+    _, rejected, total = histogram.sum(axis=0)
+    if rejected in (0, total):
+        return UNDECIDED
+    pools = []
+    for last, rejected, total in histogram.tolist():
+        first = last
+        while pools and pools[-1][2] * total >= rejected * pools[-1][3]:
+            first, _, more_rejected, more = pools.pop()
+            rejected, total = rejected + more_rejected, total + more
+        pools.append((first, last, rejected, total))
+    edges, rejected, total = np.split(np.array(pools), [2, 3], axis=1)
+    return np.array([edges.ravel() / BINS_PER_NAT, np.repeat(rejected / total, 2)])
