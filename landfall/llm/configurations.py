@@ -2,9 +2,9 @@
 
 A *configuration* is a multiset of lengths that fits one bin. The configuration linear program
 (Gilmore and Gomory, 1961) asks how often to use each so that every length is covered. It is solved
-here by multiplicative weights (Garg and Könemann, 1998): every length has a price, a knapsack finds
-the most valuable configuration, some of that is used, and the lengths in it become cheaper. The
-work depends on the capacity, not on the number of items.
+here by multiplicative weights (Garg and Könemann, 1998): every length has a price, a knapsack
+finds the most valuable configuration, some of that is used, and the lengths in it become cheaper.
+The work depends on the capacity, not on the number of items.
 """
 
 from __future__ import annotations
@@ -12,15 +12,29 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from math import exp
+from typing import NamedTuple
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
-# Pairs of a decay and a step. Covering all items of a length divides its price by e to the power
-# of the decay, and one step covers at most that share of them. Prices that hardly move suit lengths
-# that can fill every bin; the steeper schedules are tried only if that wastes over LOOSE.
-SCHEDULES = ((0.1, 0.05), (2.0, 0.05), (20.0, 0.01))
+
+class Schedule(NamedTuple):
+    """How fast prices fall.
+
+    Covering all items of a length divides its price by e to the power of ``decay``, and one use of
+    a configuration covers at most the share ``step`` of them. The knapsack table is rebuilt when
+    the best value has fallen by the share ``staleness``.
+    """
+
+    decay: float
+    step: float
+    staleness: float
+
+
+# Prices that hardly move suit lengths that can fill every bin. The steeper schedules are tried
+# only while the share of wasted room is above LOOSE.
+SCHEDULES = (Schedule(0.1, 0.05, 0.01), Schedule(2, 0.05, 0.1), Schedule(20, 0.01, 0.2))
 LOOSE = 0.003
 # Prices start a little steeper than the lengths, so that short items are kept as fillers.
 PRICE_EXPONENT = 1.02
@@ -46,22 +60,21 @@ def solve_fractionally(counts: np.ndarray) -> Counter[Configuration]:
     """Fractional uses of configurations that together cover every length's count."""
     full_bins = counts @ np.arange(len(counts)) / (len(counts) - 1)
     solutions = []
-    for decay, step in SCHEDULES:
-        solutions.append(_multiplicative_weights(counts, decay, step))
+    for schedule in SCHEDULES:
+        solutions.append(_multiplicative_weights(counts, *schedule))
         if solutions[-1].total() <= (1 + LOOSE) * full_bins + 1:
             break
     return min(solutions, key=Counter.total)
 
 
 def _multiplicative_weights(
-    counts: np.ndarray, decay: float, step: float
+    counts: np.ndarray, decay: float, step: float, staleness: float
 ) -> Counter[Configuration]:
     prices = np.where(counts > 0, np.arange(len(counts)) ** PRICE_EXPONENT, -np.inf)
     demand, missing, uses = counts.tolist(), counts.tolist(), Counter()
     while prices.max() > 0:
-        # Prices only fall, so one table serves until the best value has dropped by about a step.
         best = knapsack_values(prices)
-        value, stale = best[-1], best[-1] * exp(-decay * max(step, 0.1 / (1 + decay)))
+        value, stale = best[-1], (1 - staleness) * best[-1]
         while value > stale and (configuration := _trace(prices, best)):
             value = sum(prices[length] for length in configuration)
             members = Counter(configuration).items()

@@ -36,9 +36,14 @@ WITH split AS (
         [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
             AS lines
     FROM documents
+), placed AS (
+    SELECT number, unnest(range(len(words))) AS start, unnest(words) AS word FROM split
+), windows AS (
+    SELECT number, start, string_agg(word, ' ') OVER ahead AS eight FROM placed
+    WINDOW ahead AS (PARTITION BY number ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
 ), repeated AS (
-    SELECT number, start FROM split, unnest(range(1, len(words) - 6)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY number, words[start:start + 7]) > 1
+    SELECT number, start FROM windows QUALIFY count(*) OVER (PARTITION BY number, eight) > 1
 ), covered AS (
     SELECT number, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step)
     GROUP BY number
