@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MOST_TRACKED = 1_000_000
+SMALLEST_SHARE = 40 / MOST_TRACKED
 
 
 def frequent_items(value: Column, share: float) -> Column:
@@ -14,5 +15,7 @@ def frequent_items(value: Column, share: float) -> Column:
     The sketch tracks ``40 / share`` values, so in any order of the rows a count is off by less than
     a tenth of ``share``. Null counts as a value.
     """
-    tracked = min(math.ceil(40 / share), MOST_TRACKED)
+    tracked = math.ceil(40 / share)
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"Spark's sketch can't find shares below {SMALLEST_SHARE}; count exactly")
     return F.call_function("approx_top_k", value, F.lit(tracked // 20), F.lit(tracked))

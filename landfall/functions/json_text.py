@@ -6,17 +6,23 @@ stand in single quotes. Of a repeated member name the last value counts.
 ``from_json`` alone ignores whatever follows the first value, and it returns the string ``"7"`` and
 the number ``7`` alike. So every string is tagged with a leading space before parsing, and the text
 is parsed together with a closing element whose untagged name no input can imitate.
+
+Spark's parser also has limits of its own on depth and on the length of numbers and names. The few
+texts that may have been refused for those get a second try in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.evaluation import with_value
+from landfall.functions.json_values import object_loader, render
 from landfall.functions.strict import parse_strict
 
 TAG = " "
@@ -28,9 +34,15 @@ OPTIONS = {
     "columnNameOfCorruptRecord": ERROR,
 }
 
+# Just within the parser's limits. A text with fewer bytes than these levels can't reach any.
+PARSER_LEVELS = 990
+PARSER_NAME_CHARACTERS = 10_000
+
 STRING = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 NEXT_NUMBER = rf"""\G(?<before>(?:{STRING}|[^"'0-9-])*+)(?<number>{NUMBER})(?!\s*+:)"""
+STRING_VALUE = r'''(")(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"(?!\s*+:)'''
+NEXT_DIGITS = rf"""\G((?:{STRING}|[^"'0-9]++|(?<!\.)0[0-9]++)*+)[0-9]++"""
 
 
 def _members_type(names: Sequence[str]) -> T.StructType:
@@ -50,6 +62,22 @@ def parse_object(text: Column, names: Sequence[str] = (), numbers_as_written=Fal
 
     ``numbers_as_written`` keeps ``1.50`` from becoming ``1.5``, at the cost of one more pass.
     """
+
+    @F.arrow_udf("string")
+    def within_limits(texts: pa.Array) -> pa.Array:
+        """Each object without the parts that no path of member names could reach."""
+        objects = map(object_loader(), texts.drop_null().to_pylist())
+        limits = PARSER_LEVELS, PARSER_NAME_CHARACTERS
+        reduced = [None if found is None else render(found, *limits) for found in objects]
+        return pc.replace_with_mask(texts, texts.is_valid(), pa.array(reduced, texts.type))
+
+    parsed = _parse_in_spark(text, names, numbers_as_written)
+    may_exceed = (F.octet_length(text) > PARSER_LEVELS) & text.rlike(r"\A\s*\{")
+    second_try = within_limits(F.when(may_exceed & parsed.isNull(), text))
+    return F.coalesce(parsed, _parse_in_spark(second_try, names, numbers_as_written=True))
+
+
+def _parse_in_spark(text: Column, names: Sequence[str], numbers_as_written: bool) -> Column:
     tagged = with_value(text, _tag_strings)
     if numbers_as_written:
         tagged = F.regexp_replace(tagged, NEXT_NUMBER, '${before}"${number}"')
@@ -93,3 +121,12 @@ def as_scalar_text(value: Column) -> Column:
         return F.when(~text.substr(1, 1).isin("{", "["), F.coalesce(as_string(text), text))
 
     return with_value(value, scalar)
+
+
+def skeleton(text: Column) -> Column:
+    """``text`` with string values emptied and runs of digits as 1.
+
+    Names, nesting, types and any errors stay, so events of one shape have one skeleton.
+    """
+    without_strings = F.regexp_replace(text, f"{STRING_VALUE}|({STRING})", "$1$1$2")
+    return F.regexp_replace(without_strings, NEXT_DIGITS, r"$1\1")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from decimal import Decimal
+from math import inf
 from typing import Any
 
 _STRING = re.compile(r"""(")((?:[^"\\]++|\\.)*+)("?)|(')((?:[^'\\]++|\\.)*+)('?)""")
 _QUOTE_OR_ESCAPE = re.compile(r'"|\\.')
 _REQUOTED = {'"': '\\"', "\\'": "'"}
 _HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 class _AsWritten:
@@ -24,33 +27,79 @@ class _AsWritten:
 
 
 class _Integer(_AsWritten, int):
-    pass
+    def __new__(cls, text: str):
+        # Unlike int, Decimal reads any number of digits.
+        return super().__new__(cls, Decimal(text))
 
 
 class _Fraction(_AsWritten, float):
     pass
 
 
-def object_loader(numbers_as_written: bool = True) -> Callable[[str | None], dict | None]:
+def object_loader() -> Callable[[str | None], dict | None]:
     """A function from a text to its dictionary, or to None if the text isn't a JSON object.
 
-    It accepts the same texts as ``json_text.parse_object``.
+    It accepts the same texts as ``json_text.parse_object``, of any depth and length.
     """
-    numbers = {"parse_int": _Integer, "parse_float": _Fraction} if numbers_as_written else {}
-    decode = json.JSONDecoder(parse_constant=_refuse, **numbers).decode
+    decoder = json.JSONDecoder(parse_constant=_refuse, parse_int=_Integer, parse_float=_Fraction)
+
+    def decode(text: str) -> Any:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return _decode_without_recursion(text, decoder)
 
     def load(text: str | None) -> dict | None:
         if text and "'" in text:
             text = _STRING.sub(_in_double_quotes, text)
         try:
             value = decode(text or "")
-        except (ValueError, RecursionError):
+        except ValueError:
             return None
         return value if isinstance(value, dict) else None
 
     return load
 
 
+def _decode_without_recursion(text: str, decoder: json.JSONDecoder) -> Any:
+    """Keep the open containers on a stack and let ``decoder`` read only names and scalars."""
+    at = 0
+
+    def takes(mark: str) -> bool:
+        nonlocal at
+        at = _SPACE.match(text, at).end()
+        found = text[at : at + 1] == mark
+        at += found
+        return found
+
+    stack = [[]]
+    while True:
+        if isinstance(stack[-1], dict):
+            name, at = decoder.raw_decode(text, _SPACE.match(text, at).end())
+            if not isinstance(name, str) or not takes(":"):
+                raise ValueError(f"no member name before character {at}")
+        value = {} if takes("{") else [] if takes("[") else None
+        if value is None:
+            value, at = decoder.raw_decode(text, at)
+        if isinstance(stack[-1], dict):
+            stack[-1][name] = value
+        else:
+            stack[-1].append(value)
+        if isinstance(value, (dict, list)) and not takes(_brackets(value)[1]):
+            stack.append(value)
+            continue
+        while len(stack) > 1 and takes(_brackets(stack[-1])[1]):
+            stack.pop()
+        if not takes("," if len(stack) > 1 else ""):
+            raise ValueError(f"unexpected character {at}")
+        if len(stack) == 1:
+            return stack[0][0]
+
+
+def _brackets(container: dict | list) -> str:
+    return "{}" if isinstance(container, dict) else "[]"
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -66,16 +115,37 @@ def encodable(text: str) -> str:
     return text if text.isascii() else _HALF_CHARACTER.sub("\ufffd", text)
 
 
-def render(value: Any) -> str:
-    """Compact JSON with members in their order, numbers as written and line separators escaped."""
-    return encodable(_render(value).replace("\u2028", "\\u2028").replace("\u2029", "\\u2029"))
-
+def render(value: Any, levels: float = inf, name_characters: int | None = None) -> str:
+    """Compact JSON with members in their order, numbers as written and line separators escaped.
 
-def _render(value: Any) -> str:
+    If asked, containers below ``levels`` are written empty and names cut to ``name_characters``.
+    """
+    parts, stack = [], [(iter([("", value)]), "")]
+    while stack:
+        for lead, item in stack[-1][0]:
+            if isinstance(item, (dict, list)):
+                opening, closing = _brackets(item)
+                parts.append(lead + opening)
+                inside = _entries(item, name_characters) if len(stack) <= levels else ()
+                stack.append((inside, closing))
+                break
+            parts.append(lead + _scalar(item))
+        else:
+            parts.append(stack.pop()[1])
+    return encodable("".join(parts).replace("\u2028", "\\u2028").replace("\u2029", "\\u2029"))
+
+
+def _entries(container: dict | list, name_characters: int | None) -> Iterator[tuple[str, Any]]:
+    """Each item with the comma and name that go before it."""
+    for number, item in enumerate(container):
+        comma = "," if number else ""
+        if isinstance(container, dict):
+            yield f"{comma}{_scalar(item[:name_characters])}:", container[item]
+        else:
+            yield comma, item
+
+
+def _scalar(value: Any) -> str:
     if isinstance(value, str):
         return json.encoder.encode_basestring(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{_render(k)}:{_render(v)}" for k, v in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_render(item) for item in value]) + "]"
     return value.text if isinstance(value, _AsWritten) else json.dumps(value)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json_text import as_string, member
+from landfall.functions.json_text import as_string, member, skeleton
 from landfall.functions.json_values import encodable, object_loader
 from landfall.functions.text import utf8_text
 from landfall.operators.chains import follow_links
@@ -26,20 +25,22 @@ JSON_TYPES = {
     float: "number",
     type(None): "null",
 }
+SHAPE_TYPE = "array<struct<json_path:string,json_type:string,n:bigint>>"
 
 
 def shape_profile(messages: DataFrame) -> DataFrame:
     """Every path in the objects, such as ``$.body.lines[].sku``, with each type found there.
 
-    Tasks reduce each event to its shape and count equal shapes, so little more than the distinct
-    shapes leaves them.
+    Spark reduces each event to its skeleton and counts equal ones. Python walks only the distinct
+    skeletons, which are few however many events there are.
     """
-    events = messages.select(utf8_text("msg_value"), "msg_time")
-    shapes = events.mapInArrow(
-        _count_shapes,
-        "shape array<struct<json_path:string, json_type:string, n:bigint>>, "
-        "events bigint, first_seen timestamp, last_seen timestamp",
+    skeletons = messages.groupBy(skeleton(utf8_text("msg_value")).alias("skeleton")).agg(
+        F.count("*").alias("events"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
     )
+    walk = F.arrow_udf(_shapes, SHAPE_TYPE).asNondeterministic()
+    shapes = skeletons.withColumn("shape", walk("skeleton"))
     return (
         shapes.select(F.inline("shape"), "events", "first_seen", "last_seen")
         .groupBy("json_path", "json_type")
@@ -52,40 +53,25 @@ def shape_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _count_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = object_loader(numbers_as_written=False)
+def _shapes(texts: pa.Array) -> pa.Array:
     entry = pa.struct({"json_path": pa.string(), "json_type": pa.string(), "n": pa.int64()})
-    for batch in batches:
-        known = {}
-        found = (_shape(load(text) or {}) for text in batch[0].to_pylist())
-        numbers = [known.setdefault(shape, len(known)) for shape in found]
-        counts = (
-            pa.table({"shape": pa.array(numbers, pa.int64()), "time": batch[1]})
-            .group_by("shape", use_threads=False)
-            .aggregate([("time", "count"), ("time", "min"), ("time", "max")])
-        )
-        shapes = pa.array([[(*key, n) for key, n in shape] for shape in known], pa.list_(entry))
-        columns = {
-            "shape": shapes.take(counts["shape"]),
-            "events": counts["time_count"],
-            "first_seen": counts["time_min"],
-            "last_seen": counts["time_max"],
-        }
-        yield from pa.table(columns).to_batches()
+    events = map(object_loader(), texts.to_pylist())
+    return pa.array([_shape(event or {}) for event in events], pa.list_(entry))
 
 
-def _shape(event: dict) -> tuple:
+def _shape(event: dict) -> list[tuple[str, str, int]]:
     """How often each path and type occurs in one event."""
     found = []
     waiting = [(f"$.{name}", value) for name, value in event.items()]
     while waiting:
         path, value = waiting.pop()
-        found.append((encodable(path), JSON_TYPES[type(value)]))
+        json_type = next(name for kind, name in JSON_TYPES.items() if isinstance(value, kind))
+        found.append((encodable(path), json_type))
         if isinstance(value, dict):
             waiting += [(f"{path}.{name}", inner) for name, inner in value.items()]
         elif isinstance(value, list):
             waiting += [(f"{path}[]", item) for item in value]
-    return tuple(Counter(found).items())
+    return [(*key, times) for key, times in Counter(found).items()]
 
 
 def cause_chains(messages: DataFrame) -> DataFrame:

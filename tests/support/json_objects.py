@@ -1,7 +1,17 @@
 """A character-by-character reading of what counts as a JSON object."""
 
 import json
+import sys
+from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
+
+# Members beyond what Spark's and Python's parsers take by default.
+EXTREME_MEMBERS = [
+    '"deep":' + "[" * 1200 + "]" * 1200,
+    '"long":' + "7" * 5000,
+    f'"{"n" * 60_000}":1',
+]
 
 
 @dataclass(frozen=True)
@@ -14,11 +24,21 @@ class Number:
 
 
 def as_long(value) -> int | None:
-    if isinstance(value, Number) and value.is_integer and -(2**63) <= int(value.text) < 2**63:
+    if isinstance(value, Number) and value.is_integer and -(2**63) <= Decimal(value.text) < 2**63:
         return int(value.text)
     return None
 
 
+@contextmanager
+def deep_recursion():
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(20_000)
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(usual)
+
+
 def _refuse(constant):
     raise ValueError(constant)
 

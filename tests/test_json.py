@@ -3,13 +3,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.functions import json_text
 from landfall.functions.json_values import object_loader, render
 from landfall.operators.decode import decode_text
 from landfall.operators.events import decode_app_events, parse_json_objects
 from landfall.operators.notices import check_notices
 from landfall.reports.json_shapes import shape_profile
-from tests.support.compare import assert_same_rows, physical_plan, rows_of
-from tests.support.json_objects import read_object
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.json_objects import EXTREME_MEMBERS, read_object
 from tests.support.rows import at, messages_of
 
 OBJECTS = [
@@ -69,6 +70,37 @@ def test_rendering_keeps_order_and_numbers(text, rendered):
     assert render(object_loader()(text)) == rendered
 
 
+def test_objects_beyond_any_parsers_limits_are_judged_like_others(spark):
+    inner = OBJECTS + NOT_OBJECTS[5:] + mutations(150)
+    texts = [f'{{"id":"x","a":{"[" * 12_000}{text}{"]" * 12_000}}}' for text in inner]
+    expected = [read_object(f'{{"a":[[[{text}]]]}}'.encode()) is not None for text in inner]
+    texts += [f'{{"id":"x",{member}}}{end}' for end in (" ", "]") for member in EXTREME_MEMBERS]
+    expected += [True] * 3 + [False] * 3
+
+    events = list(map(object_loader(), texts))
+    assert [event is not None for event in events] == expected
+    assert all(render(events[n]) == texts[n].strip() for n in (0, -6, -5, -4))
+    found = rows_of(decode_app_events(messages_of(spark, texts)), "record.event_ref")
+    assert found == [("x" if is_object else None,) for is_object in expected]
+
+
+def test_ordinary_values_are_not_parsed_in_python(spark, monkeypatch):
+    monkeypatch.setattr(json_text, "object_loader", lambda: lambda text: 1 / 0)
+    texts = [*OBJECTS, *NOT_OBJECTS, f'{{"a":"{"x" * 50_000}"}}', "[" * 50_000]
+    reasons = rows_of(parse_json_objects(messages_of(spark, texts)), "reason")
+    assert reasons.count((None,)) == len(OBJECTS) + 1
+
+
+def test_a_skeleton_is_an_object_exactly_if_its_text_is(spark):
+    texts = ['{"a1":"x","b":[10,-0.05]}', '{"a1":"\\n","b":[0,-73.9]}']
+    texts += NOT_OBJECTS + mutations(3000)
+    value = json_text.skeleton(F.col("msg_value").cast("string"))
+    skeletons = [text for (text,) in rows_of(messages_of(spark, texts), value)]
+    assert skeletons[0] == skeletons[1] == '{"a1":"","b":[1,-1.1]}'
+    load = object_loader()
+    assert [load(text) is None for text in skeletons] == [load(text) is None for text in texts]
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     # The first two values are corrupted on purpose.
     values = [b"\xff\xfeA", b"\xe2\x82A", "\ufffd".encode(), b"", None]
@@ -123,7 +155,6 @@ def test_file_names_and_refusals(spark):
     }
     notices = check_notices(messages_of(spark, [*outcomes, None]), "lake/")
     assert rows_of(notices, "file_name", "reason") == list(outcomes.values())
-    assert "Python" not in physical_plan(notices)
 
 
 def test_shape_profile_counts_values_and_messages(spark):
