@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 from landfall.storage import SharedPath
 
-# Formats whose tables are nothing but files in a folder.
+# Formats whose tables are nothing but self-describing files in a folder.
 FILE_FORMATS = ("parquet", "orc")
+# Folders of files that only the table's own options or serializer can write.
+CONFIGURED_FORMATS = ("avro", "csv", "hive", "json", "text", "xml")
+# Formats that can record a batch in a transaction of their own.
+TRANSACTIONAL_FORMATS = ("delta", "iceberg")
 # Where Spark's file sink lists what it wrote. Readers of a folder that has it see no other file.
 SINK_LOG = "_spark_metadata"
 
@@ -21,6 +25,7 @@ class TableDetails:
     location: SharedPath
     partition_by: tuple[str, ...]
     external: bool
+    is_view: bool
 
 
 def _describe(spark: SparkSession, what: str) -> dict[str, dict[str, str]]:
@@ -46,6 +51,7 @@ def describe_table(spark: SparkSession, name: str) -> TableDetails:
         location=SharedPath(spark, details.get("Location", "")),
         partition_by=tuple(sections["Partition Information"]),
         external=details.get("Type") == "EXTERNAL",
+        is_view=details.get("Type", "VIEW") == "VIEW" and not fmt,
     )
 
 

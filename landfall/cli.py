@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     land = command("land-topic", topics.land_topic, _add_topic, _add_registry, _add_table)
     land.add_argument("--unframed", dest="framed", action="store_false")
     land.add_argument("--version", type=int, help="pin the table to this schema version")
+    land.add_argument("--keep-columns", dest="add_columns", action="store_false")
     land.add_argument("--ledger", help="table for each batch's rows and offset ranges")
 
     preview = command("preview-topic", topics.preview_topic, _add_topic, _add_registry)
@@ -67,10 +68,11 @@ def build_parser() -> argparse.ArgumentParser:
     )
     dispatch.add_argument("--retries", type=int, help="further calls after one that throws")
     dispatch.add_argument("--outcomes", help="table for what the action made of each event")
+    dispatch.add_argument("--table-format", dest="fmt")
 
-    describe = command("describe-files", notices.describe_notified_files, _add_topic, _add_store)
-    describe.add_argument("--table", required=True)
-    loading = (_add_topic, _add_store, _add_table, _add_file_schema)
+    serving = (_add_topic, _add_store, _add_table)
+    describe = command("describe-files", notices.describe_notified_files, *serving)
+    loading = (*serving, _add_file_schema)
     ingest = command("ingest-files", notices.ingest_notified_files, *loading)
     sync_files = command("sync-files", notices.sync_notified_files, *loading)
     sync_files.add_argument("--keys", required=True, nargs="+")
@@ -80,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     folder.add_argument("--sample", required=True, help="a .csv or .parquet file with the schema")
     folder.add_argument("--file-format", help="csv, parquet or another format that Spark reads")
     folder.add_argument("--match", choices=[EXACT_HEADER, BY_NAME, BY_POSITION])
+    folder.add_argument("--timestamp-format", help="such as yyyy-MM-dd HH:mm:ss")
 
     export = command("export-documents", exports.export_documents)
     export.add_argument("--source", required=True, help="a table name or a Parquet path")
@@ -111,7 +114,9 @@ def _add_registry(options: argparse.ArgumentParser) -> None:
 
 
 def _add_store(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--base-folder", dest="store", required=True, type=FolderStore)
+    options.add_argument("--base-folder", required=True)
+    options.add_argument("--accept-uris", action="store_true", default=False)
+    options.add_argument("--accept-folders", action="store_true", default=False)
     options.add_argument("--allowed-prefix", help="refuse names that start otherwise")
 
 
@@ -156,6 +161,9 @@ def start_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamingQu
             settings["subject"] = fetch_subject(registry, subject)
         else:
             settings["subject"] = read_subject(spark.read.parquet(registry), subject)
+    if base := settings.pop("base_folder", None):
+        accepted = settings.pop("accept_uris"), settings.pop("accept_folders")
+        settings["store"] = FolderStore(base, *accepted)
     if sample := settings.pop("schema_from", None):
         settings["schema"] = sample_schema(spark, sample)
     return job(spark, **settings)

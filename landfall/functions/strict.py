@@ -4,6 +4,8 @@ Spark's casts trim spaces and accept spellings such as ``yes``, ``+1`` or ``2024
 has to tell good records from bad ones needs each type to have one spelling.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,8 @@ NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 BOOLEAN = r"(?i:true|false)"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 SECONDS = DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+# The key under which a timestamp field's metadata may give another spelling, as a Spark pattern.
+FORMAT = "format"
 
 
 def _spelling(data_type: T.DataType, fraction_digits: int) -> str:
@@ -40,3 +44,12 @@ def parse_strict(text: Column, data_type: T.DataType, fraction_digits: int = 6)
         return text
     pattern = rf"\A{_spelling(data_type, fraction_digits)}\z"
     return F.when(text.rlike(pattern), text.try_cast(data_type))
+
+
+def parse_field(text: Column, field: T.StructField) -> Column:
+    """Like :func:`parse_strict`, but by the field's own format if any, by default in UTC."""
+    if not (pattern := field.metadata.get(FORMAT)):
+        return parse_strict(text, field.dataType)
+    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from landfall.catalog import describe_table
 from landfall.functions.names import quoted
 from landfall.functions.times import utc_day
 from landfall.operators.per_key import last_per_key
@@ -25,6 +26,7 @@ def compact_by_day(
     day_column: str = "event_day",
     ingest_column: str = "ingested_at",
     target_file_bytes: int = TARGET_FILE_BYTES,
+    fmt: str = "parquet",
 ) -> Table:
     """Rewrite a file table into large files per UTC day, and point readers' ``view`` at the result.
 
@@ -33,24 +35,14 @@ def compact_by_day(
     found to add up to the source's rows; until then, and after any failure, it shows what it did.
     """
     spark = source.sparkSession
-    copies = F.col("copies") if "copies" in source.columns else F.lit(1)
-    source_bytes, source_rows, days = _measure(source, copies, utc_day(time_column))
-
-    content = [quoted(name) for name in source.columns if name not in (ingest_column, "copies")]
-    distinct = (
-        source.groupBy(*content)
-        .agg(F.min(ingest_column).alias(ingest_column), F.sum(copies).alias("copies"))
-        .withColumn(day_column, utc_day(time_column))
-    )
-    # Ranges of equal size give a busy day many files and a quiet day one. The hash divides rows
-    # that share a time or have none. As each day needs a file anyway, it may have a task too.
-    ranges = math.ceil((source_bytes or 0) / target_file_bytes)
-    ranges = max(ranges, min(days or 1, spark.sparkContext.defaultParallelism))
-    laid_out = distinct.repartitionByRange(ranges, time_column, F.xxhash64(*content))
+    if spark.catalog.tableExists(view) and not describe_table(spark, view).is_view:
+        raise ValueError(f"{view} is a table; compact_table rewrites it under its own name")
+    laid_out, source_rows = _compacted(source, time_column, ingest_column, target_file_bytes)
+    by_day = laid_out.withColumn(day_column, utc_day(time_column))
 
     name = f"{view}__{uuid.uuid4().hex[:12]}"
-    rewritten = create_table(spark, name, distinct.schema, partition_by=[day_column])
-    rewritten.append(laid_out)
+    rewritten = create_table(spark, name, by_day.schema, fmt=fmt, partition_by=[day_column])
+    rewritten.append(by_day)
     written_rows = rewritten.read().agg(F.sum("copies")).first()[0]
     if written_rows != source_rows:
         raise RuntimeError(f"{name} accounts for {written_rows} of {source_rows} rows")
@@ -58,6 +50,50 @@ def compact_by_day(
     return rewritten
 
 
+def compact_table(
+    table: Table,
+    *,
+    time_column: str = "event_time",
+    ingest_column: str | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Rewrite a landed table into large files in time order, keeping its name and columns.
+
+    With an ``ingest_column``, rows that differ only there become one, with its earliest value. The
+    table switches only when the new files are found to hold all rows. Stop its streams first; they
+    go on from their checkpoints afterwards.
+    """
+    source = table.read()
+    laid_out, expected = _compacted(source, time_column, ingest_column, target_file_bytes)
+    if ingest_column:
+        expected = source.drop(ingest_column, "copies").distinct().count()
+
+    def check(written: DataFrame) -> None:
+        if (found := written.count()) != (expected or 0):
+            raise RuntimeError(f"the rewrite of {table.name} has {found} of {expected} rows")
+
+    table.replace_rows(laid_out, check)
+
+
+def _compacted(
+    source: DataFrame, time_column: str, ingest_column: str | None, target_file_bytes: int
+) -> tuple[DataFrame, int | None]:
+    """The rows in ranges of about a file each, and how many rows they stand for."""
+    copies = F.col("copies") if ingest_column and "copies" in source.columns else F.lit(1)
+    source_bytes, source_rows, days = _measure(source, copies, utc_day(time_column))
+    rows = source
+    if ingest_column:
+        content = map(quoted, source.drop(ingest_column, "copies").columns)
+        merged = F.min(ingest_column).alias(ingest_column), F.sum(copies).alias("copies")
+        rows = source.groupBy(*content).agg(*merged)
+    # Ranges of equal size give a busy day many files and a quiet day one. The hash divides rows
+    # that share a time or have none. As each day needs a file anyway, it may have a task too.
+    ranges = math.ceil((source_bytes or 0) / target_file_bytes)
+    ranges = max(ranges, min(days or 1, source.sparkSession.sparkContext.defaultParallelism))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    return rows.repartitionByRange(ranges, time_column, F.xxhash64(*hashable)), source_rows
+
+
 def _measure(source: DataFrame, copies: Column, day: Column) -> Row:
     """A file table's bytes, its rows with their copies, and the number of days that it spans."""
     files = source.groupBy("_metadata.file_path", "_metadata.file_size").agg(

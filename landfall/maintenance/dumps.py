@@ -33,7 +33,7 @@ def mirror_dumps(snapshots: DataFrame, key: str, table: str, fmt: str = "parquet
     target = keyed_table(spark, table, schema, [key], fmt=fmt)
     counts = [T.StructField(effect, T.LongType()) for effect in EFFECTS]
     report_schema = T.StructType([snapshots.schema["snapshot_at"], *counts])
-    report = create_table(spark, f"{table}_dumps", report_schema)
+    report = create_table(spark, f"{table}_dumps", report_schema, fmt=fmt)
 
     # The report is written first, while the old rows are there to compare with. So the dump that
     # was reported last may not have been merged, and is offered again.
@@ -74,11 +74,16 @@ def _effects(dump: DataFrame, current: DataFrame, key: str) -> DataFrame:
 
 
 def restore_as_of(
-    snapshots: DataFrame, changes: DataFrame, key: str, moment: datetime, table: str
+    snapshots: DataFrame,
+    changes: DataFrame,
+    key: str,
+    moment: datetime,
+    table: str,
+    fmt: str = "parquet",
 ) -> Table:
     """Write the state at ``moment`` as a new table, from the last dump and the changes since."""
     nearest = max(dump_times(snapshots, until=moment), default=None)
     state = roll_forward(snapshots, changes, key, nearest, moment).drop(*CHANGE_ORDER)
-    restored = create_table(state.sparkSession, table, state.schema, if_exists=ERROR)
+    restored = create_table(state.sparkSession, table, state.schema, fmt=fmt, if_exists=ERROR)
     restored.append(state)
     return restored

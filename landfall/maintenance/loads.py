@@ -17,7 +17,7 @@ from landfall.operators.rows import as_json
 from landfall.sinks.batches import Batch
 from landfall.sinks.rejects import quarantine_table
 from landfall.sinks.tables import Table
-from landfall.streaming.control import cached
+from landfall.storage import cached
 
 ARRIVAL_ORDER = ("arrived_at", "file_name", "record_no")
 
@@ -40,9 +40,9 @@ def backfill_days(
     table.replace_partitions(dated.hint("rebalance", day_column), days)
 
 
-def quarantine_new_rejects(decoded: DataFrame, quarantine: str) -> Table:
+def quarantine_new_rejects(decoded: DataFrame, quarantine: str, fmt: str = "parquet") -> Table:
     """Add the rejects of ``decode_csv`` to a quarantine table, except those that it lists."""
-    rejects = quarantine_table(decoded.sparkSession, quarantine)
+    rejects = quarantine_table(decoded.sparkSession, quarantine, fmt)
     new = rejected(decoded).join(rejects.table.read(), ["file_name", "record_no"], "left_anti")
     rejects.table.append_once(new, Batch.unique())
     return rejects.table
@@ -55,6 +55,7 @@ def insert_new_records(
     key: str,
     *,
     ingest_column: str = "ingested_at",
+    fmt: str = "parquet",
 ) -> None:
     """Append one CSV record for each ``key`` that the table lacks, leaving its rows as they are.
 
@@ -68,5 +69,5 @@ def insert_new_records(
         candidates = intact_records(accepted(records), keep=ARRIVAL_ORDER)
         first = first_per_key(candidates, [key], ARRIVAL_ORDER)
         new = first.join(table.read().select(key).distinct(), key, "left_anti")
-        quarantine_new_rejects(records, f"{table.name}_quarantine")
+        quarantine_new_rejects(records, f"{table.name}_quarantine", fmt)
         table.append_once(new.withColumn(ingest_column, F.col("arrived_at")), Batch.unique())

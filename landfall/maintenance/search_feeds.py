@@ -22,7 +22,9 @@ from landfall.storage import short_lived_scratch
 
 
 @short_lived_scratch()
-def build_analytics_table(messages: DataFrame, subject: Subject, table: str) -> Table:
+def build_analytics_table(
+    messages: DataFrame, subject: Subject, table: str, fmt: str = "parquet"
+) -> Table:
     """Derive the search columns of every distinct hit, as a new table that an export can follow."""
     fields = [*HIT_ORDER, *VISITOR, "page_title", "kind", "url"]
     hits = first_per_key(ordered_records(messages, subject, fields), ["hit_id"], MESSAGE_ORDER)
@@ -31,7 +33,7 @@ def build_analytics_table(messages: DataFrame, subject: Subject, table: str) ->
         .withColumnsRenamed({"kind": "event_type__label", "url": "event_url"})
         .select("hit_id", *INDEX_COLUMNS, F.current_timestamp().alias("ingested_at"))
     )
-    target = create_table(rows.sparkSession, table, rows.schema, if_exists=ERROR)
+    target = create_table(rows.sparkSession, table, rows.schema, fmt=fmt, if_exists=ERROR)
     target.append(rows)
     return target
 

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import BROADCAST_BYTES, row_bytes
-from landfall.storage import materialize
+from landfall.storage import keeps_only_result, materialize
 
 ROOTED = "rooted"
 BROKEN = "broken"
 LOOP = "loop"
 
 
+@keeps_only_result
 def follow_links(links: DataFrame, node: str, link: str) -> DataFrame:
     """For each distinct ``node``, where its ``link`` finally leads: ``status, root, depth``.
 

@@ -27,6 +27,7 @@ from landfall.operators.sequences import (
 )
 from landfall.sources.registry import Subject
 from landfall.sources.topics import POSITION
+from landfall.storage import keeps_only_result
 
 DELETED = "_deleted"
 CHANGE_ORDER = ("changed_at", *POSITION)
@@ -98,6 +99,7 @@ def net_commands(changes: DataFrame, key: str, fields: Sequence[str], since: dat
     return altered.select(key, command.alias("command"), "after.*")
 
 
+@keeps_only_result
 def effective_changes(changes: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     """The changes that alter an initially empty table, with ``change_type, changed_fields``."""
     return in_time_order(changes, [key], CHANGE_ORDER, partial(_effective, fields=fields))
@@ -108,6 +110,7 @@ def version_history(changes: DataFrame, key: str, fields: Sequence[str]) -> Data
     return in_time_order(changes, [key], CHANGE_ORDER, partial(_versions, fields=fields))
 
 
+@keeps_only_result
 def join_as_of(
     rows: DataFrame, changes: DataFrame, key: str, time: str, fields: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from landfall.functions.csv_text import field_value, split_fields, split_records
 from landfall.functions.evaluation import all_evaluated_once, evaluated_once
-from landfall.functions.strict import parse_strict
+from landfall.functions.strict import parse_field
 
 # How a file's fields find their columns.
 EXACT_HEADER = "exact"
@@ -55,10 +55,10 @@ def decode_csv(files: DataFrame, schema: T.StructType, match: str = EXACT_HEADER
     its fault as the reason. Row 0 alone has ``file``, with the count of ``data_records`` and the
     ``missing_columns`` and ``dropped_columns``. Nothing is shuffled.
 
-    A file that comes in parts, numbered by ``records_before``, has a row 0 for each part.
+    A file that comes in parts, numbered by ``records_before``, has a row 0 for each part; see
+    :func:`is_further_part`.
     """
-    carried = [name for name in files.columns if name not in ("file_text", "records_before")]
-    before = F.col("records_before") if "records_before" in files.columns else F.lit(0)
+    carried, before = files.drop("file_text").columns, _records_before(files)
     records = _split_into_fields(check_headers(files, schema, match), schema)
     is_data, reason = F.col("record_no") > 0, F.col("reason")
     wrong_width = F.lit(match != BY_POSITION) & (F.size("fields") != F.col("width"))
@@ -79,6 +79,15 @@ def decode_csv(files: DataFrame, schema: T.StructType, match: str = EXACT_HEADER
     return judged.select(*carried, record_no, outcome, of_file)
 
 
+def is_further_part(decoded: DataFrame) -> Column:
+    """Whether a row of :func:`decode_csv` stands for a part of a file other than its first."""
+    return (F.col("record_no") == 0) & (_records_before(decoded) > 0)
+
+
+def _records_before(rows: DataFrame) -> Column:
+    return F.col("records_before") if "records_before" in rows.columns else F.lit(0)
+
+
 def _split_into_fields(checked: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per record, with its ``fields`` and the ``places`` of the columns among them."""
     data_records = F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("data_records")
@@ -104,7 +113,7 @@ def _with_values(records: DataFrame, schema: T.StructType, match: str) -> DataFr
     values, misfits = [], []
     for number, field in enumerate(schema):
         text = field_value(F.get("fields", F.col("places")[number] if match == BY_NAME else number))
-        values.append(parse_strict(text, field.dataType).alias(field.name))
+        values.append(parse_field(text, field).alias(field.name))
         if field.dataType != T.StringType():
             unparsed = text.isNotNull() & F.col("values")[field.name].isNull()
             misfits.append(F.when(unparsed, field.name))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.evaluation import evaluated_once
@@ -13,8 +13,10 @@ from landfall.functions.json_text import as_scalar_text, member
 from landfall.operators.dead_letters import reject_where
 from landfall.operators.events import parse_json_objects
 from landfall.operators.joins import join_by_key
+from landfall.operators.parquet_files import MISSING
 from landfall.operators.sequences import in_time_order, with_running_sum
 from landfall.sources.topics import MESSAGE_ORDER
+from landfall.storage import keeps_only_result
 
 # The members under which a notice holds its file's path.
 NAME_PATH = ("body", "name")
@@ -31,24 +33,37 @@ def extract_file_name(messages: DataFrame, path: Sequence[str] = NAME_PATH) -> D
     return reject_where(named, F.col("file_name").isNull(), "missing_name")
 
 
-def check_notices(messages: DataFrame, allowed_prefix: str = "") -> DataFrame:
-    """Like :func:`extract_file_name`, also refusing unsafe names and those outside the prefix."""
-    name = F.col("file_name")
-    refused = ~name.startswith(allowed_prefix) | name.rlike(UNSAFE_NAME)
-    return reject_where(extract_file_name(messages), refused, "refused_path")
+def check_notices(
+    messages: DataFrame,
+    allowed_prefix: str = "",
+    relative: Callable[[Column], Column] = lambda file_name: file_name,
+) -> DataFrame:
+    """Like :func:`extract_file_name`, also adding ``name``, the path ``relative`` to the store.
+
+    A notice is refused if that is null, unsafe or outside the prefix.
+    """
+    name = F.col("name")
+    refused = name.isNull() | ~name.startswith(allowed_prefix) | name.rlike(UNSAFE_NAME)
+    named = extract_file_name(messages).withColumn("name", relative(F.col("file_name")))
+    return reject_where(named, refused, "refused_path")
 
 
-def with_file_faults(notices: DataFrame, files: DataFrame) -> DataFrame:
-    """Give accepted notices the reason why their file failed, or ``missing_file``.
+def with_file_faults(notices: DataFrame, reached: DataFrame, files: DataFrame) -> DataFrame:
+    """Give accepted notices the reason why a file of theirs failed, and such files as ``error``.
 
-    ``files`` has one ``file_path`` and ``reason`` for each named file that was found.
+    ``reached`` pairs each ``name`` with the ``file_path`` values to open. ``files`` has the
+    ``reason`` of each of those that was found.
     """
-    outcomes = files.select("file_path", F.struct("reason")).toDF("file_name", "_file")
-    joined = join_by_key(notices, outcomes, ["file_name"], "left")
-    fault = F.when(F.col("_file").isNull(), "missing_file").otherwise(F.col("_file.reason"))
-    return joined.withColumn("reason", F.coalesce("reason", fault)).drop("_file")
+    outcomes = files.select("file_path", F.struct("reason").alias("_file"))
+    fault = F.when(F.col("_file").isNull(), MISSING).otherwise(F.col("_file.reason"))
+    failed = reached.join(outcomes, "file_path", "left").where(fault.isNotNull())
+    paths = F.array_join(F.sort_array(F.collect_list("file_path")), "\n")
+    faults = failed.groupBy("name").agg(F.min(fault).alias("_fault"), paths.alias("error"))
+    joined = join_by_key(notices, faults, ["name"], "left")
+    return joined.withColumn("reason", F.coalesce("reason", "_fault")).drop("_fault")
 
 
+@keeps_only_result
 def order_notifications(messages: DataFrame) -> DataFrame:
     """Number the notices that name a file in the date order in which to ingest them.
 

@@ -1,15 +1,13 @@
-"""Opening Parquet files one by one on the executors.
+"""Decoding small Parquet files that are packed into rows of ``file_path`` and ``file_bytes``.
 
-A ``spark.read.parquet`` over many paths needs them all in one process, fails on the first broken
-file and fails again when two files disagree about a column's type. Here the files are rows, each
-with a ``file_path`` and either its ``file_bytes`` or the ``base_folder`` in which it lies, and a
-bad file only gets a ``reason``: ``missing_file`` or ``unreadable_file``.
+A file is readable if it begins and ends as Parquet and every page of every column decodes. Any
+other only gets the ``reason`` ``unreadable_file``. Files in a folder are held to the same test, but
+are read by Spark; see :mod:`landfall.sources.named_files`.
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from landfall.storage import task_filesystem
-
 MISSING = "missing_file"
 UNREADABLE = "unreadable_file"
 MAGIC = b"PAR1"
 
-# Up to this size a file is fetched and decoded at once. Larger ones are read in pieces.
-WHOLE_FILE_BYTES = 64 * 2**20
+# What Arrow raises for bytes that it can't decode.
+DAMAGE = (OSError, ValueError, NotImplementedError)
 BATCH_ROWS = 16_384
-# Stores answer a longer path or name, in bytes, with an error instead of "not found".
-LONGEST_PATH = 1024
-LONGEST_NAME = 255
 
 FILE_COLUMN = T.StructType().add("column_name", T.StringType()).add("column_type", T.StringType())
 FILE_FACTS = (
@@ -42,15 +35,17 @@ FILE_FACTS = (
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Read each file's footer, adding ``reason``, ``file_rows`` and its top-level ``columns``."""
-    carried = files.drop("file_bytes", "base_folder").schema
+    """Add each file's ``reason``, ``file_rows`` and top-level ``columns``."""
+    carried = files.drop("file_bytes").schema
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts_type = pa.struct(to_arrow_schema(FILE_FACTS))
         for batch in batches:
             facts = [
-                (reason, file and file.metadata.num_rows, file and _column_types(file))
-                for _, file, reason in _opened(batch)
+                (None, file.metadata.num_rows, column_types(file))
+                if file and decodes_fully(file)
+                else (UNREADABLE, None, None)
+                for file in _opened(batch)
             ]
             columns = batch.select(carried.names).columns + pa.array(facts, facts_type).flatten()
             yield pa.record_batch(columns, carried.names + FILE_FACTS.names)
@@ -80,60 +75,29 @@ def read_files(files: DataFrame, schema: T.StructType) -> DataFrame:
     return files.mapInArrow(read, result)
 
 
-def _is_damage(error: Exception) -> bool:
-    """Tell a broken file from a failing store, which must fail the task so that it is retried."""
-    if isinstance(error, OSError):
-        return error.errno is None and "AWS Error" not in str(error)
-    return isinstance(error, (ValueError, NotImplementedError))
-
-
-def _opened(batch: pa.RecordBatch) -> Iterator[tuple[str, pq.ParquetFile | None, str | None]]:
-    """Each row's path with its open file, or with the reason why it has none."""
-    stores = {}
-    for number, path in enumerate(batch["file_path"].to_pylist()):
-        if "file_bytes" in batch.schema.names:
-            source = pa.BufferReader(batch["file_bytes"][number].as_buffer())
-        else:
-            base = batch["base_folder"][number].as_py()
-            stores[base] = stores.get(base) or task_filesystem(base)
-            source = _fetch(*stores[base], path)
-        if source is None:
-            yield path, None, MISSING
-            continue
-        with source:
-            try:
-                opened = path, _parquet_file(source), None
-            except Exception as error:
-                if not _is_damage(error):
-                    raise
-                opened = path, None, UNREADABLE
-            yield opened
-
-
-def _parquet_file(source: pa.NativeFile) -> pq.ParquetFile:
-    if source.read(len(MAGIC)) != MAGIC:
-        raise ValueError("the file doesn't begin as Parquet")
-    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-
-
-def _fetch(filesystem, root: str, path: str) -> pa.NativeFile | None:
-    # Another spelling of a path, such as a//b, would let the same file in under two names.
-    if "\0" in path or posixpath.normpath(f"/{path}") != f"/{path}":
-        return None
-    name = path.encode()
-    if len(name) > LONGEST_PATH or max(map(len, name.split(b"/"))) > LONGEST_NAME:
-        return None
-    found = filesystem.get_file_info(f"{root}/{path}")
-    if not found.is_file:
-        return None
-    source = filesystem.open_input_file(found.path)
-    if found.size > WHOLE_FILE_BYTES:
-        return source
-    with source:
-        return pa.BufferReader(source.read_buffer())
-
-
-def _column_types(file: pq.ParquetFile) -> list[tuple[str, str]]:
+def open_parquet(source) -> pq.ParquetFile | None:
+    """The file with its footer read, or None if it doesn't begin and end as Parquet."""
+    try:
+        if source.read(len(MAGIC)) == MAGIC:
+            return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+    except DAMAGE:
+        pass
+    return None
+
+
+def decodes_fully(file: pq.ParquetFile, take: Callable = lambda piece: None) -> bool:
+    """Whether all pages decode. ``take`` gets the rows piece by piece on the way."""
+    rows = 0
+    try:
+        for piece in file.iter_batches(BATCH_ROWS, use_threads=False):
+            rows += piece.num_rows
+            take(piece)
+    except DAMAGE:
+        return False
+    return rows == file.metadata.num_rows
+
+
+def column_types(file: pq.ParquetFile) -> list[tuple[str, str]]:
     """The name and Spark type of each top-level column."""
     # INT96 timestamps are instants, although Arrow gives them no time zone.
     int96 = [f"{leaf.path}." for leaf in file.schema if leaf.physical_type == "INT96"]
@@ -147,42 +111,36 @@ def _column_types(file: pq.ParquetFile) -> list[tuple[str, str]]:
     return columns
 
 
-def _contents(file: pq.ParquetFile, schema: T.StructType) -> Iterable[pa.RecordBatch] | None:
-    """The columns that fit ``schema``, or None if any part of them is damaged."""
-    fitting = {(field.name, field.dataType.simpleString()) for field in schema}
-    fitting |= {(name, "int") for name, type_name in fitting if type_name == "bigint"}
-    names = [name for name, type_name in _column_types(file) if (name, type_name) in fitting]
+def fitting_columns(columns: Sequence[tuple[str, str]], schema: T.StructType) -> list[str]:
+    """The names of a file's ``columns`` that it has once and that ``schema`` can take."""
+    wanted = {(field.name, field.dataType.simpleString()) for field in schema}
+    wanted |= {(name, "int") for name, type_name in wanted if type_name == "bigint"}
+    names = [name for name, _ in columns]
+    return [name for name, kind in columns if (name, kind) in wanted and names.count(name) == 1]
 
-    def pieces() -> Iterator[pa.RecordBatch]:
-        return file.iter_batches(BATCH_ROWS, columns=names, use_threads=False)
 
-    held, size = [], 0
-    try:
-        for piece in pieces():
-            size += piece.nbytes
-            if size <= WHOLE_FILE_BYTES:
-                held.append(piece)
-    except Exception as error:
-        if not _is_damage(error):
-            raise
-        return None
-    return held if size <= WHOLE_FILE_BYTES else pieces()
+def _opened(batch: pa.RecordBatch) -> Iterator[pq.ParquetFile | None]:
+    return (open_parquet(pa.BufferReader(content.as_buffer())) for content in batch["file_bytes"])
+
+
+def _contents(file: pq.ParquetFile, schema: T.StructType) -> list[pa.RecordBatch] | None:
+    """The columns that fit ``schema``, or None if any part of the file is damaged."""
+    names, pieces = fitting_columns(column_types(file), schema), []
+    return pieces if decodes_fully(file, lambda piece: pieces.append(piece.select(names))) else None
 
 
 def _pieces(batch: pa.RecordBatch, schema: T.StructType, layout: pa.Schema):
     record_type = layout.field("record").type
     statuses = []
-    for path, file, reason in _opened(batch):
+    for path, file in zip(batch["file_path"].to_pylist(), _opened(batch)):
         contents = file and _contents(file, schema)
-        if file and contents is None:
-            reason = UNREADABLE
-        statuses.append({"file_path": path, "reason": reason})
+        statuses.append({"file_path": path, "reason": UNREADABLE if contents is None else None})
         done = 0
         for piece in contents or ():
             size = piece.num_rows
             columns = [
                 piece[field.name].cast(field.type, safe=False)
-                if piece.schema.names.count(field.name) == 1
+                if field.name in piece.schema.names
                 else pa.nulls(size, field.type)
                 for field in record_type
             ]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.functions.names import quoted
@@ -15,6 +17,13 @@ from landfall.functions.times import EXACT_TIME_OPTIONS
 JSON_OPTIONS = {"ignoreNullFields": "false", **EXACT_TIME_OPTIONS}
 
 
+def local_frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows as a DataFrame whose size the planner knows and that needs no Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def flatten_record(rows: DataFrame, column: str = "record", keep: Sequence[str] = ()) -> DataFrame:
     """Lift a struct's fields to the top level, dropping all other columns but ``keep``."""
     return rows.select(*keep, f"{column}.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import EPOCH
 from landfall.maintenance.dumps import mirror_dumps, restore_as_of
+from landfall.maintenance.purges import purge_deleted_keys
 from landfall.maintenance.search_feeds import write_index_commands
 from landfall.operators.chains import BROKEN, ROOTED, follow_links
 from landfall.operators.changes import (
@@ -23,9 +24,11 @@ from landfall.operators.changes import (
 from landfall.operators.decode import decode_framed_avro, intact_records
 from landfall.operators.snapshots import dump_rows, dump_times, roll_forward
 from landfall.plans.dataset import DataSet, Workspace
+from landfall.sinks.tables import Table
 from landfall.sources.topics import POSITION
 from landfall.streaming.control import CATCH_UP
-from landfall.streaming.sync import keep_history, sync_topic
+from landfall.streaming.sync import keep_history, keep_summary, sync_topic
+from landfall.streaming.topics import land_topic
 
 KEY = "account_key"
 FIELDS = ("email", "display_name", "tier", "country", "balance", "merged_into")
@@ -67,6 +70,17 @@ def sync_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(KEY, "version_no", *FIELDS, "valid_from", "valid_to")
 
 
+def sync_summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The live accounts and their total balance per tier and country, kept current by batch."""
+    return _follow_topic(
+        DataSet(spark, folder),
+        keep_summary,
+        groups=["tier", "country"],
+        count="accounts",
+        sums={"total_balance": "balance"},
+    ).drop("last_batch")
+
+
 def snapshot_full_sync(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts after all dumps, with the dumps that last inserted and last changed each."""
     snapshots = DataSet(spark, folder).table("account_snapshots")
@@ -91,6 +105,42 @@ SNAPSHOT_FULL_SYNC_SQL = f"""
 """
 
 
+def dump_sync_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts each dump inserted, updated, deleted and left unchanged."""
+    table = Workspace(spark).table("accounts")
+    mirror_dumps(DataSet(spark, folder).table("account_snapshots"), KEY, table)
+    return spark.table(f"{table}_dumps")
+
+
+DUMP_SYNC_REPORT_SQL = f"""
+    WITH dumps AS (
+        SELECT account_key, snapshot_at, row({", ".join(FIELDS)}) AS state,
+               dense_rank() OVER (ORDER BY snapshot_at) AS dump_no
+        FROM (SELECT DISTINCT * FROM account_snapshots)
+    ), steps AS (
+        SELECT *, lag(dump_no) OVER account IS NOT DISTINCT FROM dump_no - 1 AS stayed,
+               lag(state) OVER account IS DISTINCT FROM state AS differs
+        FROM dumps WINDOW account AS (PARTITION BY account_key ORDER BY dump_no)
+    )
+    SELECT timezone('UTC', steps.snapshot_at) AS snapshot_at,
+           count(*) FILTER (NOT stayed) AS inserted,
+           count(*) FILTER (stayed AND differs) AS updated,
+           lag(count(*), 1, 0) OVER (ORDER BY dump_no) - count(*) FILTER (stayed) AS deleted,
+           count(*) FILTER (stayed AND NOT differs) AS unchanged
+    FROM steps GROUP BY dump_no, steps.snapshot_at
+"""
+
+
+def purge_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed hits that remain when those of deleted accounts have been erased."""
+    data, work = DataSet(spark, folder), Workspace(spark)
+    topic, subject, table = data.topic("hits"), data.subject("hits"), work.table("hits")
+    job = land_topic(spark, topic, subject, work.checkpoint(), table=table, interval=CATCH_UP)
+    job.awaitTermination()
+    purge_deleted_keys(Table(spark, table), _changes(data, [KEY]), KEY)
+    return spark.table(table).select(*POSITION, "hit_id", "hit_time", "visitor_id", KEY, "url")
+
+
 def sync_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts as they stood at a past instant."""
     data = DataSet(spark, folder)

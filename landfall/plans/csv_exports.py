@@ -14,15 +14,16 @@ from landfall.operators.decode import intact_records
 from landfall.operators.rows import rows_from_json
 from landfall.plans.dataset import DataSet, Workspace
 from landfall.reports.files import audit_csv_files, infer_csv_columns
-from landfall.sinks.branches import Branch
+from landfall.reports.tables import event_summary
+from landfall.sinks.csv_export import export_csv
 from landfall.sinks.documents import INDEX_COLUMNS
 from landfall.sinks.lines import read_lines
 from landfall.sinks.tables import create_table
-from landfall.sources.landing import PackedFolder
+from landfall.sources.landing import PackedFolder, sample_schema
 from landfall.storage import SharedPath
 from landfall.streaming.control import CATCH_UP
 from landfall.streaming.exports import export_documents
-from landfall.streaming.landing import land_csv_files, land_folder
+from landfall.streaming.landing import land_csv_files, land_folder, land_trusted_files
 
 BACKFILL_DAYS = (date(2024, 3, 10), date(2024, 3, 14))
 
@@ -74,16 +75,30 @@ def landing_by_header_name(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(work.table("web_events"))
 
 
-def catalog_branch_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid records, committed to a branch batch by batch and then published to the table."""
+def landing_event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Export ``events`` as CSV in two deliveries, land after each and once more, and summarize."""
     data, work = DataSet(spark, folder), Workspace(spark)
-    exports, schema = PackedFolder(data.path("landing_files")), data.export_schema()
-    table = create_table(spark, work.table("web_events"), schema)
-    land_csv_files(
-        spark, exports, schema, table.name, work.checkpoint(), branch="ingest", interval=CATCH_UP
-    ).awaitTermination()
-    Branch(table, "ingest").publish()
-    return table.read()
+    landing, table = work.path("landing"), work.table("events")
+    schema = sample_schema(spark, data.path("events"))
+
+    def land() -> None:
+        land_trusted_files(
+            spark, landing, schema, table, work.checkpoint(), interval=CATCH_UP, lineSep="\n"
+        ).awaitTermination()
+
+    is_early = F.xxhash64("event_id") < 0
+    for delivery in (is_early, ~is_early):
+        export_csv(data.table("events").where(delivery), landing)
+        land()
+    land()
+    return event_summary(spark.table(table))
+
+
+LANDING_EVENT_SUMMARY_SQL = """
+    SELECT event_type, count(*) AS row_count, count(DISTINCT user_id) AS users,
+           sum(CASE WHEN abs(value) < 1e12 THEN round(value * 100)::BIGINT END)::BIGINT AS cents
+    FROM events GROUP BY ALL
+"""
 
 
 def landing_to_index(spark: SparkSession, folder: str) -> DataFrame:

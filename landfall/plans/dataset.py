@@ -6,7 +6,7 @@ The data set is a folder of Parquet tables, each a file or folder named ``<table
 * ``schema_versions``, the registry, and ``offset_commits``, the consumer groups' commit log;
 * ``account_snapshots``, full dumps of the source behind the ``accounts`` topic;
 * ``stored_files``, a packed object store, and ``landing_files``, a packed folder of CSV exports;
-* ``web_events``, the append-only web-analytics table.
+* ``web_events``, the append-only web-analytics table, and ``events``, a plain log of user events.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from landfall.functions.names import sql_text
 from landfall.operators.offsets import COMMIT_SCHEMA
-from landfall.sources.landing import PACKED_BYTES_SCHEMA, PACKED_TEXT_SCHEMA
+from landfall.sources.landing import PACKED_TEXT_SCHEMA
+from landfall.sources.object_store import PACKED_BYTES_SCHEMA
 from landfall.sources.registry import REGISTRY_SCHEMA, Subject, read_subject
 from landfall.sources.topics import ArchivedTopic, read_topics
 from landfall.storage import scratch_folder

@@ -55,6 +55,15 @@ def action_failures_to_dead_letters(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def json_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that aren't JSON objects, with their original bytes."""
+    work = Workspace(spark)
+    topic, table = DataSet(spark, folder).topic("app-events"), work.table("dead_letters")
+    job = events.dispatch_events(spark, topic, None, table, work.checkpoint(), interval=CATCH_UP)
+    job.awaitTermination()
+    return spark.table(table).select(*POSITION, "reason", "msg_value")
+
+
 def json_events_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The events as typed rows, read back from the folders of their types."""
     work = Workspace(spark)

@@ -15,12 +15,13 @@ from landfall.operators.dead_letters import accepted
 from landfall.operators.joins import join_by_key
 from landfall.operators.notices import check_notices
 from landfall.operators.parquet_files import inspect_files
-from landfall.storage import materialize
+from landfall.storage import keeps_only_result, materialize
 
 # The types that a CSV column can be found to have, narrowest first.
 INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType())
 
 
+@keeps_only_result
 def audit_csv_files(files: DataFrame, schema: T.StructType) -> DataFrame:
     """Each file's ``status`` and record counts, and in ``copy_of`` the first file with its text."""
     decoded = decode_csv(files.withColumn("digest", F.sha2("file_text", 256)), schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import broadcast_if_small, join_by_key
 from landfall.operators.offsets import GROUP_PARTITION, PARTITION, current_commits, offset_ranges
 from landfall.operators.sequences import Ordering, with_neighbours, with_running_sum
-from landfall.storage import materialize
+from landfall.storage import keeps_only_result, materialize
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def commit_rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Every commit that moved a group's offset back, with the number of messages ``replayed``."""
     in_commit_order = Ordering.by_counter(GROUP_PARTITION, "commit_id")
@@ -99,6 +100,7 @@ def count_in_ranges(ranges: DataFrame, messages: DataFrame, name: str) -> DataFr
     return located.groupBy(*ranges.columns).agg(F.sum(F.col("sign") * below).alias(name))
 
 
+@keeps_only_result
 def split_into_ranges(messages: DataFrame, range_bytes: int) -> DataFrame:
     """Cut each partition into offset ranges with about ``range_bytes`` of values each."""
     size = F.zeroifnull(F.length("msg_value")).alias("size")
@@ -115,6 +117,7 @@ def split_into_ranges(messages: DataFrame, range_bytes: int) -> DataFrame:
     )
 
 
+@keeps_only_result
 def stop_points(decoded: DataFrame) -> DataFrame:
     """Where a reader that can't pass a damaged value stops in each partition.
 

@@ -18,11 +18,6 @@ class Batch:
         """The batch of a write that is never replayed."""
         return cls(str(uuid.uuid4()), 0)
 
-    @classmethod
-    def from_key(cls, key: str) -> Batch:
-        stream_id, _, number = key.rpartition("-")
-        return cls(stream_id, int(number))
-
     @property
     def key(self) -> str:
         return f"{self.stream_id}-{self.number:010d}"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.catalog import FILE_FORMATS, default_location
-from landfall.functions.names import quoted
+from landfall.functions.names import quoted, sql_text
 from landfall.operators.changes import DELETED
 from landfall.operators.joins import rows_matching
 from landfall.operators.per_key import first_per_key, last_per_key
 from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import Table, create_table
-from landfall.storage import SharedPath, write_once
+from landfall.storage import SharedPath, materialize, remember, write_once
 
 REVISION = "_revision"
+BUCKET = "_bucket"
 
-# Pending batches are folded into the base once they reach this share of its size, or this number.
-FOLD_SHARE = 0.25
-FOLD_BATCHES = 500
+HASH_BUCKETS = 16
+RANGE_BUCKETS = 1024
+IDS_PER_BUCKET = 2**24
+# Pending batches are folded when there are this many, or when they outgrow both these bytes and
+# this share of the base. A fold rewrites only the buckets in which that share of rows is pending.
+FOLD_BATCHES = 24
+FOLD_BYTES = 4 * 2**20
+FOLD_SHARE = 0.1
+
+
+def by_hash(column: str, buckets: int = HASH_BUCKETS) -> str:
+    """SQL that deals the values of a key column evenly into buckets."""
+    return f"pmod(xxhash64({quoted(column)}), {buckets:d})"
+
+
+def by_range(number: str, width: int | None = None) -> str:
+    """SQL that keeps nearby values of a number together, such as recent ids or seconds."""
+    return f"coalesce(pmod(({number}) DIV {width or IDS_PER_BUCKET:d}, {RANGE_BUCKETS}), 0)"
+
+
+def by_id(column: str, schema: T.StructType) -> str:
+    """Ranges for whole numbers, which usually count upwards, and a hash for any other id."""
+    counts = isinstance(schema[column].dataType, T.IntegralType)
+    return by_range(quoted(column)) if counts else by_hash(column)
 
 
 def keyed_table(
@@ -36,6 +59,7 @@ def keyed_table(
     order_by: Sequence[str] = (),
     *,
     keep_first: bool = False,
+    bucket: str | None = None,
     fmt: str = "parquet",
     defaults: Mapping[str, Any] | None = None,
 ) -> KeyedTable:
@@ -47,14 +71,25 @@ def keyed_table(
     The result then doesn't depend on how changes are split into batches. Without ``order_by`` the
     later batch wins, and a batch must not hold a key twice. A delete stays as a hidden row, so an
     older change that arrives after it doesn't bring the key back.
+
+    Plain files are partitioned by ``bucket``, by default a hash of the first key. It is SQL over
+    keys that every lookup names, and is fixed when the table is created.
     """
     stored = T.StructType(list(schema)).add(DELETED, T.BooleanType()).add(REVISION, T.LongType())
-    options = {"recursiveFileLookup": "true"} if fmt in FILE_FORMATS else None
-    versions = create_table(spark, f"{name}__versions", stored, fmt=fmt, options=options)
-    versions.widen(stored, defaults)
-    if fmt in FILE_FORMATS:
-        return _FoldedTable(name, versions, keys, order_by, keep_first, fmt)
-    return _MergedTable(name, versions, keys, order_by, keep_first)
+
+    def stored_table(suffix: str, columns: T.StructType = stored, **layout) -> Table:
+        table = create_table(spark, f"{name}__{suffix}", columns, fmt=fmt, **layout)
+        table.widen(stored, defaults)
+        return table
+
+    if fmt not in FILE_FORMATS:
+        return _MergedTable(name, stored_table("versions"), keys, order_by, keep_first)
+    bucketed = T.StructType(list(stored)).add(BUCKET, T.LongType())
+    base = stored_table("versions", bucketed, partition_by=[BUCKET])
+    pending = stored_table("pending", options={"recursiveFileLookup": "true"})
+    home = default_location(spark, base.name)
+    bucket = remember(home / "_buckets.json", lambda: bucket or by_hash(keys[0]))
+    return _FoldedTable(name, base, keys, order_by, keep_first, pending, home, bucket, fmt)
 
 
 @dataclass(frozen=True)
@@ -81,40 +116,43 @@ class KeyedTable(ABC):
     def merge(self, changes: DataFrame, batch: Batch) -> Merged:
         """Apply ``changes``, in which ``_deleted`` may mark deletes. A replay changes nothing."""
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``only`` in its columns, which must be keys."""
-        if only is not None and not set(only.columns) <= set(self.keys):
+    def read(self, only: DataFrame | None = None, after: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``only`` in its columns, which must be keys.
+
+        With ``only``, the rows can also be had as they would be ``after`` some ordered changes.
+        """
+        if only is None:
+            return self.versions.spark.table(self.name)
+        if not set(only.columns) <= set(self.keys):
             raise ValueError(f"{only.columns} are not among the keys of {self.name}")
-        return self._current(only).where(~F.col(DELETED)).drop(DELETED, REVISION)
+        rows = self._stored(only)
+        if after is not None:
+            rows = self._winners(rows.unionByName(self._prepared(after, 0)))
+        return rows.where(~F.col(DELETED)).drop(DELETED, REVISION)
 
     def is_new(self) -> bool:
         """Whether no change has reached the table yet."""
         return self.versions.read().isEmpty()
 
     @abstractmethod
-    def _current(self, only: DataFrame | None) -> DataFrame:
+    def _stored(self, only: DataFrame) -> DataFrame:
         """Each wanted key's winning change."""
 
+    @cached_property
+    def _schema(self) -> T.StructType:
+        return self.versions.read().drop(BUCKET).schema
+
     def _prepared(self, changes: DataFrame, revision: int) -> DataFrame:
         defaults = {DELETED: False, REVISION: revision}
-        return conform_rows(changes, self.versions.read().schema, defaults)
+        return conform_rows(changes, self._schema, defaults)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         choose = first_per_key if self.keep_first else last_per_key
         return choose(rows, self.keys, self.order_by or [REVISION])
 
-    def _define_view(self, pick_winners: bool) -> None:
-        """While no key is stored twice, readers are spared the search for winners."""
-        source, row = self.versions.name, ""
-        if pick_winners:
-            keys = ", ".join(map(quoted, self.keys))
-            order = ", ".join(map(quoted, self.order_by or [REVISION]))
-            winner = f"{'min_by' if self.keep_first else 'max_by'}(struct(*), struct({order}))"
-            source = f"(SELECT {keys}, {winner} AS _winner FROM {source} GROUP BY {keys})"
-            row = "_winner."
-        visible = [c for c in self.versions.read().columns if c not in (DELETED, REVISION)]
-        columns = ", ".join(("" if c in self.keys else row) + quoted(c) for c in visible)
-        query = f"SELECT {columns} FROM {source} WHERE NOT {row}{DELETED}"
+    def _define_view(self, winners: str) -> None:
+        visible = ", ".join(quoted(c) for c in self._schema.names if c not in (DELETED, REVISION))
+        query = f"SELECT {visible} FROM {winners} WHERE NOT {DELETED}"
         self.versions.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
 
 
@@ -123,7 +161,7 @@ class _MergedTable(KeyedTable):
     """A keyed table in a format that has ``MERGE``."""
 
     def __post_init__(self) -> None:
-        self._define_view(pick_winners=False)
+        self._define_view(self.versions.name)
 
     def merge(self, changes: DataFrame, batch: Batch) -> Merged:
         def of(side: str, names: Sequence[str]) -> list[str]:
@@ -136,83 +174,135 @@ class _MergedTable(KeyedTable):
         if self.order_by:
             new, old = F.struct(*of("change", self.order_by)), F.struct(*of(target, self.order_by))
             wins = new < old if self.keep_first else new > old
-        rows = self._winners(self._prepared(changes, batch.number))
+        # The changes may derive from this table, and callers read them again after the merge.
+        rows = materialize(self._winners(self._prepared(changes, batch.number)))
         merge = rows.alias("change").mergeInto(target, same_key)
         merge.whenMatched(wins).updateAll().whenNotMatched().insertAll().merge()
         self.versions.spark.catalog.refreshTable(target)
         return Merged(rows)
 
-    def _current(self, only: DataFrame | None) -> DataFrame:
-        rows = self.versions.read()
-        return rows if only is None else rows_matching(rows, only)
+    def _stored(self, only: DataFrame) -> DataFrame:
+        return rows_matching(self.versions.read(), only)
 
 
 @dataclass
 class _FoldedTable(KeyedTable):
     """A keyed table of plain files, where a rewrite per batch would cost the size of the table.
 
-    A batch becomes a folder beside the base, the view picks each key's winner, and the base is
-    rewritten only when enough has piled up. Either kind of folder appears by one rename, so readers
-    see the table before a batch or after it. Folders are named ``from-<base>/<revision>-<batch>``.
+    A batch becomes a folder of ``pending``, by one rename. The view passes the base's other keys
+    straight through and picks winners only for the pending ones. Now and then a fold writes new
+    folders for the buckets that have changed much, and gathers the other pending rows in one. That
+    alters no row, so readers are right at every moment. Under ``home``, folders are named
+    ``from-<revision>/base/<bucket>`` and ``from-<revision>/pending/<revision>-<batch>``.
     """
 
+    pending: Table
+    home: SharedPath
+    bucket: str
     fmt: str
 
     def __post_init__(self) -> None:
-        self._home = default_location(self.versions.spark, self.versions.name)
-        generations = self._home.folders()
-        # The newest base, and then the batches after it.
-        self._live = generations[-1].folders() if generations else []
-        self._show_live_folders()
+        self._base: dict[int, SharedPath] = {}
+        self._batches: list[SharedPath] = []
+        self._adopt(self.home.folders())
+
+    def is_new(self) -> bool:
+        return not self._batches
 
     def merge(self, changes: DataFrame, batch: Batch) -> Merged:
-        newest = self._live[-1].name if self._live else "0-"
+        newest = self._batches[-1].name if self._batches else "0-"
         revision = int(newest.partition("-")[0])
         if not newest.endswith(f"-{batch.key}"):
             revision += 1
             rows, name = self._prepared(changes, revision), f"{revision:010d}-{batch.key}"
-            if self._live and not _fold_is_due(self._live):
-                self._add_batch(rows, name)
+            rows = self._winners(rows) if self.order_by else rows
+            if self.is_new():
+                self._start_generation(name, rows, None)
             else:
-                self._write_base(rows, self._home / f"from-{revision:010d}", name)
-        stored = self._load(self._live[-1:]).where(F.col(REVISION) == revision)
+                self._fold_if_due()
+                self._add_batch(name, rows)
+        stored = self._load(self._base.values() if revision == 1 else self._batches[-1:])
         return Merged(stored, is_everything=revision == 1)
 
-    def _current(self, only: DataFrame | None) -> DataFrame:
-        if not self._live:
-            return self.versions.read().limit(0)
-        rows = self._load(self._live)
-        rows = rows if only is None else rows_matching(rows, only)
-        return self._winners(rows) if len(self._live) > 1 else rows
-
-    def _load(self, folders: list[SharedPath]) -> DataFrame:
-        reader = self.versions.spark.read.schema(self.versions.read().schema)
-        return reader.load(list(map(str, folders)), self.fmt)
-
-    def _add_batch(self, rows: DataFrame, name: str) -> None:
-        if len(self._live) == 1:
-            self._define_view(pick_winners=True)
-        rows = self._winners(rows) if self.order_by else rows
-        folder = self._live[0].parent / name
-        write_once(folder, lambda draft: rows.write.save(str(draft), self.fmt))
-        self._live.append(folder)
-        self.versions.spark.catalog.refreshTable(self.versions.name)
-
-    def _write_base(self, rows: DataFrame, generation: SharedPath, name: str) -> None:
-        if self._live:
-            rows = self._winners(rows.unionByName(self._load(self._live)))
-        elif self.order_by:
-            rows = self._winners(rows)
-        write_once(generation, lambda draft: rows.write.save(str(draft / name), self.fmt))
-        self._live = [generation / name]
-        self._show_live_folders()
-
-    def _show_live_folders(self) -> None:
-        if self._live:
-            self.versions.point_to(self._live[0].parent)
-        self._define_view(pick_winners=len(self._live) > 1)
-
-
-def _fold_is_due(folders: list[SharedPath]) -> bool:
-    base = folders[0].size()
-    return len(folders) > FOLD_BATCHES or folders[0].parent.size() - base > FOLD_SHARE * base
+    def _stored(self, only: DataFrame) -> DataFrame:
+        if self.is_new():
+            return self._load([])
+        wanted = {bucket for (bucket,) in only.selectExpr(self.bucket).distinct().collect()}
+        rows = rows_matching(self._load([*self._folders_of(wanted), *self._batches]), only)
+        return self._winners(rows) if self._has_pending_rows else rows
+
+    def _load(self, folders: Iterable[SharedPath]) -> DataFrame:
+        return self.versions.spark.read.load(list(map(str, folders)), self.fmt, self._schema)
+
+    def _folders_of(self, buckets: Iterable[int]) -> list[SharedPath]:
+        return [self._base[bucket] for bucket in buckets if bucket in self._base]
+
+    def _add_batch(self, name: str, rows: DataFrame) -> None:
+        if not self._has_pending_rows:
+            self._show(has_pending_rows=True)
+        folder = self._batches[0].parent / name
+        write_once(folder, lambda draft: rows.hint("rebalance").write.save(str(draft), self.fmt))
+        self._batches.append(folder)
+        self.versions.spark.catalog.refreshTable(self.pending.name)
+
+    def _fold_if_due(self) -> None:
+        new_bytes = self._batches[0].parent.size() - self._batches[0].size()
+        if len(self._batches) <= FOLD_BATCHES and (
+            new_bytes <= FOLD_BYTES
+            or new_bytes <= FOLD_SHARE * sum(folder.size() for folder in self._base.values())
+        ):
+            return
+        pending, bucket = self._load(self._batches), F.expr(self.bucket)
+        changed = dict(pending.groupBy(bucket).count().collect())
+        held = dict(self._load(self._folders_of(changed)).groupBy(bucket).count().collect())
+        due = [number for number in changed if changed[number] >= FOLD_SHARE * held.get(number, 0)]
+        folded = pending.where(bucket.isin(due)).unionByName(self._load(self._folders_of(due)))
+        carried = pending.where(~bucket.isin(due))
+        self._start_generation(self._batches[-1].name, *map(self._winners, (folded, carried)))
+
+    def _start_generation(self, name: str, base: DataFrame, carried: DataFrame | None) -> None:
+        def write(draft: SharedPath) -> None:
+            dealt = base.withColumn(BUCKET, F.expr(self.bucket)).hint("rebalance", BUCKET)
+            in_order = dealt.sortWithinPartitions(BUCKET, *map(quoted, self.keys))
+            in_order.write.save(str(draft / "base"), self.fmt, partitionBy=BUCKET)
+            if carried is not None:
+                carried.write.save(str(draft / "pending" / name), self.fmt)
+            (draft / "pending" / name).make_folder()
+
+        generation = self.home / f"from-{name.partition('-')[0]}"
+        write_once(generation, write)
+        self._adopt([generation])
+
+    def _adopt(self, generations: list[SharedPath]) -> None:
+        """Point the catalog at each bucket's newest folder, and only then at the pending rows."""
+        spark, base = self.versions.spark, self.versions.name
+        folders = {f.name: f for generation in generations for f in (generation / "base").folders()}
+        known = {name for (name,) in spark.sql(f"SHOW PARTITIONS {base}").collect()}
+        if new := folders.keys() - known:
+            places = (f"PARTITION ({name}) LOCATION {sql_text(str(folders[name]))}" for name in new)
+            spark.sql(f"ALTER TABLE {base} ADD {' '.join(places)}")
+        for name in folders.keys() & known:
+            self.versions.point_to(folders[name], f"PARTITION ({name})")
+        self._base |= {int(name.partition("=")[2]): folder for name, folder in folders.items()}
+        if generations:
+            self._batches = (generations[-1] / "pending").folders()
+            self.pending.point_to(generations[-1] / "pending")
+        self._show(has_pending_rows=any(any(batch.data_files()) for batch in self._batches))
+
+    def _show(self, has_pending_rows: bool) -> None:
+        self._has_pending_rows = has_pending_rows
+        base, pending = f"(SELECT * EXCEPT ({BUCKET}) FROM {self.versions.name})", self.pending.name
+        keys = list(map(quoted, self.keys))
+        changed = f"JOIN {pending} p ON " + " AND ".join(f"b.{key} <=> p.{key}" for key in keys)
+        order = ", ".join(map(quoted, self.order_by or [REVISION]))
+        columns = [("" if c in self.keys else "_winner.") + quoted(c) for c in self._schema.names]
+        with_pending = f"""(
+            SELECT * FROM {base} b ANTI {changed}
+            UNION ALL SELECT {", ".join(columns)} FROM (
+                SELECT {", ".join(keys)},
+                    {"min_by" if self.keep_first else "max_by"}(struct(*), struct({order})) _winner
+                FROM (SELECT * FROM {base} b SEMI {changed} UNION ALL SELECT * FROM {pending})
+                GROUP BY {", ".join(keys)}
+            )
+        )"""
+        self._define_view(with_pending if has_pending_rows else base)

@@ -10,13 +10,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.storage import task_filesystem
+from landfall.functions.names import quoted
+from landfall.operators.rows import as_json
+from landfall.storage import SharedPath, task_filesystem
 
 
 class RowWriter(Protocol):
     """Takes one slice of one batch, or epoch. Every task gets a fresh copy.
 
-    A replayed batch has the same slices as long as the cluster and its settings are the same.
+    A replayed batch has the same rows in each slice, whatever the cluster then looks like.
     """
 
     def open(self, slice_no: int, epoch_no: int) -> bool:
@@ -29,21 +31,21 @@ class RowWriter(Protocol):
         """Called after every ``open``, with the error that ended the slice early, if any."""
 
 
-def feed_writer(rows: DataFrame, writer: RowWriter, epoch_no: int) -> None:
-    """Run ``writer`` over each slice of a batch, which is read twice.
+def feed_writer(rows: DataFrame, writer: RowWriter, epoch_no: int, slices: int) -> None:
+    """Deal a batch into ``slices`` by a hash of each row's content, and run ``writer`` over each.
 
     When a task is killed, its Python worker just sees the rows end. ``writeStream.foreach`` then
     closes the writer without an error, and part of a slice gets published as the whole. So the
     slices are counted first, and one that comes up short is closed with an error.
     """
-    numbered = rows.select(F.spark_partition_id().alias("slice_no"))
-    sizes = dict(numbered.groupBy("slice_no").count().collect())
+    slice_of_row = F.pmod(F.hash(as_json(F.struct(*map(quoted, rows.columns)))), F.lit(slices))
+    sizes = dict(rows.groupBy(slice_of_row).count().collect())
 
     def feed(slice_rows: Iterable[Row]) -> None:
         slice_no = TaskContext.get().partitionId()
         feed_slice(writer, slice_rows, sizes.get(slice_no, 0), slice_no, epoch_no)
 
-    rows.foreachPartition(feed)
+    rows.repartitionById(slices, slice_of_row).foreachPartition(feed)
 
 
 def feed_slice(
@@ -68,11 +70,12 @@ class SliceFileWriter:
     """Publishes each slice's ``document`` column as one file of lines, exactly once.
 
     A file appears only when its slice is closed without error, and a published slice is declined.
-    Epochs are counted per checkpoint, so each checkpoint needs a folder of its own.
+    Epochs are counted per checkpoint, so each checkpoint needs a folder of its own. One without a
+    scheme lies on the session's default file system.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = str(SharedPath(spark, folder).qualified().make_folder())
 
     def open(self, slice_no: int, epoch_no: int) -> bool:
         self._files, root = task_filesystem(self.folder)

@@ -5,19 +5,23 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from landfall.catalog import (
+    CONFIGURED_FORMATS,
     FILE_FORMATS,
     SINK_LOG,
+    TRANSACTIONAL_FORMATS,
     TableDetails,
     default_location,
     describe_table,
@@ -26,7 +30,7 @@ from landfall.catalog import (
 from landfall.functions.names import quoted, sql_text
 from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
-from landfall.storage import SharedPath, move_all, write_once
+from landfall.storage import SharedPath, side_by_side, write_once
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +38,7 @@ KEEP = "keep"
 REPLACE = "replace"
 ERROR = "error"
 
-# Hidden folders inside a table's own: one for each batch taken, and rewritten contents.
+# Hidden folders inside a table's own: for how far each stream has come, and for rewritten contents.
 BATCHES = "_batches"
 REWRITES = "_rewrites"
 
@@ -48,15 +52,20 @@ def create_table(
     partition_by: Sequence[str] = (),
     if_exists: str = KEEP,
     options: Mapping[str, str] | None = None,
+    for_sink: bool = False,
 ) -> Table:
     """Create an empty table, or keep, replace or refuse an existing one.
 
     File tables are external, so replacing one leaves the old files for their owner to dispose of.
+    A kept table must be able to take batches of ``schema``, unless it is meant ``for_sink``, the
+    format's own streaming sink. So a job with an unfit target fails before it writes anything.
     """
     if if_exists not in (KEEP, REPLACE, ERROR):
         raise ValueError(f"if_exists must be {KEEP}, {REPLACE} or {ERROR}, not {if_exists!r}")
     exists = spark.catalog.tableExists(name)
     if exists and if_exists == KEEP:
+        if not for_sink:
+            Table(spark, name).check_takes_batches(schema)
         return Table(spark, name)
     if exists and if_exists == ERROR:
         raise ValueError(f"table {name} exists already")
@@ -93,6 +102,16 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def check_takes_batches(self, schema: StructType) -> None:
+        details = describe_table(self.spark, self.name)
+        if details.fmt not in (*FILE_FORMATS, *CONFIGURED_FORMATS, *TRANSACTIONAL_FORMATS):
+            raise ValueError(f"{self.name} ({details.fmt or 'view'}) can't take a batch once")
+        self._check_not_a_sink(details)
+        try:
+            conform_rows(self.spark.createDataFrame([], schema), self.read().schema)
+        except AnalysisException as error:
+            raise ValueError(f"the columns of {self.name} can't take the rows") from error
+
     def append(self, rows: DataFrame, by_position: bool = False) -> None:
         """Append ``rows``, by position if asked. Doing so twice appends them twice."""
         self._check_not_a_sink(describe_table(self.spark, self.name))
@@ -101,24 +120,34 @@ class Table:
         rows.write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def append_once(self, rows: DataFrame, batch: Batch) -> None:
-        """Append ``rows`` unless the table has taken ``batch`` before.
+    def append_once(self, rows: DataFrame, batch: Batch) -> bool:
+        """Append ``rows`` unless the table has taken ``batch``. True if it is sure to be new.
 
         For a file table the batch is written whole to a hidden folder of its own, and then its
         files are moved in. A replay finds the folder and moves only what is left there. So readers
         never see a row that will vanish or come again, and several streams can share the table.
+        All that stays is one mark per stream, named after its last batch.
         """
         details = describe_table(self.spark, self.name)
-        if details.fmt not in FILE_FORMATS:
+        if details.fmt not in (*FILE_FORMATS, *CONFIGURED_FORMATS):
             self._commit_once(conform_rows(rows, self.read().schema), batch, details.fmt)
-            return
+            return False
         self._check_not_a_sink(details)
-        written = _home(details.location) / BATCHES / batch.key
-        write_once(written, lambda draft: self._write(rows, details, draft))
-        files = {file: file.rpartition("/") for file in written.data_files()}
-        folders = self._partition_folders(details, {parts[0] for parts in files.values()})
-        move_all([(written / f, folders[inner] / name) for f, (inner, _, name) in files.items()])
-        self.spark.catalog.refreshTable(self.name)
+        marks = _home(details.location) / BATCHES / batch.stream_id
+        last_mark = next(iter(marks.folders()), None)
+        if last_mark and int(last_mark.name) >= batch.number:
+            return False
+
+        staged = marks.parent / batch.key
+        is_new = write_once(staged, lambda draft: self._write(rows, details, draft))
+        self._move_in(staged, details)
+        if last_mark:
+            last_mark.move_to(marks / str(batch.number))
+        else:
+            (marks / str(batch.number)).make_folder()
+        if is_new:
+            staged.remove_own()
+        return is_new
 
     def widen(self, schema: StructType, defaults: Mapping[str, Any] | None = None) -> None:
         """Add the columns of ``schema`` that the table lacks, without rewriting it.
@@ -136,19 +165,26 @@ class Table:
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
 
-    def replace_rows(self, rows: DataFrame) -> None:
+    def replace_rows(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] = lambda written: None
+    ) -> None:
         """Switch an unpartitioned table to ``rows``, which may be derived from it, in one step.
 
-        No stream may write to the table meanwhile.
+        ``check`` gets the new contents first and may refuse them by raising. No stream may write
+        to the table meanwhile. The old files stay for their owner to dispose of.
         """
-        details = describe_table(self.spark, self.name)
-        if details.fmt not in FILE_FORMATS:
-            rows.writeTo(self.name).overwrite(F.lit(True))
+        details, schema = describe_table(self.spark, self.name), self.read().schema
+        if details.fmt in TRANSACTIONAL_FORMATS:
+            check(rows)
+            conform_rows(rows, schema).writeTo(self.name).overwrite(F.lit(True))
             return
         if details.partition_by:
             raise ValueError(f"table {self.name} is partitioned; replace its partitions instead")
+        self._check_not_a_sink(details)
         folder = _rewrite_folder(details.location)
         self._write(rows, details, folder)
+        with self._twin_at(folder) as written:
+            check(written.read())
         self.point_to(folder)
 
     def replace_partitions(self, rows: DataFrame, values: Sequence[date | int]) -> None:
@@ -159,13 +195,13 @@ class Table:
         details = describe_table(self.spark, self.name)
         [column] = details.partition_by
         named = F.col(quoted(column)).isin(list(values))
-        if details.fmt not in FILE_FORMATS:
+        if details.fmt in TRANSACTIONAL_FORMATS:
             conform_rows(rows.where(named), self.read().schema).writeTo(self.name).overwrite(named)
             return
         folder = _rewrite_folder(details.location)
         self._write(rows.where(named), details, folder)
         partitions = [f"{column}={value}" for value in values]
-        self._add_partitions(partitions)
+        self._add_partitions([p for p in partitions if not self._has_partition(p)])
         for partition in partitions:
             self.point_to((folder / partition).make_folder(), _partition_clause(partition))
 
@@ -174,17 +210,45 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} {partition} SET LOCATION {sql_text(str(folder))}")
 
     def _check_not_a_sink(self, details: TableDetails) -> None:
-        if details.fmt in FILE_FORMATS and (details.location / SINK_LOG).exists():
+        is_folder = details.fmt in (*FILE_FORMATS, *CONFIGURED_FORMATS)
+        if is_folder and (details.location / SINK_LOG).exists():
             raise ValueError(f"table {self.name} belongs to one stream and would hide other rows")
 
     def _write(self, rows: DataFrame, details: TableDetails, folder: SharedPath) -> None:
-        writer = conform_rows(rows, self.read().schema).write.format(details.fmt)
-        writer.save(str(folder), partitionBy=list(details.partition_by))
+        rows = conform_rows(rows, self.read().schema)
+        if details.fmt in FILE_FORMATS:
+            rows.write.save(str(folder), details.fmt, partitionBy=list(details.partition_by))
+        else:
+            with self._twin_at(folder) as twin:
+                rows.write.insertInto(twin.name)
+
+    @contextmanager
+    def _twin_at(self, folder: SharedPath) -> Iterator[Table]:
+        """For the block, an external table with this one's definition over other files."""
+        name = f"{self.name.replace('`', '')}__{uuid.uuid4().hex}"
+        location = sql_text(str(folder.make_folder()))
+        self.spark.sql(f"CREATE TABLE {name} LIKE {self.name} LOCATION {location}")
+        try:
+            yield Table(self.spark, name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _move_in(self, staged: SharedPath, details: TableDetails) -> None:
+        partitions = {file: file.rpartition("/")[0] for file in staged.data_files()}
+        folders = self._partition_folders(details, set(partitions.values()))
+
+        def move(file: str) -> None:
+            (staged / file).move_to(folders[partitions[file]] / (staged / file).name)
+
+        side_by_side(move, list(partitions))
+        self.spark.catalog.refreshTable(self.name)
+
+    def _has_partition(self, partition: str) -> bool:
+        found = self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition_clause(partition)}")
+        return not found.isEmpty()
 
     def _add_partitions(self, partitions: Collection[str]) -> None:
-        # Some catalogs reset the location of a partition that is added a second time.
-        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        if clauses := " ".join(_partition_clause(p) for p in partitions if p not in known):
+        if clauses := " ".join(map(_partition_clause, partitions)):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def _partition_folders(
@@ -193,9 +257,11 @@ class Table:
         """Where the files of each partition belong, after adding the partitions that are new."""
         if not details.partition_by:
             return {"": details.location}
-        self._add_partitions(partitions)
         if not (_home(details.location) / REWRITES).exists():
+            self._add_partitions(partitions)
             return {partition: details.location / partition for partition in partitions}
+        # Some catalogs reset the location of a partition that is added a second time.
+        self._add_partitions([p for p in partitions if not self._has_partition(p)])
         return {
             partition: partition_location(self.spark, self.name, _partition_clause(partition))
             for partition in partitions

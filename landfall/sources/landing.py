@@ -1,18 +1,31 @@
 """Landing folders: folders that gain files, which must appear whole and never change.
 
-Spark's file sources don't list files of no bytes, or files whose names start with ``_`` or ``.``.
+A folder gives a stream of arrivals and opens each batch of them. Files of no bytes, and those whose
+names start with ``_`` or ``.``, never arrive, as is Spark's convention; the folder can list them.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.functions.csv_text import BYTE_ORDER_MARK, field_value
+from landfall.functions.names import quoted
+from landfall.functions.strict import FORMAT, parse_field
 from landfall.functions.times import EXACT_TIME_OPTIONS
+from landfall.sources.object_store import (
+    PACKED_BYTES_SCHEMA,
+    FolderStore,
+    Opening,
+    open_packed_files,
+)
 from landfall.sources.tables import file_source_options, stream_parquet
 from landfall.sources.text_parts import read_csv_parts
 from landfall.storage import SharedPath
@@ -38,31 +51,47 @@ PACKED_TEXT_SCHEMA = (
     .add("arrived_at", T.TimestampType())
     .add("file_text", T.StringType())
 )
-PACKED_BYTES_SCHEMA = (
-    T.StructType()
-    .add("file_path", T.StringType())
-    .add("modified_at", T.TimestampType())
-    .add("file_bytes", T.BinaryType())
-)
+# What Spark's file sources pass over in a folder tree.
+HIDDEN_PATH = re.compile(r"(\A|/)(\.|_[^/=]*(/|\Z))|\._COPYING_(/|\Z)")
+# The types that a column of a CSV sample can be found to have, narrowest first.
+SAMPLED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.DateType(), T.TimestampType())
 
 
 def sample_schema(
-    spark: SparkSession, path: str, *, header: bool = True, infer: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    header: bool = True,
+    infer: bool = True,
+    timestamp_format: str | None = None,
 ) -> T.StructType:
     """The schema of a CSV or Parquet sample, told apart by its suffix in any case.
 
-    A CSV sample read without ``header`` and ``infer`` gives the string columns ``_c0, _c1, ...``.
-    Inferred integers are 64 bits wide, since later files hold larger numbers than a sample.
+    A CSV column gets the narrowest type under which the loader takes all of its values, so every
+    record of the sample fits. Timestamps have the standard spelling or ``timestamp_format``, which
+    the schema remembers. Without ``header`` and ``infer`` the columns are texts ``_c0, _c1, ...``.
     """
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "parquet":
         return spark.read.parquet(path).schema
     if suffix != "csv":
         raise ValueError(f"a sample must end in .csv or .parquet: {path}")
-    sample = spark.read.csv(path, header=header, inferSchema=infer, escape='"', multiLine=True)
-    widened = {T.IntegerType(): T.LongType()}
+    sample = spark.read.csv(path, header=header, escape='"', multiLine=True)
+    if not infer or not sample.columns:
+        return sample.schema
+
+    def candidates(name: str) -> list[T.StructField]:
+        standard = [T.StructField(name, kind) for kind in SAMPLED_TYPES]
+        formatted = T.StructField(name, T.TimestampType(), metadata={FORMAT: timestamp_format})
+        return [*standard, formatted] if timestamp_format else standard
+
+    def takes_all(field: T.StructField) -> Column:
+        text = field_value(F.col(quoted(field.name)))
+        return F.bool_and(F.when(text.isNotNull(), parse_field(text, field).isNotNull()))
+
+    fits = sample.select(*(F.array(*map(takes_all, candidates(n))) for n in sample.columns)).first()
     return T.StructType(
-        [T.StructField(f.name, widened.get(f.dataType, f.dataType)) for f in sample.schema]
+        [next(compress(candidates(text.name), own), text) for text, own in zip(sample.schema, fits)]
     )
 
 
@@ -87,33 +116,51 @@ class LandingFolder:
     path: str
     files_per_batch: int | None = None
 
-    def binary_files(self, spark: SparkSession) -> DataFrame:
-        """A stream of ``file_path, modified_at, base_folder``, for tasks to open themselves."""
-        root = self._root(spark)
+    def text_arrivals(self, spark: SparkSession) -> DataFrame:
+        """A stream of ``file_name, arrived_at, size``, without any content."""
+        root = str(self._root(spark))
         listing = (
             spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             .options(recursiveFileLookup=True, **file_source_options(spark, self.files_per_batch))
             .load(root)
         )
-        files = listing.select(F.substr("path", F.lit(len(root) + 2)), "modificationTime")
-        return files.toDF("file_path", "modified_at").withColumn("base_folder", F.lit(root))
+        files = listing.select(F.substr("path", F.lit(len(root) + 2)), "modificationTime", "length")
+        return files.toDF("file_name", "arrived_at", "size")
+
+    binary_arrivals = text_arrivals
 
-    def text_files(self, spark: SparkSession) -> DataFrame:
-        """A stream of ``file_name, arrived_at, records_before, file_text``.
+    @contextmanager
+    def open_texts(self, arrivals: DataFrame) -> Iterator[DataFrame]:
+        """``file_name, arrived_at, records_before, file_text`` for a batch of arrivals.
 
         A large file comes as several rows, each with the header and some of the records. They are
         dealt out to all cores, since typing records takes far longer than finding them. Files are
         decompressed if their suffix, such as ``.gz``, says so.
         """
-        files = self.binary_files(spark).drop("base_folder").toDF("file_name", "arrived_at")
-        schema = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
-        parts = files.mapInArrow(partial(read_csv_parts, folder=self._root(spark)), schema)
-        cores = spark.sparkContext.defaultParallelism
-        return parts.repartition(cores, "file_name", "records_before")
-
-    def _root(self, spark: SparkSession) -> str:
-        return str(SharedPath(spark, self.path).qualified())
+        spark = arrivals.sparkSession
+        sizes = dict(arrivals.select("file_name", "size").collect())
+        with read_csv_parts(self._root(spark), sizes) as parts:
+            dated = parts.join(F.broadcast(arrivals.drop("size")), "file_name")
+            cores = spark.sparkContext.defaultParallelism
+            yield dated.repartition(cores, "file_name", "records_before")
+
+    def open_parquet(self, arrivals: DataFrame, schema: T.StructType) -> Opening:
+        return FolderStore(self.path).open(arrivals.select("file_name"), schema)
+
+    def passed_over(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
+        """The files that never arrive, with a reason: ``hidden_name`` or ``empty_file``."""
+        root, mark = self._root(spark), BYTE_ORDER_MARK.encode()
+        for path, size in root.all_files():
+            if HIDDEN_PATH.search(path):
+                yield path, "hidden_name"
+            elif size in (0, len(mark)):
+                with (root / path).open() as file:
+                    if file.read() in (b"", mark):
+                        yield path, "empty_file"
+
+    def _root(self, spark: SparkSession) -> SharedPath:
+        return SharedPath(spark, self.path).qualified()
 
 
 @dataclass(frozen=True)
@@ -127,15 +174,24 @@ class PackedFolder:
     prefix: str = ""
     files_per_batch: int | None = None
 
-    def text_files(self, spark: SparkSession) -> DataFrame:
+    def text_arrivals(self, spark: SparkSession) -> DataFrame:
         """A stream of ``file_name, arrived_at, file_text``."""
         files = stream_parquet(spark, self.path, PACKED_TEXT_SCHEMA, self.files_per_batch)
         return files.where(F.col("file_name").startswith(self.prefix))
 
-    def binary_files(self, spark: SparkSession) -> DataFrame:
+    def binary_arrivals(self, spark: SparkSession) -> DataFrame:
         """A stream of ``file_path, modified_at, file_bytes``."""
         files = stream_parquet(spark, self.path, PACKED_BYTES_SCHEMA, self.files_per_batch)
         return files.where(F.col("file_path").startswith(self.prefix))
 
+    def open_texts(self, arrivals: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(arrivals)
+
+    def open_parquet(self, arrivals: DataFrame, schema: T.StructType) -> Opening:
+        return open_packed_files(arrivals, schema)
+
+    def passed_over(self, spark: SparkSession) -> Iterator[tuple[str, str]]:
+        return iter(())
+
 
 Folder = LandingFolder | PackedFolder

@@ -1,30 +1,79 @@
-"""Object stores in which files are looked up by the names that notifications give."""
+"""Object stores in which files are looked up by the names that notifications give.
+
+A store turns a notice's name into a path below it (``relative``), says which files the names reach
+(``reached``), and then describes those files (``inspect``) or reads them (``open``).
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.operators.joins import rows_matching
-from landfall.sources.landing import PACKED_BYTES_SCHEMA
-from landfall.storage import SharedPath
+from landfall.operators.parquet_files import inspect_files, read_files
+from landfall.operators.rows import local_frame
+from landfall.sources.named_files import OpenedFiles, files_reached, open_parquet_files
+from landfall.storage import SharedPath, cached, side_by_side
+
+PACKED_BYTES_SCHEMA = (
+    T.StructType()
+    .add("file_path", T.StringType())
+    .add("modified_at", T.TimestampType())
+    .add("file_bytes", T.BinaryType())
+)
+URI = r"\A[A-Za-z][A-Za-z0-9+.-]*:/"
+
+Opening = AbstractContextManager[OpenedFiles]
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Files below a base folder. Tasks open them by name; the folder is never listed."""
+    """Files below a base folder, reached with the session's storage settings.
+
+    With ``accept_uris`` a notice may give a full URI, taken literally, in the base folder.
+    With ``accept_folders`` it may name a folder, which reaches the files at any depth below it.
+    """
 
     base_folder: str
+    accept_uris: bool = False
+    accept_folders: bool = False
+
+    def relative(self, spark: SparkSession, name: Column) -> Column:
+        """Null for a URI that lies elsewhere."""
+        if not self.accept_uris:
+            return name
+        base = re.escape(f"{self._base(spark)}/")
+        # Without a host, file:/a and file:///a are the same.
+        inside = r"\A" + re.sub(":/(?!/)", ":(?://)?/", base, count=1)
+        in_base = F.when(name.rlike(inside), F.regexp_replace(name, inside, ""))
+        return in_base.when(~name.rlike(URI), name)
+
+    def reached(self, names: DataFrame) -> DataFrame:
+        """``name, file_path``. A name that reaches no file stands for one that is missing."""
+        if not self.accept_folders:
+            return names.withColumn("file_path", F.col("name"))
+        spark, wanted = names.sparkSession, _values(names)
+        found = side_by_side(partial(files_reached, self._base(spark)), wanted)
+        pairs = [(name, path) for name, paths in zip(wanted, found) for path in paths]
+        return local_frame(spark, "name string, file_path string", pairs)
+
+    def inspect(self, paths: DataFrame) -> DataFrame:
+        with self.open(paths, T.StructType()) as opened:
+            return opened.files
+
+    def open(self, paths: DataFrame, schema: T.StructType) -> Opening:
+        base = self._base(paths.sparkSession)
+        return nullcontext(open_parquet_files(base, _values(paths), schema))
 
-    def files(self, names: DataFrame) -> DataFrame:
-        """``file_path, base_folder`` for the distinct ``file_path`` values in ``names``."""
-        spark = names.sparkSession
-        base = str(SharedPath(spark, self.base_folder).qualified())
-        # A name is a few bytes but stands for a whole file, so size says nothing about the work.
-        spread = names.select("file_path").repartition(spark.sparkContext.defaultParallelism)
-        return spread.withColumn("base_folder", F.lit(base))
+    def _base(self, spark: SparkSession) -> SharedPath:
+        return SharedPath(spark, self.base_folder).qualified()
 
 
 @dataclass(frozen=True)
@@ -33,10 +82,33 @@ class PackedStore:
 
     path: str
 
-    def files(self, names: DataFrame) -> DataFrame:
-        """``file_path, file_bytes`` for those ``file_path`` values in ``names`` that exist."""
-        stored = names.sparkSession.read.schema(PACKED_BYTES_SCHEMA).parquet(self.path)
-        return rows_matching(stored.drop("modified_at"), names.select("file_path"))
+    def relative(self, spark: SparkSession, name: Column) -> Column:
+        return name
+
+    def reached(self, names: DataFrame) -> DataFrame:
+        return names.withColumn("file_path", F.col("name"))
+
+    def inspect(self, paths: DataFrame) -> DataFrame:
+        return inspect_files(self._files(paths))
+
+    def open(self, paths: DataFrame, schema: T.StructType) -> Opening:
+        return open_packed_files(self._files(paths), schema)
+
+    def _files(self, paths: DataFrame) -> DataFrame:
+        stored = paths.sparkSession.read.schema(PACKED_BYTES_SCHEMA).parquet(self.path)
+        return rows_matching(stored.drop("modified_at"), paths)
 
 
 ObjectStore = FolderStore | PackedStore
+
+
+@contextmanager
+def open_packed_files(files: DataFrame, schema: T.StructType) -> Iterator[OpenedFiles]:
+    """Decode ``file_path, file_bytes`` rows once for everything that the block reads."""
+    with cached(read_files(files.select("file_path", "file_bytes"), schema)) as loaded:
+        yield OpenedFiles(loaded.where(F.isnull("row_no")), loaded.where(F.isnotnull("row_no")))
+
+
+def _values(names: DataFrame) -> list[str]:
+    """One batch's distinct names. Any scan of files is planned from a list of them."""
+    return sorted(name for (name,) in names.distinct().collect())

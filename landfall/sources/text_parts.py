@@ -2,25 +2,50 @@
 
 from __future__ import annotations
 
-import io
 import re
-from collections.abc import Iterable, Iterator
-from typing import TextIO
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.functions.csv_text import BYTE_ORDER_MARK, QUOTED_FIELD, RECORD
-from landfall.storage import task_filesystem
+from landfall.sources.named_files import scan_files
+from landfall.storage import SharedPath, session_setting
 
 PART_CHARACTERS = 8 * 2**20
+TASK_BYTES = 128 * 2**20
 # In a block of a file, a quoted field may go on beyond the end.
 RECORD_IN_BLOCK = re.compile(RECORD.replace(QUOTED_FIELD, rf'{QUOTED_FIELD[:-1]}(?:"|\Z)'))
 
 
-def csv_parts(file: TextIO, size: int) -> Iterator[tuple[int, str]]:
+@contextmanager
+def read_csv_parts(base: SharedPath, sizes: Mapping[str, int]) -> Iterator[DataFrame]:
+    """For the block, ``file_name, records_before, file_text`` of the files with these sizes.
+
+    Spark reads and decompresses the lines. Whether a line ends a record depends on all before it,
+    so while the block lasts, the session gives no task less than a whole file.
+    """
+    spark, task_bytes = base.spark, max([TASK_BYTES, *sizes.values()])
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        session_setting(spark, "spark.sql.files.minPartitionNum", 1),
+    ):
+        lines = scan_files(spark.read.format("text").options(lineSep="\n"), base, list(sizes))
+        raw = F.col("record.value").cast("binary").alias("line")
+        yield lines.select("file_path", "metadata.file_size", raw).mapInArrow(
+            partial(_cut_files, part_size=PART_CHARACTERS),
+            "file_name string, records_before bigint, file_text string",
+        )
+
+
+def csv_parts(blocks: Iterator[str]) -> Iterator[tuple[int, str]]:
     """Each part's number of earlier data records, and its text under a copy of the header."""
-    text, header, before = file.read(size), "", 0
-    while more := file.read(size):
+    text, header, before = next(blocks, ""), "", 0
+    for more in blocks:
         start = 0 if header else int(text.startswith(BYTE_ORDER_MARK))
         records = list(RECORD_IN_BLOCK.finditer(text[start:]))
         # The last record may be unfinished, so it waits for the next block.
@@ -34,13 +59,23 @@ def csv_parts(file: TextIO, size: int) -> Iterator[tuple[int, str]]:
     yield before, header + text
 
 
-def read_csv_parts(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Add ``records_before`` and ``file_text`` to rows that name a file in ``file_name``."""
-    filesystem, root = task_filesystem(folder)
-    for batch in batches:
-        for number, name in enumerate(batch["file_name"].to_pylist()):
-            raw = filesystem.open_input_stream(f"{root}/{name}")
-            with io.TextIOWrapper(raw, "utf-8", errors="replace", newline="") as file:
-                for before, text in csv_parts(file, PART_CHARACTERS):
-                    row = batch.slice(number, 1).append_column("records_before", [before])
-                    yield row.append_column("file_text", [text])
+def _cut_files(batches: Iterable[pa.RecordBatch], part_size: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (name, file_size), own in groupby(rows, lambda row: row[:2]):
+        for before, text in csv_parts(_blocks((row[2] for row in own), file_size, part_size)):
+            part = {"file_name": [name], "records_before": [before], "file_text": [text]}
+            yield pa.record_batch(part)
+
+
+def _blocks(lines: Iterable[bytes], file_size: int, block_size: int) -> Iterator[str]:
+    """A file's text again, in blocks of whole lines."""
+    block, total = bytearray(), 0
+    for line in lines:
+        if len(block) >= block_size:
+            yield block.decode(errors="replace")
+            block.clear()
+        block += line + b"\n"
+        total += len(line) + 1
+    # The file's size tells whether its last line was ended. The reader drops a byte-order mark.
+    unended = file_size + 1 - total in (0, len(BYTE_ORDER_MARK.encode()))
+    yield (block[:-1] if unended else block).decode(errors="replace")

@@ -6,8 +6,8 @@ a finished one is never overwritten. All that is ever removed is a run's own int
 
 from __future__ import annotations
 
+import io
 import json
-import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MOVES_PER_THREAD = 16
-MOST_MOVING_THREADS = 32
+CALLS_PER_THREAD = 16
+MOST_THREADS = 32
 
 _materialized: ContextVar[list[SharedPath]] = ContextVar("materialized")
 
@@ -65,6 +65,10 @@ class SharedPath:
         files, path = self._hadoop()
         return files.isFile(path)
 
+    def is_folder(self) -> bool:
+        files, path = self._hadoop()
+        return files.isDirectory(path)
+
     def make_folder(self) -> SharedPath:
         files, path = self._hadoop()
         files.mkdirs(path)
@@ -89,6 +93,15 @@ class SharedPath:
             else:
                 yield name
 
+    def all_files(self) -> Iterator[tuple[str, int]]:
+        """Every file at any depth, hidden ones too, as its path below this folder and its size."""
+        files, path = self._hadoop()
+        skipped = len(str(self.qualified())) + 1
+        listing = files.listFiles(path, True)
+        while listing.hasNext():
+            item = listing.next()
+            yield item.getPath().toString()[skipped:], item.getLen()
+
     def size(self) -> int:
         """The bytes at or below this path."""
         files, path = self._hadoop()
@@ -99,6 +112,20 @@ class SharedPath:
         if not files.rename(path, target._hadoop()[1]):
             raise OSError(f"could not move {self} to {target}")
 
+    def copy_to(self, target: SharedPath) -> None:
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(*self._hadoop(), *target._hadoop(), False, self.spark._jsc.hadoopConfiguration())
+
+    def remove_own(self) -> None:
+        """Remove a folder that this very run has made, under a name of its own choosing."""
+        files, path = self._hadoop()
+        files.delete(path, True)
+
+    def open(self) -> io.RawIOBase:
+        """The file for reading at any offset. A failing store raises the JVM's own error."""
+        files, path = self._hadoop()
+        return _OpenFile(files.getFileStatus(path).getLen(), files.open(path))
+
     def read_text(self) -> str:
         files, path = self._hadoop()
         stream = files.open(path)
@@ -116,23 +143,47 @@ class SharedPath:
             stream.close()
 
 
-def write_once(target: SharedPath, write: Callable[[SharedPath], None]) -> None:
-    """Create ``target`` by calling ``write`` on a hidden draft, unless it exists already."""
-    if not target.exists():
-        draft = target.parent / f"_draft-{uuid.uuid4().hex}"
-        write(draft)
-        draft.move_to(target)
+class _OpenFile(io.RawIOBase):
+    def __init__(self, size: int, stream):
+        self._size, self._stream, self._at = size, stream, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = offset + (0, self._at, self._size)[whence]
+        return self._at
 
+    def readinto(self, buffer) -> int:
+        self._stream.seek(self._at)
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        self._at += len(data)
+        return len(data)
 
-def move_all(moves: Sequence[tuple[SharedPath, SharedPath]]) -> None:
-    """Move files to their targets. A large batch has thousands, which are moved side by side."""
-    threads = min(MOST_MOVING_THREADS, 1 + len(moves) // MOVES_PER_THREAD)
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
+def write_once(target: SharedPath, write: Callable[[SharedPath], None]) -> bool:
+    """Create ``target`` by calling ``write`` on a hidden draft. False if it exists already."""
+    if target.exists():
+        return False
+    draft = target.parent / f"_draft-{uuid.uuid4().hex}"
+    write(draft)
+    draft.move_to(target)
+    return True
+
+
+def side_by_side(call: Callable[[Any], Any], items: Sequence) -> list:
+    """The results of a call to the store for each item, in threads if there are many."""
+    threads = min(MOST_THREADS, 1 + len(items) // CALLS_PER_THREAD)
     if threads == 1:
-        for source, target in moves:
-            source.move_to(target)
-    else:
-        with ThreadPoolExecutor(threads) as pool:
-            list(pool.map(SharedPath.move_to, *zip(*moves)))
+        return list(map(call, items))
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(call, items))
 
 
 def remember(path: SharedPath, decide: Callable[[], Any]) -> Any:
@@ -166,6 +217,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, _materialized.get([]))
 
 
+def scratch_copy(file: SharedPath) -> SharedPath:
+    """A copy of ``file`` under a plain name, which lasts as long as what is materialized now."""
+    folder = scratch_folder(file.spark).make_folder()
+    _materialized.get([]).append(folder)
+    file.copy_to(folder / "copy")
+    return folder / "copy"
+
+
 def _written(rows: DataFrame, owner: list[SharedPath]) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(str(folder))
@@ -183,20 +242,34 @@ def keeps_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFram
     @wraps(steps)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         owner = _materialized.get([])
-        with short_lived_scratch(), _setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        spark = rows.sparkSession
+        with short_lived_scratch(), session_setting(spark, SHUFFLE_CLEANUP_SETTING, True):
             return _written(steps(rows, *arguments, **options), owner)
 
     return run
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting for the block."""
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager
@@ -209,15 +282,14 @@ def short_lived_scratch() -> Iterator[None]:
     finally:
         _materialized.reset(outer)
         for folder in written:
-            files, path = folder._hadoop()
-            files.delete(path, True)
+            folder.remove_own()
 
 
 def task_filesystem(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and plain path of ``folder``, for code that runs inside a task."""
+    """The file system and plain path of a qualified ``folder``, for code inside a task."""
     scheme, found, rest = folder.partition(":/")
     if not found:
-        return arrow_fs.LocalFileSystem(), os.path.abspath(folder)
+        raise ValueError(f"{folder} has no scheme, so each executor would use its own disk")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{rest}")

@@ -47,9 +47,10 @@ class ConsumerGroup:
         name: str,
         commits_table: str,
         earlier_commits: DataFrame | None = None,
+        fmt: str = "parquet",
     ):
         self.name = name
-        self._table = create_table(spark, commits_table, COMMIT_SCHEMA)
+        self._table = create_table(spark, commits_table, COMMIT_SCHEMA, fmt=fmt)
         self._earlier = earlier_commits
 
     def commits(self) -> DataFrame:
@@ -83,6 +84,7 @@ def resume_group(
     table: str,
     checkpoint: str,
     *,
+    fmt: str = "parquet",
     interval: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Deliver to ``table`` what a group has yet to read, committing offsets after each write.
@@ -103,4 +105,5 @@ def resume_group(
         if reached:
             group.commit(topic.name, reached, batch)
 
-    return archive_messages(unread, table, checkpoint, after_write=commit, interval=interval)
+    settings = {"after_write": commit, "fmt": fmt, "interval": interval}
+    return archive_messages(unread, table, checkpoint, **settings)

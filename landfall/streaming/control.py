@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager, nullcontext
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack, nullcontext
 from functools import cache
 
 from pyspark.errors import StreamingQueryException
@@ -17,7 +17,7 @@ from landfall.catalog import FILE_FORMATS, SINK_LOG, describe_table
 from landfall.sinks.batches import Batch
 from landfall.sinks.lines import publish_lines
 from landfall.sinks.tables import create_table
-from landfall.storage import SharedPath, short_lived_scratch
+from landfall.storage import SharedPath, cached, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,6 @@ def run_batches(
     interval: str | None,
     *,
     reuse: bool = False,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that calls ``handle`` with each batch's rows and identity.
 
@@ -63,8 +62,7 @@ def run_batches(
         with short_lived_scratch(), cached(rows) if reuse else nullcontext():
             handle(rows, Batch(stream_id(), number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    return run_stream(writer, checkpoint, interval)
+    return run_stream(stream.writeStream.foreachBatch(handle_batch), checkpoint, interval)
 
 
 def append_stream(
@@ -75,7 +73,8 @@ def append_stream(
     A file table written this way belongs to the one checkpoint; nothing else can append to it.
     """
     spark = stream.sparkSession
-    details = describe_table(spark, create_table(spark, table, stream.schema, fmt=fmt).name)
+    create_table(spark, table, stream.schema, fmt=fmt, for_sink=True)
+    details = describe_table(spark, table)
     if details.fmt in FILE_FORMATS:
         _check_sink_folder(details.location, checkpoint)
     return run_stream(stream.writeStream.format(fmt), checkpoint, interval, table)
@@ -106,13 +105,14 @@ def preview_stream(
     interval: str | None,
     rows_shown: int = 20,
     table: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Print a stream's schema and each batch's first rows, keeping all in ``table`` if named."""
     stream.printSchema()
     if table is None:
         console = stream.writeStream.format("console").option("numRows", rows_shown)
         return run_stream(console, checkpoint, interval)
-    target = create_table(stream.sparkSession, table, stream.schema)
+    target = create_table(stream.sparkSession, table, stream.schema, fmt=fmt)
 
     def keep_and_show(rows: DataFrame, batch: Batch) -> None:
         target.append_once(rows, batch)
@@ -122,15 +122,6 @@ def preview_stream(
     return run_batches(stream, keep_and_show, checkpoint, interval, reuse=True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the block. What a lost executor held is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait for streams that run side by side. If one fails, none is left running."""
     with ExitStack() as running:

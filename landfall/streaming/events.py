@@ -37,6 +37,7 @@ def dispatch_events(
     retries: int = 0,
     starting: Start = EARLIEST,
     group: str | None = None,
+    fmt: str = "parquet",
     interval: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Call ``action`` at least once for every JSON object of a topic, on the executors.
@@ -51,8 +52,10 @@ def dispatch_events(
     def results(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("outcome").isNotNull()).select(*POSITION, *ACTION_RESULT.names)
 
-    rejects = dead_letter_table(spark, dead_letters)
-    target = create_table(spark, outcomes, results(handled).schema) if action and outcomes else None
+    rejects = dead_letter_table(spark, dead_letters, fmt)
+    target = None
+    if action and outcomes:
+        target = create_table(spark, outcomes, results(handled).schema, fmt=fmt)
 
     def record(rows: DataFrame, batch: Batch) -> None:
         if target:
@@ -71,6 +74,7 @@ def route_events(
     decode: Callable[[DataFrame], DataFrame] = decode_app_events,
     type_field: str = "event_type",
     starting: Start = EARLIEST,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Land JSON events as typed rows in a table with one folder per event type.
@@ -82,8 +86,9 @@ def route_events(
     def routed(rows: DataFrame) -> DataFrame:
         return intact_records(rows).withColumn("type_folder", type_folder(F.col(type_field)))
 
-    target = create_table(spark, table, routed(decoded).schema, partition_by=["type_folder"])
-    rejects = dead_letter_table(spark, f"{table}_dead_letters")
+    schema = routed(decoded).schema
+    target = create_table(spark, table, schema, fmt=fmt, partition_by=["type_folder"])
+    rejects = dead_letter_table(spark, f"{table}_dead_letters", fmt)
 
     def land(rows: DataFrame, batch: Batch) -> None:
         target.append_once(routed(rows), batch)

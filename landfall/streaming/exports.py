@@ -22,9 +22,10 @@ from landfall.sinks.documents import (
     bulk_requests,
     with_document_id,
 )
-from landfall.sinks.keyed import keyed_table
+from landfall.sinks.keyed import by_id, keyed_table
 from landfall.sinks.row_writers import RowWriter, feed_writer
 from landfall.sources.tables import tail_table
+from landfall.storage import SharedPath, remember
 from landfall.streaming.control import append_stream, run_batches, write_lines
 
 
@@ -46,12 +47,22 @@ def copy_appends(
 
 
 def write_rows(
-    stream: DataFrame, writer: RowWriter, checkpoint: str, interval: str | None = "10 seconds"
+    stream: DataFrame,
+    writer: RowWriter,
+    checkpoint: str,
+    interval: str | None = "10 seconds",
+    slices: int | None = None,
 ) -> StreamingQuery:
-    """Give each slice of each batch to ``writer``, which is opened, fed row by row and closed."""
+    """Give each slice of each batch to ``writer``, which is opened, fed row by row and closed.
+
+    The number of ``slices``, by default one per core, is fixed when the checkpoint is first used.
+    """
+    spark = stream.sparkSession
+    wanted = slices or spark.sparkContext.defaultParallelism
+    slices = remember(SharedPath(spark, checkpoint) / "slices.json", lambda: wanted)
 
     def feed(rows: DataFrame, batch: Batch) -> None:
-        feed_writer(rows, writer, batch.number)
+        feed_writer(rows, writer, batch.number, slices)
 
     return run_batches(stream, feed, checkpoint, interval)
 
@@ -86,6 +97,7 @@ def upsert_documents(
     time_column: str = "ingested_at",
     since: datetime | None = None,
     request_size: int = REQUEST_SIZE,
+    fmt: str = "parquet",
     interval: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Deliver documents in bulk under stable ids, so that corrections replace their originals.
@@ -96,7 +108,8 @@ def upsert_documents(
     order_by = [time_column, *columns]
     appends = tail_table(spark, source, since, time_column=time_column)
     stream = project_columns(appends, list(dict.fromkeys([*id_columns, *order_by])))
-    indexed = keyed_table(spark, indexed_table, stream.schema, id_columns, order_by)
+    layout = {"bucket": by_id(id_columns[0], stream.schema), "fmt": fmt}
+    indexed = keyed_table(spark, indexed_table, stream.schema, id_columns, order_by, **layout)
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         touched = indexed.merge(rows, batch).touched(id_columns)

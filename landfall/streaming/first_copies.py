@@ -18,8 +18,9 @@ from landfall.operators.changes import DELETED
 from landfall.operators.decode import ordered_records
 from landfall.operators.joins import join_by_key
 from landfall.operators.per_key import first_per_key
+from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import keyed_table
+from landfall.sinks.keyed import KeyedTable, by_id, keyed_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
 from landfall.streaming.control import run_batches
@@ -38,19 +39,18 @@ def land_first_copies(
 ) -> StreamingQuery:
     """Keep the first copy of every record of a framed topic in ``table``."""
     records = ordered_records(topic.stream(spark, checkpoint), subject)
-    target = keyed_table(
-        spark,
-        table,
-        records.schema,
-        [id_field],
-        MESSAGE_ORDER,
-        keep_first=True,
-        fmt=fmt,
-        defaults=field_defaults(subject.version().avro),
-    )
+    defaults = field_defaults(subject.version().avro)
+    target = first_copies_table(records, id_field, table, fmt=fmt, defaults=defaults)
     return run_batches(records, target.merge, checkpoint, interval)
 
 
+def first_copies_table(records: DataFrame, id_field: str, table: str, **settings) -> KeyedTable:
+    """A keyed table in which, of the ``ordered_records`` with one id, the first wins."""
+    spark, schema = records.sparkSession, records.schema
+    layout = {"keep_first": True, "bucket": by_id(id_field, schema)}
+    return keyed_table(spark, table, schema, [id_field], MESSAGE_ORDER, **layout, **settings)
+
+
 def summarize_first_copies(
     records: DataFrame,
     id_field: str,
@@ -58,32 +58,40 @@ def summarize_first_copies(
     aggregates: Mapping[str, Column],
     table: str,
     checkpoint: str,
-    interval: str | None,
+    *,
+    bucket: str | None = None,
+    fmt: str = "parquet",
+    interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep ``aggregates`` of the first copies among ``ordered_records``, per group.
 
     A batch recomputes only the groups that gain a record or lose one to an earlier copy, so any
-    aggregate works, distinct counts included. The copies that count are in ``<table>_members``.
+    aggregate works, distinct counts included. The copies that count are kept twice: by id in
+    ``<table>_firsts``, and by the groups' ``bucket`` in ``<table>_members``. With a bucket per day,
+    a batch reads only the days that it touches, however late some of its records are.
     """
-    spark = records.sparkSession
-    records = records.withColumns(dict(groups))
+    spark, layout = records.sparkSession, {"bucket": bucket, "fmt": fmt}
+    records, member_keys = records.withColumns(dict(groups)), [*groups, *POSITION]
 
     def summarize(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*groups).agg(*[value.alias(name) for name, value in aggregates.items()])
 
-    # With the group among its keys, this table can be searched by id and by group.
-    members = keyed_table(spark, f"{table}_members", records.schema, [id_field, *groups, *POSITION])
-    summary = keyed_table(spark, table, summarize(records).schema, list(groups))
+    places = records.select(id_field, *groups, *MESSAGE_ORDER)
+    firsts = first_copies_table(places, id_field, f"{table}_firsts", fmt=fmt)
+    members = keyed_table(spark, f"{table}_members", records.schema, member_keys, **layout)
+    summary = keyed_table(spark, table, summarize(records).schema, list(groups), **layout)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         challengers = first_per_key(rows, [id_field], MESSAGE_ORDER)
-        holders = members.read(only=rows.select(id_field).distinct())
+        holders = conform_rows(firsts.read(only=rows.select(id_field)), challengers.schema)
         touched = members.merge(_takeovers(challengers, holders, id_field), batch).touched(groups)
         fresh = summarize(members.read(only=touched)).withColumn(DELETED, F.lit(False))
         if touched is not None:
             # A touched group that has no members left is deleted.
             fresh = join_by_key(touched, fresh, list(groups), "left").fillna({DELETED: True})
         summary.merge(fresh, batch)
+        # Last, because a replay must find the same holders.
+        firsts.merge(rows, batch)
 
     return run_batches(records, update, checkpoint, interval, reuse=True)
 

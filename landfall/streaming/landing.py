@@ -1,24 +1,40 @@
-"""Jobs that watch a landing folder and append its files to a table, each file exactly once."""
+"""Jobs that watch a landing folder and append its files to a table, each file exactly once.
+
+What can't be landed goes to ``<table>_quarantine``. That includes the names of files which Spark
+passes over; the folder is searched for those at the start, and then with a batch now and again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.operators.csv_files import BY_POSITION, EXACT_HEADER, decode_csv
-from landfall.operators.decode import FAILFAST, intact_records
-from landfall.operators.parquet_files import read_files
+from landfall.operators.csv_files import BY_POSITION, EXACT_HEADER, decode_csv, is_further_part
+from landfall.operators.dead_letters import rejected
+from landfall.operators.decode import FAILFAST, PERMISSIVE, intact_records
+from landfall.operators.rows import flatten_record, local_frame
 from landfall.sinks.batches import Batch
-from landfall.sinks.branches import Branch
-from landfall.sinks.rejects import quarantine_table
+from landfall.sinks.rejects import Rejects, quarantine_table
 from landfall.sinks.tables import create_table
-from landfall.sources.landing import Folder, read_landing, sample_schema
+from landfall.sources.landing import (
+    PACKED_TEXT_SCHEMA,
+    Folder,
+    LandingFolder,
+    read_landing,
+    sample_schema,
+)
+from landfall.sources.named_files import decoded_path
+from landfall.storage import SharedPath, cached
 from landfall.streaming.control import append_stream, run_batches
 
+SECONDS_BETWEEN_SEARCHES = 600
+UNPARSED = "_unparsed"
+
 
 def land_folder(
     spark: SparkSession,
@@ -30,6 +46,7 @@ def land_folder(
     file_format: str = "csv",
     match: str = EXACT_HEADER,
     ignore_columns: Sequence[str] = (),
+    timestamp_format: str | None = None,
     fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
@@ -39,16 +56,15 @@ def land_folder(
     record lands as the text columns ``_c0, _c1, ...``.
     """
     typed = match != BY_POSITION
-    sampled = sample_schema(spark, sample, header=typed, infer=typed)
+    reading = {"header": typed, "infer": typed, "timestamp_format": timestamp_format}
+    sampled = sample_schema(spark, sample, **reading)
     schema = StructType([field for field in sampled if field.name not in ignore_columns])
     settings = {"fmt": fmt, "interval": interval}
     if file_format == "csv":
         return land_csv_files(spark, folder, schema, table, checkpoint, match=match, **settings)
     if file_format == "parquet":
         return land_parquet_files(spark, folder, schema, table, checkpoint, **settings)
-    return land_trusted_files(
-        spark, folder.path, schema, table, checkpoint, file_format, **settings
-    )
+    return land_other_files(spark, folder, schema, table, checkpoint, file_format, **settings)
 
 
 def land_csv_files(
@@ -61,42 +77,42 @@ def land_csv_files(
     match: str = EXACT_HEADER,
     source_columns: Sequence[str] = (),
     file_report: str | None = None,
-    branch: str | None = None,
     fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Land the CSV records that fit ``schema``, and put the rest in ``<table>_quarantine``.
+    """Land the CSV records that fit ``schema``, and quarantine the rest.
 
-    ``source_columns`` picks any of ``file_name``, ``record_no`` and ``arrived_at`` to land too. The
-    table ``file_report``, if named, gets each file's record count and missing and dropped columns.
-    With a ``branch`` each batch is committed there, and the table waits for ``Branch.publish``.
+    A rejected file is one row there. If it is large, the rest of its text is kept by part in
+    ``<table>_quarantine_parts``. ``source_columns`` picks any of ``file_name``, ``record_no`` and
+    ``arrived_at`` to land too. The table ``file_report``, if named, gets each file's record count
+    and missing and dropped columns.
     """
-    decoded = decode_csv(folder.text_files(spark), schema, match)
 
     def files(rows: DataFrame) -> DataFrame:
         parts = rows.where(F.col("record_no") == 0).select("file_name", "reason", "file.*")
         per_file = parts.groupBy("file_name", "reason", "missing_columns", "dropped_columns")
         return per_file.agg(F.sum("data_records").alias("data_records"))
 
-    target = create_table(spark, table, intact_records(decoded, source_columns).schema, fmt=fmt)
-    if branch:
-        target = Branch(target, branch)
-    report = quarantine = None
-    if file_report:
-        report = create_table(spark, file_report, files(decoded).schema, fmt=fmt)
-    # Text columns filled by position take any record, so there is nothing to quarantine.
-    if match != BY_POSITION or any(field.dataType != StringType() for field in schema):
-        quarantine = quarantine_table(spark, f"{table}_quarantine", fmt)
-
-    def land(rows: DataFrame, batch: Batch) -> None:
-        target.append_once(intact_records(rows, source_columns), batch)
-        if quarantine:
-            quarantine.take(rows, batch)
-        if report:
-            report.append_once(files(rows), batch)
+    def append_to(name: str, rows: DataFrame, batch: Batch) -> None:
+        create_table(spark, name, rows.schema, fmt=fmt).append_once(rows, batch)
 
-    needed = decoded if report else decoded.drop("file")
-    return run_batches(needed, land, checkpoint, interval, reuse=bool(quarantine or report))
+    sources = StructType(list(PACKED_TEXT_SCHEMA)).add("record_no", "long")
+    stored = StructType([*(sources[name] for name in source_columns), *schema])
+    target = create_table(spark, table, stored, fmt=fmt)
+
+    def land(arrivals: DataFrame, batch: Batch, quarantine: Rejects) -> None:
+        with folder.open_texts(arrivals) as texts:
+            decoded = decode_csv(texts, schema, match)
+            with cached(decoded if file_report else decoded.drop("file")) as rows:
+                target.append_once(intact_records(rows, source_columns), batch)
+                quarantine.take(rows.where(~is_further_part(rows)), batch)
+                if not (further := rejected(rows).where(is_further_part(rows))).isEmpty():
+                    parts = further.select("file_name", "records_before", "content")
+                    append_to(f"{table}_quarantine_parts", parts, batch)
+                if file_report:
+                    append_to(file_report, files(rows), batch)
+
+    return _watch(folder, folder.text_arrivals(spark), land, table, checkpoint, fmt, interval)
 
 
 def land_parquet_files(
@@ -109,19 +125,58 @@ def land_parquet_files(
     fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Land Parquet files of differing layouts under one schema, with their ``file_path``.
+    """Land Parquet files of differing layouts under one schema, with their ``file_path``."""
+    stored = StructType([StructField("file_path", StringType()), *schema])
+    target = create_table(spark, table, stored, fmt=fmt)
 
-    Unreadable files are listed in ``<table>_quarantine``.
-    """
-    loaded = read_files(folder.binary_files(spark).drop("modified_at"), schema)
-    target = create_table(spark, table, intact_records(loaded, ["file_path"]).schema, fmt=fmt)
-    quarantine = quarantine_table(spark, f"{table}_quarantine", fmt)
+    def land(arrivals: DataFrame, batch: Batch, quarantine: Rejects) -> None:
+        with folder.open_parquet(arrivals, schema) as opened:
+            target.append_once(flatten_record(opened.rows, keep=["file_path"]), batch)
+            quarantine.take(opened.files.withColumnRenamed("file_path", "file_name"), batch)
+
+    return _watch(folder, folder.binary_arrivals(spark), land, table, checkpoint, fmt, interval)
+
+
+def land_other_files(
+    spark: SparkSession,
+    folder: LandingFolder,
+    schema: StructType,
+    table: str,
+    checkpoint: str,
+    file_format: str = "json",
+    *,
+    fmt: str = "parquet",
+    interval: str | None = "1 minute",
+    **reader_options,
+) -> StreamingQuery:
+    """Land files through Spark's reader of their format. What won't parse is a ``bad_record``."""
+    target = create_table(spark, table, schema, fmt=fmt)
+    options = {"mode": PERMISSIVE, "columnNameOfCorruptRecord": UNPARSED, **reader_options}
+    with_text = StructType(list(schema)).add(UNPARSED, StringType())
+    records = read_landing(
+        spark,
+        folder.path,
+        with_text,
+        file_format,
+        folder.files_per_batch,
+        recursiveFileLookup=True,
+        **options,
+    )
+    root = str(SharedPath(spark, folder.path).qualified())
+    name = F.substr(decoded_path(F.col("_metadata")), F.lit(len(root) + 2))
+    judged = records.select(
+        name.alias("file_name"),
+        F.when(F.isnull(UNPARSED), F.struct("*")).alias("record"),
+        F.when(F.isnotnull(UNPARSED), "bad_record").alias("reason"),
+        F.col(UNPARSED).alias("content"),
+    )
 
-    def land(rows: DataFrame, batch: Batch) -> None:
-        target.append_once(intact_records(rows, ["file_path"]), batch)
-        quarantine.take(rows.withColumnRenamed("file_path", "file_name"), batch)
+    def land(arrived: DataFrame, batch: Batch, quarantine: Rejects) -> None:
+        with cached(arrived) as rows:
+            target.append_once(intact_records(rows, keep=()), batch)
+            quarantine.take(rows, batch)
 
-    return run_batches(loaded, land, checkpoint, interval, reuse=True)
+    return _watch(folder, judged, land, table, checkpoint, fmt, interval)
 
 
 def land_trusted_files(
@@ -145,3 +200,34 @@ def land_trusted_files(
     options = {"mode": FAILFAST, **reader_options}
     records = read_landing(spark, path, schema, file_format, **options)
     return append_stream(records, table, checkpoint, interval, fmt)
+
+
+def _watch(
+    folder: Folder,
+    arrivals: DataFrame,
+    land: Callable[[DataFrame, Batch, Rejects], None],
+    table: str,
+    checkpoint: str,
+    fmt: str,
+    interval: str | None,
+) -> StreamingQuery:
+    quarantine = quarantine_table(arrivals.sparkSession, f"{table}_quarantine", fmt)
+    next_search = _record_passed_over(folder, quarantine)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        nonlocal next_search
+        land(rows, batch, quarantine)
+        if time.monotonic() >= next_search:
+            next_search = _record_passed_over(folder, quarantine)
+
+    return run_batches(arrivals, handle, checkpoint, interval)
+
+
+def _record_passed_over(folder: Folder, quarantine: Rejects) -> float:
+    """Quarantine the files that will never arrive, each once. Return when to search again."""
+    table = quarantine.table
+    if found := [(name, 0, reason) for name, reason in folder.passed_over(table.spark)]:
+        files = local_frame(table.spark, "file_name string, record_no bigint, reason string", found)
+        if not (new := files.join(table.read(), "file_name", "left_anti")).isEmpty():
+            table.append(new)
+    return time.monotonic() + SECONDS_BETWEEN_SEARCHES

@@ -1,12 +1,12 @@
 """Jobs that watch a topic's health through windowed aggregates of its messages.
 
-Their state holds a row per window, not per message. By default a message counts however late it
-is; ``lateness``, such as ``"7 days"``, lets a job that runs for good forget older windows.
+Counts, minima, maxima and sketches can be merged, so each batch only appends its own. The jobs keep
+no state, and a message counts however late it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.operators.decode import decode_framed_avro
 from landfall.reports.sketches import daily_key_sketches
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import keyed_table
 from landfall.sinks.tables import create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import Topic, stream_topics
 from landfall.streaming.control import run_batches
 
-WINDOWS_PER_FILE = 1_000_000
-
 
 def track_activity(
     spark: SparkSession,
@@ -31,23 +28,31 @@ def track_activity(
     checkpoint: str,
     *,
     width: str = "2 seconds",
-    lateness: str | None = None,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Keep each partition's ``messages``, ``first_time`` and ``last_time`` per window in ``table``.
+    """Show each partition's ``messages, first_time, last_time`` per window in the view ``table``.
 
-    ``reports.activity`` derives batch sizes and silences from it.
+    It merges ``<table>_partials``. ``reports.activity`` derives batch sizes and silences from it.
     """
-    activity = (
-        _watermarked(topic.stream(spark, checkpoint), lateness)
-        .groupBy(F.window("msg_time", width), "topic", "partition_no")
-        .agg(
+
+    def activity(messages: DataFrame) -> DataFrame:
+        windows = messages.withColumn("window_start", F.window("msg_time", width)["start"])
+        return windows.groupBy("window_start", "topic", "partition_no").agg(
             F.count("*").alias("messages"),
             F.min("msg_time").alias("first_time"),
             F.max("msg_time").alias("last_time"),
         )
-    )
-    return _keep_windows(activity, ["topic", "partition_no"], table, checkpoint, interval)
+
+    messages = topic.stream(spark, checkpoint).select("topic", "partition_no", "msg_time")
+    append = _partials(messages, activity, f"{table}_partials", fmt)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {table} AS
+        SELECT window_start, topic, partition_no, sum(messages) AS messages,
+            min(first_time) AS first_time, max(last_time) AS last_time
+        FROM {table}_partials GROUP BY ALL
+    """)
+    return run_batches(messages, append, checkpoint, interval)
 
 
 def track_damage(
@@ -60,23 +65,30 @@ def track_damage(
     width: str = "1 hour",
     slide: str = "15 minutes",
     alert_percent: int = 10,
-    lateness: str | None = None,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
-    """Keep a framed topic's share of damaged messages per sliding window, with an ``alert``."""
-    messages, damaged = F.count("*"), F.count("reason")
+    """Show a framed topic's share of damaged messages per sliding window, with an ``alert``.
+
+    ``table`` is a view that merges ``<table>_partials``.
+    """
+
+    def damage(messages: DataFrame) -> DataFrame:
+        windows = messages.withColumn("window_start", F.window("msg_time", width, slide)["start"])
+        counts = F.count("*").alias("messages"), F.count("reason").alias("damaged")
+        return windows.groupBy("window_start").agg(*counts)
+
     decoded = decode_framed_avro(topic.stream(spark, checkpoint), subject, fields=())
-    rates = (
-        _watermarked(decoded, lateness)
-        .groupBy(F.window("msg_time", width, slide))
-        .agg(
-            messages.alias("messages"),
-            damaged.alias("damaged"),
-            (damaged / messages).alias("damaged_share"),
-            (damaged * 100 > messages * alert_percent).alias("alert"),
-        )
-    )
-    return _keep_windows(rates, [], table, checkpoint, interval)
+    outcomes = decoded.select("msg_time", "reason")
+    append = _partials(outcomes, damage, f"{table}_partials", fmt)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {table} AS
+        SELECT window_start, sum(messages) AS messages, sum(damaged) AS damaged,
+            sum(damaged) / sum(messages) AS damaged_share,
+            sum(damaged) * 100 > sum(messages) * {alert_percent:d} AS alert
+        FROM {table}_partials GROUP BY window_start
+    """)
+    return run_batches(outcomes, append, checkpoint, interval)
 
 
 def sketch_keys(
@@ -85,31 +97,17 @@ def sketch_keys(
     table: str,
     checkpoint: str,
     *,
+    fmt: str = "parquet",
     interval: str | None = "1 hour",
 ) -> StreamingQuery:
     """Append each batch's daily key sketches to ``table``, for ``reports.sketches`` to read."""
     keys = stream_topics(spark, topics, checkpoint).select("topic", "msg_time", "msg_key")
-    target = create_table(spark, table, daily_key_sketches(keys).schema)
-
-    def sketch(rows: DataFrame, batch: Batch) -> None:
-        target.append_once(daily_key_sketches(rows), batch)
-
-    return run_batches(keys, sketch, checkpoint, interval)
-
-
-def _watermarked(messages: DataFrame, lateness: str | None) -> DataFrame:
-    return messages.withWatermark("msg_time", lateness) if lateness else messages
-
-
-def _keep_windows(
-    windows: DataFrame, keys: Sequence[str], table: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    rows = windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
-    target = keyed_table(rows.sparkSession, table, rows.schema, ["window_start", *keys])
+    return run_batches(keys, _partials(keys, daily_key_sketches, table, fmt), checkpoint, interval)
 
-    def keep(updates: DataFrame, batch: Batch) -> None:
-        # Counting also computes a replayed batch, without which Spark wouldn't commit its state.
-        files = 1 + updates.count() // WINDOWS_PER_FILE
-        target.merge(updates.coalesce(files), batch)
 
-    return run_batches(rows, keep, checkpoint, interval, reuse=True, output_mode="update")
+def _partials(
+    stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: str, fmt: str
+) -> Callable[[DataFrame, Batch], object]:
+    """Create ``table`` if absent, and return what appends a batch's summary to it."""
+    target = create_table(stream.sparkSession, table, summarize(stream).schema, fmt=fmt)
+    return lambda rows, batch: target.append_once(summarize(rows), batch)

@@ -7,7 +7,7 @@ served goes to ``<table>_dead_letters`` with a reason and doesn't stop the strea
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from landfall.functions.names import quoted
 from landfall.operators.dead_letters import DEAD_LETTER_SCHEMA, accepted
 from landfall.operators.joins import broadcast_if_small, join_by_key, rows_matching
 from landfall.operators.notices import check_notices, with_file_faults
-from landfall.operators.parquet_files import FILE_COLUMN, inspect_files, read_files
+from landfall.operators.parquet_files import FILE_COLUMN
 from landfall.operators.per_key import last_per_key
 from landfall.operators.rows import as_json, flatten_record, unnest
 from landfall.sinks.batches import Batch
@@ -28,11 +28,12 @@ from landfall.sinks.rejects import Rejects, quarantine_table
 from landfall.sinks.tables import Table, create_table
 from landfall.sources.object_store import ObjectStore
 from landfall.sources.topics import EARLIEST, MESSAGE_ORDER, Start, Topic
-from landfall.storage import materialize
-from landfall.streaming.control import cached, run_batches
+from landfall.storage import cached, materialize
+from landfall.streaming.control import run_batches
 
 FILE_PATH = T.StructField("file_path", T.StringType())
 ROW_NO = T.StructField("row_no", T.LongType())
+LINEAGE = (FILE_PATH.name, ROW_NO.name)
 NOTICE_FIELDS = (
     T.StructField("notified_at", T.TimestampType()),
     T.StructField("partition_no", T.IntegerType()),
@@ -50,22 +51,23 @@ def describe_notified_files(
     allowed_prefix: str = "",
     starting: Start = EARLIEST,
     group: str | None = None,
+    fmt: str = "parquet",
     interval: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Record the columns of each announced file in ``table``, once per file."""
     column_no = T.StructField("column_no", T.IntegerType())
-    target = create_table(spark, table, T.StructType([FILE_PATH, column_no, *FILE_COLUMN]))
-    rejects = _notice_dead_letters(spark, table)
+    target = create_table(spark, table, T.StructType([FILE_PATH, column_no, *FILE_COLUMN]), fmt=fmt)
+    rejects = _notice_dead_letters(spark, table, fmt)
 
     def describe(notices: DataFrame, batch: Batch) -> None:
-        waiting = _not_served(notices, target)
-        with cached(inspect_files(store.files(_names(waiting)))) as files:
-            rejects.take(with_file_faults(waiting, files), batch)
+        waiting = _not_served(store.reached(_names(notices)), target)
+        with cached(store.inspect(waiting.select("file_path"))) as files:
+            rejects.take(with_file_faults(notices, waiting, files), batch)
             columns = unnest(files, "columns", keep=["file_path"])
             target.append_once(columns.withColumnRenamed("element_no", "column_no"), batch)
 
-    notices = check_notices(topic.stream(spark, checkpoint, starting, group), allowed_prefix)
-    return run_batches(notices, describe, checkpoint, interval)
+    notices = _notices(topic.stream(spark, checkpoint, starting, group), store, allowed_prefix)
+    return run_batches(notices, describe, checkpoint, interval, reuse=True)
 
 
 def ingest_notified_files(
@@ -93,16 +95,19 @@ def ingest_notified_files(
     rejects = _notice_dead_letters(spark, table, fmt)
 
     def ingest(notices: DataFrame, batch: Batch) -> None:
-        waiting = _not_served(notices, landed)
-        rows, files = _load(store, _names(waiting), schema)
-        target.append_once(flatten_record(rows, keep=["file_path", "row_no"]), batch)
-        rejects.take(with_file_faults(waiting, files), batch)
-        # Last, because a replay must find the same files waiting until all is written.
-        landed.append_once(accepted(files), batch)
+        waiting = _not_served(store.reached(_names(notices)), landed)
+        with store.open(waiting.select("file_path"), schema) as opened:
+            done = accepted(opened.files).select("file_path")
+            if not target.append_once(flatten_record(opened.rows, keep=LINEAGE), batch):
+                # The attempt that wrote the rows may have found fewer files than there are now.
+                done = rows_matching(target.read().select("file_path"), done).distinct()
+            rejects.take(with_file_faults(notices, waiting, opened.files), batch)
+            # Last, because a replay must find the same files waiting until all is written.
+            landed.append_once(done, batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
-    notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
-    return run_batches(notices, ingest, checkpoint, interval)
+    notices = _notices(messages, store, allowed_prefix, wanted_prefix)
+    return run_batches(notices, ingest, checkpoint, interval, reuse=True)
 
 
 def sync_notified_files(
@@ -134,17 +139,19 @@ def sync_notified_files(
     keyless = reduce(or_, [F.col(f"record.{quoted(key)}").isNull() for key in keys])
 
     def sync(notices: DataFrame, batch: Batch) -> None:
-        announced = accepted(notices).select(F.col("file_name").alias("file_path"), *MESSAGE_ORDER)
-        newest = materialize(last_per_key(announced, ["file_path"], MESSAGE_ORDER))
+        reached = store.reached(_names(notices))
+        announced = accepted(notices).select("name", *MESSAGE_ORDER)
+        per_file = reached.join(last_per_key(announced, ["name"], MESSAGE_ORDER), "name")
+        newest = materialize(last_per_key(per_file, ["file_path"], MESSAGE_ORDER))
         dates = broadcast_if_small(newest.withColumnRenamed("msg_time", "notified_at"))
-        rows, files = _load(store, newest, schema)
-        dated = join_by_key(rows.where(~keyless), dates, ["file_path"], "inner")
-        target.merge(flatten_record(dated, keep=["file_path", *order_by]), batch)
-        rejects.take(with_file_faults(notices, files), batch)
-        quarantine.take(_as_quarantined(rows.where(keyless), "missing_key"), batch)
+        with store.open(newest.select("file_path"), schema) as opened:
+            dated = join_by_key(opened.rows.where(~keyless), dates, ["file_path"], "inner")
+            target.merge(flatten_record(dated, keep=["file_path", *order_by]), batch)
+            rejects.take(with_file_faults(notices, reached, opened.files), batch)
+            quarantine.take(_as_quarantined(opened.rows.where(keyless), "missing_key"), batch)
 
     messages = topic.stream(spark, checkpoint, starting, group)
-    notices = _wanted(check_notices(messages, allowed_prefix), wanted_prefix)
+    notices = _notices(messages, store, allowed_prefix, wanted_prefix)
     return run_batches(notices, sync, checkpoint, interval, reuse=True)
 
 
@@ -153,31 +160,24 @@ def _notice_dead_letters(spark: SparkSession, table: str, fmt: str = "parquet")
     return Rejects(create_table(spark, f"{table}_dead_letters", schema, fmt=fmt))
 
 
-def _wanted(notices: DataFrame, prefix: str) -> DataFrame:
-    return notices.where(F.col("reason").isNotNull() | F.col("file_name").startswith(prefix))
+def _notices(
+    messages: DataFrame, store: ObjectStore, allowed_prefix: str, wanted_prefix: str = ""
+) -> DataFrame:
+    relative = partial(store.relative, messages.sparkSession)
+    notices = check_notices(messages, allowed_prefix, relative)
+    return notices.where(F.col("reason").isNotNull() | F.col("name").startswith(wanted_prefix))
 
 
 def _names(notices: DataFrame) -> DataFrame:
-    return accepted(notices).select(F.col("file_name").alias("file_path")).distinct()
+    return accepted(notices).select("name").distinct()
 
 
-def _not_served(notices: DataFrame, served: Table) -> DataFrame:
-    """The notices whose file isn't in ``served`` yet."""
+def _not_served(reached: DataFrame, served: Table) -> DataFrame:
+    """The rows whose file isn't in ``served`` yet."""
     if not served.read().isEmpty():
-        known = rows_matching(served.read().select("file_path"), _names(notices)).distinct()
-        notices = join_by_key(notices, known.toDF("file_name"), ["file_name"], "left_anti")
-    return materialize(notices)
-
-
-def _load(
-    store: ObjectStore, names: DataFrame, schema: T.StructType
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the named files, and one row per file with its ``reason``.
-
-    A small batch of notices can name more data than the executors could cache.
-    """
-    loaded = materialize(read_files(store.files(names), schema))
-    return loaded.where(F.col("row_no").isNotNull()), loaded.where(F.col("row_no").isNull())
+        known = rows_matching(served.read().select("file_path"), reached.select("file_path"))
+        reached = reached.join(known, "file_path", "left_anti")
+    return materialize(reached)
 
 
 def _as_quarantined(rows: DataFrame, reason: str) -> DataFrame:

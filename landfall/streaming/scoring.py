@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.reports.bounce import ENTRY_ORDER, labelled_entries, with_bounce_score
-from landfall.sinks.keyed import keyed_table
+from landfall.sinks.keyed import by_id, keyed_table
 from landfall.sources.tables import tail_table
 from landfall.streaming.control import run_batches
 
@@ -21,9 +21,11 @@ def score_entries(
     checkpoint: str,
     *,
     since: datetime | None = None,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Follow the web-analytics table and keep the bounce score of each entry's newest row."""
     scored = with_bounce_score(labelled_entries(tail_table(spark, source, since)), model_path)
-    target = keyed_table(spark, table, scored.schema, ["event_id"], ENTRY_ORDER)
+    layout = {"bucket": by_id("event_id", scored.schema), "fmt": fmt}
+    target = keyed_table(spark, table, scored.schema, ["event_id"], ENTRY_ORDER, **layout)
     return run_batches(scored, target.merge, checkpoint, interval)

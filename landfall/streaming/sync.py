@@ -6,15 +6,17 @@ effect in the order of their time and position, however late they arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.avro_types import field_defaults
-from landfall.functions.times import epoch_micros, from_epoch_micros
+from landfall.functions.names import quoted
+from landfall.functions.times import epoch_micros, from_epoch_micros, utc_day
 from landfall.operators.changes import (
     CHANGE_ORDER,
     DELETED,
@@ -24,16 +26,19 @@ from landfall.operators.changes import (
 )
 from landfall.operators.dead_letters import without_accepted_bytes
 from landfall.operators.joins import broadcast_if_small, join_by_key
+from landfall.operators.per_key import last_per_key
 from landfall.operators.snapshots import changes_after, dump_rows, dump_times
 from landfall.sinks.batches import Batch
 from landfall.sinks.keyed import KeyedTable, keyed_table
 from landfall.sinks.rejects import dead_letter_table
-from landfall.sinks.tables import create_table
+from landfall.sinks.tables import Table, create_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import EARLIEST, POSITION, Start, Topic
 from landfall.storage import SharedPath, materialize, remember
 from landfall.streaming.control import run_batches
 
+LOG_DAY = "changed_day"
+
 
 def sync_topic(
     spark: SparkSession,
@@ -60,7 +65,7 @@ def sync_topic(
     schema = as_changes(decoded, key).drop(DELETED).schema
     defaults = field_defaults(subject.version().avro)
     target = keyed_table(spark, table, schema, [key], CHANGE_ORDER, fmt=fmt, defaults=defaults)
-    rejects = dead_letter_table(spark, dead_letters or f"{table}_dead_letters")
+    rejects = dead_letter_table(spark, dead_letters or f"{table}_dead_letters", fmt)
     dumped_at = None if snapshots is None else _bootstrap(target, snapshots, key, checkpoint)
 
     def sync(rows: DataFrame, batch: Batch) -> None:
@@ -85,6 +90,59 @@ def _bootstrap(
     return dumped_at
 
 
+def keep_summary(
+    spark: SparkSession,
+    topic: Topic,
+    subject: Subject,
+    key: str,
+    table: str,
+    checkpoint: str,
+    *,
+    groups: Sequence[str],
+    sums: Mapping[str, str],
+    count: str = "row_count",
+    fmt: str = "parquet",
+    interval: str | None = "1 minute",
+) -> StreamingQuery:
+    """Keep in ``table`` the ``count`` of live rows per group, and named ``sums`` of their fields.
+
+    A batch takes back what the rows it touches had contributed and adds what they contribute now,
+    so it reads no other row. A group goes when its last row leaves. Nulls add nothing to a sum.
+    The rows themselves are synced in ``<table>_rows``.
+    """
+    fields = list(dict.fromkeys([*groups, *sums.values()]))
+    changes = as_changes(decode_change_topic(topic.stream(spark, checkpoint), subject, fields), key)
+    totals = [F.sum(name).alias(name) for name in (count, *sums)]
+
+    def contributions(rows: DataFrame, sign: Callable[[Column], Column]) -> DataFrame:
+        amounts = [sign(F.col(quoted(field))).alias(name) for name, field in sums.items()]
+        return rows.select(*groups, sign(F.lit(1)).alias(count), *amounts)
+
+    columns = changes.drop(DELETED).schema
+    synced = keyed_table(spark, f"{table}_rows", columns, [key], CHANGE_ORDER, fmt=fmt)
+    schema = contributions(changes, F.positive).groupBy(*groups).agg(*totals).schema
+    summary = keyed_table(spark, table, schema.add("last_batch", T.StringType()), groups, fmt=fmt)
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        keys = rows.select(key).distinct()
+        taken_back = contributions(synced.read(only=keys), F.negative)
+        added = contributions(synced.read(only=keys, after=rows), F.positive)
+        steps = materialize(taken_back.union(added).groupBy(*groups).agg(*totals))
+        stored = summary.read(only=steps.select(*groups))
+        updated = (
+            stored.unionByName(steps, allowMissingColumns=True)
+            .groupBy(*groups)
+            .agg(*totals, F.max("last_batch").alias("last_batch"))
+            .where(~F.col("last_batch").eqNullSafe(batch.key))
+            .withColumns({"last_batch": F.lit(batch.key), DELETED: F.col(count) <= 0})
+        )
+        summary.merge(updated, batch)
+        # Last, because a replay must find the same contributions to take back.
+        synced.merge(rows, batch)
+
+    return run_batches(changes, update, checkpoint, interval, reuse=True)
+
+
 def keep_history(
     spark: SparkSession,
     topic: Topic,
@@ -93,13 +151,15 @@ def keep_history(
     table: str,
     checkpoint: str,
     *,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep every version of each row in ``table``, with ``version_no, valid_from, valid_to``.
 
-    All changes are logged in ``<table>_changes``, because a late one can give effect to a change
-    that had none. A batch rebuilds only the keys it touches, from the version that was valid just
-    before its earliest change. More changes never make fewer versions, so upserts are enough.
+    All changes are logged by day in ``<table>_changes``, because a late one can give effect to a
+    change that had none. A batch rebuilds only the keys it touches, from the version before its
+    earliest change and the log from that change on. Unless the change is late, that version is the
+    one in ``<table>_latest``. More changes never make fewer versions, so upserts are enough.
     """
     decoded = without_accepted_bytes(decode_change_topic(topic.stream(spark, checkpoint), subject))
     logged = as_changes(decoded, key)
@@ -107,34 +167,59 @@ def keep_history(
     starts = logged.drop(DELETED).withColumnRenamed("changed_at", "valid_from")
     schema = T.StructType(list(starts.schema))
     schema.add("valid_to", T.TimestampType()).add("version_no", T.LongType())
-    log = create_table(spark, f"{table}_changes", logged.schema)
-    defaults = field_defaults(subject.version().avro)
-    log.widen(logged.schema, defaults)
-    history = keyed_table(spark, table, schema, [key, "version_no"], defaults=defaults)
-    rejects = dead_letter_table(spark, f"{table}_dead_letters")
+    by_day = T.StructType(list(logged.schema)).add(LOG_DAY, T.DateType())
+    log = create_table(spark, f"{table}_changes", by_day, fmt=fmt, partition_by=[LOG_DAY])
+    settings = {"fmt": fmt, "defaults": field_defaults(subject.version().avro)}
+    log.widen(logged.schema, settings["defaults"])
+    history = keyed_table(spark, table, schema, [key, "version_no"], **settings)
+    latest = keyed_table(spark, f"{table}_latest", schema, [key], **settings)
+    rejects = dead_letter_table(spark, f"{table}_dead_letters", fmt)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         changes = as_changes(rows, key)
-        log.append_once(changes, batch)
-        points = materialize(_restart_points(history, changes, key))
-        tails = join_by_key(log.read(), broadcast_if_small(points), [key], "inner").where(
-            F.col("_kept").isNull() | (F.struct(*CHANGE_ORDER) >= F.col("_kept.change"))
-        )
-        number = F.col("version_no") + F.coalesce(F.col("_kept.version_no") - 1, F.lit(0))
-        history.merge(version_history(tails, key, fields).withColumn("version_no", number), batch)
+        dated = changes.withColumn(LOG_DAY, utc_day("changed_at"))
+        log.append_once(dated.hint("rebalance", LOG_DAY), batch)
+        tails = _changes_to_redo(log, materialize(_restart_points(history, latest, changes)), key)
+        number = F.col("version_no") + F.col("_versions_before")
+        redone = version_history(tails, key, fields).withColumn("version_no", number)
+        versions = history.merge(redone, batch).rows.select(*map(quoted, schema.names))
+        latest.merge(last_per_key(versions, [key], ["version_no"]), batch)
         rejects.take(rows, batch)
 
     return run_batches(decoded, update, checkpoint, interval, reuse=True)
 
 
-def _restart_points(history: KeyedTable, changes: DataFrame, key: str) -> DataFrame:
-    """Each changed key with ``_kept``, its last version that began before all of its changes."""
+def _restart_points(history: KeyedTable, latest: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Each key's ``_earliest`` change, and ``_kept``, its last version that began before that."""
+    [key] = latest.keys
     earliest = changes.groupBy(key).agg(F.min("changed_at").alias("_earliest"))
-    start = F.struct(F.col("valid_from").alias("changed_at"), *POSITION).alias("change")
-    kept = (
-        join_by_key(history.read(only=earliest.select(key)), earliest, [key], "inner")
-        .where(F.col("valid_from") < F.col("_earliest"))
-        .groupBy(key)
-        .agg(F.max(F.struct("version_no", start)).alias("_kept"))
-    )
-    return earliest.select(key).join(kept, key, "left")
+    in_time = F.col("_kept.valid_from") < F.col("_earliest")
+
+    def with_versions(points: DataFrame, table: KeyedTable) -> DataFrame:
+        versions = table.read(only=points.select(key)).select(key, F.struct("*").alias("_kept"))
+        return points.join(versions, key, "left")
+
+    points = materialize(with_versions(earliest, latest))
+    late = with_versions(points.where(~in_time).drop("_kept"), history)
+    kept = F.max_by("_kept", F.when(in_time, F.col("_kept.version_no"))).alias("_kept")
+    return points.where(in_time | F.isnull("_kept")).union(late.groupBy(key, "_earliest").agg(kept))
+
+
+def _changes_to_redo(log: Table, points: DataFrame, key: str) -> DataFrame:
+    """Each key's logged changes from its earliest new one, after those that made the kept version.
+
+    Whatever else came between had no effect, except for a delete that ended the version.
+    """
+    points = points.withColumn("_versions_before", F.zeroifnull(F.col("_kept.version_no") - 1))
+    first_day = points.agg(F.min(F.unix_date(utc_day("_earliest")))).first()[0] or 0
+    recent = log.read().where(F.col(LOG_DAY) >= F.date_from_unix_date(F.lit(first_day)))
+    starts = broadcast_if_small(points.drop("_kept"))
+    logged = join_by_key(recent, starts, [key], "inner").where("changed_at >= _earliest")
+
+    kept = points.where(F.isnotnull("_kept")).select("_kept.*", "_earliest", "_versions_before")
+    edges = f"stack(2, valid_from, false, valid_to, true) AS (changed_at, {DELETED})"
+    earlier = kept.selectExpr("*", edges).where("changed_at < _earliest")
+    # A delete at the very time of its version must still sort after it.
+    earlier = earlier.withColumn("msg_offset", F.col("msg_offset") + F.col(DELETED).cast("int"))
+    logged = logged.drop(LOG_DAY, "_earliest")
+    return logged.unionByName(earlier.select(*map(quoted, logged.columns)))

@@ -36,6 +36,7 @@ def land_topic(
     group: str | None = None,
     framed: bool = True,
     version: int | None = None,
+    add_columns: bool = True,
     mode: str = PERMISSIVE,
     fmt: str = "parquet",
     interval: str | None = "2 seconds",
@@ -43,9 +44,10 @@ def land_topic(
     """Append each record of an Avro topic, with its position, to a table exactly once.
 
     The table is named after the topic unless ``table`` is given. It is created from the subject's
-    latest version, or from ``version`` to pin it; an existing one is kept and gains that version's
-    new columns. Damaged messages go to ``dead_letters``, by default ``<table>_dead_letters``, and
-    tombstones are skipped. A ``ledger`` table, if named, gets each batch's rows and offset ranges.
+    latest version, or from ``version`` to pin it. An existing one keeps its rows and format, and
+    gains the columns it lacks unless ``add_columns`` is off. Damaged messages go to
+    ``dead_letters``, by default ``<table>_dead_letters``, and tombstones are skipped. A ``ledger``
+    table, if named, gets each batch's rows and offset ranges.
     """
     decode = decode_framed_avro if framed else decode_avro
     messages = topic.stream(spark, checkpoint, starting, group)
@@ -53,7 +55,8 @@ def land_topic(
 
     schema = intact_records(decoded).schema
     target = create_table(spark, table or table_name(topic.name), schema, fmt=fmt)
-    target.widen(schema, field_defaults(subject.version(version).avro))
+    if add_columns:
+        target.widen(schema, field_defaults(subject.version(version).avro))
     rejects = dead_letter_table(spark, dead_letters or f"{target.name}_dead_letters", fmt)
     batches = Ledger(spark, ledger, fmt) if ledger else None
 
@@ -74,6 +77,7 @@ def check_topic(
     checkpoint: str,
     *,
     framed: bool = True,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Append a topic's damaged messages to ``dead_letters`` exactly once, and land nothing else.
@@ -82,7 +86,7 @@ def check_topic(
     """
     decode = decode_framed_avro if framed else decode_avro
     damaged = rejected(decode(topic.stream(spark, checkpoint), subject, fields=()))
-    rejects = dead_letter_table(spark, dead_letters)
+    rejects = dead_letter_table(spark, dead_letters, fmt)
     return run_batches(damaged, rejects.take, checkpoint, interval, reuse=True)
 
 
@@ -138,6 +142,7 @@ def preview_topic(
     mode: str = PERMISSIVE,
     rows_shown: int = 20,
     table: str | None = None,
+    fmt: str = "parquet",
     interval: str | None = "10 seconds",
 ) -> StreamingQuery:
     """Print a topic's schema and the first records of each batch.
@@ -146,7 +151,7 @@ def preview_topic(
     """
     decode = decode_framed_avro if framed else decode_avro
     records = flatten_record(decode(topic.stream(spark, checkpoint, starting), subject, mode=mode))
-    return preview_stream(records, checkpoint, interval, rows_shown, table)
+    return preview_stream(records, checkpoint, interval, rows_shown, table, fmt)
 
 
 def export_topic_as_json(

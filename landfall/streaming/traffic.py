@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from landfall.functions.times import HOUR, further_apart, slot_start
+from landfall.functions.times import DAY, HOUR, SECOND, further_apart, slot_start
 from landfall.operators.decode import decode_avro, intact_records, ordered_records
 from landfall.operators.joins import join_by_key
 from landfall.operators.sessions import (
@@ -20,11 +20,12 @@ from landfall.operators.sessions import (
     span_groups,
 )
 from landfall.sinks.batches import Batch
-from landfall.sinks.keyed import keyed_table
+from landfall.sinks.keyed import by_id, by_range, keyed_table
 from landfall.sources.registry import Subject
 from landfall.sources.topics import MESSAGE_ORDER, POSITION, Topic
-from landfall.streaming.control import cached, run_batches
-from landfall.streaming.first_copies import summarize_first_copies
+from landfall.storage import cached
+from landfall.streaming.control import run_batches
+from landfall.streaming.first_copies import first_copies_table, summarize_first_copies
 
 BEACON_DELAY = timedelta(minutes=10)
 BEACON_FIELDS = ("hit_id", "sent_at", "http_status")
@@ -38,6 +39,7 @@ def keep_hourly_traffic(
     table: str,
     checkpoint: str,
     *,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep the hits, visitors, purchases and revenue of each site and UTC hour in ``table``."""
@@ -50,7 +52,9 @@ def keep_hourly_traffic(
         "purchases": F.count_if(F.col("kind") == "purchase"),
         "revenue": F.zeroifnull(F.sum("revenue")),
     }
-    return summarize_first_copies(hits, "hit_id", groups, aggregates, table, checkpoint, interval)
+    day = by_range("unix_seconds(hour_start)", DAY // SECOND)
+    settings = {"bucket": day, "fmt": fmt, "interval": interval}
+    return summarize_first_copies(hits, "hit_id", groups, aggregates, table, checkpoint, **settings)
 
 
 def keep_session_spans(
@@ -61,6 +65,7 @@ def keep_session_spans(
     checkpoint: str,
     *,
     gap: timedelta = SESSION_GAP,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep in ``table`` the spans that ``operators.sessions.join_spans`` turns into sessions.
@@ -69,7 +74,8 @@ def keep_session_spans(
     """
     hits = ordered_records(topic.stream(spark, checkpoint), subject, [*HIT_ORDER, *VISITOR, "url"])
     groups, aggregates = span_groups(gap), span_aggregates()
-    return summarize_first_copies(hits, "hit_id", groups, aggregates, table, checkpoint, interval)
+    settings = {"bucket": by_range("slot", max(DAY // gap, 1)), "fmt": fmt, "interval": interval}
+    return summarize_first_copies(hits, "hit_id", groups, aggregates, table, checkpoint, **settings)
 
 
 def attach_beacons(
@@ -82,6 +88,7 @@ def attach_beacons(
     checkpoint: str,
     *,
     max_delay: timedelta = BEACON_DELAY,
+    fmt: str = "parquet",
     interval: str | None = "1 minute",
 ) -> StreamingQuery:
     """Keep every page-load beacon in ``table``, with its hit if it was sent within ``max_delay``.
@@ -95,11 +102,10 @@ def attach_beacons(
     beacon_messages = beacon_topic.stream(spark, checkpoint)
     beacons = intact_records(decode_avro(beacon_messages, beacon_subject, fields=BEACON_FIELDS))
 
-    known_hits = keyed_table(
-        spark, f"{table}_hits", hits.schema, ["hit_id"], MESSAGE_ORDER, keep_first=True
-    )
+    known_hits = first_copies_table(hits, "hit_id", f"{table}_hits", fmt=fmt)
     schema = StructType([*beacons.schema, *hits.select(*ATTACHED_FIELDS).schema])
-    attached = keyed_table(spark, table, schema, ["hit_id", *POSITION])
+    layout = {"bucket": by_id("hit_id", schema), "fmt": fmt}
+    attached = keyed_table(spark, table, schema, ["hit_id", *POSITION], **layout)
     too_late = further_apart("hit_time", "sent_at", max_delay)
     in_time = (F.col("sent_at") >= F.col("hit_time")) & ~too_late
 

@@ -47,6 +47,21 @@ def bootstrap_then_follow(tables):
     return [(key, *fields, origin, time) for key, (fields, origin, time) in state.items()]
 
 
+def sync_summary_table(tables):
+    groups = grouped(_fields(_state(tables)).values(), lambda fields: fields[2:4])
+    return [(*group, len(rows), sum(row[4] for row in rows)) for group, rows in groups.items()]
+
+
+def purge_deleted_accounts(tables):
+    deleted = {key for key, *_ in _changes(tables)} - set(_state(tables))
+    columns = ["hit_id", "hit_time", "visitor_id", "account_key", "url"]
+    return [
+        (*position(message), *pick(message["record"], columns))
+        for message in tables.hit_messages()
+        if message["record"] and message["record"]["account_key"] not in deleted
+    ]
+
+
 def sync_as_of(tables):
     moment = datetime(2024, 3, 16, 12)
     nearest = max((at for at in _dumps(tables) if at <= moment), default=datetime.min)

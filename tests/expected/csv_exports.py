@@ -74,10 +74,6 @@ def landing_to_table(tables):
     return [record for _, _, record in _valid(tables)]
 
 
-def catalog_branch_ingest(tables):
-    return landing_to_table(tables)
-
-
 def landing_untyped_to_table(tables):
     return [
         (fields + [None] * 16)[:16] for _, _, records in _files(tables) for _, fields in records

@@ -47,6 +47,14 @@ def action_failures_to_dead_letters(tables):
         yield *position(message), outcome, amount
 
 
+def json_dead_letters(tables):
+    return [
+        (*position(message), "not_json_object", message["msg_value"])
+        for message in tables.rows("json_messages")
+        if message["msg_value"] is not None and read_object(message["msg_value"]) is None
+    ]
+
+
 def json_events_to_tables(tables):
     for message, event in _events(tables):
         written = re.fullmatch(

@@ -1,10 +1,13 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+from pyspark.sql import DataFrameReader
 
 
 def plain(value):
@@ -48,3 +51,17 @@ def assert_same_as_sql(frame, sql: str, folder) -> None:
 def physical_plan(frame) -> str:
     """The plan as it was executed, or as it would start if the frame hasn't been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def files_loaded():
+    """The set of files in all folders that are opened with ``load`` during the block."""
+    files, load = set(), DataFrameReader.load
+
+    def recording(reader, *arguments, **options):
+        frame = load(reader, *arguments, **options)
+        files.update(frame.inputFiles())
+        return frame
+
+    with mock.patch.object(DataFrameReader, "load", recording):
+        yield files

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from tests.expected.csv_exports import COLUMNS
 from tests.expected.tables import Tables
 from tests.support.avro import EPOCH, encode, frame
+from tests.support.json_objects import EXTREME_MEMBERS
 from tests.support.rows import START, at, message
 
 DAY = 24 * 60
@@ -140,6 +141,12 @@ def _events() -> list[tuple]:
         '{"a.b":[[1e2,{}],[]],"a":{"b":null},"body":{"amount_cents":1},"body":[1]}',
         '{"id":"trailing"} {}',
         b'{"id":"\xe2\x82"}',
+        '{"id":"huge","body":{"amount_cents":' + "9" * 5000 + "}}",
+        *(
+            f'{{"id":"x{n}","caused_by":"huge",{member},"body":{{{member},"amount_cents":{n}}}}}'
+            for n, member in enumerate(EXTREME_MEMBERS)
+        ),
+        *(f"{{{member},}}" for member in EXTREME_MEMBERS),
     ]
     return [(0, b"\xff\xfe", text) for text in texts]
 
@@ -147,7 +154,9 @@ def _events() -> list[tuple]:
 def _notices() -> list[tuple]:
     names = ["lake/charges/retyped", "lake/charges/foreign", "lake/charges/headless", "lake/"]
     names += ["lake", "lake/charges/retyped ", "lake/charges/retyped", "", False, 7.5]
-    return [(5, None, json.dumps({"body": {"name": name}})) for name in names]
+    texts = [json.dumps({"body": {"name": name}}) for name in [*names, "lake/charges/damaged"]]
+    texts += [f'{{"body":{{{member},"name":"lake/charges/rare"}}}}' for member in EXTREME_MEMBERS]
+    return [(5, None, text) for text in texts]
 
 
 def _commits() -> list[dict]:
@@ -180,6 +189,9 @@ def _stored_files() -> list[dict]:
         "lake/charges/retyped": parquet(charge_id=ids, currency=["a", "b", "c"], **retyped),
         "lake/charges/foreign": parquet(other=[START.date()]),
         "lake/charges/headless": parquet(charge_id=ids)[4:],
+        "lake/charges/rare": parquet(charge_id=[-2]),
+        # A whole footer over a first column that is overwritten on purpose.
+        "lake/charges/damaged": b"PAR1" + b"\xff" * 20 + parquet(x=ids, charge_id=ids)[24:],
         "lake/": parquet(x=ids[:0]),
         "lake": parquet(x=ids[:0]),
     }

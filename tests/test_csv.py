@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,11 +52,12 @@ def test_a_file_read_in_parts_gives_the_same_records(spark):
     parts = [
         (f"f{n}", at(-n), *part)
         for n, text in enumerate(texts)
-        for part in csv_parts(io.StringIO(text, newline=""), size=n + 1)
+        for part in csv_parts(map("".join, batched(text, n + 1)))
     ]
     assert len(parts) > 3 * len(texts)
     columns = "file_name string, arrived_at timestamp, records_before bigint, file_text string"
     in_parts = decode_csv(frame_of(spark, columns, parts), StructType.fromDDL(COLUMNS))
+    in_parts = in_parts.drop("records_before")
     whole = decoded(spark, *texts)
     found, wanted = (rows.where("record_no > 0").drop("file") for rows in (in_parts, whole))
     assert_same_rows(found, rows_of(wanted))

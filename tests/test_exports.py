@@ -1,5 +1,6 @@
 import io
 import json
+import time
 from urllib.error import HTTPError
 
 import pytest
@@ -11,10 +12,11 @@ from landfall.sinks.documents import HttpBulkClient, RequestFolder, SearchServer
 from landfall.sinks.lines import read_lines
 from landfall.sinks.row_writers import SliceFileWriter, feed_slice
 from landfall.sinks.tables import Table, create_table
+from landfall.sources.tables import stream_parquet
 from landfall.streaming.control import CATCH_UP
-from landfall.streaming.exports import copy_appends, export_documents, upsert_documents
+from landfall.streaming.exports import copy_appends, export_documents, upsert_documents, write_rows
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.failures import crash_at_move
+from tests.support.failures import CRASH, crash_at_move
 from tests.support.rows import at, frame_of, utc
 
 COLUMNS = "event_id bigint, ingested_at timestamp, note string"
@@ -165,19 +167,22 @@ def test_a_slice_that_fails_or_comes_up_short_is_closed_with_the_error(rows, err
 
 
 def test_a_slice_file_is_published_whole_and_once(spark, tmp_path):
+    writer = SliceFileWriter(spark, str(tmp_path))
+    assert writer.folder == f"file:{tmp_path}"
+
     def feed(*documents):
         rows = [Row(document=document) for document in documents]
-        feed_slice(SliceFileWriter(str(tmp_path)), rows, 2, slice_no=3, epoch_no=7)
+        feed_slice(writer, rows, 2, slice_no=3, epoch_no=7)
 
     with pytest.raises(EOFError):
         feed("half")
     feed("a", "b")
     feed("again", "again")
-    assert_same_rows(SliceFileWriter(str(tmp_path)).published(spark), [("a", 7, 3), ("b", 7, 3)])
+    assert_same_rows(writer.published(spark), [("a", 7, 3), ("b", 7, 3)])
 
 
 def test_documents_reach_a_row_writer(spark, work, source):
-    writer = SliceFileWriter(work.path("slices"))
+    writer = SliceFileWriter(spark, work.path("slices"))
     for n in range(2):
         append(source, (n, at(0), None))
         export_documents(
@@ -185,3 +190,33 @@ def test_documents_reach_a_row_writer(spark, work, source):
         ).awaitTermination()
     published = writer.published(spark).drop("slice_no")
     assert_same_rows(published, [('{"event_id":0}', 0), ('{"event_id":1}', 1)])
+
+
+def test_restarts_with_other_parallelism_publish_every_row_once(spark, work):
+    class FailingFrom(SliceFileWriter):
+        def open(self, slice_no, epoch_no):
+            self.doomed = slice_no >= self.first_doomed
+            return super().open(slice_no, epoch_no)
+
+        def process(self, row):
+            super().process(row)
+            if self.doomed:
+                # Late enough for the other slices to be published.
+                time.sleep(2)
+                raise OSError(CRASH)
+
+    documents = [(str(n % 3000),) for n in range(8000)]
+    frame_of(spark, "document string", documents).write.parquet(work.path("source"))
+    writer = FailingFrom(spark, work.path("slices"))
+
+    def run(partitions: int, first_doomed: int) -> None:
+        writer.first_doomed = first_doomed
+        stream = stream_parquet(spark, work.path("source")).repartition(partitions)
+        write_rows(stream, writer, work.checkpoint(), CATCH_UP, partitions).awaitTermination()
+
+    for partitions, first_doomed in ((4, 2), (2, 3)):
+        with pytest.raises(Exception, match=CRASH):
+            run(partitions, first_doomed)
+    assert 0 < writer.published(spark).count() < len(documents)
+    run(7, first_doomed=7)
+    assert_same_rows(writer.published(spark).select("document"), documents)

@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ def changes(spark, *rows):
 
 @pytest.mark.parametrize("fold_share", [-1, 0.25, 1000], ids=["always", "at times", "never"])
 def test_any_split_and_order_of_changes_gives_the_same_table(spark, work, monkeypatch, fold_share):
+    monkeypatch.setattr(keyed, "FOLD_BYTES", 0)
     monkeypatch.setattr(keyed, "FOLD_SHARE", fold_share)
     chance = random.Random(fold_share)
     notes, keys = ["a", "", None, "delete"], [None, "", *"abcdefgh"]
@@ -67,18 +69,56 @@ def test_readers_see_nothing_of_a_failed_batch(spark, work):
     assert_same_rows(before, [("a", 1, "old")])
 
 
-def test_a_small_batch_does_not_rewrite_a_large_table(spark, work):
-    table = open_table(spark, work)
+@pytest.fixture
+def large_table(spark, work):
+    table = open_table(spark, work, bucket=keyed.by_range("int(key)", 5000))
     many = spark.range(20_000).selectExpr(
         "string(id) AS key", "0 AS rank", "md5(string(id)) AS note"
     )
     table.merge(many, Batch("s", 0))
-    base = set(table.read().inputFiles())
-    assert "Exchange" not in physical_plan(spark.table(table.name))
+    return table
+
+
+def test_a_small_batch_does_not_rewrite_a_large_table(spark, large_table):
+    base = set(large_table.read().inputFiles())
+    assert "Exchange" not in physical_plan(large_table.read())
     for number in (1, 2):
-        table.merge(changes(spark, ("7", number, "new")), Batch("s", number))
-    assert base < set(table.read().inputFiles())
-    assert_same_rows(spark.table(table.name).where("key = '7'"), [("7", 2, "new")])
+        large_table.merge(changes(spark, ("7", number, "new")), Batch("s", number))
+    assert base < set(large_table.read().inputFiles())
+    assert_same_rows(large_table.read().where("key = '7'"), [("7", 2, "new")])
+
+
+def test_a_scan_filters_the_base_and_shuffles_only_changed_keys(spark, large_table):
+    large_table.merge(changes(spark, ("7", 1, "new"), ("8", -1, "new")), Batch("s", 1))
+    found = large_table.read().where("note = 'new'")
+    assert found.collect() == [("7", 1, "new")]
+    plan = physical_plan(found)
+    untouched = plan[: plan.index("Aggregate")]
+    assert "LeftAnti" in untouched and "EqualTo(note,new)" in untouched
+    assert "hashpartitioning" not in untouched and plan.count("hashpartitioning") == 1
+
+
+def test_a_fold_leaves_quiet_buckets_alone_and_survives_a_crash(
+    spark, work, large_table, monkeypatch
+):
+    def base_files() -> set[str]:
+        return set(spark.table(large_table.versions.name).inputFiles())
+
+    monkeypatch.setattr(keyed, "FOLD_BATCHES", 1)
+    before, busy = base_files(), [(str(n), 1, "new") for n in (*range(1000), 7000)]
+    large_table.merge(changes(spark, *busy), Batch("s", 1))
+    last = changes(spark, ("0", 2, "delete"))
+    with mock.patch.object(large_table, "pending") as pending, pytest.raises(OSError):
+        pending.point_to.side_effect = OSError("crash made up for the test")
+        large_table.merge(last, Batch("s", 2))
+    assert_same_rows(large_table.read().where("rank > 0"), busy)
+
+    reopened = open_table(spark, work)
+    reopened.merge(last, Batch("s", 2))
+    assert {file.split("/")[-2] for file in before ^ base_files()} == {"_bucket=0"}
+    assert reopened.pending.read().count() == 2
+    assert_same_rows(reopened.read().where("rank > 0"), busy[1:])
+    assert reopened.read().count() == 19_999
 
 
 def test_a_new_column_has_its_default_in_old_rows(spark, work):

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from landfall.functions.times import utc_day
-from landfall.maintenance.compaction import compact_archive, compact_by_day
+from landfall.maintenance.compaction import compact_archive, compact_by_day, compact_table
 from landfall.maintenance.loads import backfill_days, insert_new_records
+from landfall.maintenance.purges import purge_deleted_keys
 from landfall.maintenance.registry_tables import create_subject_tables
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import Table, create_table
@@ -49,6 +50,45 @@ def test_a_busy_day_is_split_into_files_of_about_the_target_size(spark, work):
     assert 10_000 < min(sizes) <= max(sizes) < 60_000
 
 
+@pytest.fixture
+def landed(spark, work):
+    """A table of three batches, each with the ids 1, 2 and null."""
+    table = create_table(spark, work.table("events"), StructType.fromDDL(EVENTS))
+    for number in range(3):
+        rows = [(event, at(0), at(number)) for event in (1, 2, None)]
+        table.append_once(frame_of(spark, EVENTS, rows), Batch("s", number))
+    return table
+
+
+def test_a_landed_table_is_compacted_under_its_own_name_and_goes_on(spark, landed):
+    rows = rows_of(landed.read())
+    with pytest.raises(ValueError, match="compact_table"):
+        compact_by_day(landed.read(), landed.name)
+    compact_table(landed)
+    assert_same_rows(landed.read(), rows)
+    assert len(landed.read().inputFiles()) == 1
+
+    compact_table(landed, ingest_column="ingested_at")
+    for number in (2, 3):
+        landed.append_once(frame_of(spark, EVENTS, [(number, at(0), at(0))]), Batch("s", number))
+    assert_same_rows(landed.read(), [(event, at(0), at(0)) for event in (1, 2, 3, None)])
+
+
+def test_a_purge_loses_no_other_row_and_is_done_once(spark, landed):
+    columns = "id bigint, changed_at timestamp, partition_no int, msg_offset int, _deleted boolean"
+    log = [(1, at(0), 0, 0, True), (2, at(0), 0, 1, True), (2, at(0), 0, 2, False)]
+    changes, write = frame_of(spark, columns, log), Table._write
+    with mock.patch.object(Table, "_write", lambda t, rows, *rest: write(t, rows.limit(1), *rest)):
+        with pytest.raises(RuntimeError, match="left 1"):
+            purge_deleted_keys(landed, changes, "id")
+    assert landed.read().count() == 9
+
+    assert purge_deleted_keys(landed, changes, "id") == 3
+    files = landed.read().inputFiles()
+    assert_same_rows(spark.read.parquet(*files).select("id"), [(2,), (None,)] * 3)
+    assert purge_deleted_keys(landed, changes, "id") == 0 and landed.read().inputFiles() == files
+
+
 def test_shrinking_an_archive_again_keeps_the_same_messages(spark, work):
     sent = [message(0, "new", key="a", minute=9), message(1, "old", key="a"), message(2, "keyless")]
     sent += [message(3, "x", key=""), message(4, None, key="")]

@@ -24,9 +24,11 @@ from landfall.sources import tables as table_sources
 from tests import expected
 from tests.expected.tables import Tables
 from tests.support.compare import assert_same_as_sql, assert_same_rows
+from tests.support.json_objects import deep_recursion
 from tests.support.odd_rows import odd_rows
 
 STATED_IN_SQL = {
+    accounts.dump_sync_report: accounts.DUMP_SYNC_REPORT_SQL,
     accounts.snapshot_full_sync: accounts.SNAPSHOT_FULL_SYNC_SQL,
     raw_topics.offset_ranges: raw_topics.OFFSET_RANGES_SQL,
     raw_topics.read_topic_from_time: raw_topics.READ_TOPIC_FROM_TIME_SQL,
@@ -104,7 +106,8 @@ def test_plan_matches_its_sql(runs, shuffled, plan):
 
 @pytest.mark.parametrize("plan", STATED_IN_PYTHON, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_python_version(runs, shuffled, plan):
-    rows = list(STATED_IN_PYTHON[plan](shuffled))
+    with deep_recursion():
+        rows = list(STATED_IN_PYTHON[plan](shuffled))
     assert rows
     assert_same_rows(runs[plan].result(), rows)
 
@@ -114,6 +117,12 @@ def test_tables_that_are_single_files_are_streamed_too(single_file_run, data_roo
     assert_same_rows(single_file_run, rows)
 
 
+def test_exported_events_land_unchanged(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    summary = csv_exports.landing_event_summary(spark, folder)
+    assert_same_as_sql(summary, csv_exports.LANDING_EVENT_SUMMARY_SQL, folder)
+
+
 def test_every_subject_gets_a_table(spark, shuffled):
     report = avro_topics.create_tables_from_registry(spark, shuffled.folder)
     subjects = {row["subject"] for row in shuffled.rows("schema_versions")}

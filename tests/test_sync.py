@@ -3,9 +3,10 @@ import pytest
 from landfall.maintenance.dumps import mirror_dumps
 from landfall.operators.changes import as_changes, decode_change_topic, join_as_of, net_commands
 from landfall.sources.topics import MESSAGE_SCHEMA
+from landfall.streaming import sync
 from landfall.streaming.control import CATCH_UP
-from landfall.streaming.sync import keep_history, sync_topic
-from tests.support.compare import assert_same_rows
+from landfall.streaming.sync import keep_history, keep_summary, sync_topic
+from tests.support.compare import assert_same_rows, files_loaded
 from tests.support.failures import crash_before_writing
 from tests.support.rows import Producer, at, frame_of, framed, message, record, subject_of, utc
 
@@ -83,6 +84,47 @@ def test_late_changes_take_their_place_in_the_history(work, producer, follow):
     assert_same_rows(versions, expected)
 
 
+def test_a_change_reads_the_log_only_from_its_own_day(producer, follow, monkeypatch):
+    day, join, log_rows = 24 * 60, sync.join_by_key, []
+
+    def counting(rows, *rest):
+        log_rows.append(rows.count())
+        return join(rows, *rest)
+
+    producer.send(change(99, "old", "x", 0), *(change(n, "a", str(n), n * day) for n in range(20)))
+    follow(keep_history)
+    monkeypatch.setattr(sync, "join_by_key", counting)
+    producer.send(change(100, "old", "y", 20 * day))
+    with files_loaded() as files:
+        follow(keep_history)
+    assert not [file for file in files if "things__versions" in file and "/base/" in file]
+    producer.send(change(101, "a", "late", 18 * day + 1))
+    history = follow(keep_history)
+
+    assert log_rows == [1, 4]
+    newest = history.where("valid_to IS NULL").select("key", "version_no", "note")
+    assert_same_rows(newest, [("old", 2, "y"), ("a", 21, "19")])
+
+
+def test_a_summary_takes_back_what_changed_rows_had_added(work, producer, follow):
+    priced = subject_of(record(note=["null", "string"], cents="long"))
+
+    def priced_change(offset, key, note, cents, minute=None):
+        return message(offset, framed(priced, note=note, cents=cents), key=key, minute=minute)
+
+    def summary():
+        totals = follow(keep_summary, priced, groups=["note"], sums={"total": "cents"})
+        return totals.select("note", "row_count", "total")
+
+    producer.send(*(priced_change(n, key, key.upper(), n + 1) for n, key in enumerate("abc")))
+    assert_same_rows(summary(), [("A", 1, 1), ("B", 1, 2), ("C", 1, 3)])
+    producer.send(priced_change(3, "a", "B", -9), message(4, None, key="c"))
+    with crash_before_writing(work.table("things_rows__versions")):
+        summary()
+    producer.send(priced_change(5, "c", "C", 7, minute=3), priced_change(6, "d", None, 5))
+    assert_same_rows(summary(), [("B", 2, -7), (None, 1, 5)])
+
+
 def test_a_history_goes_on_under_a_new_schema_version(producer, follow):
     tier = {"name": "tier", "type": "string", "default": "free"}
     fields = {"key": "string", "note": ["null", "string"]}

@@ -1,14 +1,22 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
+from landfall.catalog import describe_table
 from landfall.sinks.batches import Batch
-from landfall.sinks.branches import Branch
 from landfall.sinks.tables import ERROR, REPLACE, create_table
-from landfall.storage import SharedPath, materialize, remember, scratch_folder, short_lived_scratch
+from landfall.storage import (
+    SharedPath,
+    keeps_only_result,
+    materialize,
+    remember,
+    scratch_folder,
+    short_lived_scratch,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.failures import crash_at_move
 from tests.support.rows import frame_of, utc
@@ -130,18 +138,50 @@ def test_a_rewritten_table_still_knows_its_batches(spark, table):
     assert_same_rows(table.read(), [(2, "keep"), (3, "new")])
 
 
-def test_a_branch_is_seen_by_the_table_only_when_published(spark, table):
-    for number in (0, 1, 1):
-        Branch(table, "audit").append_once(spark.range(number, number + 1), Batch("s", number))
-    table.append(spark.range(9, 10))
-    assert_same_rows(table.read().select("id"), [(9,)])
-    assert_same_rows(Branch(table, "other").read().select("id"), [(9,)])
+def test_a_table_keeps_one_mark_per_stream(spark, table):
+    def hidden_entries_after(numbers) -> int:
+        for number in numbers:
+            table.append_once(spark.range(0, 1, 1, 1), Batch("s", number))
+        home = Path(str(describe_table(spark, table.name).location).removeprefix("file:"))
+        return len(list((home / "_batches").rglob("*")))
 
-    branch = Branch(table, "audit")
+    assert hidden_entries_after(range(3)) == hidden_entries_after([*range(3, 30), 29, 7])
+    assert table.read().count() == 30
+
+
+@pytest.mark.parametrize("storage", ["json", "csv OPTIONS (sep '|', header true, nullValue '~')"])
+def test_a_table_with_a_format_of_its_own_takes_each_batch_once(spark, work, storage):
+    spark.sql(f"CREATE TABLE {work.table('foreign')} ({COLUMNS}) USING {storage}")
+    spark.sql(f"INSERT INTO {work.table('foreign')} VALUES (0, 'earlier')")
+    values = [(1, "a,b"), (2, None), (3, "")]
+    table = create_table(spark, work.table("foreign"), StructType.fromDDL(COLUMNS))
+    moves = iter(range(99))
+    with crash_at_move(lambda *_: next(moves) == 2):
+        table.append_once(frame_of(spark, COLUMNS, values), Batch("s", 0))
     for _ in range(2):
-        assert_same_rows(branch.read().select("id"), [(0,), (1,), (9,)])
-        branch.publish()
-        assert_same_rows(table.read().select("id"), [(0,), (1,), (9,)])
+        table.append_once(frame_of(spark, COLUMNS, values), Batch("s", 0))
+    assert_same_rows(table.read(), [(0, "earlier"), *values])
+    assert [found.name for found in spark.catalog.listTables(work.database)] == ["foreign"]
+
+
+def test_an_unfit_target_is_refused_at_the_start(spark, work, table):
+    spark.sql(f"CREATE VIEW {work.table('shown')} AS SELECT * FROM {table.name}")
+    with pytest.raises(ValueError, match="view"):
+        create_table(spark, work.table("shown"), StructType.fromDDL(COLUMNS))
+    with pytest.raises(ValueError, match="can't take the rows"):
+        create_table(spark, table.name, StructType.fromDDL("id array<int>"))
+
+
+def test_a_calculation_keeps_only_its_result(spark):
+    steps = []
+
+    @keeps_only_result
+    def doubled(rows):
+        steps.extend(materialize(rows).inputFiles())
+        return spark.read.parquet(*steps).selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert steps and not any(SharedPath(spark, file).exists() for file in steps)
 
 
 def test_only_what_a_block_materialized_is_removed_after_it(spark):

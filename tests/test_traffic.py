@@ -5,14 +5,17 @@ import pytest
 from landfall.functions.times import HOUR
 from landfall.operators.sessions import join_spans
 from landfall.reports.activity import partition_silences
+from landfall.sinks import keyed
+from landfall.storage import SharedPath
 from landfall.streaming.control import CATCH_UP
 from landfall.streaming.first_copies import land_first_copies
 from landfall.streaming.monitors import track_activity
 from landfall.streaming.traffic import attach_beacons, keep_hourly_traffic, keep_session_spans
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, files_loaded
 from tests.support.failures import crash_before_writing
 from tests.support.rows import Producer, at, framed, message, record, subject_of, utc
 
+DAY = 24 * 60
 TIME = {"type": "long", "logicalType": "timestamp-millis"}
 MONEY = {"type": "bytes", "logicalType": "decimal", "precision": 12, "scale": 2}
 TEXTS = dict.fromkeys(["visitor_id", "kind", "url"], "string")
@@ -121,9 +124,33 @@ def test_a_late_message_splits_a_silence(spark, tmp_path, work, hits):
     assert spark.table(table).groupBy().sum("messages").first()[0] == 4
 
 
-def test_a_monitor_with_a_lateness_limit_keeps_closed_windows_as_they_were(hits, follow):
-    hits.send(message(0, None), message(1, None), message(600, None))
-    follow(track_activity, width="1 hour", lateness="2 hours")
-    hits.send(message(601, None, minute=2), message(602, None))
-    activity = follow(track_activity, width="1 hour", lateness="2 hours")
-    assert_same_rows(activity.select("window_start", "messages"), [(at(0), 2), (at(600), 2)])
+def test_a_monitor_counts_any_late_message_without_a_state_store(work, hits, follow):
+    hits.send(message(0, None), message(1, None), message(600_000, None))
+    follow(track_activity, width="1 hour")
+    hits.send(message(600_001, None, minute=2), message(600_002, None))
+    activity = follow(track_activity, width="1 hour")
+    assert_same_rows(activity.select("window_start", "messages"), [(at(0), 3), (at(600_000), 2)])
+    assert not (SharedPath(activity.sparkSession, work.checkpoint()) / "state").exists()
+
+
+def test_a_very_late_hit_reads_no_more_of_a_longer_history(spark, tmp_path, work, monkeypatch):
+    monkeypatch.setattr(keyed, "IDS_PER_BUCKET", 10)
+
+    def files_read_after(days: int) -> int:
+        producer, table = Producer(tmp_path, f"hits{days}"), work.table(f"spans{days}")
+
+        def follow() -> None:
+            job = keep_session_spans(
+                spark, producer.topic, HITS, table, work.checkpoint(table), interval=CATCH_UP
+            )
+            job.awaitTermination()
+
+        producer.send(*(hit(day, 10 * day, DAY * day) for day in range(days)))
+        follow()
+        producer.send(hit(days, 1, 5), hit(days + 1, 10 * days - 9, DAY * (days - 1)))
+        with files_loaded() as files:
+            follow()
+        assert_same_rows(spark.table(table).groupBy("hits").count(), [(1, days - 2), (2, 2)])
+        return len(files)
+
+    assert files_read_after(4) == files_read_after(40)
