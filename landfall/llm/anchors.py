@@ -24,20 +24,17 @@ WINDOWS_AT_ONCE = 2**16
 # Periodic text keeps one anchor for as long as it lasts, and is cut after this many windows.
 SEGMENT_WINDOWS = 2048
 
-SEGMENT_SCHEMA = (
-    "key binary, copies bigint, start bigint, size int, anchor bigint, recurs boolean, "
-    "digest binary"
-)
+SEGMENT_SCHEMA = "key binary, start bigint, size int, anchor bigint, recurs boolean, digest binary"
 
 
 def anchored_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The segments of ``key, copies, data`` rows, without their bytes.
+    """The segments of ``key, data`` rows, without their bytes.
 
     ``start`` and ``size`` locate a segment in its text and ``digest`` is a 128-bit hash of it.
     ``recurs`` says that the anchor occurs twice within it, so that it may repeat its own windows.
     """
     cut = partial(_cut_batches, window=window, anchor_bytes=anchor_bytes)
-    return texts.select("key", "copies", "data").mapInArrow(cut, SEGMENT_SCHEMA)
+    return texts.select("key", "data").mapInArrow(cut, SEGMENT_SCHEMA)
 
 
 def _cut_batches(
@@ -46,16 +43,14 @@ def _cut_batches(
     for batch in batches:
         found = []
         for part in text_slices(batch["data"], WINDOWS_AT_ONCE):
-            texts, rows = Texts.of(batch["data"][part]), batch.select(["key", "copies"])[part]
+            texts, keys = Texts.of(batch["data"][part]), batch["key"][part]
             for base in range(0, len(texts.data) - window + 1, WINDOWS_AT_ONCE):
-                found.append(_cut(texts, rows, base, window, anchor_bytes))
+                found.append(_cut(texts, keys, base, window, anchor_bytes))
         if found:
             yield pa.concat_batches(found)
 
 
-def _cut(
-    texts: Texts, rows: pa.RecordBatch, base: int, window: int, anchor_bytes: int
-) -> pa.RecordBatch:
+def _cut(texts: Texts, keys: pa.Array, base: int, window: int, anchor_bytes: int) -> pa.RecordBatch:
     """The segments of the windows that start in the next stretch from ``base``."""
     data, bounds = texts.data[base:][: WINDOWS_AT_ONCE + window - 1], texts.bounds - base
     choices = window - anchor_bytes + 1
@@ -70,8 +65,7 @@ def _cut(
     digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), ends.tolist())]
     return pa.record_batch(
         {
-            "key": rows["key"].take(owners),
-            "copies": rows["copies"].take(owners),
+            "key": keys.take(owners),
             "start": firsts - bounds[owners],
             "size": (ends - firsts).astype(np.int32),
             "anchor": anchors[firsts].view(np.int64),

@@ -7,8 +7,9 @@ without losing a match:
 
 * a segment whose anchor occurs only once can't repeat, and its bytes are never moved;
 * identical segments enter once, with the number of their copies;
-* the segments of an anchor that has too many different ones, as at the edge of a very common
-  passage, are cut again by longer anchors, at last by the whole window.
+* an anchor with too many different segments, as at the edge of a very common passage, is spread
+  over several shards. Each passes on its distinct windows once, and those are searched again under
+  longer anchors, at last under the whole window.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ ANCHOR_SHARES = (0.25, 0.9, 1.0)
 SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
 # No UTF-8 text holds this byte, so runs of one byte end with their segment.
 SEPARATOR = b"\xff"
+DIGEST_BYTES = 16
 
 
 def find_repeated_spans(
@@ -62,8 +64,7 @@ def find_repeated_spans(
     if min_bytes < 1:
         raise ValueError("a repeated string has at least one byte")
     key = row_key(id_column, text_column)
-    once = F.lit(1).cast("bigint").alias("copies")
-    texts = docs.select(key.alias("key"), once, text_bytes(text_column).alias("data"))
+    texts = docs.select(key.alias("key"), text_bytes(text_column).alias("data"))
     spans = _spans_by_key(texts, min_bytes, sorted({ceil(s * min_bytes) for s in ANCHOR_SHARES}))
     found = attach(docs, key, spans.toDF("key", spans_column))
     return found.withColumn(spans_column, F.coalesce(spans_column, F.array().cast(SPANS_TYPE)))
@@ -108,44 +109,50 @@ def bytes_outside(data: Column, spans: Column, whole_characters: bool = False) -
 
 @keeps_only_result
 def _spans_by_key(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
-    """``key, spans`` for those of the ``key, copies, data`` rows that have repeated windows."""
+    """``key, spans`` for those of the ``key, data`` rows that have repeated windows."""
     anchor_bytes, *longer_anchors = anchor_sizes
     segments = _segments_that_may_repeat(texts, window, anchor_bytes)
     pieces = _distinct_segments(segments, texts)
-    crowded = F.col("crowded") & F.lit(bool(longer_anchors))
-    volume = dict(pieces.groupBy(crowded).agg(F.sum("size")).collect())
+    if not longer_anchors:
+        pieces = pieces.withColumn("crowded", F.lit(False))
+    runs = materialize(_search_shards(pieces, window))
 
-    found = _search_shards(pieces.where(~crowded), volume.get(False, 0), window)
-    if volume.get(True):
-        again = pieces.where(crowded).select(F.col("digest").alias("key"), "copies", "data")
-        finer = _spans_by_key(materialize(again.distinct()), window, longer_anchors)
-        found = found.union(finer.select("key", F.inline("spans")))
+    def shifted(base: Column) -> list[Column]:
+        return [(base + F.col(edge)).alias(edge) for edge in ("start", "end")]
+
+    found, passed_on = runs.where(F.isnull("data")).drop("data"), runs.where(F.isnotnull("data"))
+    if not passed_on.isEmpty():
+        origin = F.concat("digest", F.col("start").cast("string").cast("binary")).alias("key")
+        finer = _spans_by_key(passed_on.select(origin, "data"), window, longer_anchors)
+        digest = F.col("key").substr(1, DIGEST_BYTES)
+        base = F.substr("key", F.lit(DIGEST_BYTES + 1)).cast("string").cast("bigint")
+        found = found.union(finer.select("key", F.inline("spans")).select(digest, *shifted(base)))
 
-    places = segments.select("digest", "key", F.col("start").alias("base"))
-    shifted = F.struct(*((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     return (
-        places.join(materialize(found), "digest")
+        segments.select("digest", "key", F.col("start").alias("base"))
+        .join(found, "digest")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(shifted)).alias("ranges"))
-        .select("key", _merged(F.col("ranges")).alias("spans"))
+        .agg(F.collect_set(F.struct(*shifted(F.col("base")))).alias("ranges"))
+        .withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
+        .select("key", _merged(F.col("starts"), F.col("ends")).alias("spans"))
     )
 
 
-def _merged(ranges: Column) -> Column:
-    """Join ranges that touch or overlap. Both their starts and their ends must ascend."""
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of ranges, from their sorted starts and ends. It has a gap where all have ended."""
 
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+    def apart(end: Column, next_start: Column) -> Column:
+        return F.coalesce(end < next_start, F.lit(True))
 
-    opening = F.filter(ranges, lambda own, place: apart(F.get(ranges, place - 1), own))
-    closing = F.filter(ranges, lambda own, place: apart(own, F.get(ranges, place + 1)))
-    return F.arrays_zip(opening["start"], closing["end"]).cast(SPANS_TYPE)
+    opening = F.filter(starts, lambda start, place: apart(F.get(ends, place - 1), start))
+    closing = F.filter(ends, lambda end, place: apart(end, F.get(starts, place + 1)))
+    return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
 
 
 @keeps_only_result
 def _segments_that_may_repeat(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     segments = materialize(anchored_segments(texts, window, anchor_bytes))
-    occurrences = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("occurrences")
+    occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
     return join_by_key(segments.drop("recurs"), shared, ["anchor"], "left_semi")
 
@@ -154,7 +161,7 @@ def _segments_that_may_repeat(texts: DataFrame, window: int, anchor_bytes: int)
 def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different segment with its ``data``, read from one of the texts that hold it."""
     kinds = segments.groupBy("digest", "anchor", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
     kinds = materialize(kinds)
     loads = kinds.groupBy("anchor").agg((F.sum("size") > CROWDED_ANCHOR_BYTES).alias("crowded"))
@@ -175,24 +182,34 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select(F.inline(with_value(F.col("data"), cut_out))).drop("start")
 
 
-def _search_shards(pieces: DataFrame, total_bytes: int, window: int) -> DataFrame:
-    """``digest, start, end``: the runs of repeated windows within each segment."""
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + total_bytes // SHARD_BYTES))
+def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
+    """``digest, start, end``: the runs of repeated windows within each segment.
+
+    Further rows, which have ``data``, are the runs of windows that a crowded shard passes on.
+    """
+    crowded = F.col("crowded")
+    sizes = dict(pieces.groupBy(crowded).agg(F.sum("size")).collect())
+
+    def shard_by(column: str, total_bytes: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(1 + total_bytes // SHARD_BYTES))
+
+    shard = F.when(crowded, shard_by("digest", sizes.get(True, 0)))
+    shard = shard.otherwise(shard_by("anchor", sizes.get(False, 0)))
     members = F.collect_set(F.struct("digest", "copies", "data")).alias("members")
-    shards = pieces.groupBy(shard).agg(members).select("members")
+    shards = pieces.groupBy(crowded, shard).agg(members).select(crowded, "members")
     search = partial(_search_batches, window=window)
-    return shards.mapInArrow(search, "digest binary, start bigint, end bigint")
+    return shards.mapInArrow(search, "digest binary, start bigint, end bigint, data binary")
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for members in batch["members"]:
-            yield _search_shard(*members.values.flatten(), window)
+        for crowded, members in zip(batch["crowded"].to_pylist(), batch["members"]):
+            yield from _search_shard(*members.values.flatten(), window, crowded)
 
 
 def _search_shard(
-    digests: pa.Array, copies: pa.Array, segments: pa.Array, window: int
-) -> pa.RecordBatch:
+    digests: pa.Array, copies: pa.Array, segments: pa.Array, window: int, crowded: bool
+) -> Iterator[pa.RecordBatch]:
     shard = Texts.of(pc.binary_join_element_wise(segments, b"", SEPARATOR))
     # How often the corpus has a window start at each byte of the shard: never, once or more.
     windows = np.diff(shard.bounds) - window
@@ -200,14 +217,22 @@ def _search_shard(
     stretches = np.column_stack([windows, np.full_like(windows, window)])
     occurrences = np.repeat(weights.ravel().astype(np.uint8), stretches.ravel())
 
+    def runs(window_starts: np.ndarray, with_data: bool) -> pa.RecordBatch:
+        flags = np.zeros(len(shard.data), bool)
+        flags[window_starts] = True
+        starts, stops = true_runs(flags)
+        owners, ends = np.searchsorted(shard.bounds, starts, "right") - 1, stops + window - 1
+        data = [shard.data[a:b].tobytes() if with_data else None for a, b in zip(starts, ends)]
+        places = starts - shard.bounds[owners], ends - shard.bounds[owners]
+        columns = [digests.take(owners), *places, pa.array(data, pa.binary())]
+        return pa.record_batch(columns, ["digest", "start", "end", "data"])
+
+    # Neighbours in the suffix array that share a window's length form a group of equal windows.
     order = suffix_array(shard.data)
     groups = np.cumsum((permuted_common_prefixes(shard.data, order) < window)[order])
-    repeated = np.empty(len(order), bool)
-    repeated[order] = (np.bincount(groups, occurrences[order]) > 1)[groups]
-
-    firsts, stops = true_runs(repeated & (occurrences > 0))
-    owners = np.searchsorted(shard.bounds, firsts, "right") - 1
-    base = shard.bounds[owners]
-    return pa.record_batch(
-        {"digest": digests.take(owners), "start": firsts - base, "end": stops - base + window - 1}
-    )
+    is_window = occurrences[order] > 0
+    order, groups = order[is_window], groups[is_window]
+    yield runs(order[(np.bincount(groups, occurrences[order]) > 1)[groups]], with_data=False)
+    if crowded:
+        group_starts = np.flatnonzero(np.diff(groups, prepend=0))
+        yield runs(np.minimum.reduceat(order, group_starts), with_data=True)

@@ -91,6 +91,7 @@ def test_crowded_anchors_are_cut_again_without_losing_a_match(spark, monkeypatch
     texts = [f"{prose(20, n % 50)}{n} {common} {n}{prose(20, -n)}" for n in range(80)]
     texts += [f"{prose(20, n % 30)} {line} {prose(20, n + 500)}" for n in range(60)]
     texts += [edited(common, 60, n) for n in range(40)]
+    texts += [f"{n} {'again ' * (20 + n)}{n % 30}" for n in range(60)]
     assert_spans_are_exact(spark, list(enumerate(texts)) + [(0, texts[0])], 100)
     assert anchor_sizes == [25, 90, 100]
 
