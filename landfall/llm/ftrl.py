@@ -16,25 +16,34 @@ from landfall.llm.training import sigmoid
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A coordinate's rate is ``alpha / (beta + the root of its summed squared gradients)``."""
+    """A coordinate's rate is ``alpha / (beta + the root of its summed squared gradients)``.
+
+    Each time an example is seen, it hides the share ``dropout`` of its features. Features that
+    mostly come together thus each learn to suffice.
+    """
 
     alpha: float = 3.0
     beta: float = 0.5
     l1: float = 0.5
     l2: float = 0.1
-    passes: int = 3
-
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-        """The weights of ``size`` binary features. An example lists those that it has."""
-        pulls, roots = np.zeros(size), np.zeros(size)
+    dropout: float = 0.25
+    passes: int = 5
+
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, size: int
+    ) -> tuple[np.ndarray, float]:
+        """The weights of ``size`` binary features, and the bias. An example lists its features."""
+        pulls, roots, draw = np.zeros(size + 1), np.zeros(size + 1), np.random.default_rng(0)
         for _ in range(self.passes):
-            for present, label in zip(examples, labels.tolist()):
+            for features, label in zip(examples, labels.tolist()):
+                present = np.append(features[draw.random(len(features)) >= self.dropout], size)
                 pull, root = pulls[present], roots[present]
                 weights = self._weights(pull, root)
                 gradient = sigmoid(weights.sum()) - label
                 roots[present] = grown = np.hypot(root, gradient)
                 pulls[present] = pull + gradient - (grown - root) / self.alpha * weights
-        return self._weights(pulls, roots)
+        weights = self._weights(pulls, roots)
+        return weights[:size], float(weights[size])
 
     def _weights(self, pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
         shrunk = pulls.clip(-self.l1, self.l1) - pulls

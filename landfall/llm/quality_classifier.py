@@ -100,8 +100,8 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     texts = Texts.of(column)
     sizes, data = np.diff(texts.bounds), texts.data
     starts, ends = texts.runs(data > ord(" "))
-    words = Words.between(texts, starts, ends)
-    lines = Words.between(texts, *texts.runs(data != ord("\n")))
+    words = Words(texts, starts, ends)
+    lines = Words(texts, *texts.runs(data != ord("\n")))
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners, values, len(sizes)) / np.maximum(words.counts, 1)

@@ -86,24 +86,20 @@ class Texts:
         return hashes
 
 
-@dataclass(frozen=True)
 class Words:
     """The hashed words of several texts in order, and for each word the number of its text."""
 
-    hashes: np.ndarray
-    owners: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def between(cls, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Words:
-        counts = texts.count_per_text(starts)
-        return cls(texts.hashes(starts, ends), np.repeat(np.arange(len(counts)), counts), counts)
+    def __init__(self, texts: Texts, starts: np.ndarray, ends: np.ndarray):
+        self._texts, self._starts, self._sizes = texts, starts, ends - starts
+        self.hashes = texts.hashes(starts, ends)
+        self.counts = texts.count_per_text(starts)
+        self.owners = np.repeat(np.arange(len(self.counts)), self.counts)
 
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
         """Lower-cased runs of letters and digits, so that case and punctuation don't matter."""
         lowered = Texts.of(pc.utf8_lower(texts))
-        return cls.between(lowered, *lowered.runs(_in_words(lowered.data)))
+        return cls(lowered, *lowered.runs(_in_words(lowered.data)))
 
     def grams(self, offsets: tuple[int, ...] | range) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the words at ``offsets`` from each word, and that word's index.
@@ -117,6 +113,12 @@ class Words:
         firsts = np.flatnonzero(self.owners[:count] == self.owners[offsets[-1] :])
         return hashes[firsts], firsts
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes, unlike any word's, of the first ``size`` bytes of words that have as many."""
+        long_enough = np.flatnonzero(self._sizes >= size)
+        starts = self._starts[long_enough]
+        return ~self._texts.hashes(starts, starts + size), long_enough
+
 
 def _in_words(data: np.ndarray) -> np.ndarray:
     """Flag ASCII letters and digits, and all other characters but Latin-1 and general marks."""

@@ -25,9 +25,10 @@ MAX_TRAINING_ROWS = 10_000
 MAX_FEATURES = 2**16
 TOXIC_FROM = 0.5
 
-# The offsets of a feature's words: single words, neighbours, and pairs that skip a word.
-SHAPES = ((0,), (0, 1), (0, 2))
-SHAPE_BITS = 2
+# Besides each word, its first bytes are features, which lets its other forms be recognized.
+STEM_BYTES = (4, 6)
+# The offsets of the words in a pair: neighbours, and two that skip a word.
+PAIRS = ((0, 1), (0, 2))
 # The G statistic that admits a feature. There are far more pairs to pass by luck than words.
 WORD_EVIDENCE = 7.0
 PAIR_EVIDENCE = 20.0
@@ -73,10 +74,9 @@ class ToxicityClassifier:
             present = map_texts(F.col("text"), numbered, "array<int>").alias("present")
             table = sample.select("turn", "label", present).toArrow().sort_by("turn")
 
-        examples = [np.append(row.values.to_numpy(), len(features)) for row in table["present"]]
-        fitted = learner.fit(examples, table["label"].to_numpy(), len(features) + 1)
-        used = np.flatnonzero(fitted[:-1])
-        return cls(features[used], fitted[used], float(fitted[-1]))
+        examples = [row.values.to_numpy() for row in table["present"]]
+        weights, bias = learner.fit(examples, table["label"].to_numpy(), len(features))
+        return cls(features[weights != 0], weights[weights != 0], bias)
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that a text is toxic. It depends on that text alone; null is empty."""
@@ -96,11 +96,13 @@ class ToxicityClassifier:
 
 
 def _hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and hash of each feature, repeats included. The low bits tell its shape."""
+    """The text and hash of each feature, repeats included. Only those of pairs are odd."""
     words = Words.normalized(texts)
-    grams = [words.grams(offsets) for offsets in SHAPES]
-    tagged = [own.view(np.int64) << SHAPE_BITS | shape for shape, (own, _) in enumerate(grams)]
-    return np.concatenate([words.owners[firsts] for _, firsts in grams]), np.concatenate(tagged)
+    singles = [words.grams((0,)), *map(words.stems, STEM_BYTES)]
+    tagged = [(hashes << 1, firsts) for hashes, firsts in singles]
+    tagged += [(hashes << 1 | 1, firsts) for hashes, firsts in map(words.grams, PAIRS)]
+    hashes, firsts = map(np.concatenate, zip(*tagged))
+    return words.owners[firsts], hashes.view(np.int64)
 
 
 def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +125,7 @@ def _admitted_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     evidence = _g_statistic(F.col("texts") - F.col("toxic"), F.col("toxic"), sizes[0], sizes[1])
-    is_word = F.pmod("feature", F.lit(2**SHAPE_BITS)) == 0
+    is_word = F.col("feature") % 2 == 0
     admitted = counts.where(evidence >= F.when(is_word, WORD_EVIDENCE).otherwise(PAIR_EVIDENCE))
     strongest = admitted.orderBy(evidence.desc(), "feature").limit(max_features)
     return np.sort(strongest.select("feature").toArrow()["feature"].to_numpy())

@@ -47,10 +47,11 @@ def test_a_sample_is_bounded_and_has_each_id_once(spark):
 def test_ftrl_zeroes_the_weights_of_noise():
     draw = np.random.default_rng(2)
     labels = draw.integers(0, 2, 2000)
-    examples = [np.unique([0, label, *draw.integers(2, 300, 10)]) for label in labels]
-    weights = Ftrl(l1=2).fit(examples, labels, 300)
-    assert weights[0] < -3 < 3 < weights[0] + weights[1]
-    assert np.count_nonzero(weights) < 15 < np.count_nonzero(Ftrl(l1=0).fit(examples, labels, 300))
+    examples = [np.unique([label, *draw.integers(2, 300, 10)]) for label in labels]
+    weights, bias = Ftrl(l1=2, dropout=0).fit(examples, labels, 300)
+    assert bias + weights[0] < -3 < 3 < bias + weights[1]
+    dense, _ = Ftrl(l1=0, dropout=0).fit(examples, labels, 300)
+    assert np.count_nonzero(weights) < 15 < np.count_nonzero(dense)
 
 
 def remark(seed: int) -> tuple[str, int]:
