@@ -24,11 +24,12 @@ SEED_WORDS = 3
 MIN_SCORE = 0.5
 # A score of 1 takes a whole item, or this many words of a longer one.
 FULL_SCORE_WORDS = 40
-# An n-gram is a seed unless it is found in the corpus more often than all three of: a fixed count,
-# this share of the documents, and this multiple of the median for its item's n-grams. The last
-# keeps the seeds of an item that has leaked into very many documents.
+# An n-gram is rare if the corpus has it at most this often, or once in this share of documents, and
+# if at most this many items have it. So is any that is within this multiple of the median for its
+# item's n-grams, which keeps the seeds of an item that has leaked into very many documents.
 RARE_COUNT = 50
 RARE_SHARE = 0.001
+RARE_ITEMS = 20
 RARE_MULTIPLE = 4
 MOST_FILTER_BLOCKS = 2**22
 
@@ -104,13 +105,18 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFram
     """``gram, item, item_position``, and how many different ``seeds`` the item has."""
     grams = items.select("item", F.inline("grams"))
     found = texts.select(F.inline(_grams(F.col("text"), seed_words, _bit_set(grams))))
-    counts = found.groupBy("gram").agg(F.count("*").alias("found"))
-    counted = grams.join(counts, "gram", "left").withColumn("found", F.zeroifnull("found"))
-
+    in_corpus = found.groupBy("gram").agg(F.count("*").alias("in_corpus"))
+    in_items = grams.groupBy("gram").agg(F.count("*").alias("in_items"))
+    counted = grams.join(in_items, "gram").join(in_corpus, "gram", "left").fillna({"in_corpus": 0})
     per_item = Window.partitionBy("item")
-    generally_rare = F.lit(max(RARE_COUNT, RARE_SHARE * texts.count()))
-    limit = F.greatest(generally_rare, RARE_MULTIPLE * F.median("found").over(per_item))
-    rare = counted.withColumn("rare", F.col("found") <= limit).where("rare")
+
+    def is_rare(count: str, limit: float) -> Column:
+        usual = F.median(count).over(per_item)
+        return F.col(count) <= F.greatest(F.lit(limit), RARE_MULTIPLE * usual)
+
+    rare_in_corpus = is_rare("in_corpus", max(RARE_COUNT, RARE_SHARE * texts.count()))
+    rare = counted.withColumn("rare", rare_in_corpus & is_rare("in_items", RARE_ITEMS))
+    rare = rare.where("rare")
     seeds = F.size(F.collect_set("gram").over(per_item)).alias("seeds")
     return rare.select("gram", "item", F.col("position").alias("item_position"), seeds)
 

@@ -78,6 +78,14 @@ def test_a_common_phrase_is_no_seed_but_a_common_leak_is_found(spark, monkeypatc
     assert_same_rows(scored.select("item_id", "score"), [(1, 1.0), (None, 0.0)] * 30)
 
 
+def test_a_template_that_many_items_share_matches_none_of_them(spark):
+    template = "answer the question below in one word"
+    items = [(n, f"{template} {prose(20, f'item {n}')}") for n in range(30)]
+    docs = documents(spark, [within(template, 1), within(items[7][1], 2)])
+    scored = score_contamination(docs, spark.createDataFrame(items, BENCHMARK))
+    assert_same_rows(scored.select("item_id", "score"), [(None, 0.0), (7, 1.0)])
+
+
 def test_empty_tables(spark, benchmark):
     assert score_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, ITEMS), benchmark.limit(0)).count() == len(ITEMS)
