@@ -24,7 +24,7 @@ from landfall.llm.tokens import tokenize_into_pieces
 from landfall.llm.toxicity import TOXIC_FROM, ToxicityClassifier
 from landfall.llm.training import is_held_out
 from landfall.llm.url_filters import ALLOW, BLOCK, filter_urls, provisional_labels
-from landfall.llm.url_model import UrlModel
+from landfall.llm.url_model import train_url_model
 from landfall.plans.dataset import DataSet
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -139,7 +139,7 @@ def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed: by ``URL_RULES``, or else by a model of all URLs."""
     pages = DataSet(spark, folder).table("pages")
-    judged = filter_urls(pages, URL_RULES, UrlModel.train(provisional_labels(pages, URL_RULES)))
+    judged = filter_urls(pages, URL_RULES, train_url_model(provisional_labels(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from landfall.functions.names import quoted
 from landfall.llm.arrays import eight_bytes_at, find_sorted, ragged
 from landfall.llm.texts import Texts, map_texts, text_bytes, text_slices
 from landfall.llm.training import FOLDS
+from landfall.storage import materialize, short_lived_scratch
 
 LONGEST_CONTEXT = 5
 MAX_GRAMS = 500_000
+LEVELS_PER_DOUBLING = 16
 # These never occur in UTF-8, and stand before and after a URL.
 BEGIN, END = b"\xff", b"\xfe"
 # For calibration, log-likelihood differences are counted in this many bins per unit.
@@ -47,30 +50,6 @@ class UrlModel:
     escapes: np.ndarray
     curve: np.ndarray
 
-    @classmethod
-    def train(
-        cls,
-        examples: DataFrame,
-        *,
-        url_column: str = "url",
-        rejected_column: str = "rejected",
-        max_grams: int = MAX_GRAMS,
-    ) -> UrlModel:
-        """Learn from all rows that have a boolean label, keeping at most ``max_grams`` n-grams.
-
-        Four fifths of the URLs are counted and the others calibrate the result, so copies of a URL
-        are never on both sides. Unless both classes have examples there, every URL gets 0.5.
-        """
-        label = F.col(quoted(rejected_column)).cast("int")
-        rows = examples.where(label.isNotNull())
-        rows = rows.select(F.col(quoted(url_column)).alias("url"), label.alias("label"))
-        held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-        model = cls(*_smoothed(_frequent_grams(rows.where(~held_out), max_grams)), UNDECIDED)
-        bins = F.round(model.difference("url") * BINS_PER_NAT).alias("bin")
-        binned = rows.where(held_out).select(bins, "label").groupBy("bin")
-        histogram = sorted(binned.agg(F.sum("label"), F.count("*")).collect())
-        return replace(model, curve=_calibration(np.array(histogram).reshape(-1, 3)))
-
     def difference(self, url_column: str = "url") -> Column:
         """The log-likelihood as rejected minus that as accepted, per byte. Null is empty."""
         return map_texts(text_bytes(url_column), self._differences, "double")
@@ -100,6 +79,29 @@ class UrlModel:
         return pa.array(np.bincount(owners, (rejected - accepted)[numbers]) / np.bincount(owners))
 
 
+def train_url_model(
+    examples: DataFrame,
+    *,
+    url_column: str = "url",
+    rejected_column: str = "rejected",
+    max_grams: int = MAX_GRAMS,
+) -> UrlModel:
+    """Learn from all rows that have a boolean label, keeping at most ``max_grams`` n-grams.
+
+    Four fifths of the URLs are counted and the others calibrate the result, so copies of a URL
+    are never on both sides. Unless both classes have examples there, every URL gets 0.5.
+    """
+    label = F.col(quoted(rejected_column)).cast("int")
+    rows = examples.where(label.isNotNull())
+    rows = rows.select(F.col(quoted(url_column)).alias("url"), label.alias("label"))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
+    model = UrlModel(*_smoothed(_frequent_grams(rows.where(~held_out), max_grams)), UNDECIDED)
+    bins = F.round(model.difference("url") * BINS_PER_NAT).alias("bin")
+    binned = rows.where(held_out).select(bins, "label").groupBy("bin")
+    histogram = sorted(binned.agg(F.sum("label"), F.count("*")).collect())
+    return replace(model, curve=_calibration(np.array(histogram).reshape(-1, 3)))
+
+
 def _longest_grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte and each end: the number of its URL, and it with the bytes before it."""
     padded = Texts.of(pc.binary_join_element_wise(BEGIN * LONGEST_CONTEXT, urls, END, b""))
@@ -128,24 +130,29 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch([shorter, *totals], ["gram", *CLASSES])
 
 
+@short_lived_scratch()
 def _frequent_grams(rows: DataFrame, max_grams: int) -> pa.Table:
     """The most frequent n-grams, each with its Witten-Bell share of its context in both classes."""
-    counts = (
+    counts = materialize(
         rows.select(text_bytes("url").alias("url"), "label")
         .mapInArrow(_count_batches, "gram bigint, accepted bigint, rejected bigint")
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
-    # A context has at most 256 rows, one for each byte that follows it.
-    context = Window.partitionBy(F.shiftright("gram", 8))
+    # A histogram of the counts gives the cut-off without ranking all n-grams in one place.
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.col("accepted") + F.col("rejected")))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(grams for _, grams in histogram)
+    too_rare = next((row[0] for row, total in zip(histogram, totals) if total > max_grams), -1)
 
     def share(name: str) -> Column:
+        # A context has at most 256 rows, one for each byte that follows it.
+        context = Window.partitionBy(F.shiftright("gram", 8))
         total_and_kinds = F.sum(F.col(name) + F.sign(name)).over(context)
         return (F.col(name) / F.greatest(total_and_kinds, F.lit(1))).alias(name)
 
-    seen = (F.col("accepted") + F.col("rejected")).alias("seen")
-    shares = counts.select("gram", seen, *map(share, CLASSES))
-    return shares.orderBy(F.desc("seen"), "gram").limit(max_grams).toArrow().sort_by("gram")
+    shares = counts.select("gram", level.alias("level"), *map(share, CLASSES))
+    return shares.where(F.col("level") > too_rare).drop("level").toArrow().sort_by("gram")
 
 
 def _smoothed(table: pa.Table) -> tuple[np.ndarray, ...]:

@@ -7,7 +7,7 @@ import pytest
 
 from landfall.llm.plans import URL_RULES
 from landfall.llm.url_filters import apply_url_rules, filter_urls, provisional_labels
-from landfall.llm.url_model import MAX_GRAMS, UrlModel
+from landfall.llm.url_model import MAX_GRAMS, train_url_model
 from tests.llm.support import with_clashing_columns, words
 from tests.support.compare import rows_of
 
@@ -52,7 +52,7 @@ def test_of_two_equally_long_rules_the_longer_host_wins(spark):
 @pytest.mark.parametrize("max_grams", [MAX_GRAMS, 150])
 def test_the_model_judges_urls_that_no_rule_fits(spark, max_grams):
     rows = [*map(example, range(1200)), example(0), (None, False), ("", True), ("x", None)]
-    model = UrlModel.train(spark.createDataFrame(rows, EXAMPLES), max_grams=max_grams)
+    model = train_url_model(spark.createDataFrame(rows, EXAMPLES), max_grams=max_grams)
     assert len(model.grams) <= max_grams
     for context in (b"examp", b"\xff\xffhtt", b"never"):
         chances = model.next_byte_chances(int.from_bytes(context) * 256 + np.arange(256))
@@ -70,7 +70,7 @@ def test_the_model_judges_urls_that_no_rule_fits(spark, max_grams):
 def test_chances_are_calibrated_when_labels_are_noisy(spark):
     draw = random.Random(1)
     rows = [(url, bad != (draw.random() < 0.2)) for url, bad in map(example, range(12_000))]
-    model = UrlModel.train(spark.createDataFrame(rows[:8000], EXAMPLES))
+    model = train_url_model(spark.createDataFrame(rows[:8000], EXAMPLES))
     judged = filter_urls(spark.createDataFrame(rows[8000:], EXAMPLES), {}, model).toPandas()
     means = judged.groupby("verdict")[["block_chance", "rejected"]].mean()
     assert means.rejected["allow"] < 0.3 < 0.65 < means.rejected["block"]
@@ -84,7 +84,7 @@ def test_provisional_labels_follow_rules_before_suspect_words(spark):
 
 
 def test_without_examples_everything_is_allowed(spark):
-    model = UrlModel.train(spark.createDataFrame([], EXAMPLES))
+    model = train_url_model(spark.createDataFrame([], EXAMPLES))
     judged = filter_urls(pages_of(spark, ["http://a.example/"]), {}, model)
     assert rows_of(judged, "verdict", "block_chance") == [("allow", "0.5")]
     assert filter_urls(pages_of(spark, []), URL_RULES, model).isEmpty()
