@@ -19,14 +19,16 @@ class Ftrl:
     """A coordinate's rate is ``alpha / (beta + the root of its summed squared gradients)``.
 
     Each time an example is seen, it hides the share ``dropout`` of its features. Features that
-    mostly come together thus each learn to suffice.
+    mostly come together thus each learn to suffice. A ``monotone`` model has no negative weight
+    but the bias, so adding features to an example never lowers its score.
     """
 
     alpha: float = 3.0
     beta: float = 0.5
-    l1: float = 0.5
+    l1: float = 1.5
     l2: float = 0.1
     dropout: float = 0.25
+    monotone: bool = False
     passes: int = 5
 
     def fit(
@@ -46,5 +48,8 @@ class Ftrl:
         return weights[:size], float(weights[size])
 
     def _weights(self, pulls: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The closed-form minimum for some coordinates, of which the bias is the last."""
         shrunk = pulls.clip(-self.l1, self.l1) - pulls
+        if self.monotone:
+            shrunk[:-1] = shrunk[:-1].clip(min=0)
         return shrunk / ((self.beta + roots) / self.alpha + self.l2)

@@ -1,8 +1,10 @@
 """Scoring toxicity by sparse logistic regression over hashed word n-grams and skip-grams.
 
-A feature says only whether a text has it, so one insult weighs the same in a line as in a book.
+A feature says only whether a text has it, and none has a negative weight. So an insult weighs the
+same in a line as in a book, and no amount of harmless text can hide it.
+
 Training has two steps. Spark counts every feature of the sample by label and admits those that
-aren't spread evenly. FTRL-proximal then learns their weights, and its L1 term zeroes most of them.
+lean to toxic texts. FTRL-proximal then learns their weights, and its L1 term zeroes most of them.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ class ToxicityClassifier:
         label_column: str = "toxic",
         max_rows: int = MAX_TRAINING_ROWS,
         max_features: int = MAX_FEATURES,
-        learner: Ftrl = Ftrl(),
+        learner: Ftrl = Ftrl(monotone=True),
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> ToxicityClassifier:
@@ -117,16 +119,19 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _admitted_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    sizes = {0: 0, 1: 0} | dict(sample.groupBy("label").count().collect())
+    # Measured in bytes, or every common word would lean to the label with the longer texts.
+    by_label = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
+    all_harmless, all_toxic = float(by_label.get(0, 0)), float(by_label.get(1, 0))
     counts = (
         sample.select("label", "text")
         .mapInArrow(_count_batches, "feature bigint, texts bigint, toxic bigint")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
-    evidence = _g_statistic(F.col("texts") - F.col("toxic"), F.col("toxic"), sizes[0], sizes[1])
-    is_word = F.col("feature") % 2 == 0
-    admitted = counts.where(evidence >= F.when(is_word, WORD_EVIDENCE).otherwise(PAIR_EVIDENCE))
+    harmless, toxic = F.col("texts") - F.col("toxic"), F.col("toxic")
+    evidence = _g_statistic(harmless, toxic, all_harmless, all_toxic)
+    needed = F.when(F.col("feature") % 2 == 0, WORD_EVIDENCE).otherwise(PAIR_EVIDENCE)
+    admitted = counts.where((toxic * all_harmless > harmless * all_toxic) & (evidence >= needed))
     strongest = admitted.orderBy(evidence.desc(), "feature").limit(max_features)
     return np.sort(strongest.select("feature").toArrow()["feature"].to_numpy())
 
@@ -145,8 +150,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield from counts.rename_columns(["feature", "texts", "toxic"]).to_batches()
 
 
-def _g_statistic(harmless: Column, toxic: Column, all_harmless: int, all_toxic: int) -> Column:
-    """Twice the log-likelihood gained by giving texts with the feature their own share of toxic."""
+def _g_statistic(harmless: Column, toxic: Column, all_harmless: float, all_toxic: float) -> Column:
+    """Twice the log-likelihood gained by letting the feature have its own rate per label."""
 
     def n_log_n(count: Column) -> Column:
         return count * F.log(F.greatest(count, F.lit(1)))

@@ -67,7 +67,7 @@ def test_toxicity_is_learned_from_words_pairs_and_skips(spark):
     model = trained(spark, ToxicityClassifier, [remark(seed) for seed in range(600)] + [(None, 0)])
     texts, labels = zip(*(remark(seed) for seed in range(1000, 1300)))
     assert ((scores_of(spark, model, texts) >= 0.5) == labels).mean() > 0.97
-    assert len(model.features) < 100 and model.weights.all()
+    assert len(model.features) < 100 and (model.weights > 0).all()
 
     ending = " ".join(f"w{n}" for n in range(200_000)) + " you glorph"
     odd = [None, "", " \n", "drop", "it dead", ending, texts[1], texts[1]]
