@@ -125,9 +125,9 @@ def canonical_turns(
 
     A record is JSON text, a variant or a struct. A null field counts as absent, and fields that no
     layout reads don't enter the fingerprint. If several layouts fit, the first does. A turn has a
-    ``role`` and a ``text``, empty if missing. A record that is null, isn't JSON or fits no layout
-    keeps its row, with a null layout and null turns; its paths show what a new layout must read.
-    Columns that have the new names already are replaced.
+    ``role`` and a ``text``, empty if missing. A record that is null, that Spark's JSON parser
+    refuses or that fits no layout keeps its row, with a null layout and null turns; its paths show
+    what a new layout must read. Columns that have the new names already are replaced.
     """
     given, record = F.col(quoted(record_column)), spare_name()
     as_variant = {"string": F.try_parse_json, "variant": lambda same: same}.get(

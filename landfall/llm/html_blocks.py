@@ -42,10 +42,11 @@ REGION_WORDS = {
     "social tags teaser trending widget",
 }
 REGION_OF_WORD = {word: name for name, words in REGION_WORDS.items() for word in words.split()}
+MARKUP_START = re.compile("<[A-Za-z/!?]")
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond any character.
-ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+ENDLESS_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -76,12 +77,12 @@ class Block:
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed.
+    """The non-empty blocks in page order, with entities decoded and white space collapsed.
 
     Scripts, styles, comments and form controls give no text. Tags may be unclosed or stray.
     """
     reader = _BlockReader()
-    reader.feed(ENDLESS_REFERENCE.sub(r"&#\1", html))
+    reader.feed(ENDLESS_ENTITY.sub(r"&#\1", html))
     reader.close()
     return reader.blocks
 
@@ -128,7 +129,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self):
-        super().close()
+        # What is still unread may be a tag or comment that the page's end cut off.
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
         while self._open:
             self._close_innermost()

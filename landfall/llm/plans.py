@@ -26,7 +26,10 @@ from landfall.llm.training import is_held_out
 from landfall.llm.url_filters import ALLOW, BLOCK, filter_urls, provisional_labels
 from landfall.llm.url_model import train_url_model
 from landfall.plans.dataset import DataSet
+from landfall.storage import SharedPath
 
+# A smaller table is dealt out to all cores, since its scan would keep only a few of them busy.
+SMALL_BYTES_PER_CORE = 4 * 2**20
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 WORD_COUNTS_SQL = r"""
@@ -72,15 +75,21 @@ FROM pages
 """
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    data, cores = DataSet(spark, folder), spark.sparkContext.defaultParallelism
+    is_small = SharedPath(spark, data.path("documents")).size() < SMALL_BYTES_PER_CORE * cores
+    return data.table("documents").repartition(cores) if is_small else data.table("documents")
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near-duplicates."""
-    groups = near_duplicate_groups(DataSet(spark, folder).table("documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 400 bytes takes from each document, and leaves."""
-    found = find_repeated_spans(DataSet(spark, folder).table("documents"))
+    found = find_repeated_spans(read_documents(spark, folder))
     data, spans = text_bytes("text"), F.col("repeated_spans")
     removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
@@ -94,7 +103,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = tokenize_into_pieces(DataSet(spark, folder).table("documents"))
+    pieces = tokenize_into_pieces(read_documents(spark, folder))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
@@ -109,14 +118,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that hasn't seen the labels of the held-out fifth."""
     data = DataSet(spark, folder)
     model = ToxicityClassifier.train(data.table("documents"), training_labels(data))
-    return _predictions(data.table("documents"), model.score(), TOXIC_FROM)
+    return _predictions(read_documents(spark, folder), model.score(), TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that hasn't seen the labels of the held-out fifth."""
     data = DataSet(spark, folder)
     model = QualityClassifier.train(data.table("documents"), training_labels(data))
-    return _predictions(data.table("documents"), model.score(), MIN_QUALITY)
+    return _predictions(read_documents(spark, folder), model.score(), MIN_QUALITY)
 
 
 def training_labels(data: DataSet) -> DataFrame:
@@ -130,7 +139,7 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def adaptive_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it is within the limits of its language and source."""
-    docs = DataSet(spark, folder).table("documents").select("doc_id", "lang", "source", "text")
+    docs = read_documents(spark, folder).select("doc_id", "lang", "source", "text")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = apply_quality_rules(count_words(docs).drop("text"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")

@@ -49,8 +49,10 @@ LAYOUTS = {
         ("<p>a<button><div>no</div></button><svg/> b<![what]]>", ["a b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (" <p> </p>", []),
+        ("<p>a < b <a href='cut", ["a < b"]),
+        ("<p>R&D", ["R&D"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts

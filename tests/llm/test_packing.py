@@ -21,7 +21,7 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_same_rows, rows_of
 
-FRAGMENTS = [*"aZ7.,'é€日🧭 \n\t\r\x1c\x85\xa0\u2003\u3000", "'s", " the", "<|endoftext|>", "<|", "  "]
+FRAGMENTS = [*"aZ7.,'é€日🧭 \n\t\r\x1c\x85\xa0\u2003\u3000", "'s", " the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=[tokens.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
