@@ -87,13 +87,15 @@ def schema_version_usage(messages: DataFrame, subject: Subject) -> DataFrame:
 def sample_partitions(messages: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` messages from each partition, adding its count as ``partition_messages``.
 
-    The lot depends on position and seed alone. Each task passes on only its own best ``size``.
+    The lot depends on position and seed alone, so only positions are ranked, and each task passes
+    on only its own best ``size``.
     """
     lot = F.xxhash64(F.lit(seed), "partition_no", "msg_offset")
     draw = F.row_number().over(Window.partitionBy(*PARTITION).orderBy(lot, "msg_offset"))
-    drawn = messages.withColumn("_draw", draw).where(F.col("_draw") <= size).drop("_draw")
+    position = [*PARTITION, "msg_offset"]
+    drawn = messages.select(*position, draw.alias("_draw")).where(F.col("_draw") <= size)
     totals = messages.groupBy(*PARTITION).agg(F.count("*").alias("partition_messages"))
-    return drawn.join(totals, list(PARTITION))
+    return messages.join(F.broadcast(drawn.drop("_draw").join(totals, list(PARTITION))), position)
 
 
 def reconcile(messages: DataFrame, landed: DataFrame, dead_letters: DataFrame) -> DataFrame:

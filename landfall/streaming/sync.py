@@ -33,7 +33,7 @@ from landfall.sinks.keyed import KeyedTable, keyed_table
 from landfall.sinks.rejects import dead_letter_table
 from landfall.sinks.tables import Table, create_table
 from landfall.sources.registry import Subject
-from landfall.sources.topics import EARLIEST, POSITION, Start, Topic
+from landfall.sources.topics import EARLIEST, Start, Topic
 from landfall.storage import SharedPath, materialize, remember
 from landfall.streaming.control import run_batches
 

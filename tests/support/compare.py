@@ -9,6 +9,8 @@ from unittest import mock
 import duckdb
 from pyspark.sql import DataFrameReader
 
+from landfall.catalog import describe_table
+
 
 def plain(value):
     """A hashable form of a value, with instants in naive UTC and floats to nine digits."""
@@ -65,3 +67,8 @@ def files_loaded():
 
     with mock.patch.object(DataFrameReader, "load", recording):
         yield files
+
+
+def table_formats(spark, database: str) -> set[str]:
+    tables = [table.name for table in spark.catalog.listTables(database)]
+    return {describe_table(spark, f"{database}.{name}").fmt for name in tables} - {""}

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
+from landfall.functions.frequent import frequent_items
 from landfall.plans import topic_health, web_events
 from landfall.plans.dataset import TOPIC_TABLES
 from landfall.reports import bounce, sketches
@@ -152,3 +153,8 @@ def test_null_and_unseen_features_still_get_a_score(spark, work):
     scored = bounce.with_bounce_score(frame_of(spark, columns, asked), work.path("model"))
     scores = [row.bounce_score for row in scored.collect()]
     assert scores[0] > 0.5 > scores[1] and all(0 <= score <= 1 for score in scores)
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="shares below"):
+        frequent_items(spark.range(1).id, 1e-6)

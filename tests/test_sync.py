@@ -6,7 +6,7 @@ from landfall.sources.topics import MESSAGE_SCHEMA
 from landfall.streaming import sync
 from landfall.streaming.control import CATCH_UP
 from landfall.streaming.sync import keep_history, keep_summary, sync_topic
-from tests.support.compare import assert_same_rows, files_loaded
+from tests.support.compare import assert_same_rows, files_loaded, table_formats
 from tests.support.failures import crash_before_writing
 from tests.support.rows import Producer, at, frame_of, framed, message, record, subject_of, utc
 
@@ -57,6 +57,13 @@ def test_only_a_newer_change_brings_a_deleted_row_back(spark, work, producer, fo
     assert_same_rows(reasons, [(2, "missing_key"), (9, "short_frame")])
 
 
+@pytest.mark.parametrize("job", [sync_topic, keep_history])
+def test_all_tables_of_a_job_have_its_format(spark, work, producer, follow, job):
+    producer.send(change(0, "a", "x", 0))
+    assert_same_rows(follow(job, fmt="orc").select("key", "note"), [("a", "x")])
+    assert table_formats(spark, work.database) == {"orc"}
+
+
 def test_a_restart_keeps_to_the_dump_that_the_table_began_with(spark, producer, follow):
     dumped = [
         ("gone", at(0), "x"), ("a", at(5), "dump"), ("a", at(5), "dump"), ("b", at(5), "dump")

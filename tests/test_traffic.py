@@ -11,7 +11,7 @@ from landfall.streaming.control import CATCH_UP
 from landfall.streaming.first_copies import land_first_copies
 from landfall.streaming.monitors import track_activity
 from landfall.streaming.traffic import attach_beacons, keep_hourly_traffic, keep_session_spans
-from tests.support.compare import assert_same_rows, files_loaded
+from tests.support.compare import assert_same_rows, files_loaded, table_formats
 from tests.support.failures import crash_before_writing
 from tests.support.rows import Producer, at, framed, message, record, subject_of, utc
 
@@ -76,9 +76,9 @@ def test_an_earlier_copy_moves_a_hit_to_another_hour(work, hits, follow):
     assert_same_rows(follow(keep_hourly_traffic, HITS), expected)
 
 
-def test_a_late_hit_connects_two_sessions(hits, follow):
+def test_a_late_hit_connects_two_sessions(spark, work, hits, follow):
     def sessions():
-        found = join_spans(follow(keep_session_spans, HITS))
+        found = join_spans(follow(keep_session_spans, HITS, fmt="orc"))
         return found.select("session_start", "session_end", "hits", "entry_url", "exit_url")
 
     hits.send(hit(0, 1, 10), hit(1, 2, 70), hit(2, 3, 100.5))
@@ -87,6 +87,7 @@ def test_a_late_hit_connects_two_sessions(hits, follow):
     assert_same_rows(
         sessions(), [(at(10), at(70), 4, "/4", "/1"), (at(100.5), at(100.5), 1, "/2", "/2")]
     )
+    assert table_formats(spark, work.database) == {"orc"}
 
 
 def test_beacons_and_hits_wait_for_each_other_across_restarts(tmp_path, work, hits, follow):
