@@ -132,9 +132,8 @@ def _members(
             simhash(text_column, shingle_words).alias("fingerprint"),
         )
     )
-    roots = connected_components(spanning_links(rows.select("fingerprint"), max_distance))
-    rooted = attach(rows, F.col("fingerprint"), roots.toDF("key", "root"))
-    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    links = spanning_links(rows.select("fingerprint"), max_distance)
+    return _with_roots(rows, connected_components(links))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -143,21 +142,34 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     Each search returns a spanning forest of what it found, so a dense group gives about as many
     links as it has members. The trees are broadcast while their measured size allows it. Beyond
     that, each tree is shuffled to the queries of its own shard.
+
+    The parts of a crowded shard first search only their own and the previous part's trees, which
+    connects most of a dense group. Only those outside their bucket's largest component then search
+    all its trees, since a link within that component would add nothing.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1}")
-    distinct = materialize(fingerprints.distinct())
+    entries = _filed(materialize(fingerprints.distinct()), max_distance)
     build = F.arrow_udf(_build_forests, FOREST_TYPE)
-    parts = materialize(_shard_parts(distinct, max_distance).withColumn("forest", build("entries")))
+    parts = materialize(_in_parts(entries).withColumn("forest", build("entries")))
     forests = broadcast_if_small(parts.select("shard", "part", "forest"), BROADCAST_BYTES)
-    # Nearness is mutual, so a part searches only its own trees and those of earlier parts.
-    searched = F.explode(F.sequence(F.lit(0), "part")).alias("part")
-    searches = parts.select("shard", "entries", searched).repartition("shard", "part")
-    return (
-        searches.join(forests, ["shard", "part"])
-        .select("entries", "forest")
-        .mapInArrow(partial(_search_forests, radius=max_distance), "one bigint, other bigint")
-    )
+
+    def search(queries: DataFrame, first_part: Column, last_part: Column) -> DataFrame:
+        searched = F.explode(F.sequence(first_part, last_part)).alias("part")
+        return (
+            queries.select("shard", "entries", searched)
+            .repartition("shard", "part")
+            .join(forests, ["shard", "part"])
+            .select("entries", "forest")
+            .mapInArrow(partial(_search_forests, radius=max_distance), "one bigint, other bigint")
+        )
+
+    links = search(parts, F.greatest(F.col("part") - 1, F.lit(0)), F.col("part"))
+    if (crowded := parts.where("parts > 2")).isEmpty():
+        return links
+    roots = connected_components(links)
+    strays = _in_parts(materialize(_outside_largest_component(crowded, roots)), "last_part")
+    return roots.union(search(strays, F.lit(0), F.col("last_part")))
 
 
 def bucket_masks(count: int, max_distance: int) -> list[int]:
@@ -170,25 +182,42 @@ def bucket_masks(count: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _shard_parts(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """``shard, part, entries``: the buckets and fingerprints for one forest of bounded size."""
+def _filed(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with each of its buckets, and the ``shard`` of that ``bucket``."""
     count, fingerprint = distinct.count(), F.col("fingerprint")
     masks = bucket_masks(count, max_distance)
     buckets = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
     shards = max(1, ceil(count * len(masks) / SHARD_NODES))
     entries = distinct.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    entries = entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
+    return entries.withColumn("shard", F.pmod("bucket", F.lit(shards)))
 
+
+def _in_parts(entries: DataFrame, *carried: str) -> DataFrame:
+    """Gather each shard's ``entries`` in as many ``parts`` as keep every list of bounded size."""
     needed = F.ceil(F.count("*") / (2 * SHARD_NODES)).alias("parts")
     crowded = entries.groupBy(F.col("shard").alias("key")).agg(needed).where("parts > 1")
-    part = F.pmod(F.xxhash64(fingerprint), F.coalesce("parts", F.lit(1))).alias("part")
     return (
         attach(entries, F.col("shard"), materialize(crowded))
-        .groupBy("shard", part)
+        .fillna({"parts": 1})
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "parts"))
+        .groupBy("shard", "parts", "part", *carried)
         .agg(F.collect_list(F.struct("bucket", "fingerprint")).alias("entries"))
     )
 
 
+def _outside_largest_component(parts: DataFrame, roots: DataFrame) -> DataFrame:
+    last_part = (F.col("parts") - 1).alias("last_part")
+    entries = _with_roots(parts.select("shard", last_part, F.inline("entries")), roots)
+    sizes = entries.groupBy("bucket", "root").count()
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
+    return join_by_key(entries, largest, ["bucket", "root"], "left_anti")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = attach(rows, F.col("fingerprint"), roots.toDF("key", "root"))
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _columns(entries: pa.ListScalar) -> list[np.ndarray]:
     return [column.to_numpy() for column in entries.values.flatten()]
 

@@ -111,7 +111,7 @@ def test_a_crowded_bucket_is_split_without_losing_a_link(spark, monkeypatch, set
     monkeypatch.setattr(simhash, "SHARD_NODES", 32)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     for module in () if broadcast else (simhash, frames):
-        monkeypatch.setattr(module, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
     draw = random.Random(5)
     values = [flipped(77, draw.sample(range(64), draw.randint(0, 6))) for _ in range(700)]
     values += [signed(draw.getrandbits(64)) for _ in range(300)]
