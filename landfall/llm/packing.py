@@ -11,21 +11,26 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
 from landfall.llm.configurations import Configuration, plan_bins
-from landfall.llm.frames import attach, spare_name
+from landfall.llm.frames import spare_name
 from landfall.llm.tokens import SEQUENCE_TOKENS
+from landfall.operators.joins import join_by_key
+from landfall.operators.rows import local_frame
 from landfall.storage import materialize
 
-# The pieces of one length are numbered in groups of about this many, however many there are.
-GROUP_ROWS = 512
-MOST_GROUPS_PER_LENGTH = 2**16
+# The pieces of one length are numbered in groups of about this many. Where that would give more
+# than MOST_GROUPS in all, the groups grow instead.
+GROUP_ROWS = 64
+MOST_GROUPS = 2**18
 
-SLOT_FIELDS = ("length", "first_rank", "pieces", "first_sequence", "first_offset", "per_sequence")
+SLOT_COLUMNS = (
+    "length bigint, first_rank bigint, pieces bigint, first_sequence bigint, first_offset bigint, "
+    "per_sequence bigint"
+)
 
 
 def pack_pieces(
@@ -51,8 +56,7 @@ def pack_pieces(
     ranked = _ranked_within_length(numbered, counts, length, serial, rank)
 
     counts[0] = 0
-    runs = np.array(list(_slot_runs(plan_bins(counts))), np.int64).reshape(-1, len(SLOT_FIELDS))
-    slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(SLOT_FIELDS, runs.T))))
+    slots = local_frame(pieces.sparkSession, SLOT_COLUMNS, _slot_runs(plan_bins(counts)))
     run = F.col(slot)
     nth = F.col(rank) - run["first_rank"]
     # The solver takes a bounded number of steps per length, so the capacity bounds the plan.
@@ -82,23 +86,22 @@ def _ranked_within_length(
     rows: DataFrame, counts: np.ndarray, length: str, serial: str, rank: str
 ) -> DataFrame:
     """Number the rows of each length from 0, without sending a common length to one task."""
-    groups = np.clip(counts // GROUP_ROWS, 1, MOST_GROUPS_PER_LENGTH)
+    groups = np.maximum(counts // max(GROUP_ROWS, counts.sum() // MOST_GROUPS), 1)
     groups_by_length = F.from_json(F.lit(str(groups.tolist())), "array<int>")
     group = spare_name()
     grouped = rows.withColumn(
         group, F.pmod(F.xxhash64(serial), groups_by_length[F.zeroifnull(length).cast("int")])
     )
-    key = F.struct(length, group)
     up_to_here = F.sum("count").over(Window.partitionBy(length).orderBy(group))
     sizes = grouped.groupBy(length, group).count()
-    earlier = sizes.select(key.alias("key"), (up_to_here - F.col("count")).alias(rank))
+    earlier = sizes.select(length, group, (up_to_here - F.col("count")).alias(rank))
     in_group = F.row_number().over(Window.partitionBy(length, group).orderBy(serial)) - 1
-    counted = attach(grouped, key, materialize(earlier))
+    counted = join_by_key(grouped, F.broadcast(earlier), [length, group], "inner")
     return counted.withColumn(rank, F.col(rank) + in_group).drop(group)
 
 
 def _slot_runs(plan: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
-    """The ``SLOT_FIELDS`` for each length of each configuration."""
+    """The ``SLOT_COLUMNS`` for each length of each configuration."""
     sequence, ranks = 0, Counter()
     for configuration, bins in plan.items():
         offset = 0
