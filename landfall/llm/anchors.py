@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import hash_pairs, ragged, slide
-from landfall.llm.texts import Texts, text_slices
+from landfall.llm.texts import Texts, map_batches, text_slices
 
 WINDOWS_AT_ONCE = 2**16
 # Periodic text keeps one anchor for as long as it lasts, and is cut after this many windows.
@@ -34,7 +34,7 @@ def anchored_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataF
     ``recurs`` says that the anchor occurs twice within it, so that it may repeat its own windows.
     """
     cut = partial(_cut_batches, window=window, anchor_bytes=anchor_bytes)
-    return texts.select("key", "data").mapInArrow(cut, SEGMENT_SCHEMA)
+    return map_batches(texts.select("key", "data"), cut, SEGMENT_SCHEMA)
 
 
 def _cut_batches(

@@ -30,7 +30,7 @@ from landfall.llm.anchors import anchored_segments
 from landfall.llm.arrays import true_runs
 from landfall.llm.frames import attach, row_key, spare_name
 from landfall.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from landfall.llm.texts import Texts, text_bytes
+from landfall.llm.texts import Texts, map_batches, text_bytes
 from landfall.operators.joins import join_by_key
 from landfall.storage import keeps_only_result, materialize
 
@@ -198,7 +198,7 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     members = F.collect_set(F.struct("digest", "copies", "data")).alias("members")
     shards = pieces.groupBy(crowded, shard).agg(members).select(crowded, "members")
     search = partial(_search_batches, window=window)
-    return shards.mapInArrow(search, "digest binary, start bigint, end bigint, data binary")
+    return map_batches(shards, search, "digest binary, start bigint, end bigint, data binary")
 
 
 def _search_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from landfall.functions.names import quoted
 from landfall.llm.bk_trees import BITS, Forest
 from landfall.llm.components import connected_components, merge_labels
 from landfall.llm.frames import BROADCAST_BYTES, attach, row_key, spare_name
-from landfall.llm.texts import map_texts, text_bytes
+from landfall.llm.texts import map_batches, map_texts, text_bytes
 from landfall.operators.joins import broadcast_if_small, join_by_key
 from landfall.storage import keeps_only_result, materialize
 
@@ -37,6 +37,7 @@ TREE_NODES = 256
 SHARD_NODES = 1024
 QUERIES_AT_ONCE = 256
 
+LINK_COLUMNS = "one bigint, other bigint"
 FOREST_TYPE = "struct<buckets:array<bigint>,values:array<bigint>,edges:array<bigint>>"
 
 
@@ -161,7 +162,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             .repartition("shard", "part")
             .join(forests, ["shard", "part"])
             .select("entries", "forest")
-            .mapInArrow(partial(_search_forests, radius=max_distance), "one bigint, other bigint")
+            .transform(map_batches, partial(_search_forests, radius=max_distance), LINK_COLUMNS)
         )
 
     links = search(parts, F.greatest(F.col("part") - 1, F.lit(0)), F.col("part"))

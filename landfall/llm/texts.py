@@ -8,14 +8,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.functions.names import quoted
 from landfall.llm.arrays import bounded_slices, eight_bytes_at, hash_pairs, ragged
 
 # A task works through its texts this many bytes at a time, which bounds its arrays.
 SLICE_BYTES = 2**19
+BATCH_BYTES = 2**22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str) -> Column:
@@ -39,10 +42,32 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result: st
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
 
+    _prefer_small_batches(SparkSession.active())
     # Otherwise a filter on the result would get its own copy of the call.
     return by_slice.asNondeterministic()(text)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, after which the worker hands back the memory that the task has used."""
+
+    def then_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(then_release, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit on Arrow batches, give it one that suits whole texts.
+
+    Under Spark's 64 MB, each task holds several copies of that outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @dataclass(frozen=True)
 class Texts:
     """Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""

@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.functions.names import quoted
 from landfall.llm.arrays import bounds_of, ragged
-from landfall.llm.texts import Texts, text_slices, whole_text
+from landfall.llm.texts import Texts, map_batches, text_slices, whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -28,7 +28,7 @@ END_OF_DOCUMENT = 0
 
 ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = "piece int, start bigint, length bigint, token_ids binary"
-SLICE_BYTES = 2**22
+SLICE_BYTES = 5 * 2**20
 REMEMBERED_BYTES = 2**24
 CHUNKS_PER_RUN = 256
 
@@ -57,7 +57,7 @@ def tokenize_into_pieces(
     id_field = StructField(id_column, texts.schema["id"].dataType)
     schema = StructType([id_field, *StructType.fromDDL(PIECE_COLUMNS)])
     cut = partial(_cut_batches, path.read_text("utf-8"), capacity, end_id, schema.names)
-    return texts.mapInArrow(cut, schema)
+    return map_batches(texts, cut, schema)
 
 
 def _cut_batches(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import as_lists, find_sorted
 from landfall.llm.ftrl import Ftrl
-from landfall.llm.texts import Words, map_texts, text_slices, whole_text
+from landfall.llm.texts import Words, map_batches, map_texts, text_slices, whole_text
 from landfall.llm.training import labelled_sample, sigmoid
 from landfall.storage import materialize, short_lived_scratch
 
@@ -124,7 +124,7 @@ def _admitted_features(sample: DataFrame, max_features: int) -> np.ndarray:
     all_harmless, all_toxic = float(by_label.get(0, 0)), float(by_label.get(1, 0))
     counts = (
         sample.select("label", "text")
-        .mapInArrow(_count_batches, "feature bigint, texts bigint, toxic bigint")
+        .transform(map_batches, _count_batches, "feature bigint, texts bigint, toxic bigint")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )

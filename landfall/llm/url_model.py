@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
 from landfall.llm.arrays import eight_bytes_at, find_sorted, ragged
-from landfall.llm.texts import Texts, map_texts, text_bytes, text_slices
+from landfall.llm.texts import Texts, map_batches, map_texts, text_bytes, text_slices
 from landfall.llm.training import FOLDS
 from landfall.storage import materialize, short_lived_scratch
 
@@ -135,7 +135,7 @@ def _frequent_grams(rows: DataFrame, max_grams: int) -> pa.Table:
     """The most frequent n-grams, each with its Witten-Bell share of its context in both classes."""
     counts = materialize(
         rows.select(text_bytes("url").alias("url"), "label")
-        .mapInArrow(_count_batches, "gram bigint, accepted bigint, rejected bigint")
+        .transform(map_batches, _count_batches, "gram bigint, accepted bigint, rejected bigint")
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
