@@ -28,9 +28,10 @@ END_OF_DOCUMENT = 0
 
 ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = "piece int, start bigint, length bigint, token_ids binary"
-SLICE_BYTES = 5 * 2**20
+SLICE_BYTES = 3 * 2**19
 REMEMBERED_BYTES = 2**24
 CHUNKS_PER_RUN = 256
+ASKED_BYTES = 2**15
 
 
 def tokenize_into_pieces(
@@ -118,7 +119,9 @@ class Encoder:
             # The chunks that came first are mostly the frequent ones.
             half = len(self._known) // 2
             self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table has the size of the slice and not of the memory.
+        matches, places = pc.index_in(self._known, chunks), np.full(len(chunks), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         self._known_ids = pa.concat_arrays([self._known_ids, self._learn(chunks.take(new))])
@@ -139,7 +142,7 @@ class Encoder:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         ids = [
             np.array(encoding.ids, ID_TYPE)
-            for part in text_slices(texts)
+            for part in text_slices(texts, ASKED_BYTES)
             for encoding in encode(texts[part].to_pylist())
         ]
         return np.concatenate([np.zeros(0, ID_TYPE), *ids]), bounds_of(list(map(len, ids)))
