@@ -50,6 +50,12 @@ def as_lists(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), values)
 
 
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between each two neighbouring ``bounds``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian number at every byte offset up to the end, which is padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -10,6 +10,8 @@ without losing a match:
 * an anchor with too many different segments, as at the edge of a very common passage, is spread
   over several shards. Each passes on its distinct windows once, and those are searched again under
   longer anchors, at last under the whole window.
+
+Passages of a number of words are found by the same search, over :mod:`landfall.llm.word_codes`.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from landfall.llm.arrays import true_runs
 from landfall.llm.frames import attach, row_key, spare_name
 from landfall.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from landfall.llm.texts import Texts, map_batches, text_bytes
+from landfall.llm.word_codes import CODE_BYTES, SPANS_TYPE, spans_of_words, word_codes
 from landfall.operators.joins import join_by_key
 from landfall.storage import keeps_only_result, materialize
 
@@ -40,8 +43,7 @@ CROWDED_ANCHOR_BYTES = 2**18
 # The lengths of the anchors in successive cuts, as shares of the window.
 ANCHOR_SHARES = (0.25, 0.9, 1.0)
 
-SPANS_TYPE = "array<struct<start:bigint,end:bigint>>"
-# No UTF-8 text holds this byte, so runs of one byte end with their segment.
+# No UTF-8 text or word code holds this byte, so runs of one byte end with their segment.
 SEPARATOR = b"\xff"
 DIGEST_BYTES = 16
 
@@ -50,6 +52,7 @@ def find_repeated_spans(
     docs: DataFrame,
     *,
     min_bytes: int = MIN_BYTES,
+    min_words: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
     spans_column: str = "repeated_spans",
@@ -60,20 +63,35 @@ def find_repeated_spans(
     in the same text or another. All occurrences count, overlapping ones too, and none spans two
     texts. A null, empty or shorter text has no spans. Repeated rows are copies of each other; ids
     may be null or repeated. Other columns pass through, but one named ``spans_column`` is replaced.
+
+    With ``min_words``, a passage of that many words counts too, even if it has fewer bytes or its
+    copies differ in white space, and so does the white space between two such passages. That takes
+    a second search, and both judge the texts as given.
     """
-    if min_bytes < 1:
-        raise ValueError("a repeated string has at least one byte")
-    key = row_key(id_column, text_column)
-    texts = docs.select(key.alias("key"), text_bytes(text_column).alias("data"))
-    spans = _spans_by_key(texts, min_bytes, sorted({ceil(s * min_bytes) for s in ANCHOR_SHARES}))
-    found = attach(docs, key, spans.toDF("key", spans_column))
-    return found.withColumn(spans_column, F.coalesce(spans_column, F.array().cast(SPANS_TYPE)))
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("a repeated string has at least one byte or word")
+    key, data = row_key(id_column, text_column), text_bytes(text_column)
+    texts = docs.select(key.alias("key"), data.alias("data"))
+    in_bytes, in_codes = spare_name(), spare_name()
+    found = _spans_by_key(texts, min_bytes, _anchor_sizes(min_bytes)).toDF("key", in_bytes)
+    if min_words is None:
+        return attach(docs, key, found).withColumn(spans_column, _or_empty(in_bytes)).drop(in_bytes)
+
+    passages = _code_spans_by_key(texts, min_words).toDF("key", in_codes)
+    in_words = spans_of_words(data, _or_empty(in_codes), min_words)
+    return (
+        attach(docs, key, materialize(found.join(passages, "key", "full")))
+        .withColumn(in_bytes, F.concat(_or_empty(in_bytes), in_words))
+        .withColumn(spans_column, _merged(F.col(in_bytes)))
+        .drop(in_bytes, in_codes)
+    )
 
 
 def remove_repeated_spans(
     docs: DataFrame,
     *,
     min_bytes: int = MIN_BYTES,
+    min_words: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -82,9 +100,8 @@ def remove_repeated_spans(
     A character goes if its first byte does, so texts stay valid. A null text stays null.
     """
     spans = spare_name()
-    found = find_repeated_spans(
-        docs, min_bytes=min_bytes, id_column=id_column, text_column=text_column, spans_column=spans
-    )
+    columns = {"id_column": id_column, "text_column": text_column, "spans_column": spans}
+    found = find_repeated_spans(docs, min_bytes=min_bytes, min_words=min_words, **columns)
     cut = bytes_outside(text_bytes(text_column), F.col(spans), whole_characters=True)
     text = F.when(F.size(spans) > 0, cut.cast("string")).otherwise(F.col(quoted(text_column)))
     return found.withColumn(text_column, text).drop(spans)
@@ -107,6 +124,21 @@ def bytes_outside(data: Column, spans: Column, whole_characters: bool = False) -
     return F.array_join(with_value(data, gaps), "").cast("binary")
 
 
+def _or_empty(spans: str) -> Column:
+    return F.coalesce(spans, F.array().cast(SPANS_TYPE))
+
+
+def _anchor_sizes(window: int) -> list[int]:
+    return sorted({ceil(share * window) for share in ANCHOR_SHARES})
+
+
+@keeps_only_result
+def _code_spans_by_key(texts: DataFrame, min_words: int) -> DataFrame:
+    codes = materialize(texts.withColumn("data", word_codes(F.col("data"))))
+    window = min_words * CODE_BYTES
+    return _spans_by_key(codes, window, _anchor_sizes(window))
+
+
 @keeps_only_result
 def _spans_by_key(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
     """``key, spans`` for those of the ``key, data`` rows that have repeated windows."""
@@ -133,20 +165,24 @@ def _spans_by_key(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) ->
         .join(found, "digest")
         .groupBy("key")
         .agg(F.collect_set(F.struct(*shifted(F.col("base")))).alias("ranges"))
-        .withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
-        .select("key", _merged(F.col("starts"), F.col("ends")).alias("spans"))
+        .select("key", _merged(F.col("ranges")).alias("spans"))
     )
 
 
-def _merged(starts: Column, ends: Column) -> Column:
+def _merged(ranges: Column) -> Column:
     """The union of ranges, from their sorted starts and ends. It has a gap where all have ended."""
 
     def apart(end: Column, next_start: Column) -> Column:
         return F.coalesce(end < next_start, F.lit(True))
 
-    opening = F.filter(starts, lambda start, place: apart(F.get(ends, place - 1), start))
-    closing = F.filter(ends, lambda end, place: apart(end, F.get(starts, place + 1)))
-    return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
+    def union(edges: Column) -> Column:
+        starts, ends = edges["start"], edges["end"]
+        opening = F.filter(starts, lambda start, place: apart(F.get(ends, place - 1), start))
+        closing = F.filter(ends, lambda end, place: apart(end, F.get(starts, place + 1)))
+        return F.arrays_zip(opening, closing).cast(SPANS_TYPE)
+
+    edges = [F.sort_array(ranges[edge]).alias(edge) for edge in ("start", "end")]
+    return with_value(F.struct(*edges), union)
 
 
 @keeps_only_result

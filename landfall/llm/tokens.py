@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from landfall.functions.names import quoted
-from landfall.llm.arrays import bounds_of, ragged
+from landfall.llm.arrays import binary_array, bounds_of, ragged
 from landfall.llm.texts import Texts, map_batches, text_slices, whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -73,16 +73,11 @@ def _cut_batches(
             owners, pieces = ragged(-(-totals // capacity))
             ends = (totals[owners] - 1) % capacity + 1 + pieces * capacity
             lengths = np.minimum(ends, capacity)
-            packed = _binary_array(ids, bounds_of(lengths) * ID_TYPE.itemsize).cast(pa.binary())
+            packed = binary_array(ids, bounds_of(lengths) * ID_TYPE.itemsize).cast(pa.binary())
             places = pieces.astype(np.int32), ends - lengths, lengths
             yield pa.record_batch([batch["id"][part].take(owners), *places, packed], names)
 
 
-def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 class Encoder:
     """Gives a tokenizer's ids for whole texts, if possible asking it only once about each word.
 
@@ -108,7 +103,7 @@ class Encoder:
         cuts = _word_cuts(flat.data)
         cuts[flat.bounds] = True
         offsets = np.flatnonzero(cuts)
-        chunks = _binary_array(flat.data, offsets).dictionary_encode()
+        chunks = binary_array(flat.data, offsets).dictionary_encode()
         ids = Texts.of(self._recall(chunks.dictionary).take(chunks.indices))
         bounds = ids.bounds[np.searchsorted(offsets, flat.bounds)] // ID_TYPE.itemsize
         return ids.data.view(ID_TYPE), bounds
@@ -133,10 +128,10 @@ class Encoder:
         flat = Texts.of(chunks)
         apart = ~_word_cuts(flat.data)[flat.bounds]
         apart[::CHUNKS_PER_RUN] = apart[-1] = True
-        runs = _binary_array(flat.data, flat.bounds[apart]).cast(pa.large_string())
+        runs = binary_array(flat.data, flat.bounds[apart]).cast(pa.large_string())
         ids, _ = self._ask_tokenizer(runs)
         bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat.bounds)
-        return _binary_array(ids, bounds * ID_TYPE.itemsize)
+        return binary_array(ids, bounds * ID_TYPE.itemsize)
 
     def _ask_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

@@ -13,7 +13,7 @@ from landfall.llm import repeated_spans
 from landfall.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from landfall.llm.repeated_spans import bytes_outside, find_repeated_spans, remove_repeated_spans
 from landfall.llm.texts import text_bytes
-from tests.llm.support import DOCUMENTS, documents, edited, prose, with_clashing_columns
+from tests.llm.support import DOCUMENTS, documents, edited, prose, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 
 repetitive = st.lists(st.sampled_from([b"\x00", b"a", b"\xff", b"aba", b"a" * 20])).map(b"".join)
@@ -30,29 +30,42 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(part, times):
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 
-def by_counting_every_window(rows, size: int) -> list[tuple]:
+def marked(sequences: list, size: int) -> list[bytearray]:
+    """For each element of each sequence an x if a repeated window covers it, and else a dot."""
+    counts = Counter(s[at : at + size] for s in sequences for at in range(len(s) - size + 1))
+    all_marks = [bytearray(b"." * len(sequence)) for sequence in sequences]
+    for sequence, marks in zip(sequences, all_marks):
+        for at in range(len(sequence) - size + 1):
+            if counts[sequence[at : at + size]] > 1:
+                marks[at : at + size] = b"x" * size
+    return all_marks
+
+
+def by_counting_every_window(rows, size: int, min_words: int | None) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(t[at : at + size] for t in texts for at in range(len(t) - size + 1))
+    all_marks = marked(texts, size)
+    if min_words:
+        by_word = marked([tuple(text.split()) for text in texts], min_words)
+        for text, marks, word_marks in zip(texts, all_marks, by_word):
+            found = list(re.finditer(rb"\S+", text))
+            for run in re.finditer(b"x+", word_marks):
+                start, end = found[run.start()].start(), found[run.end() - 1].end()
+                marks[start:end] = b"x" * (end - start)
     expected = []
-    for (doc_id, _), text in zip(rows, texts):
-        marks = bytearray(b"." * len(text))
-        for at in range(len(text) - size + 1):
-            if counts[text[at : at + size]] > 1:
-                marks[at : at + size] = b"x" * size
+    for (doc_id, _), text, marks in zip(rows, texts, all_marks):
         kept = bytes(byte for byte, mark in zip(text, marks) if mark == ord("."))
         expected.append((doc_id, [run.span() for run in re.finditer(b"x+", marks)], kept))
     return expected
 
 
-def assert_spans_are_exact(spark, rows, size: int) -> None:
+def assert_spans_are_exact(spark, rows, size: int, min_words: int | None = None) -> None:
     docs = spark.createDataFrame(rows, DOCUMENTS)
     docs = with_clashing_columns(docs, "data", "start", "copies", "repeated_spans")
-    found = find_repeated_spans(docs, min_bytes=size)
+    found = find_repeated_spans(docs, min_bytes=size, min_words=min_words)
     assert found.columns == docs.columns
     kept = bytes_outside(text_bytes("text"), F.col("repeated_spans"))
-    assert_same_rows(
-        found.select("doc_id", "repeated_spans", kept), by_counting_every_window(rows, size)
-    )
+    expected = by_counting_every_window(rows, size, min_words)
+    assert_same_rows(found.select("doc_id", "repeated_spans", kept), expected)
 
 
 def test_spans_in_odd_documents(spark):
@@ -77,6 +90,27 @@ def test_spans_in_texts_of_two_letters(spark, size):
     assert_spans_are_exact(spark, list(enumerate([*texts, "c"])), size)
 
 
+def test_passages_of_short_words_are_found_by_their_number(spark):
+    def short_words(count: int, seed) -> str:
+        return " ".join(word[:2] for word in words(count, seed))
+
+    enough, too_few, twice = short_words(51, 1), short_words(50, 2), short_words(60, 3)
+    few_but_long = " ".join(word * 9 for word in words(20, 4))
+    assert len(twice.encode()) < 400 < len(few_but_long)
+    texts = [None, "", " \n", f"A {enough} B", f"Ç\t{enough.replace(' ', '\r\n ')}", enough]
+    texts += [f"C {too_few} D", f"E {too_few} F", f"{twice} G {twice}", "o " * 51, "u " * 52]
+    texts += [f"H{few_but_long}I {enough} J", f"K{few_but_long}L", f"{prose(30_000, 5)} {enough}"]
+    rows = [*enumerate(texts), (None, enough), (3, too_few), *[(50, short_words(70, 6))] * 2]
+    assert_spans_are_exact(spark, rows, 400, min_words=51)
+
+
+@pytest.mark.parametrize("min_words", [1, 7])
+def test_spans_of_bytes_and_of_words_are_merged(spark, min_words):
+    draw = random.Random(min_words)
+    texts = ["".join(draw.choices("aé  \n", k=draw.randint(0, 90))) for _ in range(120)]
+    assert_spans_are_exact(spark, list(enumerate(texts)), 16, min_words)
+
+
 def test_crowded_anchors_are_cut_again_without_losing_a_match(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "CROWDED_ANCHOR_BYTES", 2000)
     monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 8000)
@@ -110,5 +144,6 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     )
 
 
-def test_an_empty_table_has_no_spans(spark):
-    assert remove_repeated_spans(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("min_words", [None, 51])
+def test_an_empty_table_has_no_spans(spark, min_words):
+    assert remove_repeated_spans(documents(spark, []), min_words=min_words).isEmpty()
