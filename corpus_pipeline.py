@@ -20,6 +20,9 @@ from landfall.llm.tokens import tokenize_into_pieces
 from landfall.plans.dataset import DataSet
 from landfall.storage import keeps_only_result, materialize
 
+# Short words can make a passage of over fifty that is still under the operator's 400 bytes.
+PASSAGE_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a classifier of the labelled documents accepts.
@@ -39,11 +42,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every occurrence of a repeated string of 400 bytes, and count ``n_chars`` anew.
+    """Remove every occurrence of 400 repeated bytes or 51 repeated words; recount ``n_chars``.
 
     A row whose text is then null, empty or only white space has nothing to train on, and goes.
     """
-    cut = remove_repeated_spans(docs).where(F.col("text").rlike(r"\S"))
+    cut = remove_repeated_spans(docs, min_words=PASSAGE_WORDS).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
