@@ -113,6 +113,14 @@ def test_later_stages_take_null_empty_and_long_texts(spark, folder, stage, kept)
     assert {doc_id for (doc_id,) in rows_of(result, "doc_id")} == kept
 
 
+def test_a_repeated_passage_of_over_fifty_words_goes_however_short_they_are(spark, folder):
+    over, fifty = (" ".join(map(str, numbers)) for numbers in (range(51), range(100, 150)))
+    texts = [f"a {over} b", f"c {over} d", f"e {fifty} f", f"g {fifty} h"]
+    docs = spark.createDataFrame([(n, t, None, None, 0) for n, t in enumerate(texts)], DOCUMENTS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert sorted(text for (text,) in rows_of(cut, "text")) == ["a  b", "c  d", *texts[2:]]
+
+
 def test_the_pipeline_over_empty_tables(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{folder}/{table}.parquet")
