@@ -16,6 +16,23 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return score, end - size, end
 
 
+def score_ceiling(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds, found without filling the table.
+
+    Only words that both have can match, and any other word inside the aligned passage has a cost.
+    """
+    if not len(item):
+        return 0
+    ordered = np.sort(item)
+    firsts, ends = ordered.searchsorted(passage), ordered.searchsorted(passage, "right")
+    shared = firsts < ends
+    in_item = np.zeros(len(item), np.int64)
+    in_item[firsts[shared]] = (ends - firsts)[shared]
+    matches = np.minimum(in_item, np.bincount(firsts[shared], minlength=len(item))).sum()
+    earned = np.concatenate([[0], np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum()])
+    return int(min(MATCH * matches, (earned - np.minimum.accumulate(earned)).max()))
+
+
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score and the first cell that has it. Only one row of the table is kept."""
     row = np.zeros(len(passage) + 1, np.int64)

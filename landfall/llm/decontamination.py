@@ -1,9 +1,12 @@
 """Finding training documents that hold a test item, verbatim, edited or loosely reworded.
 
-The word n-grams of the test items are counted in the whole corpus, and the rare ones become seeds.
-A join on the seeds says where in which document an item may lie, and Smith-Waterman alignment
-scores the passages there. Neither the corpus nor the benchmark needs to fit in memory: tasks get
-only a bit set of bounded size, with which they pass over nearly all n-grams that are no seed.
+Every word n-gram of a test item is a seed. A join on the seeds says where in which distinct text an
+item may lie, and Smith-Waterman alignment scores the passages there. Rare seeds make any score
+worth reporting. A passage that only common seeds point to is passed over if its words prove that it
+can't be a leak, so no verdict depends on how often something was copied.
+
+Neither the corpus nor the benchmark needs to fit in memory: tasks get only a bit set of bounded
+size, with which they pass over nearly all n-grams that are no seed.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.alignment import MATCH, best_alignment
+from landfall.llm.alignment import MATCH, best_alignment, score_ceiling
 from landfall.llm.arrays import as_lists, bounds_of
 from landfall.llm.frames import BROADCAST_BYTES, attach, row_key, spare_name
 from landfall.llm.texts import Words, map_texts, text_slices, whole_text
@@ -24,9 +27,9 @@ SEED_WORDS = 3
 MIN_SCORE = 0.5
 # A score of 1 takes a whole item, or this many words of a longer one.
 FULL_SCORE_WORDS = 40
-# An n-gram is rare if the corpus has it at most this often, or once in this share of documents, and
-# if at most this many items have it. So is any that is within this multiple of the median for its
-# item's n-grams, which keeps the seeds of an item that has leaked into very many documents.
+# A seed is rare if the distinct texts have it at most this often, or once in this share of
+# documents, and if at most this many items have it. So is any that is within this multiple of the
+# median for its item's seeds. Rarity only decides whether a match too weak for a leak is reported.
 RARE_COUNT = 50
 RARE_SHARE = 0.001
 RARE_ITEMS = 20
@@ -53,12 +56,12 @@ def score_contamination(
     of a longer one. Of items that tie, the least id is named.
 
     A document in which no item has two seeds scores 0 and names no item; so does a null or empty
-    text. An item that is null or shorter than a seed matches nothing. Ids may be null or repeated,
-    and every row is judged by its own text. Columns with the new names are replaced.
+    text. A match below ``min_score`` counts only if its two seeds are rare, since a stock phrase
+    says nothing. An item that is null or shorter than a seed matches nothing. Ids may be null or
+    repeated, and every row is judged by its own text. Columns with the new names are replaced.
     """
-    key = row_key(id_column, text_column)
-    texts = docs.select(key.alias("key"), whole_text(text_column).alias("text"))
-    scored = attach(docs, key, _best_matches(texts, benchmark, seed_words))
+    matches = _best_matches(_texts(docs, id_column, text_column), benchmark, seed_words, min_score)
+    scored = attach(docs, _text_key(text_column), matches)
     score = F.coalesce("score", F.lit(0.0))
     return scored.withColumns({"score": score, "contaminated": score >= min_score})
 
@@ -73,39 +76,63 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that :func:`score_contamination` finds clean, with all their columns unchanged."""
-    key, score = row_key(id_column, text_column), spare_name()
-    texts = docs.select(key.alias("key"), whole_text(text_column).alias("text"))
-    leaks = _best_matches(texts, benchmark, seed_words).where(F.col("score") >= min_score)
+    key, score = _text_key(text_column), spare_name()
+    matches = _best_matches(_texts(docs, id_column, text_column), benchmark, seed_words, min_score)
+    leaks = matches.where(F.col("score") >= min_score)
     marked = attach(docs, key, leaks.select("key", F.col("score").alias(score)))
     return marked.where(F.isnull(score)).drop(score)
 
 
+def _text_key(text_column: str) -> Column:
+    return F.unhex(F.md5(whole_text(text_column)))
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    columns = row_key(id_column, text_column), _text_key(text_column), whole_text(text_column)
+    return docs.select(*columns).toDF("row", "key", "text")
+
+
 @keeps_only_result
-def _best_matches(texts: DataFrame, benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _best_matches(
+    texts: DataFrame, benchmark: DataFrame, seed_words: int, min_score: float
+) -> DataFrame:
     items = materialize(
         benchmark.select("item_id", row_key("item_id", "text").alias("item"), "text")
         .distinct()
         .withColumn("words", map_texts(whole_text("text"), _word_lists, "array<bigint>"))
         .withColumn("grams", _grams(whole_text("text"), seed_words))
     )
-    seeds = materialize(_rare_seeds(texts, items, seed_words))
-    suspects = broadcast_if_small(materialize(_suspects(texts, items, seeds, seed_words)))
+    hits = materialize(_hits(texts, items, seed_words))
+    seeds = materialize(_seeds(hits, items, max(RARE_COUNT, RARE_SHARE * texts.count())))
+    suspects = broadcast_if_small(materialize(_suspects(hits, items, seeds, min_score)))
 
     align = F.arrow_udf(_align_batch, ALIGNMENTS_TYPE).asNondeterministic()
-    alignments = align("text", "candidates.words", "candidates.diagonals").alias("alignments")
-    aligned = texts.join(suspects, "key").select("key", "candidates.item_id", alignments)
-    matches = F.zip_with("alignments", "item_id", lambda a, i: F.struct(-a["score"], i, a))
-    best = aligned.select("key", F.array_min(matches).alias("best")).select("key", "best.*")
-    named = best.toDF("key", "rank", "item_id", "found")
-    # Repeated rows share a key, and each has been aligned.
+    alignments = align("text", "candidates.words", "candidates.diagonals", "candidates.least")
+    aligned = texts.join(suspects, "row").select(
+        "key", "candidates.item_id", alignments.alias("alignments")
+    )
+
+    def ranked(found: Column, item_id: Column) -> Column:
+        return F.when(found.isNotNull(), F.struct(-found["score"], item_id, found))
+
+    best = F.array_min(F.zip_with("alignments", "item_id", ranked)).alias("best")
+    matched = aligned.select("key", best).where(F.isnotnull("best")).select("key", "best.*")
+    named = matched.toDF("key", "rank", "item_id", "found")
+    # Rows that agree in id and text have each been aligned.
     return named.select("key", "item_id", "found.*").distinct()
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
-    """``gram, item, item_position``, and how many different ``seeds`` the item has."""
+def _hits(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
+    """``row, gram, position`` of the n-grams that may be seeds, for one copy of each text."""
+    grams = _grams(F.col("text"), seed_words, _bit_set(items.select(F.inline("grams"))))
+    found = texts.select("key", "row", F.inline(grams))
+    return found.groupBy("key", "gram", "position").agg(F.min("row").alias("row")).drop("key")
+
+
+def _seeds(hits: DataFrame, items: DataFrame, rare_count: float) -> DataFrame:
+    """``gram, item, item_position, rare``, and the item's numbers of ``seeds, rare_seeds``."""
     grams = items.select("item", F.inline("grams"))
-    found = texts.select(F.inline(_grams(F.col("text"), seed_words, _bit_set(grams))))
-    in_corpus = found.groupBy("gram").agg(F.count("*").alias("in_corpus"))
+    in_corpus = hits.groupBy("gram").agg(F.count("*").alias("in_corpus"))
     in_items = grams.groupBy("gram").agg(F.count("*").alias("in_items"))
     counted = grams.join(in_items, "gram").join(in_corpus, "gram", "left").fillna({"in_corpus": 0})
     per_item = Window.partitionBy("item")
@@ -114,32 +141,45 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFram
         usual = F.median(count).over(per_item)
         return F.col(count) <= F.greatest(F.lit(limit), RARE_MULTIPLE * usual)
 
-    rare_in_corpus = is_rare("in_corpus", max(RARE_COUNT, RARE_SHARE * texts.count()))
-    rare = counted.withColumn("rare", rare_in_corpus & is_rare("in_items", RARE_ITEMS))
-    rare = rare.where("rare")
-    seeds = F.size(F.collect_set("gram").over(per_item)).alias("seeds")
-    return rare.select("gram", "item", F.col("position").alias("item_position"), seeds)
+    rare = is_rare("in_corpus", rare_count) & is_rare("in_items", RARE_ITEMS)
+    return counted.withColumn("rare", rare).select(
+        "gram",
+        "item",
+        F.col("position").alias("item_position"),
+        "rare",
+        F.size(F.collect_set("gram").over(per_item)).alias("seeds"),
+        F.size(F.collect_set(_rare_gram()).over(per_item)).alias("rare_seeds"),
+    )
+
+
+def _rare_gram() -> Column:
+    return F.when(F.col("rare"), F.col("gram"))
 
 
-def _suspects(texts: DataFrame, items: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """``key, candidates``: items with their words, and the words at which they would start.
+def _suspects(hits: DataFrame, items: DataFrame, seeds: DataFrame, min_score: float) -> DataFrame:
+    """``row, candidates``: items, the words at which they would start, and the score they need.
 
     One shared n-gram is mostly chance, so an item needs two seeds in a text unless it has only one.
     """
-    hits = texts.select("key", F.inline(_grams(F.col("text"), seed_words, _bit_set(seeds))))
+
+    def has_enough(gram: Column, available: str) -> Column:
+        return (F.min(gram) < F.max(gram)) | ((F.count(gram) > 0) & (F.max(available) == 1))
+
+    least = F.when(has_enough(_rare_gram(), "rare_seeds"), 0.0).otherwise(min_score)
     pairs = (
         hits.join(broadcast_if_small(seeds, BROADCAST_BYTES), "gram")
-        .groupBy("key", "item")
+        .groupBy("row", "item")
         .agg(
             F.collect_set(F.col("position") - F.col("item_position")).alias("diagonals"),
-            ((F.min("gram") < F.max("gram")) | (F.max("seeds") == 1)).alias("likely"),
+            has_enough(F.col("gram"), "seeds").alias("likely"),
+            least.alias("least"),
         )
     )
     words = broadcast_if_small(items.select("item", "item_id", "words"), BROADCAST_BYTES)
     return (
         join_by_key(pairs.where("likely"), words, ["item"], "inner")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("candidates"))
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("item_id", "words", "diagonals", "least")).alias("candidates"))
     )
 
 
@@ -176,27 +216,40 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return as_lists(words.counts, words.hashes.view(np.int64))
 
 
-def _align_batch(texts: pa.Array, items: pa.Array, diagonals: pa.Array) -> pa.Array:
+def _align_batch(
+    texts: pa.Array, items: pa.Array, diagonals: pa.Array, least_scores: pa.Array
+) -> pa.Array:
     def arrays(lists: pa.Array) -> list[np.ndarray]:
         return [one.values.to_numpy() for one in lists]
 
     results = [
-        [_align(words, *pair) for pair in zip(arrays(its_items.values), arrays(places.values))]
+        [
+            _align(words, *candidate)
+            for candidate in zip(arrays(its_items.values), arrays(places.values), least.as_py())
+        ]
         for part in text_slices(texts)
-        for words, its_items, places in zip(
-            arrays(_word_lists(texts[part])), items[part], diagonals[part]
+        for words, its_items, places, least in zip(
+            arrays(_word_lists(texts[part])), items[part], diagonals[part], least_scores[part]
         )
     ]
     fields = {"score": pa.float64(), "first_word": pa.int32(), "end_word": pa.int32()}
     return pa.array(results, pa.list_(pa.struct(fields)))
 
 
-def _align(words: np.ndarray, item: np.ndarray, diagonals: np.ndarray) -> tuple[float, int, int]:
-    """The best alignment in the passages around the seeds, with an item's length to spare."""
-    diagonals, best = np.sort(diagonals), (0, 0, 0)
+def _align(
+    words: np.ndarray, item: np.ndarray, diagonals: np.ndarray, least: float
+) -> tuple[float, int, int] | None:
+    """The best alignment in the passages around the seeds, with an item's length to spare.
+
+    None if it scores less than ``least``.
+    """
+    diagonals, best, full = np.sort(diagonals), (0, 0, 0), MATCH * min(len(item), FULL_SCORE_WORDS)
     for near in np.split(diagonals, np.flatnonzero(np.diff(diagonals) > 3 * len(item)) + 1):
         base = max(int(near[0]) - len(item), 0)
-        score, start, end = best_alignment(item, words[base : near[-1] + 2 * len(item)])
-        if score > best[0]:
-            best = score, base + start, base + end
-    return min(best[0] / (MATCH * min(len(item), FULL_SCORE_WORDS)), 1.0), *best[1:]
+        passage = words[base : near[-1] + 2 * len(item)]
+        ceiling = score_ceiling(item, passage)
+        if ceiling > best[0] and ceiling / full >= least:
+            score, start, end = best_alignment(item, passage)
+            if score > best[0]:
+                best = score, base + start, base + end
+    return (min(best[0] / full, 1.0), *best[1:]) if best[0] / full >= least else None

@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from landfall.llm import decontamination, frames
+from landfall.llm import alignment, decontamination, frames
 from landfall.llm.alignment import GAP, MATCH, MISMATCH, best_alignment
 from landfall.llm.decontamination import drop_contaminated, score_contamination
 from tests.llm.support import DOCUMENTS, documents, edited, prose, with_clashing_columns
@@ -27,6 +27,11 @@ def test_alignment_equals_the_cell_by_cell_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+@given(st.lists(st.integers(0, 5), max_size=12), st.lists(st.integers(0, 8), max_size=25))
+def test_no_alignment_exceeds_the_ceiling(item, passage):
+    assert alignment.score_ceiling(np.array(item), np.array(passage)) >= plain_score(item, passage)
+
+
 def within(text: str, seed) -> str:
     return f"{prose(50, seed)} {text} {prose(70, f'after {seed}')}"
 
@@ -86,6 +91,23 @@ def test_a_template_that_many_items_share_matches_none_of_them(spark):
     assert_same_rows(scored.select("item_id", "score"), [(None, 0.0), (7, 1.0)])
 
 
+@pytest.mark.parametrize("distinct_texts", [1, 2000])
+def test_edited_and_partial_leaks_are_found_in_thousands_of_documents(spark, distinct_texts):
+    # The leaks are made up for the test, and keep under half of their items' trigrams.
+    leaks = edited(ITEMS[2], 5, 3), " ".join(ITEMS[3].split()[90:125])
+    items = spark.createDataFrame(list(enumerate(ITEMS)), BENCHMARK)
+    texts = [within(leak, n % distinct_texts) for leak in leaks for n in range(2000)]
+    found = score_contamination(documents(spark, texts), items).where("contaminated")
+    assert_same_rows(found.groupBy("item_id").count(), [(2, 2000), (3, 2000)])
+
+
+def test_a_leaked_passage_that_many_items_share_is_found(spark):
+    items = [(n, f"{ITEMS[2]} {prose(80, f'question {n}')}") for n in range(30)]
+    docs = documents(spark, [within(ITEMS[2], 1)])
+    scored = score_contamination(docs, spark.createDataFrame(items, BENCHMARK))
+    assert_same_rows(scored.select("item_id", "score"), [(0, 1.0)])
+
+
 def test_empty_tables(spark, benchmark):
     assert score_contamination(documents(spark, []), benchmark).isEmpty()
     assert drop_contaminated(documents(spark, ITEMS), benchmark.limit(0)).count() == len(ITEMS)
