@@ -68,7 +68,7 @@ def filter_urls(
     """
     ruled = apply_url_rules(pages, rules, url_column)
     by_model = F.when(F.col("block_chance") > block_above, BLOCK).otherwise(ALLOW)
-    scored = ruled.withColumn("block_chance", model.chance_of_rejection(url_column))
+    scored = model.with_chance(ruled, "block_chance", url_column)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
 

@@ -2,15 +2,17 @@
 
 Each class has a Markov model of the next byte given up to five before it. Orders are interpolated
 by Witten-Bell smoothing: the more different bytes have followed a context, the more it defers to
-the next shorter one. The models keep their most frequent n-grams, so the order that is in effect
-varies with how well a context is known.
+the next shorter one, so the order that is in effect varies with how well a context is known.
+
+The models keep every n-gram. While there are few, they travel with the tasks; otherwise they stay a
+table, to which the n-grams of the URLs are joined. Both ways give the same scores.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.names import quoted
-from landfall.llm.arrays import eight_bytes_at, find_sorted, ragged
+from landfall.llm.arrays import as_lists, eight_bytes_at, find_sorted, ragged
+from landfall.llm.frames import attach
 from landfall.llm.texts import Texts, map_batches, map_texts, text_bytes, text_slices
 from landfall.llm.training import FOLDS
-from landfall.storage import materialize, short_lived_scratch
+from landfall.operators.joins import broadcast_if_small, join_by_key
+from landfall.storage import cached, keeps_only_result, materialize, short_lived_scratch
 
 LONGEST_CONTEXT = 5
+# A model with more n-grams than this stays a table.
 MAX_GRAMS = 500_000
-LEVELS_PER_DOUBLING = 16
+LEAST_ESCAPE = float(np.finfo(float).eps)
 # These never occur in UTF-8, and stand before and after a URL.
 BEGIN, END = b"\xff", b"\xfe"
 # For calibration, log-likelihood differences are counted in this many bins per unit.
@@ -37,30 +42,45 @@ CLASSES = ("accepted", "rejected")
 
 
 @dataclass(frozen=True)
-class UrlModel:
+class UrlModel(ABC):
     """An n-gram is a number: a 1 followed by its bytes, so that ``gram >> 8`` is its context.
 
+    ``curve`` has differences and their chances of rejection.
+    """
+
+    curve: np.ndarray
+
+    @abstractmethod
+    def with_difference(self, rows: DataFrame, name: str, url_column: str = "url") -> DataFrame:
+        """Add the log-likelihood as rejected minus that as accepted, per byte. Null is empty."""
+
+    def with_chance(self, rows: DataFrame, name: str, url_column: str = "url") -> DataFrame:
+        """Add the share of held-out URLs with such a difference that were rejected."""
+        curve = self.curve
+
+        @F.arrow_udf("double")
+        def chances(differences: pa.Array) -> pa.Array:
+            return pa.array(np.interp(differences, *curve))
+
+        scored = self.with_difference(rows, name, url_column)
+        return scored.withColumn(name, chances.asNondeterministic()(quoted(name)))
+
+
+@dataclass(frozen=True)
+class SmallUrlModel(UrlModel):
+    """A model in memory.
+
     For both classes, ``shares`` has each n-gram's own probability and ``escapes`` what each context
-    leaves to the next shorter one. ``curve`` has differences and their chances of rejection.
+    leaves to the next shorter one.
     """
 
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     escapes: np.ndarray
-    curve: np.ndarray
-
-    def difference(self, url_column: str = "url") -> Column:
-        """The log-likelihood as rejected minus that as accepted, per byte. Null is empty."""
-        return map_texts(text_bytes(url_column), self._differences, "double")
-
-    def chance_of_rejection(self, url_column: str = "url") -> Column:
-        """The share of held-out URLs with such a :meth:`difference` that were rejected."""
-
-        def chances(urls: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self._differences(urls), *self.curve))
 
-        return map_texts(text_bytes(url_column), chances, "double")
+    def with_difference(self, rows: DataFrame, name: str, url_column: str = "url") -> DataFrame:
+        return rows.withColumn(name, map_texts(text_bytes(url_column), self._differences, "double"))
 
     def next_byte_chances(self, longest_grams: np.ndarray) -> np.ndarray:
         """For both classes, the probability of each n-gram's last byte after its others."""
@@ -79,6 +99,52 @@ class UrlModel:
         return pa.array(np.bincount(owners, (rejected - accepted)[numbers]) / np.bincount(owners))
 
 
+@dataclass(frozen=True)
+class LargeUrlModel(UrlModel):
+    """A model whose ``shares`` are a table of ``gram, accepted, rejected``."""
+
+    shares: DataFrame
+
+    def with_difference(self, rows: DataFrame, name: str, url_column: str = "url") -> DataFrame:
+        urls = rows.select(text_bytes(url_column).alias("url"))
+        differences = _joined_differences(urls, self).toDF("key", name)
+        return attach(rows, _url_key(text_bytes(url_column)), differences)
+
+    def next_byte_chances(self, longest_grams: DataFrame) -> DataFrame:
+        """``gram, accepted, rejected``: the probability of each distinct ``gram``'s last byte.
+
+        Each order builds on the one below, so no key of a join has more than 256 rows.
+        """
+        gram, sizes = F.col("gram"), range(1, LONGEST_CONTEXT + 2)
+
+        def suffix(size: int) -> Column:
+            return gram % 256**size + 256**size
+
+        def escape(name: str) -> Column:
+            return F.greatest(1 - F.sum(name), F.lit(LEAST_ESCAPE)).alias(name)
+
+        def interpolated(name: str, shorter: Column) -> Column:
+            deferred = shorter * F.coalesce(F.col("escapes")[name], F.lit(1.0))
+            return (deferred + F.zeroifnull(name)).alias(name)
+
+        context = F.shiftright(gram, 8).alias("context")
+        escapes = self.shares.groupBy(context).agg(F.struct(*map(escape, CLASSES)).alias("escapes"))
+        suffixes = F.explode(F.array(*map(suffix, sizes))).alias("gram")
+        wanted = longest_grams.select(gram).distinct().select(suffixes).distinct()
+        shares = wanted.join(self.shares, "gram", "left").select("*", context)
+        steps = materialize(shares.join(escapes, "context", "left").drop("context"))
+
+        def of_size(size: int) -> DataFrame:
+            return steps.where(gram.between(256**size, 2 * 256**size - 1))
+
+        chances = of_size(1).select(gram, *(interpolated(name, F.lit(1 / 256)) for name in CLASSES))
+        for size in sizes[1:]:
+            shorter = chances.select(gram.alias("suffix"), F.struct(*CLASSES).alias("shorter"))
+            joined = of_size(size).withColumn("suffix", suffix(size - 1)).join(shorter, "suffix")
+            chances = joined.select(gram, *(interpolated(n, F.col("shorter")[n]) for n in CLASSES))
+        return chances.withColumn("gram", gram - 256 ** sizes[-1])
+
+
 def train_url_model(
     examples: DataFrame,
     *,
@@ -86,19 +152,22 @@ def train_url_model(
     rejected_column: str = "rejected",
     max_grams: int = MAX_GRAMS,
 ) -> UrlModel:
-    """Learn from all rows that have a boolean label, keeping at most ``max_grams`` n-grams.
+    """Learn from all rows that have a boolean label, keeping every n-gram.
 
     Four fifths of the URLs are counted and the others calibrate the result, so copies of a URL
     are never on both sides. Unless both classes have examples there, every URL gets 0.5.
+
+    A model of more than ``max_grams`` n-grams stays a table in the shared folder.
     """
     label = F.col(quoted(rejected_column)).cast("int")
     rows = examples.where(label.isNotNull())
     rows = rows.select(F.col(quoted(url_column)).alias("url"), label.alias("label"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-    model = UrlModel(*_smoothed(_frequent_grams(rows.where(~held_out), max_grams)), UNDECIDED)
-    bins = F.round(model.difference("url") * BINS_PER_NAT).alias("bin")
-    binned = rows.where(held_out).select(bins, "label").groupBy("bin")
-    histogram = sorted(binned.agg(F.sum("label"), F.count("*")).collect())
+    model = _uncalibrated_model(rows.where(~held_out), max_grams)
+    with short_lived_scratch():
+        scored = model.with_difference(rows.where(held_out), "difference")
+        binned = scored.groupBy(F.round(F.col("difference") * BINS_PER_NAT))
+        histogram = sorted(binned.agg(F.sum("label"), F.count("*")).collect())
     return replace(model, curve=_calibration(np.array(histogram).reshape(-1, 3)))
 
 
@@ -130,20 +199,21 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch([shorter, *totals], ["gram", *CLASSES])
 
 
-@short_lived_scratch()
-def _frequent_grams(rows: DataFrame, max_grams: int) -> pa.Table:
-    """The most frequent n-grams, each with its Witten-Bell share of its context in both classes."""
-    counts = materialize(
+def _uncalibrated_model(rows: DataFrame, max_grams: int) -> UrlModel:
+    with cached(_gram_shares(rows)) as shares:
+        if shares.count() > max_grams:
+            return LargeUrlModel(UNDECIDED, materialize(shares))
+        return SmallUrlModel(UNDECIDED, *_smoothed(shares.toArrow().sort_by("gram")))
+
+
+def _gram_shares(rows: DataFrame) -> DataFrame:
+    """All n-grams, each with its Witten-Bell share of its context in both classes."""
+    counts = (
         rows.select(text_bytes("url").alias("url"), "label")
         .transform(map_batches, _count_batches, "gram bigint, accepted bigint, rejected bigint")
         .groupBy("gram")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
-    # A histogram of the counts gives the cut-off without ranking all n-grams in one place.
-    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.col("accepted") + F.col("rejected")))
-    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(grams for _, grams in histogram)
-    too_rare = next((row[0] for row, total in zip(histogram, totals) if total > max_grams), -1)
 
     def share(name: str) -> Column:
         # A context has at most 256 rows, one for each byte that follows it.
@@ -151,8 +221,7 @@ def _frequent_grams(rows: DataFrame, max_grams: int) -> pa.Table:
         total_and_kinds = F.sum(F.col(name) + F.sign(name)).over(context)
         return (F.col(name) / F.greatest(total_and_kinds, F.lit(1))).alias(name)
 
-    shares = counts.select("gram", level.alias("level"), *map(share, CLASSES))
-    return shares.where(F.col("level") > too_rare).drop("level").toArrow().sort_by("gram")
+    return counts.select("gram", *map(share, CLASSES))
 
 
 def _smoothed(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -160,7 +229,34 @@ def _smoothed(table: pa.Table) -> tuple[np.ndarray, ...]:
     shares = np.column_stack([table[name].to_numpy() for name in CLASSES])
     contexts, numbers = np.unique(grams >> 8, return_inverse=True)
     escapes = 1 - np.column_stack([np.bincount(numbers, own) for own in shares.T])
-    return grams, shares, contexts, escapes.clip(min=np.finfo(float).eps)
+    return grams, shares, contexts, escapes.clip(min=LEAST_ESCAPE)
+
+
+def _url_key(url: Column) -> Column:
+    return F.unhex(F.md5(url))
+
+
+@keeps_only_result
+def _joined_differences(urls: DataFrame, model: LargeUrlModel) -> DataFrame:
+    """``key, difference`` for each distinct ``url``."""
+    url = F.col("url")
+    counted = map_texts(url, _counted_grams, "array<struct<gram:bigint,times:bigint>>")
+    grams = materialize(urls.distinct()).select(_url_key(url).alias("key"), F.inline(counted))
+    ratio = (F.log("rejected") - F.log("accepted")).alias("ratio")
+    ratios = materialize(model.next_byte_chances(grams).select("gram", ratio))
+    difference = (F.sum(F.col("times") * F.col("ratio")) / F.sum("times")).alias("difference")
+    joined = join_by_key(grams, broadcast_if_small(ratios), ["gram"], "inner")
+    return joined.groupBy("key").agg(difference)
+
+
+def _counted_grams(urls: pa.Array) -> pa.Array:
+    """Each URL's distinct longest n-grams, and how many times it has them."""
+    owners, grams = _longest_grams(urls)
+    distinct, numbers = np.unique(grams, return_inverse=True)
+    pairs, times = np.unique(owners * len(distinct) + numbers, return_counts=True)
+    owners, numbers = np.divmod(pairs, len(distinct))
+    entries = pa.StructArray.from_arrays([distinct[numbers], times], ["gram", "times"])
+    return as_lists(np.bincount(owners, minlength=len(urls)), entries)
 
 
 def _calibration(histogram: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from landfall.llm.plans import URL_RULES
 from landfall.llm.url_filters import apply_url_rules, filter_urls, provisional_labels
-from landfall.llm.url_model import MAX_GRAMS, train_url_model
+from landfall.llm.url_model import MAX_GRAMS, SmallUrlModel, train_url_model
 from tests.llm.support import with_clashing_columns, words
 from tests.support.compare import rows_of
 
@@ -26,6 +26,18 @@ def example(seed: int) -> tuple[str, bool]:
     return f"http://win{draw.randrange(999)}-{name}.example/go?id={draw.randrange(10**6)}", True
 
 
+def count_grams(model) -> int:
+    return len(model.grams) if isinstance(model, SmallUrlModel) else model.shares.count()
+
+
+def chances_after(spark, model, context: bytes) -> np.ndarray:
+    first = int.from_bytes(context) * 256
+    if isinstance(model, SmallUrlModel):
+        return model.next_byte_chances(first + np.arange(256))
+    chances = model.next_byte_chances(spark.range(first, first + 256).toDF("gram"))
+    return np.array(chances.drop("gram").collect())
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         "http://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -53,9 +65,9 @@ def test_of_two_equally_long_rules_the_longer_host_wins(spark):
 def test_the_model_judges_urls_that_no_rule_fits(spark, max_grams):
     rows = [*map(example, range(1200)), example(0), (None, False), ("", True), ("x", None)]
     model = train_url_model(spark.createDataFrame(rows, EXAMPLES), max_grams=max_grams)
-    assert len(model.grams) <= max_grams
+    assert isinstance(model, SmallUrlModel) == (count_grams(model) <= max_grams)
     for context in (b"examp", b"\xff\xffhtt", b"never"):
-        chances = model.next_byte_chances(int.from_bytes(context) * 256 + np.arange(256))
+        chances = chances_after(spark, model, context)
         assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
 
     urls, rejected = zip(*map(example, range(5000, 5400)))
@@ -67,6 +79,21 @@ def test_the_model_judges_urls_that_no_rule_fits(spark, max_grams):
     assert judged.block_chance.between(0, 1).all()
 
 
+def test_a_model_too_large_for_memory_judges_alike(spark):
+    rare = [(f"https://zqxj.example/articles/{page}", True) for page in words(12, "rare")]
+    examples = spark.createDataFrame([*map(example, range(1200)), *rare], EXAMPLES)
+    urls = ["https://zqxj.example/articles/bade", *(example(n)[0] for n in range(5000, 5100))]
+    pages = pages_of(spark, [*urls, urls[1], None, "", "http://a/" + "é" * 1000])
+    small, large = (
+        filter_urls(model.with_difference(pages, "difference"), {}, model).sort("url").toPandas()
+        for model in (train_url_model(examples), train_url_model(examples, max_grams=150))
+    )
+    assert large.verdict[large.url == urls[0]].tolist() == ["block"]
+    assert large.verdict.tolist() == small.verdict.tolist()
+    for name in ("difference", "block_chance"):
+        assert large[name].tolist() == pytest.approx(small[name].tolist(), abs=1e-9)
+
+
 def test_chances_are_calibrated_when_labels_are_noisy(spark):
     draw = random.Random(1)
     rows = [(url, bad != (draw.random() < 0.2)) for url, bad in map(example, range(12_000))]
