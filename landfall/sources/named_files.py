@@ -26,6 +26,7 @@ from landfall.operators.parquet_files import (
     column_types,
     decodes_fully,
     fitting_columns,
+    inspect_files,
     open_parquet,
     read_files,
 )
@@ -36,6 +37,8 @@ from landfall.storage import SharedPath, scratch_copy, session_setting, side_by_
 AWKWARD_PATH = re.compile(r"(\A|/)[_.][^/]*\Z|\._COPYING_\Z|[*?\[\]{}\\]")
 TOO_LONG = re.compile("(name|key|path) ?too ?long", re.IGNORECASE)
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A task holds several copies of a file that it checks, so a larger file is streamed instead.
+WHOLE_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,7 @@ def open_parquet_files(base: SharedPath, paths: Sequence[str], schema: T.StructT
     for columns, sizes in layouts.items():
         decoded = _rows_that_decode(base, list(sizes))
         suspects = [path for path, size in sizes.items() if (decoded or {}).get(path, 0) != size]
-        damaged = {path for path in suspects if not _is_intact(base / path)}
+        damaged = _damaged(base, suspects)
         facts |= dict.fromkeys(damaged, (UNREADABLE, None, None))
         if schema and (intact := [path for path in sizes if path not in damaged]):
             read = _read_with_arrow if decoded is None else partial(_read_with_spark, columns)
@@ -145,8 +148,24 @@ def _rows_that_decode(base: SharedPath, paths: Sequence[str]) -> dict[str, int]
     return {path: rows for path, rows, _ in counts}
 
 
+def _damaged(base: SharedPath, suspects: Sequence[str]) -> set[str]:
+    """A quiet scan also gives up when the store fails, so suspects are read again, strictly."""
+    sizes = side_by_side(lambda path: (base / path).size(), suspects)
+    large = {path for path, size in zip(suspects, sizes) if size > WHOLE_FILE_BYTES}
+    damaged = {path for path in large if not _is_intact(base / path)}
+    if small := [path for path in suspects if path not in large]:
+        failed = inspect_files(_packed(base, small)).where(F.isnotnull("reason"))
+        damaged |= {path for (path,) in failed.select("file_path").collect()}
+    return damaged
+
+
+def _packed(base: SharedPath, paths: Sequence[str]) -> DataFrame:
+    reader = base.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    whole = scan_files(reader.format("binaryFile"), base, paths)
+    return whole.select("file_path", F.col("record.content").alias("file_bytes"))
+
+
 def _is_intact(file: SharedPath) -> bool:
-    """A quiet scan also gives up when the store fails, so a suspect is read again, strictly."""
     with file.open() as source:
         opened = open_parquet(source)
         return bool(opened) and decodes_fully(opened)
@@ -165,6 +184,4 @@ def _read_with_spark(
 
 
 def _read_with_arrow(base: SharedPath, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    whole = scan_files(base.spark.read.format("binaryFile"), base, paths)
-    packed = whole.select("file_path", F.col("record.content").alias("file_bytes"))
-    return read_files(packed, schema).where(F.isnotnull("row_no")).drop("reason")
+    return read_files(_packed(base, paths), schema).where(F.isnotnull("row_no")).drop("reason")
