@@ -34,19 +34,23 @@ FILE_FACTS = (
 )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``reason``, ``file_rows`` and top-level ``columns``."""
+def inspect_files(files: DataFrame, describe_damaged: bool = False) -> DataFrame:
+    """Add each file's ``reason``, ``file_rows`` and top-level ``columns``.
+
+    An unreadable file has the last two only with ``describe_damaged``, and if its footer is whole.
+    """
     carried = files.drop("file_bytes").schema
 
+    def facts_of(file: pq.ParquetFile | None) -> tuple:
+        reason = None if file and decodes_fully(file) else UNREADABLE
+        if file and (describe_damaged or not reason):
+            return reason, file.metadata.num_rows, column_types(file)
+        return reason, None, None
+
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts_type = pa.struct(to_arrow_schema(FILE_FACTS))
         for batch in batches:
-            facts = [
-                (None, file.metadata.num_rows, column_types(file))
-                if file and decodes_fully(file)
-                else (UNREADABLE, None, None)
-                for file in _opened(batch)
-            ]
+            facts = [facts_of(file) for file in _opened(batch)]
             columns = batch.select(carried.names).columns + pa.array(facts, facts_type).flatten()
             yield pa.record_batch(columns, carried.names + FILE_FACTS.names)
 

@@ -1,7 +1,7 @@
 """Reading named files of a folder through Spark's own readers, and so with the session's settings.
 
 One ``spark.read.parquet`` over all of them would fail on the first broken file, and again when two
-files disagree about a column. So the footers are fetched first, and each layout gets its own scan.
+files disagree about a column. So the files are checked first, and each layout gets its own scan.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +32,7 @@ from landfall.operators.parquet_files import (
     read_files,
 )
 from landfall.operators.rows import local_frame
-from landfall.storage import SharedPath, scratch_copy, session_setting, side_by_side
+from landfall.storage import SharedPath, materialize, scratch_copy, session_setting, side_by_side
 
 # Paths that Spark's readers would pass over or expand as a pattern.
 AWKWARD_PATH = re.compile(r"(\A|/)[_.][^/]*\Z|\._COPYING_\Z|[*?\[\]{}\\]")
@@ -39,6 +40,12 @@ TOO_LONG = re.compile("(name|key|path) ?too ?long", re.IGNORECASE)
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A task holds several copies of a file that it checks, so a larger file is streamed instead.
 WHOLE_FILE_BYTES = 128 * 2**20
+# Up to this many files, asking for each is quicker than listing their folder or starting a job.
+FEW_FILES = 64
+# Up to this size, opening a file costs more than reading it, so one task checks it whole.
+SMALL_FILE_BYTES = 4 * 2**20
+
+FILE_TYPE = T.StructType([T.StructField("file_path", T.StringType()), *FILE_FACTS])
 
 
 @dataclass(frozen=True)
@@ -69,12 +76,22 @@ def decoded_path(metadata: Column) -> Column:
     return F.url_decode(F.replace(metadata["file_path"], F.lit("+"), F.lit("%2B")))
 
 
-def files_reached(base: SharedPath, name: str) -> list[str]:
-    """The files below the folder ``name`` whose own names aren't hidden, or else ``name``."""
-    folder = name.removesuffix("/")
-    listing = (base / folder).all_files() if _is_there(base, folder, SharedPath.is_folder) else ()
-    visible = [path for path, _ in listing if posixpath.basename(path)[0] not in "_."]
-    return [f"{folder}/{path}" for path in visible] or [name]
+def files_reached(base: SharedPath, names: Sequence[str]) -> list[tuple[str, str]]:
+    """Pair each name with the files below it whose own names aren't hidden, or else with itself."""
+
+    def is_folder(name: str) -> bool:
+        return _is_there(base, name.removesuffix("/"), SharedPath.is_folder)
+
+    def below(name: str) -> list[str]:
+        folder = name.removesuffix("/")
+        listing = (path for path, _ in (base / folder).all_files())
+        return [f"{folder}/{path}" for path in listing if posixpath.basename(path)[0] not in "_."]
+
+    files = _listed_files(base, names)
+    others = [name for name in names if name not in files]
+    folders = list(compress(others, side_by_side(is_folder, others)))
+    found = dict(zip(folders, side_by_side(below, folders)))
+    return [(name, path) for name in names for path in found.get(name) or [name]]
 
 
 def open_parquet_files(base: SharedPath, paths: Sequence[str], schema: T.StructType) -> OpenedFiles:
@@ -83,29 +100,87 @@ def open_parquet_files(base: SharedPath, paths: Sequence[str], schema: T.StructT
     A file is read by as many tasks as it has row groups. A failing store raises an error, and never
     makes a file unreadable.
     """
-    facts = dict(zip(paths, side_by_side(partial(_read_footer, base), paths)))
-    layouts, scans = defaultdict(dict), []
-    for path, (reason, file_rows, columns) in facts.items():
-        if not reason:
-            layouts[tuple(columns)][path] = file_rows
-
-    for columns, sizes in layouts.items():
-        decoded = _rows_that_decode(base, list(sizes))
-        suspects = [path for path, size in sizes.items() if (decoded or {}).get(path, 0) != size]
-        damaged = _damaged(base, suspects)
-        facts |= dict.fromkeys(damaged, (UNREADABLE, None, None))
-        if schema and (intact := [path for path in sizes if path not in damaged]):
-            read = _read_with_arrow if decoded is None else partial(_read_with_spark, columns)
-            scans.append(read(base, intact, schema))
-
-    file_type = T.StructType([T.StructField("file_path", T.StringType()), *FILE_FACTS])
+    checked, settled, layouts = [], set(), defaultdict(list)
+    if len(paths) > FEW_FILES and (present := _present(base, paths)):
+        checked.append(_check_small_files(base, present))
+        for reason, columns, alike in _grouped_by_facts(checked[0]):
+            settled.update(alike)
+            if not reason:
+                layouts[tuple(map(tuple, columns))] += alike
+
+    facts = _check_by_footer(base, [path for path in paths if path not in settled])
+    checked.append(local_frame(base.spark, FILE_TYPE, [(p, *own) for p, own in facts.items()]))
+    for columns, sizes in _layouts(facts).items():
+        layouts[columns] += sizes
+
+    scans = [_read(columns, base, own, schema) for columns, own in layouts.items() if schema]
     row_type = T.StructType.fromDDL("file_path string, row_no bigint").add("record", schema)
     return OpenedFiles(
-        local_frame(base.spark, file_type, [(path, *own) for path, own in facts.items()]),
+        reduce(DataFrame.union, checked),
         reduce(DataFrame.union, scans or [base.spark.createDataFrame([], row_type)]),
     )
 
 
+def _listed_files(base: SharedPath, paths: Sequence[str]) -> set[str]:
+    """The ``paths`` that are seen to be files by listing the folders that hold many of them."""
+    folders = defaultdict(set)
+    for path in paths:
+        folder, slash, name = path.rpartition("/")
+        folders[folder + slash].add(name)
+
+    def listed(folder: str) -> list[str]:
+        if folder and not _is_there(base, folder[:-1] or ".", SharedPath.is_folder):
+            return []
+        try:
+            return [folder + name for name in (base / folder).files_among(folders[folder])]
+        except Py4JJavaError:
+            # A store may refuse to list files that it lets us read. Each is then asked for.
+            return []
+
+    busy = [folder for folder, names in folders.items() if len(names) > FEW_FILES]
+    return set().union(*side_by_side(listed, busy))
+
+
+def _present(base: SharedPath, paths: Sequence[str]) -> list[str]:
+    files = _listed_files(base, paths)
+    others = [path for path in paths if path not in files]
+    return sorted(files.union(compress(others, side_by_side(partial(_is_there, base), others))))
+
+
+def _check_small_files(base: SharedPath, paths: Sequence[str]) -> DataFrame:
+    """The facts of the files that one strict read on the executors settles.
+
+    That leaves large and empty files, and those with pages that only Spark might decode.
+    """
+    facts = inspect_files(_packed(base, paths, SMALL_FILE_BYTES), describe_damaged=True)
+    return materialize(facts.where(F.isnull("reason") | F.isnull("columns")))
+
+
+def _grouped_by_facts(files: DataFrame) -> list[Row]:
+    """``reason, columns, paths``, so that the columns aren't fetched again with each path."""
+    groups = files.withColumn("part", F.spark_partition_id()).groupBy("reason", "columns", "part")
+    return groups.agg(F.collect_list("file_path")).drop("part").collect()
+
+
+def _check_by_footer(base: SharedPath, paths: Sequence[str]) -> dict[str, tuple]:
+    """The facts of files of any size, from their footers and a scan of each layout."""
+    facts = dict(zip(paths, side_by_side(partial(_read_footer, base), paths)))
+    for sizes in _layouts(facts).values():
+        decoded = _rows_that_decode(base, list(sizes)) or {}
+        suspects = [path for path, size in sizes.items() if decoded.get(path, 0) != size]
+        facts |= dict.fromkeys(_damaged(base, suspects), (UNREADABLE, None, None))
+    return facts
+
+
+def _layouts(facts: Mapping[str, tuple]) -> dict[tuple, dict[str, int]]:
+    """For each list of columns, the readable files that have it, with their numbers of rows."""
+    layouts = defaultdict(dict)
+    for path, (reason, file_rows, columns) in facts.items():
+        if not reason:
+            layouts[tuple(columns)][path] = file_rows
+    return layouts
+
+
 def _is_there(base: SharedPath, path: str, test=SharedPath.is_file) -> bool:
     # Another spelling of a path, such as a//b, would let the same file in under two names.
     if posixpath.normpath(f"/{path}") != f"/{path}":
@@ -159,9 +234,11 @@ def _damaged(base: SharedPath, suspects: Sequence[str]) -> set[str]:
     return damaged
 
 
-def _packed(base: SharedPath, paths: Sequence[str]) -> DataFrame:
+def _packed(base: SharedPath, paths: Sequence[str], most_bytes: int | None = None) -> DataFrame:
     reader = base.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     whole = scan_files(reader.format("binaryFile"), base, paths)
+    if most_bytes is not None:
+        whole = whole.where(F.col("record.length") <= most_bytes)
     return whole.select("file_path", F.col("record.content").alias("file_bytes"))
 
 
@@ -171,6 +248,15 @@ def _is_intact(file: SharedPath) -> bool:
         return bool(opened) and decodes_fully(opened)
 
 
+def _read(
+    columns: Sequence[tuple], base: SharedPath, paths: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    try:
+        return _read_with_spark(columns, base, paths, schema)
+    except AnalysisException:
+        return _read_with_arrow(base, paths, schema)
+
+
 def _read_with_spark(
     columns: Sequence[tuple], base: SharedPath, paths: Sequence[str], schema: T.StructType
 ) -> DataFrame:

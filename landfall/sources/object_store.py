@@ -8,9 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from landfall.operators.joins import rows_matching
 from landfall.operators.parquet_files import inspect_files, read_files
 from landfall.operators.rows import local_frame
 from landfall.sources.named_files import OpenedFiles, files_reached, open_parquet_files
-from landfall.storage import SharedPath, cached, side_by_side
+from landfall.storage import SharedPath, cached, session_setting
 
 PACKED_BYTES_SCHEMA = (
     T.StructType()
@@ -29,6 +28,9 @@ PACKED_BYTES_SCHEMA = (
     .add("file_bytes", T.BinaryType())
 )
 URI = r"\A[A-Za-z][A-Za-z0-9+.-]*:/"
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+# By default Spark counts 4 MB for each file, and so starts a task for every few tiny ones.
+OPEN_COST_BYTES = 2**17
 
 Opening = AbstractContextManager[OpenedFiles]
 
@@ -59,18 +61,21 @@ class FolderStore:
         """``name, file_path``. A name that reaches no file stands for one that is missing."""
         if not self.accept_folders:
             return names.withColumn("file_path", F.col("name"))
-        spark, wanted = names.sparkSession, _values(names)
-        found = side_by_side(partial(files_reached, self._base(spark)), wanted)
-        pairs = [(name, path) for name, paths in zip(wanted, found) for path in paths]
+        spark = names.sparkSession
+        pairs = files_reached(self._base(spark), _values(names))
         return local_frame(spark, "name string, file_path string", pairs)
 
     def inspect(self, paths: DataFrame) -> DataFrame:
         with self.open(paths, T.StructType()) as opened:
             return opened.files
 
-    def open(self, paths: DataFrame, schema: T.StructType) -> Opening:
-        base = self._base(paths.sparkSession)
-        return nullcontext(open_parquet_files(base, _values(paths), schema))
+    @contextmanager
+    def open(self, paths: DataFrame, schema: T.StructType) -> Iterator[OpenedFiles]:
+        """While the block lasts, the session gives a task many small files at once."""
+        spark = paths.sparkSession
+        base, wanted = self._base(spark), _values(paths)
+        with session_setting(spark, OPEN_COST_SETTING, OPEN_COST_BYTES):
+            yield open_parquet_files(base, wanted, schema)
 
     def _base(self, spark: SparkSession) -> SharedPath:
         return SharedPath(spark, self.base_folder).qualified()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,6 +23,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CALLS_PER_THREAD = 16
 MOST_THREADS = 32
+# Hadoop collapses repeated slashes, so no path holds this.
+BETWEEN_PATHS = "////"
 
 _materialized: ContextVar[list[SharedPath]] = ContextVar("materialized")
 
@@ -95,12 +97,34 @@ class SharedPath:
 
     def all_files(self) -> Iterator[tuple[str, int]]:
         """Every file at any depth, hidden ones too, as its path below this folder and its size."""
+        for name, item in self._entries():
+            if item.isDirectory():
+                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).all_files())
+            else:
+                yield name, item.getLen()
+
+    def files_among(self, names: Container[str]) -> list[str]:
+        """Those of ``names`` that one listing shows as files directly in this folder."""
+        return [name for name, item in self._entries(names) if item.isFile()]
+
+    def _entries(self, wanted: Container[str] | None = None) -> Iterator[tuple[str, Any]]:
+        """Each entry's name and status. Calls to the JVM are slow, so all names come in one."""
         files, path = self._hadoop()
-        skipped = len(str(self.qualified())) + 1
-        listing = files.listFiles(path, True)
-        while listing.hasNext():
-            item = listing.next()
-            yield item.getPath().toString()[skipped:], item.getLen()
+        jvm, listing = self.spark._jvm, files.listStatus(path)
+
+        def as_list(array):
+            # Py4J takes no array of another class for an Object[].
+            plain = self.spark.sparkContext._gateway.new_array(jvm.Object, len(array))
+            jvm.System.arraycopy(array, 0, plain, 0, len(array))
+            return getattr(jvm, "java.util.Arrays").asList(plain)
+
+        paths = as_list(getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing))
+        joined = getattr(jvm, "org.apache.commons.lang3.StringUtils").join(paths, BETWEEN_PATHS)
+        status = as_list(listing).get
+        for place, entry in enumerate(joined.split(BETWEEN_PATHS) if joined else ()):
+            name = entry.rpartition("/")[2]
+            if wanted is None or name in wanted:
+                yield name, status(place)
 
     def size(self) -> int:
         """The bytes at or below this path."""
