@@ -30,6 +30,7 @@ from landfall.storage import SharedPath
 
 # A smaller table is dealt out to all cores, since its scan would keep only a few of them busy.
 SMALL_BYTES_PER_CORE = 4 * 2**20
+PASSAGE_WORDS = 51
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 WORD_COUNTS_SQL = r"""
@@ -88,16 +89,26 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing every repeated string of 400 bytes takes from each document, and leaves."""
-    found = find_repeated_spans(read_documents(spark, folder))
-    data, spans = text_bytes("text"), F.col("repeated_spans")
-    removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    """What removing every repeated string of 400 bytes takes from each document, and leaves.
+
+    A repeated passage of over fifty words can be shorter than that. With such passages cut as well,
+    ``n_repeated`` counts the repeated bytes and ``clean_text`` is what remains.
+    """
+    docs = read_documents(spark, folder)
+    found = find_repeated_spans(docs, min_words=PASSAGE_WORDS, byte_spans_column="byte_spans")
+    data, spans, all_spans = text_bytes("text"), F.col("byte_spans"), F.col("repeated_spans")
+
+    def bytes_in(spans: Column) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+
     return found.select(
         "doc_id",
         F.length(data).cast("bigint").alias("n_bytes"),
-        removed.alias("n_removed"),
+        bytes_in(spans).alias("n_removed"),
         F.size(spans).cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(data, spans), 256).alias("kept_sha256"),
+        bytes_in(all_spans).alias("n_repeated"),
+        bytes_outside(data, all_spans, whole_characters=True).cast("string").alias("clean_text"),
     )
 
 

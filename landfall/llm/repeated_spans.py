@@ -56,6 +56,7 @@ def find_repeated_spans(
     id_column: str = "doc_id",
     text_column: str = "text",
     spans_column: str = "repeated_spans",
+    byte_spans_column: str | None = None,
 ) -> DataFrame:
     """Add ``spans_column``: the maximal runs of repeated bytes as ``start, end``, in order.
 
@@ -66,7 +67,8 @@ def find_repeated_spans(
 
     With ``min_words``, a passage of that many words counts too, even if it has fewer bytes or its
     copies differ in white space, and so does the white space between two such passages. That takes
-    a second search, and both judge the texts as given.
+    a second search, and both judge the texts as given. ``byte_spans_column``, if named, gets the
+    runs that ``min_bytes`` alone gives.
     """
     if min_bytes < 1 or (min_words is not None and min_words < 1):
         raise ValueError("a repeated string has at least one byte or word")
@@ -75,14 +77,17 @@ def find_repeated_spans(
     in_bytes, in_codes = spare_name(), spare_name()
     found = _spans_by_key(texts, min_bytes, _anchor_sizes(min_bytes)).toDF("key", in_bytes)
     if min_words is None:
-        return attach(docs, key, found).withColumn(spans_column, _or_empty(in_bytes)).drop(in_bytes)
+        names = filter(None, [byte_spans_column, spans_column])
+        spans = dict.fromkeys(names, _or_empty(in_bytes))
+        return attach(docs, key, found).withColumns(spans).drop(in_bytes)
 
     passages = _code_spans_by_key(texts, min_words).toDF("key", in_codes)
     in_words = spans_of_words(data, _or_empty(in_codes), min_words)
+    byte_spans = {byte_spans_column: _or_empty(in_bytes)} if byte_spans_column else {}
     return (
         attach(docs, key, materialize(found.join(passages, "key", "full")))
-        .withColumn(in_bytes, F.concat(_or_empty(in_bytes), in_words))
-        .withColumn(spans_column, _merged(F.col(in_bytes)))
+        .withColumn(in_codes, F.concat(_or_empty(in_bytes), in_words))
+        .withColumns({**byte_spans, spans_column: _merged(F.col(in_codes))})
         .drop(in_bytes, in_codes)
     )
 

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ import corpus_pipeline
 from landfall.llm import plans
 from landfall.storage import materialize
 from tests.llm.support import prose, tokenizer_definition, with_clashing_columns
-from tests.support.compare import assert_same_as_sql, rows_of
+from tests.support.compare import assert_same_as_sql, assert_same_rows, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -121,6 +122,28 @@ def test_a_repeated_passage_of_over_fifty_words_goes_however_short_they_are(spar
     assert sorted(text for (text,) in rows_of(cut, "text")) == ["a  b", "c  d", *texts[2:]]
 
 
+def test_deduplication_reports_short_passages_beside_repeated_bytes(spark, tmp_path):
+    over, fifty = (" ".join(map(str, numbers)) for numbers in (range(51), range(100, 150)))
+    long = "é".join(map(str, range(200, 300)))
+    # Each text, what the 400-byte rule leaves of it, and what both rules leave.
+    cases = [
+        (f"a {over} b", f"a {over} b", "a  b"),
+        (f"c {over} d{long}e", f"c {over} de", "c  de"),
+        (f"f{long}g", "fg", "fg"),
+        (f"h {fifty} i",) * 3,
+        (f"j {fifty} k",) * 3,
+        (None, "", ""),
+    ]
+    rows = [(n, text, None, None, 0) for n, (text, *_) in enumerate(cases)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for n, case in enumerate(cases):
+        whole, kept, clean = ((text or "").encode() for text in case)
+        by_bytes = len(whole) - len(kept), int(kept != whole), sha256(kept).hexdigest()
+        expected.append((n, len(whole), *by_bytes, len(whole) - len(clean), clean.decode()))
+    assert_same_rows(plans.suffix_array_dedup(spark, str(tmp_path)), expected)
+
+
 def test_the_pipeline_over_empty_tables(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         rows = spark.read.parquet(f"{folder}/{table}.parquet")
