@@ -9,7 +9,8 @@ text belongs to exactly one segment, whose bytes hold no other window.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from landfall.llm.arrays import hash_pairs, ragged, slide
+from landfall.llm.arrays import GOLDEN, ragged, slide
 from landfall.llm.texts import Texts, map_batches, text_slices
 
 WINDOWS_AT_ONCE = 2**16
@@ -27,47 +28,62 @@ SEGMENT_WINDOWS = 2048
 SEGMENT_SCHEMA = "key binary, start bigint, size int, anchor bigint, recurs boolean, digest binary"
 
 
-def anchored_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The segments of ``key, data`` rows, without their bytes.
+@dataclass(frozen=True)
+class Window:
+    """A stretch of ``size`` symbols of ``symbol_bytes`` each. It never starts inside a symbol."""
 
-    ``start`` and ``size`` locate a segment in its text and ``digest`` is a 128-bit hash of it.
+    size: int
+    symbol_bytes: int = 1
+
+    def symbols(self, column: pa.Array) -> Texts:
+        """A binary column with one element for each symbol."""
+        texts = Texts.of(column)
+        return Texts(texts.data.view(f"<u{self.symbol_bytes}"), texts.bounds // self.symbol_bytes)
+
+
+def anchored_segments(texts: DataFrame, window: Window, anchor_size: int) -> DataFrame:
+    """The segments of ``key, data`` rows, without their bytes. ``anchor_size`` counts symbols.
+
+    ``start`` and ``size`` locate a segment's bytes in its text and ``digest`` is a 128-bit hash.
     ``recurs`` says that the anchor occurs twice within it, so that it may repeat its own windows.
     """
-    cut = partial(_cut_batches, window=window, anchor_bytes=anchor_bytes)
+    cut = partial(_cut_batches, window=window, anchor_size=anchor_size)
     return map_batches(texts.select("key", "data"), cut, SEGMENT_SCHEMA)
 
 
 def _cut_batches(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int
+    batches: Iterator[pa.RecordBatch], window: Window, anchor_size: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for part in text_slices(batch["data"], WINDOWS_AT_ONCE):
-            texts, keys = Texts.of(batch["data"][part]), batch["key"][part]
-            for base in range(0, len(texts.data) - window + 1, WINDOWS_AT_ONCE):
-                found.append(_cut(texts, keys, base, window, anchor_bytes))
+        for part in text_slices(batch["data"], WINDOWS_AT_ONCE * window.symbol_bytes):
+            texts, keys = window.symbols(batch["data"][part]), batch["key"][part]
+            for base in range(0, len(texts.data) - window.size + 1, WINDOWS_AT_ONCE):
+                found.append(_cut(texts, keys, base, window, anchor_size))
         if found:
             yield pa.concat_batches(found)
 
 
-def _cut(texts: Texts, keys: pa.Array, base: int, window: int, anchor_bytes: int) -> pa.RecordBatch:
+def _cut(
+    texts: Texts, keys: pa.Array, base: int, window: Window, anchor_size: int
+) -> pa.RecordBatch:
     """The segments of the windows that start in the next stretch from ``base``."""
-    data, bounds = texts.data[base:][: WINDOWS_AT_ONCE + window - 1], texts.bounds - base
-    choices = window - anchor_bytes + 1
-    hashes = slide(data.astype(np.uint64), anchor_bytes, hash_pairs)
+    data, bounds = texts.data[base:][: WINDOWS_AT_ONCE + window.size - 1], texts.bounds - base
+    choices = window.size - anchor_size + 1
+    hashes = _rolling_hashes(data, anchor_size)
     anchors = slide(hashes, choices, np.minimum)
-    owners, firsts, stops = _runs_within_texts(anchors, bounds, window)
+    owners, firsts, stops = _runs_within_texts(anchors, bounds, window.size)
 
     candidates = sliding_window_view(hashes, choices)
     leftmost = firsts + candidates[firsts].argmin(axis=1)
     rightmost = stops + choices - 2 - candidates[stops - 1, ::-1].argmin(axis=1)
-    ends, view = stops + window - 1, memoryview(data)
+    ends, view = stops + window.size - 1, memoryview(data)
     digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(firsts.tolist(), ends.tolist())]
     return pa.record_batch(
         {
             "key": keys.take(owners),
-            "start": firsts - bounds[owners],
-            "size": (ends - firsts).astype(np.int32),
+            "start": (firsts - bounds[owners]) * window.symbol_bytes,
+            "size": (ends - firsts).astype(np.int32) * window.symbol_bytes,
             "anchor": anchors[firsts].view(np.int64),
             "recurs": leftmost != rightmost,
             "digest": pa.array(digests, pa.binary()),
@@ -75,6 +91,23 @@ def _cut(texts: Texts, keys: pa.Array, base: int, window: int, anchor_bytes: int
     )
 
 
+def _rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of every ``size`` symbols in a row, from one running sum modulo 2**64."""
+    powers, inverses = _powers(1 << len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * powers[: len(data)], out=sums[1:])
+    hashes = sums[size:] - sums[:-size]
+    hashes *= inverses[: len(hashes)]
+    return hashes
+
+
+@lru_cache
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash's base, and the factors that take each back to the base."""
+    inverse = np.uint64(pow(int(GOLDEN), -1, 2**64))
+    return np.full(count, GOLDEN).cumprod(), np.full(count, inverse).cumprod() * GOLDEN
+
+
 def _runs_within_texts(
     anchors: np.ndarray, bounds: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

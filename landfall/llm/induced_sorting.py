@@ -1,65 +1,113 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and their common prefixes.
 
 A suffix is *smaller* or *larger* than the one after it. A smaller suffix that follows a larger one
-is *leftmost smaller* (LMS). Once those are in order, two scans place all the others.
+is *leftmost smaller* (LMS). Once those are in order, two scans place all the others. They are
+ranked by the substrings that reach from each to the next, and ties by recursion on those ranks.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from landfall.llm.arrays import eight_bytes_at, ragged
+from landfall.llm.arrays import eight_bytes_at, ragged, true_runs
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of a byte array, in ascending order of the suffixes."""
+    """The starts of the suffixes, in ascending order. Symbols are unsigned and of up to 32 bits."""
     if not len(data):
         return np.zeros(0, np.int64)
-    ended = np.append(data.astype(np.uint16) + 1, np.uint16(0))
-    return _sort_suffixes(ended)[1:]
+    text = data.astype(np.uint16) + 1 if data.itemsize == 1 else _dense_ranks(data)
+    return _sort_suffixes(np.append(text, np.uint8(0)))[1:]
+
+
+def _dense_ranks(symbols: np.ndarray) -> np.ndarray:
+    """Number the distinct symbols from one, in their order, so that no bucket is empty."""
+    by_symbol, ascending = _sort_stably(symbols)
+    numbers = np.cumsum(np.concatenate([[True], ascending[1:] != ascending[:-1]]))
+    ranks = np.empty(len(symbols), np.min_scalar_type(numbers[-1]))
+    ranks[by_symbol] = numbers
+    return ranks
+
+
+def _sort_stably(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the symbols, and the symbols in that order."""
+    if symbols.itemsize <= 2:
+        order = symbols.argsort(kind="stable")
+        return order, symbols.take(order)
+    # NumPy has no radix sort for wider numbers, and sorts values much faster than indexes.
+    pairs = symbols.astype(np.uint64) << 32 | np.arange(len(symbols), dtype=np.uint64)
+    pairs.sort()
+    return pairs.view(np.int64) & 0xFFFFFFFF, pairs >> 32
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """``text`` has two or more symbols and ends in its only zero."""
     smaller = _classify(text)
-    is_lms = np.concatenate([[False], smaller[1:] & ~smaller[:-1]])
-    lms = np.flatnonzero(is_lms)
-
-    # Inducing from unsorted LMS suffixes sorts the substrings that reach from each to the next.
-    order = _induce(text, smaller, lms)
-    ranking = (np.cumsum(is_lms) - 1)[order[is_lms[order]]]
-    names = _name_substrings(text, lms, ranking)
-    if int(names.max()) + 1 < len(lms):
-        ranking = _sort_suffixes(names)
+    lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    ranking, opens = _sort_substrings(text, smaller, lms)
+    if not opens.all():
+        _break_ties(ranking, opens)
     return _induce(text, smaller, lms[ranking])
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller. Within a run of one symbol the next different symbol decides."""
-    run_ends = np.flatnonzero(text[:-1] != text[1:])
-    rises = text[run_ends] < text[run_ends + 1]
-    return np.append(np.repeat(rises, np.diff(run_ends, prepend=-1)), True)
+    smaller = np.append(text[:-1] < text[1:], True)
+    in_run = text[:-1] == text[1:]
+    firsts, lasts = true_runs(in_run)
+    smaller[:-1][in_run] = np.repeat(smaller[lasts], lasts - firsts)
+    return smaller
 
 
-def _name_substrings(text: np.ndarray, lms: np.ndarray, ranking: np.ndarray) -> np.ndarray:
-    """The reduced text: each LMS substring's rank among the distinct ones."""
-    starts, sizes = lms[ranking], np.diff(lms, append=lms[-1])[ranking] + 1
-    differs = np.concatenate([[False], sizes[1:] != sizes[:-1]])
-    unsure = np.flatnonzero(~differs)[1:]
-    pairs, places = ragged(sizes[unsure])
-    mismatches = text[starts[unsure][pairs] + places] != text[starts[unsure - 1][pairs] + places]
-    differs[unsure[pairs[mismatches]]] = True
-    ranks = np.cumsum(differs)
-    names = np.empty(len(lms), np.min_scalar_type(ranks[-1]))
-    names[ranking] = ranks
-    return names
+def _sort_substrings(
+    text: np.ndarray, smaller: np.ndarray, lms: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rank the LMS suffixes by their symbols up to the next one at least, 64 bits at a time.
+
+    The second result flags the ranks that open a group of ties, and the end of the last group.
+    """
+    # With its kind in each symbol, no substring from one LMS suffix to the next begins another.
+    top = 2 * int(text.max()) - 1
+    symbols, bits = text.astype(np.min_scalar_type(top + 1)) * 2 + smaller - 1, top.bit_length()
+    sizes = np.diff(lms, append=lms[-1]) + 1
+    ranking, unsure, depth = np.arange(len(lms)), np.arange(len(lms)), 0
+    opens = np.zeros(len(lms) + 1, bool)
+    opens[[0, -1]] = True
+    while len(unsure):
+        members, keys = ranking[unsure], np.cumsum(opens[unsure], dtype=np.uint64)
+        starts = lms[members]
+        for _ in range((64 - int(keys[-1]).bit_length()) // bits):
+            keys <<= bits
+            keys |= symbols.take(starts + depth, mode="clip")
+            depth += 1
+        by_key = keys.argsort()
+        members, keys = members.take(by_key), keys.take(by_key)
+        ranking[unsure] = members
+        opens[unsure[1:]] = keys[1:] != keys[:-1]
+        unsure = unsure[(sizes[members] > depth) & ~(opens[unsure] & opens[unsure + 1])]
+    return ranking, opens
+
+
+def _break_ties(ranking: np.ndarray, opens: np.ndarray) -> None:
+    """Finish ``ranking`` by sorting the reduced text, which names each LMS suffix's group.
+
+    No comparison gets past a name that occurs once, so of several in a row only the first is kept.
+    """
+    tied = np.empty(len(ranking), bool)
+    tied[ranking] = ~(opens[:-1] & opens[1:])
+    kept = tied | np.roll(tied, 1)
+    kept[-1] = True
+    ranks = np.flatnonzero(kept[ranking])
+    groups = np.cumsum(opens[ranks]) - 1
+    names = np.empty(len(ranking), np.min_scalar_type(groups[-1]))
+    names[ranking[ranks]] = groups
+    ranking[ranks] = np.flatnonzero(kept)[_sort_suffixes(names[kept])]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
-    """Place ``lms`` at the tails of their symbols' buckets, then the larger and smaller ones."""
-    sizes = np.bincount(text)
-    larger_sizes = np.bincount(text[~smaller], minlength=len(sizes))
-    halves = np.column_stack([larger_sizes, sizes - larger_sizes]).ravel()
+    """Place the sorted ``lms`` at the tails of their buckets, then the larger and smaller ones."""
+    halves = np.bincount(text.astype(np.intp) * 2 + smaller, minlength=2 * int(text.max()) + 2)
+    sizes = halves[::2] + halves[1::2]
     for_larger = np.repeat(np.tile([True, False], len(sizes)), halves)
     ends = np.cumsum(sizes)
 
@@ -72,55 +120,77 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarra
 
 
 def _scan(
-    order: np.ndarray, to_fill: np.ndarray, free: np.ndarray, text: np.ndarray, kind: np.ndarray
+    order: np.ndarray, to_fill: np.ndarray, heads: np.ndarray, text: np.ndarray, kind: np.ndarray
 ) -> None:
     """Go along ``order`` and place each suffix's predecessor if that is of the given ``kind``.
 
     All slots before the next one that waits to be filled are final, so they are taken at once.
+    ``heads`` are the first slots of the buckets.
     """
     waiting = bytearray(to_fill.tobytes() + b"\x01")
     flags = np.frombuffer(waiting, np.uint8)
     induces = np.concatenate([[False], kind[:-1]])
-    start = 0
+    repeats = np.concatenate([[False], text[1:] == text[:-1]])
+    run_starts = true_runs(repeats)[0] - 1
+    start, free = 0, heads.copy()
     while start < len(order):
         stop = waiting.index(1, start)
         ready = order[start:stop]
-        flags[_place(order, free, text, ready[induces[ready]] - 1)] = 0
+        symbol = text[ready[0]]
+        if heads[symbol] <= start and free[symbol] == stop:
+            # Once the scan is inside a bucket, that lacks only the rest of its symbol's runs.
+            rest = _rest_of_runs(ready[repeats[ready]], run_starts)
+            order[stop : stop + len(rest)] = rest
+            stop += len(rest)
+            ready = order[start:stop]
+            ready = ready[~repeats[ready]]
+        flags[_place(order, free, text, ready.compress(induces.take(ready)) - 1)] = 0
         start = stop
 
 
+def _rest_of_runs(starts: np.ndarray, run_starts: np.ndarray) -> np.ndarray:
+    """The positions before ``starts`` in their runs: all one step back, then all two, and so on."""
+    owners, places = ragged(starts - run_starts[run_starts.searchsorted(starts) - 1])
+    return (starts[owners] - places - 1)[places.argsort(kind="stable")]
+
+
 def _place(order: np.ndarray, free: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Append suffixes to their buckets, whose next slots are ``free``. Return the slots taken."""
-    symbols = text[starts]
-    by_symbol = symbols.argsort(kind="stable")
-    symbols = symbols[by_symbol].astype(np.intp)
-    slots = free[symbols] + np.arange(len(symbols)) - symbols.searchsorted(symbols)
-    order[slots] = starts[by_symbol]
-    np.add.at(free, symbols, 1)
+    by_symbol, symbols = _sort_stably(text.take(starts))
+    changes = np.ones(len(symbols) + 1, bool)
+    changes[1:-1] = symbols[1:] != symbols[:-1]
+    (bounds,) = changes.nonzero()
+    firsts = bounds[:-1]
+    buckets, counts = symbols[firsts].astype(np.intp), bounds[1:] - firsts
+    slots = (free[buckets] - firsts).repeat(counts) + np.arange(len(symbols))
+    order[slots] = starts.take(by_symbol)
+    free[buckets] += counts
     return slots
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """In text order, the bytes that each suffix shares with the one before it in ``order``.
+    """In text order, the symbols that each suffix shares with the one before it in ``order``.
 
-    Where the bytes before both suffixes agree, the answer is one less than at the previous
+    Where the symbols before both suffixes agree, the answer is one less than at the previous
     position (Kärkkäinen, Manzini and Puglisi, 2009). Only the other positions are compared.
     """
-    size = len(data)
-    positions = np.arange(size)
-    previous = np.empty(size, np.int64)
-    previous[order] = np.concatenate([[size], order])[:-1]
-    follows = (np.roll(data, 1) == data[previous - 1]) & (positions > 0) & (previous > 0)
-
-    eight_bytes = eight_bytes_at(data)
-    match_ends = positions.copy()
-    open_ = np.flatnonzero(~follows)
-    own, other = open_, previous[open_]
+    size, at_once = len(data), 8 // data.itemsize
+    before = np.roll(data, 1).take(order)
+    compared = (before[1:] != before[:-1]) | (order[1:] == 0) | (order[:-1] == 0)
+    ranks = np.flatnonzero(compared)
+
+    eight_bytes = eight_bytes_at(data.view(np.uint8))[:: data.itemsize]
+    match_ends = np.zeros(size, np.int64)
+    match_ends[order[:1]] = order[:1]
+    open_ = order[1:][ranks]
+    own, other = open_, order[ranks]
     while len(open_):
         difference = eight_bytes[own] ^ eight_bytes[other]
         equal_bits = np.bitwise_count(~difference & (difference - np.uint64(1)))
-        equal_bytes = np.minimum(equal_bits // 8, size - np.maximum(own, other))
-        match_ends[open_] += equal_bytes
-        whole = equal_bytes == 8
-        open_, own, other = open_[whole], own[whole] + 8, other[whole] + 8
-    return np.maximum.accumulate(match_ends) - positions
+        equal = np.minimum(equal_bits // (8 * data.itemsize), size - np.maximum(own, other))
+        match_ends[open_] = own + equal
+        whole = np.flatnonzero(equal == at_once)
+        open_, own, other = open_[whole], own[whole] + at_once, other[whole] + at_once
+    np.maximum.accumulate(match_ends, out=match_ends)
+    match_ends -= np.arange(size)
+    return match_ends

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.evaluation import with_value
 from landfall.functions.names import quoted
-from landfall.llm.anchors import anchored_segments
+from landfall.llm.anchors import Window, anchored_segments
 from landfall.llm.arrays import true_runs
 from landfall.llm.frames import attach, row_key, spare_name
 from landfall.llm.induced_sorting import permuted_common_prefixes, suffix_array
@@ -75,7 +75,7 @@ def find_repeated_spans(
     key, data = row_key(id_column, text_column), text_bytes(text_column)
     texts = docs.select(key.alias("key"), data.alias("data"))
     in_bytes, in_codes = spare_name(), spare_name()
-    found = _spans_by_key(texts, min_bytes, _anchor_sizes(min_bytes)).toDF("key", in_bytes)
+    found = _spans_by_key(texts, Window(min_bytes), _anchor_sizes(min_bytes)).toDF("key", in_bytes)
     if min_words is None:
         names = filter(None, [byte_spans_column, spans_column])
         spans = dict.fromkeys(names, _or_empty(in_bytes))
@@ -140,15 +140,14 @@ def _anchor_sizes(window: int) -> list[int]:
 @keeps_only_result
 def _code_spans_by_key(texts: DataFrame, min_words: int) -> DataFrame:
     codes = materialize(texts.withColumn("data", word_codes(F.col("data"))))
-    window = min_words * CODE_BYTES
-    return _spans_by_key(codes, window, _anchor_sizes(window))
+    return _spans_by_key(codes, Window(min_words, CODE_BYTES), _anchor_sizes(min_words))
 
 
 @keeps_only_result
-def _spans_by_key(texts: DataFrame, window: int, anchor_sizes: Sequence[int]) -> DataFrame:
+def _spans_by_key(texts: DataFrame, window: Window, anchor_sizes: Sequence[int]) -> DataFrame:
     """``key, spans`` for those of the ``key, data`` rows that have repeated windows."""
-    anchor_bytes, *longer_anchors = anchor_sizes
-    segments = _segments_that_may_repeat(texts, window, anchor_bytes)
+    anchor_size, *longer_anchors = anchor_sizes
+    segments = _segments_that_may_repeat(texts, window, anchor_size)
     pieces = _distinct_segments(segments, texts)
     if not longer_anchors:
         pieces = pieces.withColumn("crowded", F.lit(False))
@@ -191,11 +190,12 @@ def _merged(ranges: Column) -> Column:
 
 
 @keeps_only_result
-def _segments_that_may_repeat(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    segments = materialize(anchored_segments(texts, window, anchor_bytes))
+def _segments_that_may_repeat(texts: DataFrame, window: Window, anchor_size: int) -> DataFrame:
+    segments = materialize(anchored_segments(texts, window, anchor_size))
     occurrences = F.sum(1 + F.col("recurs").cast("int")).alias("occurrences")
     shared = segments.groupBy("anchor").agg(occurrences).where("occurrences > 1").select("anchor")
-    return join_by_key(segments.drop("recurs"), shared, ["anchor"], "left_semi")
+    # Shared anchors are far smaller than the segments, which a merge join would have to sort.
+    return join_by_key(segments.drop("recurs"), shared.hint("shuffle_hash"), ["anchor"], "semi")
 
 
 @keeps_only_result
@@ -223,7 +223,7 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.select(F.inline(with_value(F.col("data"), cut_out))).drop("start")
 
 
-def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, window: Window) -> DataFrame:
     """``digest, start, end``: the runs of repeated windows within each segment.
 
     Further rows, which have ``data``, are the runs of windows that a crowded shard passes on.
@@ -242,37 +242,38 @@ def _search_shards(pieces: DataFrame, window: int) -> DataFrame:
     return map_batches(shards, search, "digest binary, start bigint, end bigint, data binary")
 
 
-def _search_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_batches(batches: Iterator[pa.RecordBatch], window: Window) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for crowded, members in zip(batch["crowded"].to_pylist(), batch["members"]):
             yield from _search_shard(*members.values.flatten(), window, crowded)
 
 
 def _search_shard(
-    digests: pa.Array, copies: pa.Array, segments: pa.Array, window: int, crowded: bool
+    digests: pa.Array, copies: pa.Array, segments: pa.Array, window: Window, crowded: bool
 ) -> Iterator[pa.RecordBatch]:
-    shard = Texts.of(pc.binary_join_element_wise(segments, b"", SEPARATOR))
-    # How often the corpus has a window start at each byte of the shard: never, once or more.
-    windows = np.diff(shard.bounds) - window
+    size, symbol_bytes = window.size, window.symbol_bytes
+    shard = window.symbols(pc.binary_join_element_wise(segments, b"", SEPARATOR * symbol_bytes))
+    # How often the corpus has a window start at each symbol of the shard: never, once or more.
+    windows = np.diff(shard.bounds) - size
     weights = np.column_stack([np.minimum(copies.to_numpy(), 2), np.zeros_like(windows)])
-    stretches = np.column_stack([windows, np.full_like(windows, window)])
+    stretches = np.column_stack([windows, np.full_like(windows, size)])
     occurrences = np.repeat(weights.ravel().astype(np.uint8), stretches.ravel())
 
     def runs(window_starts: np.ndarray, with_data: bool) -> pa.RecordBatch:
         flags = np.zeros(len(shard.data), bool)
         flags[window_starts] = True
         starts, stops = true_runs(flags)
-        owners, ends = np.searchsorted(shard.bounds, starts, "right") - 1, stops + window - 1
+        owners, ends = np.searchsorted(shard.bounds, starts, "right") - 1, stops + size - 1
         data = [shard.data[a:b].tobytes() if with_data else None for a, b in zip(starts, ends)]
-        places = starts - shard.bounds[owners], ends - shard.bounds[owners]
+        places = [(edges - shard.bounds[owners]) * symbol_bytes for edges in (starts, ends)]
         columns = [digests.take(owners), *places, pa.array(data, pa.binary())]
         return pa.record_batch(columns, ["digest", "start", "end", "data"])
 
     # Neighbours in the suffix array that share a window's length form a group of equal windows.
     order = suffix_array(shard.data)
-    groups = np.cumsum((permuted_common_prefixes(shard.data, order) < window)[order])
-    is_window = occurrences[order] > 0
-    order, groups = order[is_window], groups[is_window]
+    groups = np.cumsum((permuted_common_prefixes(shard.data, order) < size).take(order))
+    ranks = np.flatnonzero(occurrences.take(order) > 0)
+    order, groups = order[ranks], groups[ranks]
     yield runs(order[(np.bincount(groups, occurrences[order]) > 1)[groups]], with_data=False)
     if crowded:
         group_starts = np.flatnonzero(np.diff(groups, prepend=0))

@@ -2,6 +2,7 @@ import os
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from landfall.llm import repeated_spans
+from landfall.llm import induced_sorting, repeated_spans
 from landfall.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from landfall.llm.repeated_spans import bytes_outside, find_repeated_spans, remove_repeated_spans
 from landfall.llm.texts import text_bytes
@@ -30,6 +31,46 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(part, times):
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 
+@given(st.lists(st.sampled_from([0, 1, 256, 2**24, 2**32 - 1])), st.integers(1, 3))
+def test_wide_symbols_are_sorted_and_compared_whole(part, times):
+    text = part * times
+    data = np.array(text, "<u4")
+    order = suffix_array(data)
+    suffixes = [text[start:] for start in order]
+    assert suffixes == sorted(text[start:] for start in range(len(text)))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+    assert permuted_common_prefixes(data, order)[order].tolist() == shared
+
+
+def assert_suffixes_are_sorted(text: bytes) -> None:
+    order = suffix_array(np.frombuffer(text, np.uint8)).tolist()
+    assert sorted(order) == list(range(len(text)))
+    assert all(text[a:] < text[b:] for a, b in zip(order, order[1:]))
+
+
+@given(st.lists(st.tuples(st.sampled_from([b"\x00", b"a", b"ba", b"\xff"]), st.integers(1, 40))))
+def test_suffixes_of_runs_and_loops_are_sorted(parts):
+    assert_suffixes_are_sorted(b"".join(part * times for part, times in parts) * 2)
+
+
+@pytest.mark.parametrize("unit", [b"-", b"ha ", b"buy it now "])
+def test_longer_runs_take_no_more_scanning_steps(monkeypatch, unit):
+    place, steps = induced_sorting._place, []
+    for times in (50, 1000):
+        monkeypatch.setattr(induced_sorting, "_place", counted := Mock(wraps=place))
+        assert_suffixes_are_sorted(unit * times + b"~" + unit * (times - 7) + b"\n")
+        steps.append(counted.call_count)
+    assert steps[0] == steps[1]
+
+
+def test_mostly_distinct_text_is_induced_little_more_than_once(monkeypatch):
+    monkeypatch.setattr(induced_sorting, "_induce", induce := Mock(wraps=induced_sorting._induce))
+    distinct = random.Random(1).randbytes(10_000)
+    text = distinct + distinct[:500]
+    assert_suffixes_are_sorted(text)
+    assert sum(len(call.args[0]) for call in induce.call_args_list) < 1.1 * len(text)
+
+
 def marked(sequences: list, size: int) -> list[bytearray]:
     """For each element of each sequence an x if a repeated window covers it, and else a dot."""
     counts = Counter(s[at : at + size] for s in sequences for at in range(len(s) - size + 1))
@@ -130,6 +171,15 @@ def test_crowded_anchors_are_cut_again_without_losing_a_match(spark, monkeypatch
     assert anchor_sizes == [25, 90, 100]
 
 
+def test_passages_of_words_are_exact_under_crowded_anchors(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "CROWDED_ANCHOR_BYTES", 2000)
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 80_000)
+    before, after = (" ".join(words(12, seed)) for seed in ("before", "after"))
+    # Among so many different words, some have codes that agree in part. Only the first 100 repeat.
+    texts = [f"{before} {n % 3000} {after}" for n in range(3100)]
+    assert_spans_are_exact(spark, list(enumerate(texts)), 400, min_words=12)
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     shared = "0123456789"
     # é and ĩ end in the same byte, and é and è start with the same one.
