@@ -33,6 +33,10 @@ IDS_PER_BUCKET = 2**24
 FOLD_BATCHES = 24
 FOLD_BYTES = 4 * 2**20
 FOLD_SHARE = 0.1
+# A task writes a file for each bucket among its rows, so rows of more buckets than this are
+# gathered by bucket first. A fold knows its buckets; a first batch is judged by its leading rows.
+FEW_BUCKETS = 8
+LEADING_ROWS = 5000
 
 
 def by_hash(column: str, buckets: int = HASH_BUCKETS) -> str:
@@ -60,6 +64,7 @@ def keyed_table(
     *,
     keep_first: bool = False,
     bucket: str | None = None,
+    nearby_keys: bool = False,
     fmt: str = "parquet",
     defaults: Mapping[str, Any] | None = None,
 ) -> KeyedTable:
@@ -73,7 +78,9 @@ def keyed_table(
     older change that arrives after it doesn't bring the key back.
 
     Plain files are partitioned by ``bucket``, by default a hash of the first key. It is SQL over
-    keys that every lookup names, and is fixed when the table is created.
+    keys that every lookup names, and is fixed when the table is created. Set ``nearby_keys`` if a
+    batch usually falls into few buckets. Where that holds, its winners are stored without a second
+    shuffle, in somewhat more files.
     """
     stored = T.StructType(list(schema)).add(DELETED, T.BooleanType()).add(REVISION, T.LongType())
 
@@ -89,7 +96,9 @@ def keyed_table(
     pending = stored_table("pending", options={"recursiveFileLookup": "true"})
     home = default_location(spark, base.name)
     bucket = remember(home / "_buckets.json", lambda: bucket or by_hash(keys[0]))
-    return _FoldedTable(name, base, keys, order_by, keep_first, pending, home, bucket, fmt)
+    return _FoldedTable(
+        name, base, keys, order_by, keep_first, pending, home, bucket, nearby_keys, fmt
+    )
 
 
 @dataclass(frozen=True)
@@ -146,9 +155,9 @@ class KeyedTable(ABC):
         defaults = {DELETED: False, REVISION: revision}
         return conform_rows(changes, self._schema, defaults)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         choose = first_per_key if self.keep_first else last_per_key
-        return choose(rows, self.keys, self.order_by or [REVISION])
+        return choose(rows, [*within, *self.keys], self.order_by or [REVISION])
 
     def _define_view(self, winners: str) -> None:
         visible = ", ".join(quoted(c) for c in self._schema.names if c not in (DELETED, REVISION))
@@ -199,6 +208,7 @@ class _FoldedTable(KeyedTable):
     pending: Table
     home: SharedPath
     bucket: str
+    nearby_keys: bool
     fmt: str
 
     def __post_init__(self) -> None:
@@ -215,9 +225,8 @@ class _FoldedTable(KeyedTable):
         if not newest.endswith(f"-{batch.key}"):
             revision += 1
             rows, name = self._prepared(changes, revision), f"{revision:010d}-{batch.key}"
-            rows = self._winners(rows) if self.order_by else rows
             if self.is_new():
-                self._start_generation(name, rows, None)
+                self._start_generation(name, self._first_base(rows), None)
             else:
                 self._fold_if_due()
                 self._add_batch(name, rows)
@@ -241,7 +250,9 @@ class _FoldedTable(KeyedTable):
         if not self._has_pending_rows:
             self._show(has_pending_rows=True)
         folder = self._batches[0].parent / name
-        write_once(folder, lambda draft: rows.hint("rebalance").write.save(str(draft), self.fmt))
+        # The shuffle that picks the winners also evens out the files.
+        dealt = self._winners(rows) if self.order_by else rows.hint("rebalance")
+        write_once(folder, lambda draft: dealt.write.save(str(draft), self.fmt))
         self._batches.append(folder)
         self.versions.spark.catalog.refreshTable(self.pending.name)
 
@@ -257,13 +268,29 @@ class _FoldedTable(KeyedTable):
         held = dict(self._load(self._folders_of(changed)).groupBy(bucket).count().collect())
         due = [number for number in changed if changed[number] >= FOLD_SHARE * held.get(number, 0)]
         folded = pending.where(bucket.isin(due)).unionByName(self._load(self._folders_of(due)))
-        carried = pending.where(~bucket.isin(due))
-        self._start_generation(self._batches[-1].name, *map(self._winners, (folded, carried)))
+        base = self._bucketed_winners(folded, self.nearby_keys and len(due) <= FEW_BUCKETS)
+        carried = self._winners(pending.where(~bucket.isin(due)))
+        self._start_generation(self._batches[-1].name, base, carried)
+
+    def _first_base(self, rows: DataFrame) -> DataFrame:
+        if not self.order_by:
+            return self._gathered(rows)
+        buckets = rows.selectExpr(self.bucket)
+        in_few_buckets = self.nearby_keys and len(set(buckets.take(LEADING_ROWS))) <= FEW_BUCKETS
+        return self._bucketed_winners(rows, in_few_buckets)
+
+    def _bucketed_winners(self, rows: DataFrame, in_few_buckets: bool) -> DataFrame:
+        if not in_few_buckets:
+            return self._gathered(self._winners(rows))
+        # Grouped by bucket and key, they come out in the order of their files and need no new sort.
+        return self._winners(rows.withColumn(BUCKET, F.expr(self.bucket)), within=[BUCKET])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.expr(self.bucket)).hint("rebalance", BUCKET)
 
     def _start_generation(self, name: str, base: DataFrame, carried: DataFrame | None) -> None:
         def write(draft: SharedPath) -> None:
-            dealt = base.withColumn(BUCKET, F.expr(self.bucket)).hint("rebalance", BUCKET)
-            in_order = dealt.sortWithinPartitions(BUCKET, *map(quoted, self.keys))
+            in_order = base.sortWithinPartitions(BUCKET, *map(quoted, self.keys))
             in_order.write.save(str(draft / "base"), self.fmt, partitionBy=BUCKET)
             if carried is not None:
                 carried.write.save(str(draft / "pending" / name), self.fmt)

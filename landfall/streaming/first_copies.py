@@ -39,8 +39,8 @@ def land_first_copies(
 ) -> StreamingQuery:
     """Keep the first copy of every record of a framed topic in ``table``."""
     records = ordered_records(topic.stream(spark, checkpoint), subject)
-    defaults = field_defaults(subject.version().avro)
-    target = first_copies_table(records, id_field, table, fmt=fmt, defaults=defaults)
+    settings = {"fmt": fmt, "defaults": field_defaults(subject.version().avro)}
+    target = first_copies_table(records, id_field, table, nearby_keys=True, **settings)
     return run_batches(records, target.merge, checkpoint, interval)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from landfall.catalog import describe_table
 
@@ -69,6 +69,19 @@ def files_loaded():
         yield files
 
 
+@contextmanager
+def plans_saved():
+    """The physical plans of all frames that are written with ``save`` during the block."""
+    plans, save = [], DataFrameWriter.save
+
+    def recording(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "save", recording):
+        yield plans
+
+
 def table_formats(spark, database: str) -> set[str]:
     tables = [table.name for table in spark.catalog.listTables(database)]
     return {describe_table(spark, f"{database}.{name}").fmt for name in tables} - {""}

@@ -11,7 +11,7 @@ from landfall.streaming.control import CATCH_UP
 from landfall.streaming.first_copies import land_first_copies
 from landfall.streaming.monitors import track_activity
 from landfall.streaming.traffic import attach_beacons, keep_hourly_traffic, keep_session_spans
-from tests.support.compare import assert_same_rows, files_loaded, table_formats
+from tests.support.compare import assert_same_rows, files_loaded, plans_saved, table_formats
 from tests.support.failures import crash_before_writing
 from tests.support.rows import Producer, at, framed, message, record, subject_of, utc
 
@@ -66,6 +66,43 @@ def test_the_earliest_copy_wins_whenever_it_arrives(hits, follow):
     )
 
 
+def test_first_copies_are_thinned_out_and_then_shuffled_once(hits, follow, monkeypatch):
+    monkeypatch.setattr(keyed, "IDS_PER_BUCKET", 10)
+    monkeypatch.setattr(keyed, "FOLD_BATCHES", 1)
+    with plans_saved() as plans:
+        for start in (0, 20, 40):
+            hits.send(*(hit(n, n // 2, 0) for n in range(start, start + 20)))
+            table = follow(land_first_copies, HITS, "hit_id")
+    assert_same_rows(table.select("hit_id", "url"), [(n, f"/{2 * n}") for n in range(30)])
+    # Three batches, and the two writes of a fold.
+    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 2)] * 5
+    assert all("partial_min_by" in plan.partition("Exchange")[2] for plan in plans)
+
+
+def test_scattered_ids_take_one_file_per_bucket(spark, work, hits, follow, settings, monkeypatch):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(keyed, "IDS_PER_BUCKET", 30)
+    monkeypatch.setattr(keyed, "FOLD_BATCHES", 1)
+    for start in range(3):
+        hits.send(*(hit(n, n, 0) for n in range(start, 600, 3)))
+        assert follow(land_first_copies, HITS, "hit_id").count() == 200 * (start + 1)
+        assert len(spark.table(work.table("things__versions")).inputFiles()) == 20
+
+
+@pytest.mark.parametrize("kind, ids", [("long", [-(2**63), 0, 2**40]), ("string", ["", " ", "a"])])
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_null_and_odd_ids_have_one_first_copy_each(hits, follow, kind, ids, starts_empty):
+    subject, ids = subject_of(record(id=["null", kind])), [None, *ids]
+    # A tombstone, and a value that is corrupted on purpose.
+    hits.send(message(100, None), message(101, b"\0\0"))
+    if starts_empty:
+        assert follow(land_first_copies, subject, "id").isEmpty()
+    copies = [message(n, framed(subject, id=each), minute=0) for n, each in enumerate(ids * 2)]
+    hits.send(*reversed(copies), *copies)
+    table = follow(land_first_copies, subject, "id")
+    assert_same_rows(table.select("msg_offset", "id"), enumerate(ids))
+
+
 def test_an_earlier_copy_moves_a_hit_to_another_hour(work, hits, follow):
     hits.send(hit(0, 1, 0), hit(1, 2, 60), hit(2, 3, 61))
     follow(keep_hourly_traffic, HITS)
