dead_letter_replay: measure recovered letters while decoding them

Symptom: Landing 609,000 messages and retrying 211,091 of them read 3,109,924 rows in 19 stages.
Evidence: The retry scanned its decoded letters five times. Two of the scans, four stages in all, only asked whether anything was recovered and how large and far apart the recovered positions are.
Fix: replay_dead_letters observes that size and range in the pass that decodes the letters, and hands them to rows_matching, which then makes no pass of its own to find them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 387 -> 402 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1105 -> 1285 s, shuffle 3.76 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 30.91 -> 17.07 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 407 -> 374 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_types import field_defaults
 from landfall.operators.dead_letters import DEAD_LETTER_SCHEMA, rejected
 from landfall.operators.decode import decode_avro, decode_framed_avro, intact_records
-from landfall.operators.joins import rows_matching
+from landfall.operators.joins import rows_matching, size_and_range
 from landfall.operators.rows import conform_rows
 from landfall.sinks.batches import Batch
 from landfall.sinks.tables import Table
@@ -37,13 +37,16 @@ def replay_dead_letters(
     target, letters = Table(spark, table), Table(spark, dead_letters)
     ours = F.col("topic") == topic if topic else F.lit(True)
     decode = decode_framed_avro if framed else decode_avro
-    retried = materialize(decode(letters.read().where(ours).select(*MESSAGE_SCHEMA.names), subject))
+    decoded = decode(letters.read().where(ours).select(*MESSAGE_SCHEMA.names), subject)
+    observed = Observation()
+    measure = size_and_range(decoded.select(*POSITION), where=F.col("record").isNotNull())
+    retried = materialize(decoded.observe(observed, measure.alias("recovered")))
 
-    recovered = intact_records(retried)
+    recovered, measured = intact_records(retried), observed.get["recovered"]
     target.widen(recovered.schema, field_defaults(subject.version().avro))
-    if recovered.isEmpty():
+    if not measured.size:
         return
-    landed = rows_matching(target.read().select(*POSITION), recovered.select(*POSITION))
+    landed = rows_matching(target.read().select(*POSITION), recovered.select(*POSITION), measured)
     target.append_once(recovered.join(landed, list(POSITION), "left_anti"), Batch.unique())
     still_dead = conform_rows(rejected(retried), DEAD_LETTER_SCHEMA)
     letters.replace_rows(letters.read().where(~ours).unionByName(still_dead))

@@ -34,20 +34,32 @@ def join_by_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_matching(rows: DataFrame, keys: DataFrame, measured: Row | None = None) -> DataFrame:
     """The ``rows`` of a large table that agree with some row of ``keys`` in all of its columns.
 
     One pass over the keys finds their size and range. Few keys are broadcast, and the range goes
-    down to the scan, so a batch of recent ids, hours or paths doesn't read the old files.
+    down to the scan, so a batch of recent ids, hours or paths doesn't read the old files. A caller
+    who has ``measured`` their :func:`size_and_range` already spares that pass.
     """
-    ranged = {quoted(name): kind for name, kind in keys.dtypes if kind in RANGE_TYPES}
-    size, *extents = keys.select(_total_bytes(), *map(_extent, ranged, ranged.values())).first()
+    ranged = _ranged(keys)
+    size, *extents = measured or keys.select(size_and_range(keys)).first()[0]
     for condition in map(_within, ranged, ranged.values(), extents):
         rows = rows.where(condition)
     lookup = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
     return join_by_key(rows, lookup, keys.columns, "left_semi")
 
 
+def size_and_range(keys: DataFrame, where: Column | None = None) -> Column:
+    """An aggregate of the columns of ``keys``: their ``size`` in bytes, and each one's range.
+
+    With ``where`` it covers only the rows that meet this condition.
+    """
+    where = F.lit(True) if where is None else where
+    size = F.sum(F.when(where, row_bytes(F.struct(*map(quoted, keys.columns)))))
+    extents = [_extent(name, kind, where) for name, kind in _ranged(keys).items()]
+    return F.struct(F.zeroifnull(size).alias("size"), *extents)
+
+
 def row_bytes(row: Column) -> Column:
     """A struct's size as JSON with some overhead, which is about what it takes in a hash table."""
     return F.octet_length(F.to_json(row)) + 16
@@ -57,10 +69,14 @@ def _total_bytes() -> Column:
     return F.zeroifnull(F.sum(row_bytes(F.struct("*"))))
 
 
-def _extent(name: str, kind: str) -> Column:
+def _ranged(keys: DataFrame) -> dict[str, str]:
+    return {quoted(name): kind for name, kind in keys.dtypes if kind in RANGE_TYPES}
+
+
+def _extent(name: str, kind: str, where: Column) -> Column:
     # A timestamp would come back in local time, which is ambiguous when the clocks change.
-    values = F.unix_micros(name) if kind == "timestamp" else F.col(name)
-    return F.struct(F.min(values), F.max(values), F.bool_or(values.isNull()))
+    values = F.when(where, F.unix_micros(name) if kind == "timestamp" else F.col(name))
+    return F.struct(F.min(values), F.max(values), F.bool_or(where & values.isNull()))
 
 
 def _within(name: str, kind: str, extent: Row) -> Column:

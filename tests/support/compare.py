@@ -1,5 +1,6 @@
 """Comparing results as bags of rows."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -82,6 +83,22 @@ def plans_saved():
         yield plans
 
 
+def jobs_in_group(spark, group: str) -> int:
+    """How many Spark jobs a job group has run. A stream's group is its run id."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def jobs_run_by(spark, action) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return jobs_in_group(spark, group)
+
+
 def table_formats(spark, database: str) -> set[str]:
     tables = [table.name for table in spark.catalog.listTables(database)]
     return {describe_table(spark, f"{database}.{name}").fmt for name in tables} - {""}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators import chains, sequences
 from landfall.operators.chains import follow_links
-from landfall.operators.joins import broadcast_if_small, join_by_key, rows_matching
+from landfall.operators.joins import broadcast_if_small, join_by_key, rows_matching, size_and_range
 from landfall.operators.per_key import first_per_key, last_per_key
 from landfall.operators.sequences import Ordering
 from landfall.storage import materialize
@@ -116,6 +116,14 @@ def test_a_lookup_sends_its_range_to_the_scan_and_keeps_null_keys(spark):
     assert "GreaterThanOrEqual(id,5)" in physical_plan(found)
 
 
+def test_a_lookup_takes_a_range_that_was_measured_among_other_rows(spark):
+    table, wanted = materialize(spark.range(10)), F.col("id").isin(5, 7)
+    measured = table.select(size_and_range(table, where=wanted)).first()[0]
+    found = rows_matching(table, table.where(wanted), measured)
+    assert_same_rows(found, [(5,), (7,)])
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in physical_plan(found)
+
+
 def test_chains_of_any_length_with_loops_and_loose_ends(spark, monkeypatch):
     # So small that the first passes shuffle and only the last ones broadcast.
     monkeypatch.setattr(chains, "BROADCAST_BYTES", 3000)

@@ -11,7 +11,7 @@ from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
 from landfall.streaming.control import CATCH_UP, supervise
 from landfall.streaming.ledger import Ledger
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, jobs_run_by, rows_of
 from tests.support.failures import CRASH, crash_before_writing
 from tests.support.rows import Producer, frame_of, framed, message, record, subject_of, utc
 
@@ -101,6 +101,47 @@ def test_held_back_messages_land_once_their_version_is_known(spark, work, produc
     assert (land().count(), spark.table(letters).count()) == (3, 2)
 
 
+@pytest.fixture
+def replay(spark, work):
+    def run(subject=THINGS, **settings):
+        letters = work.table("things_dead_letters")
+        replay_dead_letters(spark, subject, work.table("things"), letters, **settings)
+        return spark.table(letters).select("msg_offset", "msg_value", "reason")
+
+    return run
+
+
+def test_a_replay_learns_what_it_recovered_from_its_first_pass(spark, producer, land, replay):
+    producer.send(thing(1), thing(2, ["new"]), message(3, DAMAGED))
+    land(THINGS.up_to(1))
+    assert jobs_run_by(spark, lambda: replay(THINGS.up_to(1))) == 1
+    # One each to decode, append and clear, and three to look for the positions in the table.
+    assert jobs_run_by(spark, replay) <= 6
+
+
+def test_a_replay_without_letters_of_its_own_only_widens(spark, work, producer, land, replay):
+    producer.send(thing(1))
+    land(THINGS.up_to(1))
+    assert replay().isEmpty()
+    producer.send(thing(2, ["new"]))
+    land(THINGS.up_to(1))
+    assert replay(topic="others").count() == 1
+    assert_same_rows(spark.table(work.table("things")), [(0, 1, 1, [])])
+
+
+def test_a_replay_bears_held_repeated_and_null_positions(spark, work, producer, land, replay):
+    # Cut off on purpose.
+    cut = framed(THINGS, id=5, tags=["new"])[:-2]
+    held, repeated = [thing(1), thing(1, ["held"])], [thing(2, [""])] * 2
+    nowhere = [thing(3, partition=None), thing(3, ["a"], partition=None)]
+    producer.send(*held, *repeated, *nowhere, message(4, b""), message(5, cut), message(6, None))
+    land(THINGS.up_to(1))
+    landed = [(0, 1, 1, []), *[(0, 2, 2, [""])] * 2, (None, 3, 3, []), (None, 3, 3, ["a"])]
+    for _ in range(2):
+        assert_same_rows(replay(), [(4, b"", "short_frame"), (5, cut, "bad_record")])
+        assert_same_rows(spark.table(work.table("things")), landed)
+
+
 def test_children_never_land_without_their_parents(spark, work, producer):
     parents, children = work.table("things"), work.table("things_tags")
 
