dead_letter_replay: append recovered records in one pass

Symptom: The 200,729 recovered records were read, shuffled and read again on their way into the table.
Evidence: They were shuffled whole (40 MB) for a join that leaves out positions the table already holds. There are usually none, which Spark saw only after the shuffle.
Fix: replay_dead_letters finishes the lookup of held positions first, and joins only if it found any. A held position is still never added twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 387 -> 402 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1105 -> 1285 s, shuffle 3.76 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 30.91 -> 17.07 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 407 -> 374 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_types import field_defaults
@@ -47,6 +47,13 @@ def replay_dead_letters(
     if not measured.size:
         return
     landed = rows_matching(target.read().select(*POSITION), recovered.select(*POSITION), measured)
-    target.append_once(recovered.join(landed, list(POSITION), "left_anti"), Batch.unique())
+    target.append_once(_not_among(recovered, landed), Batch.unique())
     still_dead = conform_rows(rejected(retried), DEAD_LETTER_SCHEMA)
     letters.replace_rows(letters.read().where(~ours).unionByName(still_dead))
+
+
+def _not_among(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Usually ``positions`` is empty, which a join finds out only after shuffling the records."""
+    observed = Observation()
+    positions = materialize(positions.observe(observed, F.count("*").alias("rows")))
+    return records.join(positions, list(POSITION), "left_anti") if observed.get["rows"] else records

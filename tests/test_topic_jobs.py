@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall.maintenance.replay import replay_dead_letters
+from landfall.operators import joins
 from landfall.operators.decode import FAILFAST
 from landfall.sinks.lines import read_lines
 from landfall.sources.topics import LATEST, DataLossError
@@ -11,7 +12,7 @@ from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
 from landfall.streaming.control import CATCH_UP, supervise
 from landfall.streaming.ledger import Ledger
-from tests.support.compare import assert_same_rows, jobs_run_by, rows_of
+from tests.support.compare import assert_same_rows, jobs_run_by, plans_saved, rows_of
 from tests.support.failures import CRASH, crash_before_writing
 from tests.support.rows import Producer, frame_of, framed, message, record, subject_of, utc
 
@@ -115,8 +116,23 @@ def test_a_replay_learns_what_it_recovered_from_its_first_pass(spark, producer,
     producer.send(thing(1), thing(2, ["new"]), message(3, DAMAGED))
     land(THINGS.up_to(1))
     assert jobs_run_by(spark, lambda: replay(THINGS.up_to(1))) == 1
-    # One each to decode, append and clear, and three to look for the positions in the table.
-    assert jobs_run_by(spark, replay) <= 6
+    # One each to decode, append and clear, and two to look for the positions in the table.
+    assert jobs_run_by(spark, replay) <= 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+@pytest.mark.parametrize("earlier", [[], [1], [1, 3]])
+def test_a_replay_appends_recovered_records_without_a_shuffle(
+    spark, work, producer, land, replay, settings, monkeypatch, earlier, broadcast_bytes
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    producer.send(*map(thing, earlier), thing(2, ["new"]))
+    land(THINGS.up_to(1))
+    with plans_saved() as plans:
+        assert replay().isEmpty()
+    assert_same_rows(spark.table(work.table("things")).select("id"), zip([*earlier, 2]))
+    assert plans and not any("Exchange" in plan for plan in plans)
 
 
 def test_a_replay_without_letters_of_its_own_only_widens(spark, work, producer, land, replay):
