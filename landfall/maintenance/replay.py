dead_letter_replay: keep raw bytes only for letters that stay dead

Symptom: Retrying 22 MB of dead letters wrote a scratch copy of 33 MB.
Evidence: The copy held each recovered message twice, as bytes and as a record. Only the bytes of the 10,362 letters that stay dead, out of 211,091, are used again.
Fix: replay_dead_letters drops the bytes of recovered letters before it writes the copy, as land_topic does for its batches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 387 -> 402 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1105 -> 1285 s, shuffle 3.76 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 30.91 -> 17.07 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 407 -> 374 s, shuffle 0.46 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.avro_types import field_defaults
-from landfall.operators.dead_letters import DEAD_LETTER_SCHEMA, rejected
+from landfall.operators.dead_letters import DEAD_LETTER_SCHEMA, rejected, without_accepted_bytes
 from landfall.operators.decode import decode_avro, decode_framed_avro, intact_records
 from landfall.operators.joins import rows_matching, size_and_range
 from landfall.operators.rows import conform_rows
@@ -38,9 +38,9 @@ def replay_dead_letters(
     ours = F.col("topic") == topic if topic else F.lit(True)
     decode = decode_framed_avro if framed else decode_avro
     decoded = decode(letters.read().where(ours).select(*MESSAGE_SCHEMA.names), subject)
-    observed = Observation()
-    measure = size_and_range(decoded.select(*POSITION), where=F.col("record").isNotNull())
-    retried = materialize(decoded.observe(observed, measure.alias("recovered")))
+    observed, is_recovered = Observation(), F.col("record").isNotNull()
+    measure = size_and_range(decoded.select(*POSITION), where=is_recovered).alias("recovered")
+    retried = materialize(without_accepted_bytes(decoded).observe(observed, measure))
 
     recovered, measured = intact_records(retried), observed.get["recovered"]
     target.widen(recovered.schema, field_defaults(subject.version().avro))

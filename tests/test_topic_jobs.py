@@ -8,6 +8,7 @@ from landfall.operators import joins
 from landfall.operators.decode import FAILFAST
 from landfall.sinks.lines import read_lines
 from landfall.sources.topics import LATEST, DataLossError
+from landfall.storage import materialize
 from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
 from landfall.streaming.control import CATCH_UP, supervise
@@ -135,6 +136,21 @@ def test_a_replay_appends_recovered_records_without_a_shuffle(
     assert plans and not any("Exchange" in plan for plan in plans)
 
 
+def test_a_replay_copies_only_the_bytes_that_stay_dead(producer, land, replay, monkeypatch):
+    copied = []
+
+    def recording(rows):
+        copy = materialize(rows)
+        copied.append(copy.collect())
+        return copy
+
+    monkeypatch.setattr("landfall.maintenance.replay.materialize", recording)
+    producer.send(thing(1, ["new"]), message(2, DAMAGED))
+    land(THINGS.up_to(1))
+    assert_same_rows(replay(), [(2, DAMAGED, "short_frame")])
+    assert {row.msg_offset: row.msg_value for row in copied[0]} == {1: None, 2: DAMAGED}
+
+
 def test_a_replay_without_letters_of_its_own_only_widens(spark, work, producer, land, replay):
     producer.send(thing(1))
     land(THINGS.up_to(1))
