ingest_reconciliation: count source and tables in one aggregation

Symptom: Landing and reconciling 859,985 messages took 24 stages, six of them for a report of 24 rows.
Evidence: reconcile grouped messages, landed rows and dead letters separately by the same topic and partition, then joined the counts: three shuffles and two broadcasts.
Fix: reconcile marks each row with its origin and counts all three in one aggregation, summed in each task before the shuffle. The counts still come from the source and the written tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 387 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.51 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1177 -> 1175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.60 -> 25.30 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 101 -> 34 MB; with hot keys, at 1 GB of input CPU 400 -> 440 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.51 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -99,11 +99,18 @@ def sample_partitions(messages: DataFrame, size: int, seed: int = 0) -> DataFram
 
 
 def reconcile(messages: DataFrame, landed: DataFrame, dead_letters: DataFrame) -> DataFrame:
-    """Each partition's ``messages``, which should be ``landed + dead + tombstones``."""
-    sent = messages.groupBy(*PARTITION).agg(
-        F.count("*").alias("messages"), F.count_if(F.col("msg_value").isNull()).alias("tombstones")
+    """Each partition's ``messages``, which should be ``landed + dead + tombstones``.
+
+    A stored row counts only if it names a topic and partition that have messages.
+    """
+    entries = messages.select(*PARTITION, F.isnull("msg_value").alias("is_tombstone"))
+    for name, rows in (("is_landed", landed), ("is_dead", dead_letters)):
+        stored = rows.select(*PARTITION, F.lit(True).alias(name)).dropna()
+        entries = entries.unionByName(stored, allowMissingColumns=True)
+    counts = entries.groupBy(*PARTITION).agg(
+        F.count("is_tombstone").alias("messages"),
+        F.count_if("is_landed").alias("landed"),
+        F.count_if("is_dead").alias("dead"),
+        F.count_if("is_tombstone").alias("tombstones"),
     )
-    for name, rows in (("landed", landed), ("dead", dead_letters)):
-        counts = rows.groupBy(*PARTITION).agg(F.count("*").alias(name))
-        sent = sent.join(counts, list(PARTITION), "left").fillna({name: 0})
-    return sent.select(*PARTITION, "messages", "landed", "dead", "tombstones")
+    return counts.where(F.col("messages") > 0)

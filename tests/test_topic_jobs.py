@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from landfall.maintenance.replay import replay_dead_letters
 from landfall.operators import joins
 from landfall.operators.decode import FAILFAST
+from landfall.reports.topics import reconcile
 from landfall.sinks.lines import read_lines
 from landfall.sources.topics import LATEST, DataLossError
 from landfall.storage import materialize
@@ -13,7 +14,7 @@ from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
 from landfall.streaming.control import CATCH_UP, supervise
 from landfall.streaming.ledger import Ledger
-from tests.support.compare import assert_same_rows, jobs_run_by, plans_saved, rows_of
+from tests.support.compare import assert_same_rows, jobs_run_by, physical_plan, plans_saved, rows_of
 from tests.support.failures import CRASH, crash_before_writing
 from tests.support.rows import Producer, frame_of, framed, message, record, subject_of, utc
 
@@ -174,6 +175,29 @@ def test_a_replay_bears_held_repeated_and_null_positions(spark, work, producer,
         assert_same_rows(spark.table(work.table("things")), landed)
 
 
+def reconciled(spark, sent, landed, dead):
+    place = "topic string, partition_no int"
+    messages = frame_of(spark, f"{place}, msg_value binary", sent)
+    return reconcile(messages, frame_of(spark, place, landed), frame_of(spark, place, dead))
+
+
+def test_a_reconciliation_takes_one_shuffle_and_no_join(spark):
+    plan = physical_plan(reconciled(spark, [("a", 0, b"x")] * 2, [("a", 0)], [("a", 0)]))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_reconciliation_shows_what_is_stored_for_each_partition_with_messages(spark):
+    nameless = [(None, 0), ("a", None)]
+    sent = [("a", 0, b""), ("a", 0, b""), ("a", 0, None), ("a", 1, b"lost"), ("", 0, None)]
+    sent += [(*place, b"x") for place in nameless]
+    landed, dead = [*[("a", 0)] * 3, ("a", 9), *nameless], [("a", 0), ("b", 0), *nameless]
+    expected = [("a", 0, 3, 3, 1, 1), ("a", 1, 1, 0, 0, 0), ("", 0, 1, 0, 0, 1)]
+    expected += [(*place, 1, 0, 0, 0) for place in nameless]
+    assert_same_rows(reconciled(spark, sent, landed, dead), expected)
+    assert_same_rows(reconciled(spark, sent[:1], [], []), [("a", 0, 1, 0, 0, 0)])
+    assert reconciled(spark, [], landed, dead).isEmpty()
+
+
 def test_children_never_land_without_their_parents(spark, work, producer):
     parents, children = work.table("things"), work.table("things_tags")
 
