ingest_reconciliation: count damaged messages while landing

Symptom: Every batch of each of the three topics was scanned three times for two writes.
Evidence: Between writing the records and the dead letters, land_topic counted the damaged messages in a job of its own: a scan, a shuffle and two stages per batch.
Fix: The count is observed while the records are written. A replayed batch, whose records are not written again, is still counted separately, so a crash between the writes loses no dead letter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 387 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.51 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1177 -> 1175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 41.60 -> 25.30 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 101 -> 34 MB; with hot keys, at 1 GB of input CPU 400 -> 440 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.51 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -15,11 +15,16 @@ from landfall.sinks.tables import Table, create_table
 class Rejects:
     table: Table
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
-        """Append the ``rows`` that have a reason, once. A clean batch leaves no empty file."""
+    def take(self, rows: DataFrame, batch: Batch, count: int | None = None) -> None:
+        """Append the ``rows`` that have a reason, once. A clean batch leaves no empty file.
+
+        A caller who knows their ``count`` spares a pass over the batch.
+        """
         failures = rejected(rows)
-        # Unlike isEmpty, a count goes through a clean batch with all its tasks at once.
-        if failures.count():
+        if count is None:
+            # Unlike isEmpty, a count goes through a clean batch with all its tasks at once.
+            count = failures.count()
+        if count:
             self.table.append_once(failures, batch)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,8 +61,11 @@ def land_topic(
     batches = Ledger(spark, ledger, fmt) if ledger else None
 
     def land(rows: DataFrame, batch: Batch) -> None:
-        target.append_once(intact_records(rows), batch)
-        rejects.take(rows, batch)
+        observed = Observation()
+        counted = rows.observe(observed, F.count("reason").alias("damaged"))
+        # A replayed batch may not be written again, and then nothing has been counted.
+        is_new = target.append_once(intact_records(counted), batch)
+        rejects.take(rows, batch, observed.get["damaged"] if is_new else None)
         if batches:
             batches.enter(rows, batch)
 

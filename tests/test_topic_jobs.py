@@ -2,19 +2,28 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from landfall.maintenance.replay import replay_dead_letters
 from landfall.operators import joins
 from landfall.operators.decode import FAILFAST
 from landfall.reports.topics import reconcile
 from landfall.sinks.lines import read_lines
+from landfall.sinks.tables import create_table
 from landfall.sources.topics import LATEST, DataLossError
 from landfall.storage import materialize
 from landfall.streaming import topics
 from landfall.streaming.archive import ConsumerGroup, archive_messages, resume_group
 from landfall.streaming.control import CATCH_UP, supervise
 from landfall.streaming.ledger import Ledger
-from tests.support.compare import assert_same_rows, jobs_run_by, physical_plan, plans_saved, rows_of
+from tests.support.compare import (
+    assert_same_rows,
+    jobs_in_group,
+    jobs_run_by,
+    physical_plan,
+    plans_saved,
+    rows_of,
+)
 from tests.support.failures import CRASH, crash_before_writing
 from tests.support.rows import Producer, frame_of, framed, message, record, subject_of, utc
 
@@ -64,6 +73,36 @@ def test_every_message_lands_once_across_a_crash_and_restarts(spark, work, produ
     assert_same_rows(Ledger(spark, ledger).batch_stats().drop("stream_id"), [(0, 4, 2), (1, 2, 1)])
 
 
+@pytest.mark.parametrize("damaged", [0, 1])
+def test_a_batch_is_read_once_for_each_table_that_it_adds_to(spark, work, producer, damaged):
+    producer.send(thing(1), message(2, None), *[message(3, DAMAGED)] * damaged)
+    settings = {"table": work.table("things"), "interval": CATCH_UP}
+    query = topics.land_topic(spark, producer.topic, THINGS, work.checkpoint(), **settings)
+    query.awaitTermination()
+    assert jobs_in_group(spark, query.runId) == 1 + damaged
+    assert len(spark.table(work.table("things_dead_letters")).inputFiles()) == damaged
+
+
+def test_dead_letters_survive_a_crash_after_the_records_have_landed(spark, work, producer, land):
+    letters = work.table("things_dead_letters")
+    producer.send(thing(1), message(2, DAMAGED))
+    with crash_before_writing(letters):
+        land()
+    assert land().count() == 1
+    assert rows_of(spark.table(letters), "msg_offset") == [(2,)]
+
+
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["partition_no"]}, {"fmt": "json"}])
+def test_batches_without_records_keep_their_dead_letters(spark, work, producer, land, layout):
+    columns = StructType.fromDDL("id bigint, msg_offset bigint, partition_no int")
+    create_table(spark, work.table("things"), columns, **layout)
+    for batch in ([], [message(1, None)], [message(2, b""), message(2, b""), message(3, DAMAGED)]):
+        producer.send(*batch)
+        assert land(THINGS.up_to(1)).isEmpty()
+    letters = spark.table(work.table("things_dead_letters"))
+    assert_same_rows(letters.select("msg_offset"), [(2,), (2,), (3,)])
+
+
 def test_a_new_checkpoint_appends_beside_an_earlier_run(producer, land):
     producer.send(thing(1))
     land(job="first")
