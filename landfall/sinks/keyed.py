@@ -33,8 +33,8 @@ IDS_PER_BUCKET = 2**24
 FOLD_BATCHES = 24
 FOLD_BYTES = 4 * 2**20
 FOLD_SHARE = 0.1
-# A task writes a file for each bucket among its rows, so rows of more buckets than this are
-# gathered by bucket first. A fold knows its buckets; a first batch is judged by its leading rows.
+# A task writes a file for each bucket among its rows. So a first batch is gathered by bucket, even
+# with ``nearby_keys``, unless its leading rows lie in few buckets.
 FEW_BUCKETS = 8
 LEADING_ROWS = 5000
 
@@ -79,8 +79,8 @@ def keyed_table(
 
     Plain files are partitioned by ``bucket``, by default a hash of the first key. It is SQL over
     keys that every lookup names, and is fixed when the table is created. Set ``nearby_keys`` if a
-    batch usually falls into few buckets. Where that holds, its winners are stored without a second
-    shuffle, in somewhat more files.
+    batch usually falls into few buckets. Where the first one does, its winners are stored without a
+    second shuffle, in somewhat more files.
     """
     stored = T.StructType(list(schema)).add(DELETED, T.BooleanType()).add(REVISION, T.LongType())
 
@@ -268,22 +268,20 @@ class _FoldedTable(KeyedTable):
         held = dict(self._load(self._folders_of(changed)).groupBy(bucket).count().collect())
         due = [number for number in changed if changed[number] >= FOLD_SHARE * held.get(number, 0)]
         folded = pending.where(bucket.isin(due)).unionByName(self._load(self._folders_of(due)))
-        base = self._bucketed_winners(folded, self.nearby_keys and len(due) <= FEW_BUCKETS)
+        base = self._gathered(self._winners(folded))
         carried = self._winners(pending.where(~bucket.isin(due)))
         self._start_generation(self._batches[-1].name, base, carried)
 
     def _first_base(self, rows: DataFrame) -> DataFrame:
         if not self.order_by:
             return self._gathered(rows)
-        buckets = rows.selectExpr(self.bucket)
-        in_few_buckets = self.nearby_keys and len(set(buckets.take(LEADING_ROWS))) <= FEW_BUCKETS
-        return self._bucketed_winners(rows, in_few_buckets)
-
-    def _bucketed_winners(self, rows: DataFrame, in_few_buckets: bool) -> DataFrame:
-        if not in_few_buckets:
+        bucket = F.expr(self.bucket)
+        if not self.nearby_keys or len(set(rows.select(bucket).take(LEADING_ROWS))) > FEW_BUCKETS:
             return self._gathered(self._winners(rows))
-        # Grouped by bucket and key, they come out in the order of their files and need no new sort.
-        return self._winners(rows.withColumn(BUCKET, F.expr(self.bucket)), within=[BUCKET])
+        # Grouped by bucket and key, winners come out in the order of their files. Their revision is
+        # constant and is added afterwards, so that the bucket doesn't widen the sorted rows.
+        winners = self._winners(rows.drop(REVISION).withColumn(BUCKET, bucket), within=[BUCKET])
+        return winners.withColumn(REVISION, F.lit(1).cast("bigint"))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, F.expr(self.bucket)).hint("rebalance", BUCKET)

@@ -74,8 +74,11 @@ def test_first_copies_are_thinned_out_and_then_shuffled_once(hits, follow, monke
             hits.send(*(hit(n, n // 2, 0) for n in range(start, start + 20)))
             table = follow(land_first_copies, HITS, "hit_id")
     assert_same_rows(table.select("hit_id", "url"), [(n, f"/{2 * n}") for n in range(30)])
-    # Three batches, and the two writes of a fold.
-    assert [(plan.count("Exchange"), plan.count("Sort [")) for plan in plans] == [(1, 2)] * 5
+    first, second, folded, carried, third = plans
+    for plan in (first, second, carried, third):
+        assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+    assert keyed.REVISION not in first.partition("Exchange")[2]
+    assert "REBALANCE" in folded
     assert all("partial_min_by" in plan.partition("Exchange")[2] for plan in plans)
 
 
